@@ -55,9 +55,10 @@ class StateList:
         """The rows whose ``state`` is listed."""
         if self._inline is None:
             return attach(rows, self._states, ["state"], "left_semi").select(*rows.columns)
-        # The first test reaches the source. A database may apply it without regard to case or
-        # padding, so the second one, which no source takes over, repeats it exactly.
-        pushed = _is_one_of("state", self._inline)
+        # The first test reaches the source. A database may apply it without regard to case or padding, so
+        # the second one, which no source takes over, repeats it exactly. The spare empty value keeps
+        # Catalyst from turning a single state into an equality and dropping the second test as implied.
+        pushed = _is_one_of("state", ["", *self._inline])
         exact = _is_one_of("concat_ws('', state, '$')", [f"{state}$" for state in self._inline])
         return rows.where(f"{pushed} AND {exact}")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
 from placelink.functions.text import PUNCTUATION
@@ -41,7 +41,7 @@ class TableSpec:
     """
 
     name: str
-    roles: Mapping[str, str]
+    roles: Mapping[str, str] = field(hash=False)
     order_column: str | None = "row_seq"
     file_column: str | None = None
 
