@@ -1,7 +1,7 @@
 """Similarity of two values, from 0 to 1. A null on either side scores 0.
 
 Spark has no Jaro-Winkler function, so it is computed with NumPy over Arrow batches. Joins can avoid
-most of that work: ``may_be_similar`` rules pairs out inside the JVM, and never wrongly.
+most of that work: ``may_be_similar`` rules pairs out from a few bits per text, and never wrongly.
 """
 
 from __future__ import annotations
@@ -46,42 +46,38 @@ def exact_similarity(left: Column, right: Column) -> Column:
     return F.when(left == right, 1.0).otherwise(0.0)
 
 
-def text_outline(text: Column) -> Column:
-    """What ``may_be_similar`` needs of a text: its length, first character and character counts.
-
-    Characters fall into 32 classes. The low half of ``classes`` marks those that occur, and the high
-    half those that occur again.
-    """
-
-    def count_in(seen: Column, bit: Column) -> Column:
-        return seen.bitwiseOR(bit).bitwiseOR(F.shiftleft(seen.bitwiseAND(bit), 32))
-
-    one = F.lit(1).cast("long")
-    bits = F.transform(F.split(text, ""), lambda char: F.call_function("shiftleft", one, F.ascii(char) % 32))
-    return F.struct(
-        F.length(text).alias("length"),
-        F.ascii(text).alias("initial"),
-        F.aggregate(bits, F.lit(0).cast("long"), count_in).alias("classes"),
-    )
+def text_outline(text: Column | str) -> Column:
+    """What ``may_be_similar`` needs of a text: its length, its first character and its character counts."""
+    return F.arrow_udf(_outlines, "length long, initial long, low long, high long").asNondeterministic()(text)
 
 
-def may_be_similar(left: Column, right: Column, floor: float) -> Column:
-    """Whether texts with these outlines could have a ``text_similarity`` of ``floor`` (above 0) or more.
+def may_be_similar(left: str, right: str, floor: float) -> Column:
+    """Whether texts with these outlines could have a ``text_similarity`` of ``floor`` or more.
 
-    Each class bit that only one text has stands for a character without a match. That caps the matches
-    and so the Jaro score, and texts with different initials get no bonus.
+    Each count bit that only one text has stands for a character without a match. That caps the matches and
+    so the Jaro score, and texts with different initials get no bonus.
     """
 
-    def matchable(one: Column, other: Column) -> Column:
-        return one["length"] - F.bit_count(one["classes"].bitwiseAND(F.bitwise_not(other["classes"])))
+    def matchable(one: str, other: str) -> str:
+        return f"{one}.length - bit_count({one}.low & ~{other}.low) - bit_count({one}.high & ~{other}.high)"
 
     reachable = floor - 1 / SCORE_SCALE
     full_bonus = BONUS_WEIGHT * BONUS_LENGTH
-    with_bonus = min(reachable, max(BONUS_THRESHOLD, (reachable - full_bonus) / (1 - full_bonus)))
-    least_jaro = F.when(left["initial"] == right["initial"], with_bonus).otherwise(reachable)
-    matches = F.least(matchable(left, right), matchable(right, left))
-    most_jaro = (F.try_divide(matches, left["length"]) + F.try_divide(matches, right["length"]) + 1) / 3
-    return most_jaro >= least_jaro
+    with_bonus = min(reachable, max(BONUS_THRESHOLD - 1 / SCORE_SCALE, (reachable - full_bonus) / (1 - full_bonus)))
+    # Jaro is at most (matches / one length + matches / the other + 1) / 3; this is that without divisions.
+    matches = f"double(least({matchable(left, right)}, {matchable(right, left)}))"
+    needed = f"IF({left}.initial = {right}.initial, {3 * with_bonus - 1!r}D, {3 * reachable - 1!r}D)"
+    return F.expr(f"{matches} * ({left}.length + {right}.length) >= {needed} * {left}.length * {right}.length")
+
+
+def _outlines(texts: pa.Array) -> pa.Array:
+    """Count characters in 32 classes. A class has four bits, for occurring at least once up to four times."""
+    codes, starts, lengths = code_points(texts.fill_null(""))
+    cells = np.repeat(np.arange(len(texts)) * 32, lengths) + codes % 32
+    counts = np.bincount(cells, minlength=32 * len(texts)).reshape(-1, 2, 16)
+    low, high = (((1 << np.minimum(counts, 4)) - 1) << np.arange(0, _WORD_BITS, 4)).sum(axis=2).T
+    initials = np.append(codes.astype(np.int64), 0)[starts]
+    return pa.StructArray.from_arrays([lengths, initials, low, high], ["length", "initial", "low", "high"])
 
 
 def jaro_winkler(left: pa.Array, right: pa.Array) -> pa.Array:

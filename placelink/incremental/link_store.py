@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placelink.logs import logger
 from placelink.operators.frames import union_all
-from placelink.operators.link import LINK_SCHEMA, link_in_passes
+from placelink.operators.link import LINK_SCHEMA, Cascade
 from placelink.operators.standardize import ARRIVALS, cleanse, first_values, with_arrivals
 from placelink.operators.states import StateList, distinct_states
 from placelink.operators.trees import Matcher
@@ -97,7 +97,7 @@ class LinkStore:
     def _relink(self, areas: DataFrame, version: int) -> None:
         """Link the areas afresh, and commit the difference from their stored links."""
         records = materialize(self.records().join(areas, self.area, "left_semi"), "records")
-        links = link_in_passes(records, self.matchers)
+        links = Cascade(records, self.matchers).links
         former = cleanse(self.merged.read(version - 1), self.feeds).join(areas, self.area, "left_semi")
         stored = self.links.read(version - 1).join(former, list(RECORD_KEY), "left_semi")
         self.links.commit(

@@ -48,5 +48,5 @@ class MasterIdRegistry:
                 deletes=before.join(members, list(RECORD_KEY), "left_anti"),
             )
         old_ids = before.selectExpr(*RECORD_KEY, "master_id AS old_master_id")
-        status = "CASE WHEN old_master_id IS NULL THEN 'new' WHEN old_master_id = master_id THEN 'kept' ELSE 'changed' END"
+        status = "IF(old_master_id IS NULL, 'new', IF(old_master_id = master_id, 'kept', 'changed'))"
         return self.members.read().join(old_ids, list(RECORD_KEY), "left").withColumn("status", F.expr(status))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.logs import logger
-from placelink.operators.link import LINK_SCHEMA, link_in_passes
+from placelink.operators.link import LINK_SCHEMA, Cascade
 from placelink.operators.trees import Condition, Leaf, Matcher, TreeModel, leaf_table, load_matchers
 from placelink.operators.verdicts import score_examples
 from placelink.parallel import map_concurrently
@@ -116,7 +116,7 @@ def link_with_trained_matchers(spark: SparkSession, data_dir: str, output: str |
     trained = map_concurrently(spark, lambda spec: train_matcher(training, spec), linkage.passes)
     if None in trained:
         return literal_table(spark, [], LINK_SCHEMA)
-    return link_in_passes(linkage.records, save_matchers(spark, trained, output or scratch_folder(spark, "models")))
+    return Cascade(linkage.records, save_matchers(spark, trained, output or scratch_folder(spark, "models"))).links
 
 
 def _train_and_hold_out(spark: SparkSession, data_dir: str, spec: PassSpec, output: str | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placelink.functions.text import words
 from placelink.learning.boosting import is_training_state
-from placelink.operators.compare import with_records
+from placelink.operators.candidates import with_records
 from placelink.operators.frames import attach, named, union_all
 from placelink.plans.linkage import Linkage
 from placelink.sources.scratch import materialize

@@ -5,37 +5,48 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.operators.frames import union_all
-from placelink.operators.link import best_matches
+from placelink.operators.candidates import Blocks
+from placelink.operators.frames import attach, union_all
+from placelink.operators.link import accepted_pairs, best_matches
 from placelink.operators.numbering import number_rows
+from placelink.operators.standardize import anchors_of
+from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize
 from placelink.specs import PAIR_KEY, RECORD_KEY
 
 # The most pairs of one block that a task settles in one step.
 MAX_STEP_PAIRS = 500_000
 
+# An anchor has one seat for each feed.
 _SEAT_KEY = ("state", "source", "anchor_id")
 
 
+def link_one_to_one(records: DataFrame, matcher: Matcher) -> DataFrame:
+    """``assign_one_to_one`` over the pairs that a pass accepts."""
+    blocks = Blocks.of_pass(records, matcher.spec)
+    columns = dict.fromkeys([*blocks.keys, *PAIR_KEY, "probability", "anchor_copies"])
+    pairs = blocks.unfold(accepted_pairs(blocks, matcher).select(*columns))
+    return assign_one_to_one(pairs if blocks.folded is None else _offer_to_copies(pairs, blocks), blocks.keys)
+
+
 def assign_one_to_one(pairs: DataFrame, keys: Sequence[str], max_step_pairs: int = MAX_STEP_PAIRS) -> DataFrame:
     """Keep a pair exactly if no kept pair before it has its record, or its anchor within its feed.
 
-    Pairs are ordered by probability descending, then by ids. They can only compete inside a block of
-    the blocking ``keys`` and a feed, so blocks are settled independently. A very large block is settled
-    in steps: first its leading pairs, whose fate no later pair affects, then all pairs that are the best
-    left for both of their ends. The result is that of a single pass over all pairs.
+    Pairs are ordered by probability descending, then by ids. They can only compete inside a block of the
+    blocking ``keys`` and a feed, so blocks are settled independently. A very large block is settled in
+    steps: first its leading pairs, whose fate no later pair affects, then all pairs that are the best left
+    for both of their ends. The result is that of a single pass over all pairs.
     """
-    order = [F.desc("probability"), "source_id", "anchor_id"]
     block = F.xxhash64(*keys, "source").alias("block")
     waiting = materialize(pairs.select(block, *PAIR_KEY, "probability"), "contested")
     kept = []
     while True:
-        numbered = number_rows(waiting, ["block"], order)
+        numbered = number_rows(waiting, ["block"], _best_first())
         leading = numbered.where(F.col("position") <= max_step_pairs).select(*waiting.columns)
-        in_order = leading.repartition("block").sortWithinPartitions("block", *order)
+        in_order = leading.repartition("block").sortWithinPartitions("block", *_best_first())
         kept.append(materialize(in_order.mapInArrow(_keep_greedily, waiting.schema), "assigned"))
         later = numbered.where(F.col("position") > max_step_pairs).select(*waiting.columns)
         if later.isEmpty():
@@ -45,6 +56,32 @@ def assign_one_to_one(pairs: DataFrame, keys: Sequence[str], max_step_pairs: int
         waiting = _still_free(waiting, kept[-1])
 
 
+def _best_first() -> list[Column]:
+    return [F.desc("probability"), F.col("source_id"), F.col("anchor_id")]
+
+
+def _offer_to_copies(pairs: DataFrame, blocks: Blocks) -> DataFrame:
+    """Replace each pair with a folded anchor by pairs with those of its copies that could win.
+
+    Equal anchors are taken in the order of their ids. The n-th record to ask for one thus gets the n-th
+    copy, less one for each earlier record that went to another anchor, and the block has only so many others.
+    """
+    copies = anchors_of(blocks.folded).selectExpr("state", "first_id AS anchor_id", "source_id AS copy_id")
+    numbered_copies = number_rows(copies, ["state", "anchor_id"], ["copy_id"]).selectExpr(
+        "state", "anchor_id", "position + 1 AS copy_no", "copy_id"
+    )
+    sizes = anchors_of(blocks.records).groupBy(*blocks.keys).agg(F.sum("copies").alias("block_anchors"))
+    offers = (
+        attach(number_rows(pairs.where("anchor_copies > 1"), _SEAT_KEY, _best_first()), sizes, blocks.keys)
+        .withColumn("lowest", F.expr("greatest(position - (block_anchors - anchor_copies), 1)"))
+        .where("lowest <= anchor_copies")
+        .withColumn("copy_no", F.expr("explode(sequence(lowest, least(position, anchor_copies)))"))
+        .join(numbered_copies, ["state", "anchor_id", "copy_no"], "left")
+        .withColumn("anchor_id", F.coalesce("copy_id", "anchor_id"))
+    )
+    return pairs.where("anchor_copies = 1").unionByName(offers.select(*pairs.columns))
+
+
 def _still_free(pairs: DataFrame, kept: DataFrame) -> DataFrame:
     return pairs.join(kept, list(RECORD_KEY), "left_anti").join(kept, list(_SEAT_KEY), "left_anti")
 

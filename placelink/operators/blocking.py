@@ -1,37 +1,79 @@
-"""Blocking: an equi-join that stays balanced when a few keys hold most of the rows.
+"""An equi-join that stays balanced when a few keys hold most of the rows.
 
-A block costs its left rows times its right rows. Adaptive execution judges skew by input bytes and
-misses that, so large blocks are cut into tiles here: each side is sliced by a hash of its ids, and
-every combination of slices becomes a join key of its own. Each pair still meets exactly once.
+A block, the rows of one key, costs its left rows times its right rows. Adaptive execution judges skew by
+input bytes and misses that, so large blocks are cut into tiles here: each side is sliced by a hash of its
+ids, and every combination of slices becomes a join key of its own. Each pair still meets exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.operators.frames import all_of
 from placelink.session import shuffle_width
 
 TILE_ROWS = 500
 
-# Bounds the broadcast list of tiled blocks. A block that misses the list is joined whole, and then
-# holds less than this share of all the work.
+# Bounds the collected and broadcast list of large blocks. A block that misses the list is joined whole,
+# and then holds less than one in this many of all pairs.
 MAX_TILED_BLOCKS = 50_000
 
+# More slices than this for each task would only copy the other side more often.
+_SLICES_PER_TASK = 8
+
 
 def block_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``left_rows`` and ``right_rows`` for each key without nulls, counted without pairing anything."""
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
     return (
-        sides.where(all_of(F.col(key).isNotNull() for key in keys))
+        sides.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         .groupBy(*keys)
-        .agg(F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"))
+        .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
     )
 
 
+class Tiling:
+    """The large blocks of two frames, and how to cut them. Measuring reads the frames' keys once."""
+
+    def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> None:
+        self._spark = left.sparkSession
+        self._keys = list(keys)
+        self._width = shuffle_width(self._spark)
+
+        def slices(side: str) -> Column:
+            most = _SLICES_PER_TASK * self._width
+            return F.expr(f"least(greatest(ceil({side}_rows / {tile_rows}), 1), {most}) AS {side}_slices")
+
+        self._large = (
+            block_sizes(left, right, keys)
+            .where(f"greatest(left_rows, right_rows) > {tile_rows}")
+            .orderBy(F.expr("(left_rows + 1D) * (right_rows + 1D)").desc())
+            .limit(MAX_TILED_BLOCKS)
+            .select(*keys, slices("left"), slices("right"), F.expr("double(left_rows) * right_rows AS pairs"))
+            .toArrow()
+        )
+
+    def blocks_above(self, pairs: float) -> DataFrame | None:
+        """The keys of the large blocks with more than so many pairs, marked for broadcast; ``None`` if none."""
+        heavy = self._large.filter(pc.field("pairs") > pairs).select(self._keys)
+        return F.broadcast(self._spark.createDataFrame(heavy)) if heavy.num_rows else None
+
+    def join(self, left: DataFrame, right: DataFrame, left_id: Sequence[str], right_id: Sequence[str]) -> DataFrame:
+        """The inner join on the keys, which must be the only common columns. The ids tell a block's rows apart."""
+        tile = self._keys
+        if self._large.num_rows:
+            slices = F.broadcast(self._spark.createDataFrame(self._large.drop_columns("pairs")))
+            left = _spread(left.join(slices, tile, "left"), left_id, "left", "right")
+            right = _spread(right.join(slices, tile, "left"), right_id, "right", "left")
+            tile = [*tile, "left_slice", "right_slice"]
+        # A fixed width keeps small inputs with a large product from being coalesced into one task.
+        left, right = left.repartition(self._width, *tile), right.repartition(self._width, *tile)
+        return left.join(right.hint("merge"), tile).drop("left_slice", "right_slice")
+
+
 def block_join(
     left: DataFrame,
     right: DataFrame,
@@ -40,23 +82,8 @@ def block_join(
     right_id: Sequence[str],
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """The inner join of two frames on ``keys``, which must be their only common columns.
-
-    ``left_id`` and ``right_id`` tell a block's rows apart. Both frames are read twice, first only for
-    their keys, so they should be stored tables or cheap views of them.
-    """
-    spark = left.sparkSession
-    width = shuffle_width(spark)
-    large = _tiled_blocks(block_sizes(left, right, keys), keys, tile_rows, 8 * width).toArrow()
-    tile = list(keys)
-    if large.num_rows:
-        slices = F.broadcast(spark.createDataFrame(large))
-        left = _spread(left.join(slices, tile, "left"), left_id, "left", "right")
-        right = _spread(right.join(slices, tile, "left"), right_id, "right", "left")
-        tile += ["left_slice", "right_slice"]
-    # A fixed width keeps small inputs with a large product from being coalesced into one task.
-    pairs = left.repartition(width, *tile).join(right.repartition(width, *tile).hint("merge"), tile)
-    return pairs.drop("left_slice", "right_slice")
+    """A tiled inner join. Both frames are read twice, so they should be stored tables or cheap views of them."""
+    return Tiling(left, right, keys, tile_rows).join(left, right, left_id, right_id)
 
 
 def _spread(rows: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
@@ -66,18 +93,3 @@ def _spread(rows: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFr
         f"pmod(xxhash64({', '.join(ids)}), coalesce({own}_slices, 1)) AS {own}_slice",
         f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
     )
-
-
-def _tiled_blocks(sizes: DataFrame, keys: Sequence[str], tile_rows: int, max_slices: int) -> DataFrame:
-    """The costliest blocks that exceed a tile, with the number of slices for each side."""
-
-    def slices(rows: str) -> Column:
-        return F.least(F.greatest(F.ceil(F.col(rows) / tile_rows), F.lit(1)), F.lit(max_slices))
-
-    cost = (F.col("left_rows") + 1.0) * (F.col("right_rows") + 1.0)
-    return (
-        sizes.where(F.greatest("left_rows", "right_rows") > tile_rows)
-        .orderBy(cost.desc(), *keys)
-        .limit(MAX_TILED_BLOCKS)
-        .select(*keys, slices("left_rows").alias("left_slices"), slices("right_rows").alias("right_slices"))
-    )

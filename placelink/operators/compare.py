@@ -1,50 +1,15 @@
-"""Candidate pairs and their features.
-
-A pair carries the external record's columns under their own names, and the anchor's behind the
-prefix ``anchor_``.
-"""
+"""The features of candidate pairs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions import similarity
-from placelink.functions.contact import house_number_value
-from placelink.operators.blocking import block_join
-from placelink.operators.frames import all_of
-from placelink.operators.standardize import anchors_of, externals_of
-from placelink.specs import RECORD_KEY, Comparison, Method, PassSpec
-
-
-def anchor_side(records: DataFrame, shared: Sequence[str] = ("state",)) -> DataFrame:
-    """The anchors among the records, named for a join on the ``shared`` columns."""
-    own = [column for column in records.columns if column not in (*shared, *RECORD_KEY)]
-    return anchors_of(records).selectExpr(
-        *shared, "source_id AS anchor_id", *(f"{column} AS anchor_{column}" for column in own)
-    )
-
-
-def candidate_pairs(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each external record with each anchor that equals it in all ``keys``; null equals nothing."""
-    records = _comparable(records)
-    return block_join(
-        externals_of(records), anchor_side(records, keys), keys, ["source", "source_id"], ["anchor_id"]
-    )
-
-
-def with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Add both records' fields to pairs given by their ids; a pair that names no record drops out."""
-    records = _comparable(records)
-    return pairs.join(externals_of(records), list(RECORD_KEY)).join(anchor_side(records), ["state", "anchor_id"])
-
-
-def shares_block(keys: Sequence[str]) -> Column:
-    """Whether blocking on ``keys`` would find a pair of ``with_records``. Never null."""
-    agreements = (F.col(key) == F.col(key if key == "state" else f"anchor_{key}") for key in keys)
-    return F.coalesce(all_of(agreements), F.lit(False))
+from placelink.operators.candidates import Blocks
+from placelink.specs import PAIR_KEY, Comparison, Method, PassSpec
 
 
 def with_features(pairs: DataFrame, comparisons: Iterable[Comparison]) -> DataFrame:
@@ -52,23 +17,9 @@ def with_features(pairs: DataFrame, comparisons: Iterable[Comparison]) -> DataFr
     return pairs.withColumns({comparison.feature: _feature(comparison) for comparison in comparisons})
 
 
-def pair_features(records: DataFrame, spec: PassSpec, name_floor: float = 0.0) -> DataFrame:
-    """A pass's candidate pairs with their features.
-
-    With a ``name_floor``, the join skips pairs whose names provably are less similar than that.
-    """
-    if name_floor > 0:
-        outlined = records.withColumn("outline", similarity.text_outline(F.col("name")))
-        promising = similarity.may_be_similar(F.col("outline"), F.col("anchor_outline"), name_floor)
-        pairs = candidate_pairs(outlined, spec.keys).where(promising)
-    else:
-        pairs = candidate_pairs(records, spec.keys)
-    return with_features(pairs, spec.comparisons)
-
-
-def _comparable(records: DataFrame) -> DataFrame:
-    """Parse the house number once per record rather than once per pair."""
-    return records.withColumn("house_number_value", house_number_value(F.col("house_number")))
+def pair_features(records: DataFrame, spec: PassSpec) -> DataFrame:
+    """The ids and features of every candidate pair of a pass."""
+    return with_features(Blocks(records, spec.keys).pairs(), spec.comparisons).select(*PAIR_KEY, *spec.features)
 
 
 def _feature(comparison: Comparison) -> Column:

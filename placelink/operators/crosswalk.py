@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from placelink.operators.blocking import block_join
 from placelink.operators.frames import union_all
-from placelink.operators.link import linked_records, unlinked
 from placelink.operators.numbering import number_rows
 from placelink.specs import ANCHOR_SOURCE, EXTERNAL_SOURCES, RECORD_KEY
 
@@ -26,13 +25,13 @@ def crosswalk_columns(sources: Sequence[str] = EXTERNAL_SOURCES) -> list[str]:
     return ["state", "anchor_id", *(f"{source}_id" for source in sources), "match_id"]
 
 
-def build_crosswalk(records: DataFrame, links: DataFrame, sources: Sequence[str] = EXTERNAL_SOURCES) -> DataFrame:
+def build_crosswalk(links: DataFrame, leftovers: DataFrame, sources: Sequence[str] = EXTERNAL_SOURCES) -> DataFrame:
     """One row per link and per unlinked record: ``crosswalk_columns`` and its ``position`` in the state.
 
     Links come first, by pass and confidence, then unlinked anchors, then unlinked external records.
     A match id names a row, not a business, and shifts when the input changes.
     """
-    rows = union_all([links, unlinked(records.select(*RECORD_KEY), links)])
+    rows = union_all([links, leftovers.select(*RECORD_KEY)])
     numbered = number_rows(rows, ["state"], [F.asc_nulls_last("pass_no"), *_by_confidence(sources)])
 
     def id_in(source: str) -> Column:
@@ -70,20 +69,13 @@ def translate_ids(links: DataFrame, sources: Sequence[str] = EXTERNAL_SOURCES) -
     return pairs.select("state", "from_source", "from_id", "to_source", "to_id", "anchor_id", weaker)
 
 
-def match_counts(records: DataFrame, links: DataFrame, states: DataFrame) -> DataFrame:
+def match_counts(links: DataFrame, leftovers: DataFrame, states: DataFrame) -> DataFrame:
     """``links``, ``unmatched_anchors`` and ``unmatched_externals`` of each state, also of empty ones."""
-    tallies = union_all(
-        [
-            states,
-            records.selectExpr("state", "source", "false AS linked"),
-            linked_records(links).selectExpr("state", "source", "true AS linked"),
-        ]
-    )
-    linked, is_anchor = F.col("linked"), F.col("source") == ANCHOR_SOURCE
+    tallies = union_all([states, links.select("state", "pass_no"), leftovers.select("state", "source")])
     return tallies.groupBy("state").agg(
-        F.count_if(linked & ~is_anchor).alias("links"),
-        (F.count_if(~linked & is_anchor) - F.count_if(linked & is_anchor)).alias("unmatched_anchors"),
-        (F.count_if(~linked & ~is_anchor) - F.count_if(linked & ~is_anchor)).alias("unmatched_externals"),
+        F.count("pass_no").alias("links"),
+        F.count_if(F.col("source") == ANCHOR_SOURCE).alias("unmatched_anchors"),
+        F.count_if(F.col("source") != ANCHOR_SOURCE).alias("unmatched_externals"),
     )
 
 

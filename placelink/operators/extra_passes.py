@@ -14,7 +14,7 @@ from placelink.functions.numeric import round_score
 from placelink.functions.similarity import may_be_similar, text_outline, text_similarity
 from placelink.functions.text import words
 from placelink.operators.blocking import block_join
-from placelink.operators.compare import anchor_side
+from placelink.operators.candidates import anchor_side
 from placelink.operators.frames import attach, evaluated_once
 from placelink.operators.link import best_matches
 from placelink.operators.standardize import anchors_of, externals_of
@@ -60,7 +60,7 @@ def match_by_distance(
     usable = geo.is_usable_point(F.col("lat"), F.col("lon")) & (F.col("name") != "")
     distinct = variants(prospects.unionByName(anchors_of(records)).where(usable), spot)
     position = dict(zip("xyz", geo.position_m(F.col("lat"), F.col("lon"))))
-    spots = materialize(distinct.withColumns({"outline": text_outline(F.col("name")), **position}), "spots")
+    spots = materialize(distinct.withColumns({"outline": text_outline("name"), **position}), "spots")
 
     def cell(metres: Column) -> Column:
         return F.floor(metres / (3 * radius_m))
@@ -72,7 +72,7 @@ def match_by_distance(
         anchors = anchors.withColumn(f"cell_{axis}", F.explode(F.sequence(cell(along - reach), cell(along + reach))))
     near = (
         block_join(seekers, anchors, ["state", "cell_x", "cell_y", "cell_z"], ["source", "source_id"], ["anchor_id"])
-        .where(may_be_similar(F.col("outline"), F.col("anchor_outline"), name_floor))
+        .where(may_be_similar("outline", "anchor_outline", name_floor))
         .withColumn("distance_m", geo.distance_m(*map(F.col, ("lat", "lon", "anchor_lat", "anchor_lon"))))
         .where(F.col("distance_m") <= radius_m)
         .withColumns({"name_sim": text_similarity("name", "anchor_name"), "nearness": F.round("distance_m", 3)})

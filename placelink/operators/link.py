@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.operators.compare import pair_features
+from placelink.operators.candidates import Blocks
+from placelink.operators.compare import with_features
 from placelink.operators.frames import evaluated_once, union_all
 from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize
@@ -16,10 +18,15 @@ from placelink.specs import ANCHOR_SOURCE, NAME_SIM, RECORD_KEY, PassSpec, Rescu
 LINK_SCHEMA = "state string, source string, source_id string, anchor_id string, probability double, pass_no int"
 
 
-def scored_pairs(records: DataFrame, matcher: Matcher, name_floor: float = 0.0) -> DataFrame:
-    """The features and ``probability`` of a pass's candidate pairs; see ``pair_features``."""
-    features = pair_features(records, matcher.spec, name_floor)
-    return features.withColumn("probability", evaluated_once(matcher.model.probability()))
+def with_scores(pairs: DataFrame, matcher: Matcher) -> DataFrame:
+    """Add a pass's features and ``probability`` to candidate pairs."""
+    compared = with_features(pairs, matcher.spec.comparisons)
+    return compared.withColumn("probability", evaluated_once(matcher.model.probability()))
+
+
+def scored_pairs(records: DataFrame, matcher: Matcher) -> DataFrame:
+    """Every candidate pair of a pass, with its features and ``probability``."""
+    return with_scores(Blocks(records, matcher.spec.keys).pairs(), matcher)
 
 
 def is_accepted(threshold: Column | float, rescue: Rescue | None) -> Column:
@@ -40,7 +47,7 @@ def decision(spec: PassSpec) -> Column:
     )
 
 
-def accepted_pairs(records: DataFrame, matcher: Matcher) -> DataFrame:
+def accepted_pairs(blocks: Blocks, matcher: Matcher) -> DataFrame:
     """The scored pairs that a pass accepts.
 
     The model and the rescue rule imply a least name similarity for any accepted pair. A pass that
@@ -50,7 +57,7 @@ def accepted_pairs(records: DataFrame, matcher: Matcher) -> DataFrame:
     floor = 0.0
     if spec.screen_names and NAME_SIM in spec.comparisons:
         floor = min(model.floor(NAME_SIM.feature, spec.threshold), spec.rescue.name_sim if spec.rescue else 1.0)
-    return scored_pairs(records, matcher, floor).where(is_accepted(spec.threshold, spec.rescue))
+    return with_scores(blocks.pairs(floor), matcher).where(is_accepted(spec.threshold, spec.rescue))
 
 
 def best_matches(
@@ -64,9 +71,11 @@ def best_matches(
     return pairs.groupBy(*keys).agg(best).select(*keys, "best.*").drop("negated")
 
 
-def link_pass(records: DataFrame, matcher: Matcher) -> DataFrame:
-    """One pass's links. An external record gets at most one; an anchor may get many."""
-    return best_matches(accepted_pairs(records, matcher)).withColumn("pass_no", F.lit(matcher.spec.number))
+def link_pass(records: DataFrame, matcher: Matcher, keep: Sequence[str] = ()) -> DataFrame:
+    """One pass's links, with any features to ``keep``. An external record gets at most one, an anchor many."""
+    blocks = Blocks.of_pass(records, matcher.spec)
+    best = best_matches(accepted_pairs(blocks, matcher), then_by=["anchor_id", *keep])
+    return blocks.unfold(best).withColumn("pass_no", F.lit(matcher.spec.number))
 
 
 def linked_records(links: DataFrame) -> DataFrame:
@@ -80,17 +89,42 @@ def unlinked(records: DataFrame, links: DataFrame) -> DataFrame:
     return records.join(linked_records(links), list(RECORD_KEY), "left_anti")
 
 
-def link_in_passes(records: DataFrame, matchers: Sequence[Matcher]) -> DataFrame:
-    """The links of all passes, each of which sees only what the earlier ones left on both sides.
+class Cascade:
+    """Passes in sequence, each of which sees only what the earlier ones left on both sides.
 
-    An anchor that one feed links is thereby closed to every feed in later passes.
+    An anchor that one feed links is thereby closed to every feed in later passes. Each pass runs when its
+    result is first needed, and at most once.
     """
-    links: list[DataFrame] = []
-    for matcher in matchers:
-        if links:
-            records = materialize(unlinked(records, links[-1]), "leftovers")
-        links.append(materialize(link_pass(records, matcher), "links"))
-    return union_all(links)
+
+    def __init__(self, records: DataFrame, matchers: Sequence[Matcher]) -> None:
+        self._matchers = matchers
+        self._inputs = {0: records}
+        self._links: dict[int, DataFrame] = {}
+
+    def input_of(self, index: int) -> DataFrame:
+        """The records that the pass at this index gets to see."""
+        if index not in self._inputs:
+            self._inputs[index] = materialize(self._left_by(index - 1), "leftovers")
+        return self._inputs[index]
+
+    def links_of(self, index: int) -> DataFrame:
+        """The links of the pass at this index."""
+        if index not in self._links:
+            self._links[index] = materialize(link_pass(self.input_of(index), self._matchers[index]), "links")
+        return self._links[index]
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """The links of all passes."""
+        return union_all(map(self.links_of, range(len(self._matchers))))
+
+    @cached_property
+    def leftovers(self) -> DataFrame:
+        """The records of both sides that no pass links."""
+        return self._left_by(len(self._matchers) - 1)
+
+    def _left_by(self, index: int) -> DataFrame:
+        return unlinked(self.input_of(index), self.links_of(index))
 
 
 def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:

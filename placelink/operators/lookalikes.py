@@ -33,7 +33,7 @@ def lookalike_pairs(
         ]
     )
     keys = ["state", "zip", "is_anchor", "same_address", "shared"]
-    keyed = with_side(_complete(records)).select("*", views).withColumn("outline", text_outline(F.col("text")))
+    keyed = with_side(_complete(records)).select("*", views).withColumn("outline", text_outline("text"))
     first, second = (
         keyed.selectExpr(
             *keys, f"source source_{side}", f"source_id id_{side}", f"text text_{side}", f"outline outline_{side}"
@@ -41,7 +41,7 @@ def lookalike_pairs(
         for side in "ab"
     )
 
-    same_address, outlines = F.col("same_address"), (F.col("outline_a"), F.col("outline_b"))
+    same_address, outlines = F.col("same_address"), ("outline_a", "outline_b")
     # Records equal in both texts meet twice; the meeting on the address is the one that counts.
     promising = F.when(same_address, may_be_similar(*outlines, name_floor)).otherwise(
         may_be_similar(*outlines, address_floor) & (F.col("text_a") != F.col("text_b"))

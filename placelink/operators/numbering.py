@@ -1,4 +1,4 @@
-"""Row numbers within groups of any size."""
+"""Row numbers, running totals and medians within groups of any size."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from placelink.operators.frames import attach
 from placelink.sources.scratch import materialize
 
+_PROBABILITY_BANDS = 10_000
+
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, from 1 in the given order within each non-null group, and ``group_rows``.
@@ -36,6 +38,28 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     return numbered.selectExpr(*rows.columns, "serial + shift AS position", "group_rows")
 
 
+def with_totals_below(levels: DataFrame, group: Sequence[str], weight: str) -> DataFrame:
+    """For one row per group and ``probability``, add the ``weight`` of the group (``total``) and that ``below``.
+
+    The sum runs first within narrow bands of probability and then across the bands. Probabilities have nine
+    decimals, so neither window can grow with the data.
+    """
+
+    def sum_below(column: str, partition: Sequence[str], order: str) -> Column:
+        return F.sum(column).over(Window.partitionBy(*partition).orderBy(order)) - F.col(column)
+
+    banded = materialize(levels.withColumn("band", F.floor(F.col("probability") * _PROBABILITY_BANDS)), "levels")
+    bands = banded.groupBy(*group, "band").agg(F.sum(weight).alias("weight"))
+    starts = bands.select(
+        *group,
+        "band",
+        sum_below("weight", group, "band").alias("start"),
+        F.sum("weight").over(Window.partitionBy(*group)).alias("total"),
+    )
+    below = F.col("start") + sum_below(weight, [*group, "band"], "probability")
+    return banded.join(starts, [*group, "band"]).select(*levels.columns, below.alias("below"), "total")
+
+
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, row_id: Sequence[str]) -> DataFrame:
     """The ``median`` of each group, without holding a group's values in memory as the built-in does."""
     numbered = number_rows(rows.select(*group, value, *row_id), group, [value, *row_id])

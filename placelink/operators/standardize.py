@@ -116,7 +116,8 @@ def first_values(rows: DataFrame, *extra: Column) -> DataFrame:
     """
     values = (F.expr(f"min_by({role}, {role}_arrival) AS {role}") for role in VALUE_ROLES)
     arrivals = (F.expr(f"min({arrival}) AS {arrival}") for arrival in ARRIVALS)
-    return rows.groupBy(*RECORD_KEY).agg(*values, *arrivals, *extra)
+    # The result comes sorted by these keys. With the feed first, a stored copy can be read one side at a time.
+    return rows.groupBy("source", "state", "source_id").agg(*values, *arrivals, *extra)
 
 
 def cleanse(merged: DataFrame, feeds: Sequence[FeedSpec]) -> DataFrame:

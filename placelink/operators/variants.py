@@ -19,4 +19,5 @@ def variants(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per state, side and combination of ``fields``: its least record's key and its ``copies``."""
     group = ["state", "is_anchor", *fields]
     least = F.min(F.struct("source", "source_id")).alias("least")
-    return with_side(records).groupBy(*group).agg(least, F.count("*").alias("copies")).select(*group, "least.*", "copies")
+    grouped = with_side(records).groupBy(*group).agg(least, F.count("*").alias("copies"))
+    return grouped.select(*group, "least.*", "copies")

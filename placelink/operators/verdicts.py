@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelink.operators.compare import shares_block, with_features, with_records
+from placelink.operators.candidates import shares_block, with_records
+from placelink.operators.compare import with_features
 from placelink.operators.frames import union_all
 from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from placelink.functions.geo import has_point
 from placelink.functions.shingles import band_keys, jaccard, shingles
 from placelink.operators.blocking import block_join
-from placelink.operators.compare import anchor_side, shares_block
+from placelink.operators.candidates import anchor_side, shares_block
 from placelink.operators.frames import all_of, evaluated_once, rows_of
 from placelink.operators.standardize import externals_of
 from placelink.operators.variants import variants

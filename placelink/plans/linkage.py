@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placelink.logs import logger
 from placelink.operators.frames import union_all
-from placelink.operators.link import link_in_passes, link_pass, unlinked
+from placelink.operators.link import Cascade
 from placelink.operators.standardize import align_columns, externals_of, stack_feeds, standardize
 from placelink.operators.states import StateList, distinct_states
 from placelink.operators.trees import Matcher, load_matchers
@@ -63,20 +63,19 @@ class Linkage:
         return load_matchers(self.tables[MODEL_TABLE], self.passes)
 
     @cached_property
-    def first_pass_leftovers(self) -> DataFrame:
-        """The records that the second pass gets to see."""
-        links = materialize(link_pass(self.records, self.matchers[0]), "links")
-        return materialize(unlinked(self.records, links), "leftovers")
+    def cascade(self) -> Cascade:
+        """The passes over the records."""
+        return Cascade(self.records, self.matchers)
 
-    @cached_property
+    @property
     def links(self) -> DataFrame:
         """The links of all passes."""
-        return link_in_passes(self.records, self.matchers)
+        return self.cascade.links
 
-    @cached_property
+    @property
     def prospects(self) -> DataFrame:
         """The external records without a link."""
-        return unlinked(externals_of(self.records), self.links)
+        return externals_of(self.cascade.leftovers)
 
     @cached_property
     def judged(self) -> DataFrame:

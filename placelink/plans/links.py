@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from placelink.logs import log_match_counts
-from placelink.operators.assignment import assign_one_to_one
-from placelink.operators.compare import pair_features, with_records
+from placelink.operators.assignment import link_one_to_one
+from placelink.operators.candidates import with_records
+from placelink.operators.compare import pair_features
 from placelink.operators.crosswalk import match_counts, rank_links, translate_ids
-from placelink.operators.link import accepted_pairs, decision, scored_pairs, unlinked
+from placelink.operators.link import decision, scored_pairs
 from placelink.operators.master import CONTACT_FIELDS
 from placelink.operators.standardize import anchors_of
 from placelink.plans.linkage import Linkage
@@ -20,7 +21,7 @@ from placelink.specs import PAIR_KEY, PASSES, RECORD_KEY, RELAXED, STRICT, PassS
 
 def strict_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that share zip and house number, compared on six features."""
-    return pair_features(Linkage.from_folder(spark, data_dir).records, STRICT).select(*PAIR_KEY, *STRICT.features)
+    return pair_features(Linkage.from_folder(spark, data_dir).records, STRICT)
 
 
 def score_strict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,15 +33,14 @@ def score_strict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relaxed_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict pass's leftovers paired within a zip, compared on seven features."""
-    leftovers = Linkage.from_folder(spark, data_dir).first_pass_leftovers
-    return pair_features(leftovers, RELAXED).select(*PAIR_KEY, *RELAXED.features)
+    return pair_features(Linkage.from_folder(spark, data_dir).cascade.input_of(1), RELAXED)
 
 
 def score_relaxed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each relaxed pair, and whether it is accepted, rescued or rejected."""
     linkage = Linkage.from_folder(spark, data_dir)
     _, relaxed = linkage.matchers
-    scored = scored_pairs(linkage.first_pass_leftovers, relaxed)
+    scored = scored_pairs(linkage.cascade.input_of(1), relaxed)
     return scored.select(*PAIR_KEY, "probability", decision(relaxed.spec).alias("decision"))
 
 
@@ -58,7 +58,7 @@ def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict pass, resolved so that each anchor takes at most one record from each feed."""
     linkage = Linkage.from_folder(spark, data_dir)
     strict, _ = linkage.matchers
-    return assign_one_to_one(accepted_pairs(linkage.records, strict), strict.spec.keys)
+    return link_one_to_one(linkage.records, strict)
 
 
 def enrich_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,7 @@ def translate_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor places that no external feed confirms."""
-    linkage = Linkage.from_folder(spark, data_dir)
-    anchors = unlinked(anchors_of(linkage.records), linkage.links)
+    anchors = anchors_of(Linkage.from_folder(spark, data_dir).cascade.leftovers)
     return anchors.selectExpr("state", "source_id AS anchor_id", *CONTACT_FIELDS, "lat", "lon")
 
 
@@ -89,5 +88,5 @@ def new_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logged_links(spark: SparkSession, data_dir: str, passes: Sequence[PassSpec]) -> DataFrame:
     linkage = Linkage(open_tables(spark, data_dir), passes=passes)
-    log_match_counts(match_counts(linkage.records, linkage.links, linkage.states.frame))
+    log_match_counts(match_counts(linkage.links, linkage.cascade.leftovers, linkage.states.frame))
     return linkage.links

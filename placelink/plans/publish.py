@@ -18,7 +18,7 @@ from placelink.sources.inputs import ParquetInput
 from placelink.sources.published import CrosswalkFolder
 from placelink.sources.scratch import materialize, scratch_folder
 from placelink.sources.tables import LINE_TABLE, Tables, literal_table, open_tables, table_path
-from placelink.specs import ANCHOR_SOURCE
+from placelink.specs import ANCHOR_SOURCE, RECORD_KEY
 
 _ROW_COUNT = "links + unmatched_anchors + unmatched_externals"
 
@@ -114,9 +114,10 @@ class _Run:
     def _publish(self, states: StateList) -> DataFrame:
         linkage = Linkage(self.tables, self.settings.feeds, self.settings.passes, states)
         log_empty_feeds(linkage.records, states.frame, [ANCHOR_SOURCE, *self.externals])
-        crosswalk = build_crosswalk(linkage.records, linkage.links, self.externals)
+        links, leftovers = linkage.links, materialize(linkage.cascade.leftovers.select(*RECORD_KEY), "leftovers")
+        crosswalk = build_crosswalk(links, leftovers, self.externals)
         self.folder.write(crosswalk, self.settings.rows_per_file)
-        self._finish(match_counts(linkage.records, linkage.links, states.frame))
+        self._finish(match_counts(links, leftovers, states.frame))
         return crosswalk.select(*self.folder.columns)
 
     def _withdraw_unlisted(self, listed: StateList) -> None:

@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelink.operators.compare import shares_block, with_features
+from placelink.operators.candidates import shares_block
+from placelink.operators.compare import with_features
 from placelink.operators.frames import named, union_all
+from placelink.operators.numbering import with_totals_below
 from placelink.operators.trees import Matcher, load_matchers
 from placelink.operators.verdicts import score_examples
 from placelink.plans.linkage import Linkage
 from placelink.sources.tables import MODEL_TABLE, literal_table
 from placelink.specs import EXTERNAL_SOURCES, PAIR_KEY, RECORD_KEY
 
-_PROBABILITY_BANDS = 10_000
-
 
 def confusion_counts(predicted: Column) -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``; rows without a verdict count in none."""
@@ -96,30 +96,23 @@ def explain_misses(links: DataFrame, judged: DataFrame, strict: Matcher, relaxed
 
 
 def measure_ranking(examples: DataFrame, matchers: Sequence[Matcher]) -> DataFrame:
-    """Each matcher's exact ROC AUC and Brier score.
-
-    The AUC needs the false examples below each true one. They are summed first within narrow bands of
-    probability and then across the bands, so that no window grows with the number of examples.
-    """
+    """Each matcher's exact ROC AUC and Brier score, from its verdict counts at each distinct probability."""
     model = ["model_version", "pass_no"]
     levels = (
         score_examples(examples, matchers)
         .groupBy(*model, "probability")
         .agg(F.count_if("is_match").alias("trues"), F.count_if(~F.col("is_match")).alias("falses"))
-        .selectExpr(
-            "*",
-            f"floor(probability * {_PROBABILITY_BANDS}) AS band",
-            "0.5D * trues * falses AS wins",
-            "trues * pow(1 - probability, 2) + falses * pow(probability, 2) AS loss",
+    )
+    totals = (
+        with_totals_below(levels, model, "falses")
+        .groupBy(*model)
+        .agg(
+            F.sum("trues").alias("trues"),
+            F.sum("falses").alias("falses"),
+            F.expr("sum(trues * (below + falses / 2)) AS wins"),
+            F.expr("sum(trues * pow(1 - probability, 2) + falses * pow(probability, 2)) AS loss"),
         )
     )
-
-    def pooled(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-        falses_below = F.sum("falses").over(Window.partitionBy(*group).orderBy(order)) - F.col("falses")
-        won = parts.withColumn("wins", F.col("wins") + F.col("trues") * falses_below.cast("double"))
-        return won.groupBy(*group).agg(*(F.sum(name).alias(name) for name in ("trues", "falses", "wins", "loss")))
-
-    totals = pooled(pooled(levels, [*model, "band"], "probability"), model, "band")
     wanted = [(spec.model_version, spec.number) for spec, _ in matchers]
     every_model = literal_table(examples.sparkSession, wanted, "model_version int, pass_no int")
     return every_model.join(totals, model, "left").selectExpr(

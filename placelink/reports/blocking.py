@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.operators.blocking import block_sizes
-from placelink.operators.compare import shares_block
+from placelink.operators.candidates import shares_block
 from placelink.operators.frames import all_of, rows_of, union_all
 from placelink.operators.standardize import anchors_of, externals_of
 from placelink.plans.linkage import Linkage
 from placelink.sources.scratch import materialize
-from placelink.specs import RELAXED, STRICT, PassSpec
+from placelink.specs import PassSpec
 
 KEY_SETS = (
     ("state",),
@@ -77,7 +77,7 @@ def compare_key_sets(records: DataFrame, judged: DataFrame, key_sets: Sequence[S
 def block_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many comparisons each block costs in each pass, to find the hot ones."""
     linkage = Linkage.from_folder(spark, data_dir)
-    return profile_blocks([(STRICT, linkage.records), (RELAXED, linkage.first_pass_leftovers)])
+    return profile_blocks([(spec, linkage.cascade.input_of(index)) for index, spec in enumerate(linkage.passes)])
 
 
 def compare_blocking_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placelink.functions.contact import is_full_zip, known_phone, known_value
-from placelink.operators.compare import anchor_side, with_records
+from placelink.operators.candidates import anchor_side, with_records
 from placelink.operators.frames import rows_of, union_all
 from placelink.operators.link import linked_records
 from placelink.operators.standardize import anchors_of

@@ -67,10 +67,13 @@ def profile_quality(records: DataFrame) -> DataFrame:
 def find_id_conflicts(raw_rows: DataFrame) -> DataFrame:
     """The ids whose raw rows disagree in state, name, address or zip, with the number of values of each."""
     counts = {f"{role}_count": F.count_distinct(role) for role in ("state", "name", "address", "zip")}
+    key = ["source", "source_id"]
+    # Each distinct count shuffles its rows once more, so ids with a single row are left out first.
+    repeated = raw_rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
     return (
-        raw_rows.where("source_id IS NOT NULL")
-        .groupBy("source", "source_id")
-        .agg(F.count("*").alias("row_count"), *(count.alias(name) for name, count in counts.items()))
+        attach(raw_rows, repeated, key)
+        .groupBy(*key, "row_count")
+        .agg(*(count.alias(name) for name, count in counts.items()))
         .where(F.greatest(*counts) > 1)
     )
 

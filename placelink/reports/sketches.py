@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle kilobytes however large the input is."""
+"""Profiles from mergeable summaries, which shuffle little however large the input is."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions.contact import known_value
-from placelink.operators.frames import rows_of, union_all
-from placelink.operators.link import scored_pairs
+from placelink.operators.candidates import Blocks, pair_count
+from placelink.operators.frames import named, rows_of, union_all
+from placelink.operators.link import with_scores
+from placelink.operators.numbering import with_totals_below
 from placelink.operators.standardize import standardize
+from placelink.operators.trees import Matcher
 from placelink.plans.linkage import Linkage
 from placelink.sources.tables import literal_table
 from placelink.specs import SOURCES
@@ -19,10 +22,9 @@ from placelink.specs import SOURCES
 BLOCKING_FIELDS = ("name", "address", "street", "house_number", "city", "zip", "phone")
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 
-# Standard errors: 0.8% for distinct counts and 0.4% for address sets. Percentile ranks are within 0.01%.
+# Standard errors: 0.8% for distinct counts and 0.4% for address sets.
 _HLL_BITS = 14
 _THETA_BITS = 16
-_RANK_ACCURACY = 10_000
 
 
 def estimate_cardinalities(
@@ -39,15 +41,19 @@ def estimate_cardinalities(
     return union_all([records, every_source]).groupBy("source").agg(rows_of(map(summary, fields)))
 
 
-def estimate_score_quantiles(scored: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Approximate percentiles of the pairs' probabilities, by ``pass_no`` and feed."""
-    quantiles = F.percentile_approx("probability", [pct / 100 for pct in percentiles], _RANK_ACCURACY)
-    groups = scored.groupBy("pass_no", "source").agg(F.count("*").alias("size"), quantiles.alias("quantiles"))
-    by_percentile = rows_of(
-        {"pct": pct, "pairs": F.col("size"), "probability": F.col("quantiles")[index]}
-        for index, pct in enumerate(percentiles)
+def score_quantiles(scored: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Percentiles of ``probability`` by ``pass_no`` and feed, where each row stands for ``weight`` pairs.
+
+    A tree model gives few distinct scores, so their histogram is as mergeable as a sketch, and exact.
+    """
+    group = ["pass_no", "source"]
+    levels = scored.groupBy(*group, "probability").agg(F.sum("weight").alias("weight"))
+    return (
+        with_totals_below(levels, group, "weight")
+        .withColumn("pct", F.explode(F.lit(list(percentiles))))
+        .where("below < total / 100 * pct AND total / 100 * pct <= below + weight")
+        .selectExpr(*group, "pct", "total AS pairs", "probability")
     )
-    return groups.select("pass_no", "source", by_percentile)
 
 
 def estimate_address_overlap(records: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
@@ -74,11 +80,13 @@ def approx_key_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of all pairs' match probabilities per pass and feed, to watch for drift."""
     linkage = Linkage.from_folder(spark, data_dir)
-    scored = union_all(
-        scored_pairs(records, matcher).select(F.lit(matcher.spec.number).alias("pass_no"), "source", "probability")
-        for records, matcher in zip((linkage.records, linkage.first_pass_leftovers), linkage.matchers, strict=True)
-    )
-    return estimate_score_quantiles(scored)
+
+    def scored(index: int, matcher: Matcher) -> DataFrame:
+        pairs = Blocks.of_pass(linkage.cascade.input_of(index), matcher.spec).pairs()
+        columns = named({"pass_no": matcher.spec.number, "weight": pair_count()})
+        return with_scores(pairs, matcher).select("source", "probability", *columns)
+
+    return score_quantiles(union_all(itertools.starmap(scored, enumerate(linkage.matchers))))
 
 
 def approx_address_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ WITH own_pairs AS MATERIALIZED (
         lead(anchor_id) OVER standing AS rival_anchor_id, lead(p.probability) OVER standing AS rival_probability,
         pass_no IS NOT NULL AS linked
     FROM own_pairs p LEFT JOIN link_two_passes USING (state, source, source_id, anchor_id)
-    WINDOW standing AS (PARTITION BY state, source, source_id ORDER BY pass_no NULLS LAST, p.probability DESC, anchor_id)
+    WINDOW standing AS (
+        PARTITION BY state, source, source_id ORDER BY pass_no NULLS LAST, p.probability DESC, anchor_id
+    )
     QUALIFY row_number() OVER standing = 1
 )
 SELECT * EXCLUDE (linked),

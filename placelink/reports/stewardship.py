@@ -8,10 +8,12 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placelink.operators.candidates import Blocks
 from placelink.operators.frames import evaluated_once, rows_of, union_all
-from placelink.operators.link import accepted_pairs, best_matches, is_accepted, scored_pairs, unlinked
+from placelink.operators.link import is_accepted, link_pass, unlinked, with_scores
 from placelink.operators.trees import Matcher
 from placelink.plans.linkage import Linkage
+from placelink.session import shuffle_width
 from placelink.sources.scratch import materialize
 from placelink.specs import PAIR_KEY, RECORD_KEY
 
@@ -75,7 +77,8 @@ def shapley_contributions(pairs: DataFrame, matcher: Matcher) -> DataFrame:
     values = [f"{feature} AS value_{index}" for index, feature in enumerate(features)]
     masked = [f"getbit(subset, {index}) * value_{index} AS {feature}" for index, feature in enumerate(features)]
     totals = (
-        pairs.selectExpr(*PAIR_KEY, *values, f"explode(sequence(0, {subsets[-1]})) AS subset")
+        pairs.repartition(shuffle_width(pairs.sparkSession), *PAIR_KEY)
+        .selectExpr(*PAIR_KEY, *values, f"explode(sequence(0, {subsets[-1]})) AS subset")
         .selectExpr("*", *masked)
         .withColumn("worth", evaluated_once(matcher.model.margin()))
         .groupBy(*PAIR_KEY, *(f"value_{index}" for index in range(count)))
@@ -108,17 +111,17 @@ def explain_strict_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strict link's log-odds, split into the contributions of its six features."""
     linkage = Linkage.from_folder(spark, data_dir)
     strict, _ = linkage.matchers
-    links = best_matches(accepted_pairs(linkage.records, strict), then_by=["anchor_id", *strict.spec.features])
-    return shapley_contributions(links, strict)
+    return shapley_contributions(link_pass(linkage.records, strict, keep=strict.spec.features), strict)
 
 
 def _shortlist(records: DataFrame, matcher: Matcher) -> DataFrame:
     """Each external record's link in a pass, or else its best pair, and the best of its other pairs."""
     spec = matcher.spec
+    blocks = Blocks(records, spec.keys, fold_on=spec.fields, second_anchors=True)
     standing = Window.partitionBy(*RECORD_KEY, "accepted").orderBy(F.desc("probability"), "anchor_id")
     # The two best accepted and the two best rejected pairs always hold both the proposal and its rival.
-    return (
-        scored_pairs(records, matcher)
+    return blocks.unfold(
+        with_scores(blocks.pairs(), matcher)
         .select(*PAIR_KEY, "probability", is_accepted(spec.threshold, spec.rescue).alias("accepted"))
         .withColumn("place", F.row_number().over(standing))
         .where("place <= 2")

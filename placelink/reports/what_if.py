@@ -8,9 +8,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelink.operators.candidates import Blocks
 from placelink.operators.frames import union_all
-from placelink.operators.link import accepted_pairs, best_matches, is_accepted, link_changes, link_in_passes, link_pass
+from placelink.operators.link import Cascade, accepted_pairs, best_matches, is_accepted, link_changes, link_pass
 from placelink.operators.trees import Matcher, load_matchers
+from placelink.parallel import map_concurrently
 from placelink.plans.linkage import Linkage
 from placelink.sources.scratch import materialize
 from placelink.sources.tables import MODEL_TABLE
@@ -35,17 +37,18 @@ def count_links_by_threshold(
     holds = first.selectExpr(*RECORD_KEY, "probability AS hold").union(held_anchors)
     held = records.join(holds, list(RECORD_KEY), "left").fillna({"hold": 0.0})
     leftovers = materialize(held.where(F.col("hold") <= max(percents) / 100), "leftovers")
+    blocks = Blocks(leftovers, relaxed.spec.keys, fold_on=[*relaxed.spec.fields, "hold"])
 
     each_percent, threshold = F.explode(F.lit(list(percents))), F.col("threshold_pct") / 100
     open_pairs = (
-        accepted_pairs(leftovers, lenient(relaxed))
+        accepted_pairs(blocks, lenient(relaxed))
         .withColumn("threshold_pct", each_percent)
         .where((F.greatest("hold", "anchor_hold") <= threshold) & is_accepted(threshold, relaxed.spec.rescue))
     )
     links = union_all(
         [
             first.withColumn("threshold_pct", each_percent).where(F.col("probability") > threshold),
-            best_matches(open_pairs, keys=["threshold_pct", *RECORD_KEY]),
+            blocks.unfold(best_matches(open_pairs, keys=["threshold_pct", *RECORD_KEY])),
         ]
     )
     counts = links.groupBy("threshold_pct").agg(
@@ -78,9 +81,10 @@ def compare_model_versions(spark: SparkSession, data_dir: str, trial_version: in
     """The links that would change if the trial models replaced those in use."""
     linkage = Linkage.from_folder(spark, data_dir)
     passes = [replace(spec, model_version=trial_version) for spec in linkage.passes]
-    trial = link_in_passes(linkage.records, load_matchers(linkage.tables[MODEL_TABLE], passes))
-    changed = link_changes(linkage.links, trial).where("outcome != 'kept'")
+    trial = Cascade(linkage.records, load_matchers(linkage.tables[MODEL_TABLE], passes))
+    changes = link_changes(*map_concurrently(spark, lambda run: run.links, [linkage.cascade, trial]))
     new = ("anchor_id AS new_anchor_id", "probability AS new_probability")
+    changed = changes.where("outcome != 'kept'")
     return changed.selectExpr(*RECORD_KEY, "old_anchor_id", "old_probability", *new, "outcome")
 
 
@@ -88,5 +92,5 @@ def link_with_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of the repaired records, each marked as added, removed, moved or kept."""
     plain = Linkage.from_folder(spark, data_dir)
     repaired = Linkage(plain.tables, with_repairs(plain.feeds), states=plain.states)
-    changes = link_changes(plain.links, repaired.links)
+    changes = link_changes(*map_concurrently(spark, lambda run: run.links, [plain, repaired]))
     return changes.select(*PAIR_KEY, "probability", "pass_no", "old_anchor_id", "outcome")

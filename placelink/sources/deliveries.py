@@ -109,8 +109,8 @@ class Delivery:
             .when(fields.isNull(), "wrong_quoting")
             .when(F.size(fields) > F.col("width"), "surplus_fields")
         )
-        picked = F.transform("places", lambda place: F.get(fields, place))
-        values = F.transform(F.transform(picked, _unquote), lambda value: F.when(~value.isin(self._null_markers), value))
+        picked = F.transform(F.transform("places", lambda place: F.get(fields, place)), _unquote)
+        values = F.transform(picked, lambda value: F.when(~value.isin(self._null_markers), value))
         parsed = (
             self._lines.where("line != ''")
             .join(self.files, list(FILE_KEY))

@@ -123,6 +123,10 @@ class PassSpec:
     def features(self) -> tuple[str, ...]:
         return tuple(comparison.feature for comparison in self.comparisons)
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return tuple(comparison.field for comparison in self.comparisons)
+
 
 def with_repairs(feeds: Iterable[FeedSpec], repairs: Iterable[Repair] = Repair) -> tuple[FeedSpec, ...]:
     """The feeds with the given repairs switched on; all of them by default."""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.incremental.link_store import LinkStore
+from placelink.operators.candidates import Blocks
 from placelink.operators.frames import union_all
-from placelink.operators.link import is_accepted, scored_pairs
-from placelink.operators.standardize import stack_feeds, standardize
+from placelink.operators.link import is_accepted, with_scores
+from placelink.operators.standardize import externals_of, stack_feeds, standardize
 from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize
 from placelink.sources.versioned import VersionedTable
@@ -41,15 +42,16 @@ def link_arrivals(
     def decide(batch: DataFrame, version: int) -> None:
         changed = materialize(batch, "arrivals", spark)
         nearby = anchors.join(changed.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
+        blocks = Blocks.of_pass(changed.unionByName(materialize(nearby, "anchors")), spec)
         offer = F.when(is_accepted(spec.threshold, spec.rescue), F.expr("struct(-probability, anchor_id, probability)"))
-        pairs = scored_pairs(changed.unionByName(materialize(nearby, "anchors")), matcher)
+        offers = with_scores(blocks.pairs(), matcher).select(*RECORD_KEY, "anchor_copies", offer.alias("offer"))
         outcome = (
-            union_all([changed.select(*RECORD_KEY), pairs.select(*RECORD_KEY, "anchor_id", offer.alias("offer"))])
+            union_all([externals_of(blocks.records).select(*RECORD_KEY), offers])
             .groupBy(*RECORD_KEY)
-            .agg(F.min("offer").alias("best"), F.count("anchor_id").alias("candidates"))
+            .agg(F.min("offer").alias("best"), F.zeroifnull(F.sum("anchor_copies")).alias("candidates"))
             .select(*RECORD_KEY, "best.anchor_id", "best.probability", "candidates")
         )
-        decisions.commit(outcome, version=version)
+        decisions.commit(blocks.unfold(outcome), version=version)
 
     records = standardize(stack_feeds(streams, feeds), feeds)
     return MaintainedTable(for_each_version(records, folder, decide, trigger), decisions.read)

@@ -6,8 +6,9 @@ from placelink.incremental.deliveries import upsert_csv_delivery
 from placelink.incremental.history import LinkHistory
 from placelink.incremental.link_store import LinkStore
 from placelink.incremental.master_ids import MasterIdRegistry
-from placelink.operators.link import LINK_SCHEMA, link_in_passes
+from placelink.operators.link import LINK_SCHEMA, Cascade
 from placelink.operators.standardize import stack_feeds, standardize
+from placelink.sources.scratch import materialize
 from placelink.specs import FEEDS
 from tests.support import assert_same_rows, rows
 
@@ -39,8 +40,8 @@ def test_a_link_store_follows_late_rows_and_relinks_only_their_zips(spark, messy
         patch.setattr(store.links, "commit", lambda *_, **__: 1 / 0)
         store.apply(late)
     assert store.apply(late) == 2
-    from_scratch = link_in_passes(standardize(messy.raw_rows.unionByName(late), FEEDS), messy.matchers)
-    assert_same_rows(store.links.read(), from_scratch)
+    from_scratch = Cascade(materialize(standardize(messy.raw_rows.unionByName(late), FEEDS), "all"), messy.matchers)
+    assert_same_rows(store.links.read(), from_scratch.links)
     assert tuple(link) not in rows(store.links.read())
 
 

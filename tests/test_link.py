@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from placelink.operators import trees
+from placelink.operators.candidates import Blocks
 from placelink.operators.crosswalk import build_crosswalk, match_counts
-from placelink.operators.link import LINK_SCHEMA, accepted_pairs, best_matches, decision, is_accepted, link_in_passes
+from placelink.operators.link import LINK_SCHEMA, Cascade, accepted_pairs, best_matches, decision, is_accepted
 from placelink.operators.standardize import RECORD_SCHEMA
 from placelink.operators.trees import Condition, Leaf, Matcher, TreeModel, leaf_table, load_matchers
 from placelink.specs import PAIR_KEY, RELAXED, STRICT
@@ -23,7 +24,8 @@ MATCHERS = [Matcher(STRICT, BY_NAME), Matcher(RELAXED, BY_NAME)]
 
 
 def record(source, source_id, name, number, state="CA"):
-    return (state, source, source_id, state, name, f"{number} ELM ST", "ELM ST", number, "X", "90001", None, 0, None, None)
+    address = (f"{number} ELM ST", "ELM ST", number, "AVON", "90001")
+    return (state, source, source_id, state, name, *address, None, 0, None, None)
 
 
 def test_decisions_are_strict_at_every_boundary(table):
@@ -63,9 +65,10 @@ def test_two_passes_and_the_crosswalk(table):
             record("reviews", "1", "BLUE HERON", "1", state="TX"),
         ],
     )
-    links = link_in_passes(records, MATCHERS)
+    cascade = Cascade(records, MATCHERS)
+    links, leftovers = cascade.links, cascade.leftovers
     assert_same_rows(
-        build_crosswalk(records, links).drop("position"),
+        build_crosswalk(links, leftovers).drop("position"),
         [
             ("CA", "a1", "1", None, None, None, "CA00000001"),
             ("CA", "a1", None, "1", None, None, "CA00000002"),
@@ -76,15 +79,16 @@ def test_two_passes_and_the_crosswalk(table):
             ("TX", None, "1", None, None, None, "TX00000001"),
         ],
     )
-    counts = match_counts(records, links, table("state string", [("CA",), ("WY",)]))
+    counts = match_counts(links, leftovers, table("state string", [("CA",), ("WY",)]))
     assert rows(counts) == [("CA", 3, 1, 1), ("NV", 0, 1, 0), ("TX", 0, 0, 1), ("WY", 0, 0, 0)]
 
 
 def test_everything_linked_in_the_first_pass(table):
     records = table(RECORD_SCHEMA, [record("anchor", "a", "ACME", "1"), record("care", "c", "ACME", "1")])
-    links = link_in_passes(records, MATCHERS)
+    cascade = Cascade(records, MATCHERS)
+    links, leftovers = cascade.links, cascade.leftovers
     assert links.dtypes == table(LINK_SCHEMA, []).dtypes
-    assert rows(build_crosswalk(records, links)) == [("CA", "a", None, None, "c", None, "CA00000001", 1)]
+    assert rows(build_crosswalk(links, leftovers)) == [("CA", "a", None, None, "c", None, "CA00000001", 1)]
 
 
 @pytest.mark.parametrize(("probability", "floor"), [(0.01, 0.0), (0.5, 0.85), (0.73, 0.85), (0.74, 1.0)])
@@ -96,8 +100,9 @@ def test_the_name_floor_follows_from_the_model(probability, floor):
 @pytest.mark.parametrize("threshold", [0.3, 0.9])
 def test_screening_names_changes_no_result(sample, threshold):
     spec, model = sample.matchers[1]
+    blocks = Blocks.of_pass(sample.records, spec)
     screened, unscreened = (
-        accepted_pairs(sample.records, Matcher(replace(spec, threshold=threshold, screen_names=screen), model))
+        accepted_pairs(blocks, Matcher(replace(spec, threshold=threshold, screen_names=screen), model))
         for screen in (True, False)
     )
     assert model.floor("name_sim", threshold) > 0
@@ -115,4 +120,5 @@ def test_models_survive_the_leaf_table_and_their_size_is_checked(spark, monkeypa
 def test_models_without_leaves_and_with_thousands(spark):
     large = TreeModel(tuple(Leaf(n, (Condition("x", n / 2000, below=False),), 1 / 1024) for n in range(2000)))
     pairs = spark.range(1, 3, numPartitions=1).select((F.col("id") / 2).alias("x"))
-    assert rows(pairs.select(large.margin(), TreeModel(()).probability())) == rows([(1001 / 1024, 0.5), (2000 / 1024, 0.5)])
+    scored = pairs.select(large.margin(), TreeModel(()).probability())
+    assert_same_rows(scored, [(1001 / 1024, 0.5), (2000 / 1024, 0.5)])

@@ -3,14 +3,22 @@
 import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
+from placelink.operators import candidates
+from placelink.operators.assignment import link_one_to_one
 from placelink.operators.blocking import block_join
+from placelink.operators.candidates import Blocks, pair_count
 from placelink.operators.clusters import cluster_records
 from placelink.operators.crosswalk import translate_ids
-from placelink.operators.link import LINK_SCHEMA
+from placelink.operators.link import LINK_SCHEMA, Cascade, link_pass, with_scores
 from placelink.operators.lookalikes import lookalike_ties
 from placelink.operators.numbering import exact_medians, number_rows
+from placelink.reports.stewardship import find_doubts
+from placelink.reports.what_if import count_links_by_threshold
+from placelink.sources.scratch import materialize
+from placelink.specs import RECORD_KEY, STRICT
 from tests.support import assert_same_rows, rows, session_setting
 
 
@@ -60,6 +68,48 @@ def test_copies_are_clustered_without_pairing_them(spark, table):
 
 def test_links_of_one_feed_on_one_anchor_are_not_paired(spark):
     links = spark.range(200_000).selectExpr(
-        "'CA' state", "IF(id = 0, 'chains', 'reviews') source", "string(id) source_id", "'a' anchor_id", "1D probability"
+        "'CA' state", "IF(id = 0, 'chains', 'reviews') source", "string(id) source_id", "'a' anchor_id"
     )
-    assert translate_ids(links).count() == 2 * 199_999
+    assert translate_ids(links.withColumn("probability", F.lit(1.0))).count() == 2 * 199_999
+
+
+@pytest.fixture(scope="module")
+def crowded(messy):
+    """The messy records of one state, most of them in one block and repeated under further ids."""
+    crowd = "IF(zip = '90001', '12', house_number)"
+    copy_no = "explode(sequence(0, pmod(xxhash64(source_id), IF(source = 'anchor', 4, 14))))"
+    records = messy.records.where("state = 'CA'").selectExpr("*", f"{copy_no} AS copy_no")
+    renamed = {"source_id": F.expr("md5(concat(source_id, '/', copy_no))"), "house_number": F.expr(crowd)}
+    return materialize(records.withColumns(renamed).drop("copy_no"), "crowded")
+
+
+ON_COPIES = {
+    "links": lambda records, matchers: Cascade(records, matchers).links,
+    "one to one": lambda records, matchers: link_one_to_one(records, matchers[0]),
+    "doubts": find_doubts,
+    "thresholds": lambda records, matchers: count_links_by_threshold(records, *matchers),
+    "pair counts": lambda records, matchers: (
+        with_scores(Blocks.of_pass(records, STRICT).pairs(), matchers[0])
+        .groupBy("probability")
+        .agg(F.sum(pair_count()))
+    ),
+}
+
+
+@pytest.mark.parametrize("name", ON_COPIES)
+def test_folding_copies_changes_no_result(messy, crowded, monkeypatch, name):
+    assert Blocks.of_pass(crowded, STRICT).folded is None
+    unfolded = rows(ON_COPIES[name](crowded, messy.matchers))
+    monkeypatch.setattr(candidates, "FOLD_ABOVE_PAIRS", 0)
+    assert Blocks.of_pass(crowded, STRICT).folded.count() > 300
+    assert_same_rows(ON_COPIES[name](crowded, messy.matchers), unfolded)
+
+
+def test_copies_on_both_sides_are_linked_without_pairing_them(spark, messy):
+    template = messy.records.where("name != '' AND street != '' AND zip != '' AND lat > 0").orderBy(*RECORD_KEY).first()
+    constants = (F.lit(template[field.name]).cast(field.dataType).alias(field.name) for field in messy.records.schema)
+    ids = {"source": F.expr("IF(id % 2 = 0, 'anchor', 'care')"), "source_id": F.expr("lpad(id div 2, 5, '0')")}
+    records = materialize(spark.range(100_000).select("id", *constants).withColumns(ids).drop("id"), "copies")
+    strict = messy.matchers[0]
+    assert rows(link_pass(records, strict).groupBy("anchor_id").count()) == [("00000", 50_000)]
+    assert rows(link_one_to_one(records, strict).groupBy(F.expr("source_id = anchor_id")).count()) == [(True, 50_000)]

@@ -23,7 +23,8 @@ CASES = [
     (CHAINS, {"phone": "(290) 555-0100"}, {"phone": 2905550100}),
     (CHAINS, {"phone": "+1 290 555 0100"}, {"phone": 1290555010}),
     (CHAINS, {"category": "58 Eating, Places"}, {"category": "Eating, Places"}),
-    (CHAINS, {"category": "Retail", "latitude": "12D", "longitude": " 1e1"}, {"category": None, "lat": None, "lon": 10}),
+    (CHAINS, {"category": "Retail"}, {"category": None}),
+    (CHAINS, {"latitude": "12D", "longitude": " 1e1"}, {"lat": None, "lon": 10}),
     (CARE, {"name": "Mercy (East (Old)) Care", "address_2": "Ste 5"}, {"name": "MERCY EAST  CARE", "address": None}),
     (CARE, {"phone": "290.555.0100", "longitude": "(73.9856641)"}, {"phone": 2905550100, "lon": 73.985664}),
     (HOTELS, {"phone": "2905550100.0"}, {"phone": 2905550100, "category": "Hotel", "lat": 0.0}),

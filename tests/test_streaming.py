@@ -59,7 +59,8 @@ def test_feed_health_counts_by_utc_day_in_any_time_zone(spark, streamed, messy_d
     for source, name, id_column in (("anchor", ANCHORS, "place_id"), ("reviews", LISTINGS, "listing_id")):
         expected = f"""
             SELECT state, (updated_at AT TIME ZONE 'UTC')::DATE, count(*), count(*) - count({id_column}),
-                count(*) - count(nullif(zip, '')), count(*) - count(*) FILTER (NOT isnan(latitude) AND NOT isnan(longitude))
+                count(*) - count(nullif(zip, '')),
+                count(*) - count(*) FILTER (NOT isnan(latitude) AND NOT isnan(longitude))
             FROM {name} GROUP BY 1, 2
         """
         assert_same_rows(counts.where(F.col("source") == source).drop("source"), run_sql(messy_dir, expected))
@@ -69,7 +70,8 @@ def test_deliveries_and_their_quarantine(spark, streamed, messy, messy_dir, tmp_
     def start(tables, folder):
         return feeds.ingest_deliveries(tables[LINE_TABLE], messy.states, folder)
 
-    assert_same_rows(streamed(start, [LINE_TABLE], "file_id").select(*ROW_COLUMNS), defined("read_csv_feeds", messy_dir))
+    kept = streamed(start, [LINE_TABLE], dealt_by="file_id")
+    assert_same_rows(kept.select(*ROW_COLUMNS), defined("read_csv_feeds", messy_dir))
     quarantined = quarantine_table(spark, f"{tmp_path}/output/quarantine").read()
     rejected = Delivery(messy.tables[LINE_TABLE]).data_lines.where("reason IS NOT NULL")
     assert_same_rows(quarantined, rejected.select(quarantined.columns))
