@@ -30,6 +30,7 @@ from placelink.specs import PAIR_KEY, RELAXED, STRICT, PassSpec
 # Whole states are held out, since the pairs of one neighbourhood resemble each other.
 FIRST_HELD_OUT_STATE = "O"
 
+_EXAMPLES_PER_TASK = 20_000
 _SCORED_SCHEMA = "state string, source string, source_id string, anchor_id string, is_match boolean, probability double"
 _BRANCH = re.compile(r"( +)(If|Else) \(feature (\d+) (?:<=|>) (\S+)\)")
 _PREDICTION = re.compile(r" +Predict: (\S+)")
@@ -53,9 +54,12 @@ def is_training_state() -> Column:
 
 def fit_ensemble(examples: DataFrame, features: Sequence[str], boosting: Boosting) -> GBTClassificationModel | None:
     """Fit MLlib's classifier to examples with ``is_match``; ``None`` unless both verdicts occur."""
-    if examples.select("is_match").distinct().count() < 2:
+    total, matches = examples.agg(F.count("*"), F.count_if("is_match")).first()
+    if matches in (0, total):
         return None
-    labelled = examples.select(*features, F.col("is_match").cast("double").alias("label"))
+    # MLlib's choice of split points depends on how the rows are laid out, so the examples alone decide that.
+    arranged = examples.repartition(math.ceil(total / _EXAMPLES_PER_TASK), *PAIR_KEY).sortWithinPartitions(*PAIR_KEY)
+    labelled = arranged.select(*features, F.col("is_match").cast("double").alias("label"))
     classifier = GBTClassifier(
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
@@ -95,7 +99,7 @@ def model_table(spark: SparkSession, folder: str) -> VersionedTable:
 def save_matchers(spark: SparkSession, matchers: Sequence[Matcher], folder: str) -> list[Matcher]:
     """Save the matchers' models, and return the matchers as loaded again."""
     table = model_table(spark, folder)
-    table.replace(leaf_table(spark, matchers).coalesce(1))
+    table.replace(leaf_table(spark, matchers))
     return load_matchers(table.read(), [spec for spec, _ in matchers])
 
 

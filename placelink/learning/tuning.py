@@ -6,22 +6,27 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placelink.learning.boosting import Boosting, save_matchers, train_matcher
+from placelink.learning.boosting import Boosting, model_table, train_matcher
 from placelink.operators.frames import named, union_all
-from placelink.operators.trees import Matcher
+from placelink.operators.trees import Matcher, leaf_table, load_matchers
 from placelink.parallel import map_concurrently
 from placelink.plans.linkage import Linkage
 from placelink.reports.accuracy import confusion_counts, ratios
 from placelink.sources.scratch import scratch_folder
 from placelink.sources.tables import literal_table
 from placelink.sources.versioned import VersionedTable
-from placelink.specs import PassSpec
+from placelink.specs import PASSES, PassSpec
 
 SETTING_KEY = ("pass_no", "depth", "trees", "threshold_pct")
 
+_RESULT_SCHEMA = (
+    "pass_no int, depth int, trees int, threshold_pct int, tp bigint, fp bigint, fn bigint, tn bigint, "
+    "match_precision double, match_recall double, f1 double, is_best boolean"
+)
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -64,25 +69,39 @@ def cross_validate(examples: DataFrame, passes: Sequence[PassSpec], grid: Grid =
     )
 
 
-def train_winners(examples: DataFrame, passes: Sequence[PassSpec], results: DataFrame) -> list[Matcher]:
-    """Fit each pass's best setting of ``cross_validate`` to all its examples."""
-    specs = {spec.number: spec for spec in passes}
+def tune(examples: DataFrame, passes: Sequence[PassSpec], folder: str, grid: Grid = Grid()) -> DataFrame:
+    """Cross-validate, fit each pass's best setting to all its examples, and save both results and models."""
+    spark = examples.sparkSession
+    results = _result_table(spark, folder)
+    results.replace(cross_validate(examples, passes, grid))
+    winners = map_concurrently(spark, lambda best: train_matcher(examples, *best), _best_settings(results, passes))
+    model_table(spark, f"{folder}/models").replace(leaf_table(spark, winners))
+    return results.read()
 
-    def refit(best: Row) -> Matcher:
-        spec = replace(specs[best.pass_no], threshold=best.threshold_pct / 100)
-        return train_matcher(examples, spec, Boosting(best.trees, best.depth))
 
-    one_per_pass = results.where("is_best").orderBy("pass_no").limit(len(passes)).collect()
-    return map_concurrently(examples.sparkSession, refit, one_per_pass)
+def load_tuned_matchers(spark: SparkSession, folder: str, passes: Sequence[PassSpec] = PASSES) -> list[Matcher]:
+    """The winners that ``tune`` saved, each with its chosen threshold."""
+    specs = [spec for spec, _ in _best_settings(_result_table(spark, folder), passes)]
+    if len(specs) < len(passes):
+        raise ValueError(f"{folder} does not hold a tuned matcher for every pass")
+    return load_matchers(model_table(spark, f"{folder}/models").read(), specs)
 
 
 def tune_matchers(spark: SparkSession, data_dir: str, output: str | None = None, grid: Grid = Grid()) -> DataFrame:
-    """Cross-validate a grid of settings, and save the results and the winning models in ``output``."""
+    """Cross-validate a grid of matcher settings, and save the winners in ``output``."""
     linkage = Linkage.from_folder(spark, data_dir)
-    folder = output or scratch_folder(spark, "tuning")
-    results = cross_validate(linkage.examples, linkage.passes, grid)
-    saved = VersionedTable(spark, f"{folder}/results", SETTING_KEY, results.schema)
-    saved.replace(results)
-    if winners := train_winners(linkage.examples, linkage.passes, saved.read()):
-        save_matchers(spark, winners, f"{folder}/models")
-    return saved.read()
+    return tune(linkage.examples, linkage.passes, output or scratch_folder(spark, "tuning"), grid)
+
+
+def _result_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/results", SETTING_KEY, _RESULT_SCHEMA)
+
+
+def _best_settings(results: VersionedTable, passes: Sequence[PassSpec]) -> list[tuple[PassSpec, Boosting]]:
+    one_per_pass = results.read().where("is_best").collect()
+    return [
+        (replace(spec, threshold=best.threshold_pct / 100), Boosting(best.trees, best.depth))
+        for spec in passes
+        for best in one_per_pass
+        if best.pass_no == spec.number
+    ]

@@ -25,53 +25,66 @@ MAX_TILED_BLOCKS = 50_000
 _SLICES_PER_TASK = 8
 
 
+def block_hash(keys: Sequence[str]) -> Column:
+    """A number for each key, and null for a key with a null in it. Different keys may share a number."""
+    return F.expr(f"IF({_all_given(keys)}, xxhash64({', '.join(keys)}), NULL)")
+
+
 def block_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``left_rows`` and ``right_rows`` for each key without nulls, counted without pairing anything."""
     sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    return (
-        sides.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        .groupBy(*keys)
-        .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
-    )
+    counts = F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
+    return sides.where(_all_given(keys)).groupBy(*keys).agg(*counts)
 
 
 class Tiling:
-    """The large blocks of two frames, and how to cut them. Measuring reads the frames' keys once."""
+    """The large blocks of two frames, and how to cut them. Measuring reads the frames' keys once.
+
+    Blocks are known by their ``block_hash``, which is small however long the keys are and quick to sort by.
+    The join still compares the keys themselves.
+    """
 
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> None:
         self._spark = left.sparkSession
         self._keys = list(keys)
         self._width = shuffle_width(self._spark)
 
-        def slices(side: str) -> Column:
-            most = _SLICES_PER_TASK * self._width
-            return F.expr(f"least(greatest(ceil({side}_rows / {tile_rows}), 1), {most}) AS {side}_slices")
+        def slices(side: str) -> str:
+            return f"least(greatest(ceil({side}_rows / {tile_rows}), 1), {_SLICES_PER_TASK * self._width})"
 
         self._large = (
-            block_sizes(left, right, keys)
+            block_sizes(self._hashed(left), self._hashed(right), ["block_hash"])
             .where(f"greatest(left_rows, right_rows) > {tile_rows}")
             .orderBy(F.expr("(left_rows + 1D) * (right_rows + 1D)").desc())
             .limit(MAX_TILED_BLOCKS)
-            .select(*keys, slices("left"), slices("right"), F.expr("double(left_rows) * right_rows AS pairs"))
+            .selectExpr(
+                "block_hash",
+                f"{slices('left')} AS left_slices",
+                f"{slices('right')} AS right_slices",
+                "double(left_rows) * right_rows AS pairs",
+            )
             .toArrow()
         )
 
     def blocks_above(self, pairs: float) -> DataFrame | None:
-        """The keys of the large blocks with more than so many pairs, marked for broadcast; ``None`` if none."""
-        heavy = self._large.filter(pc.field("pairs") > pairs).select(self._keys)
+        """The ``block_hash`` of the large blocks with more pairs than this, to broadcast; ``None`` if none."""
+        heavy = self._large.filter(pc.field("pairs") > pairs).select(["block_hash"])
         return F.broadcast(self._spark.createDataFrame(heavy)) if heavy.num_rows else None
 
     def join(self, left: DataFrame, right: DataFrame, left_id: Sequence[str], right_id: Sequence[str]) -> DataFrame:
         """The inner join on the keys, which must be the only common columns. The ids tell a block's rows apart."""
-        tile = self._keys
+        left, right, tile = self._hashed(left), self._hashed(right), ["block_hash"]
         if self._large.num_rows:
             slices = F.broadcast(self._spark.createDataFrame(self._large.drop_columns("pairs")))
-            left = _spread(left.join(slices, tile, "left"), left_id, "left", "right")
-            right = _spread(right.join(slices, tile, "left"), right_id, "right", "left")
-            tile = [*tile, "left_slice", "right_slice"]
+            left = _spread(left.join(slices, "block_hash", "left"), left_id, "left", "right")
+            right = _spread(right.join(slices, "block_hash", "left"), right_id, "right", "left")
+            tile += ["left_slice", "right_slice"]
         # A fixed width keeps small inputs with a large product from being coalesced into one task.
-        left, right = left.repartition(self._width, *tile), right.repartition(self._width, *tile)
-        return left.join(right.hint("merge"), tile).drop("left_slice", "right_slice")
+        left, right = (side.repartition(self._width, *tile, *self._keys) for side in (left, right))
+        return left.join(right.hint("merge"), [*tile, *self._keys]).drop(*tile)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.where(_all_given(self._keys)).withColumn("block_hash", block_hash(self._keys))
 
 
 def block_join(
@@ -86,6 +99,10 @@ def block_join(
     return Tiling(left, right, keys, tile_rows).join(left, right, left_id, right_id)
 
 
+def _all_given(keys: Sequence[str]) -> str:
+    return " AND ".join(f"{key} IS NOT NULL" for key in keys)
+
+
 def _spread(rows: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row into one slice of its own side, and copy it for every slice of the other side."""
     return rows.selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placelink.functions.contact import house_number_value
 from placelink.functions.similarity import may_be_similar, text_outline
-from placelink.operators.blocking import Tiling
+from placelink.operators.blocking import Tiling, block_hash
 from placelink.operators.frames import all_of, attach, union_all
 from placelink.operators.standardize import anchors_of, externals_of
 from placelink.sources.scratch import materialize
@@ -71,11 +71,12 @@ class Blocks:
 
     def _fold(self, heavy: DataFrame, fields: Sequence[str], second_anchors: bool) -> None:
         content = F.struct(*dict.fromkeys(["source", *self.keys, *fields]))
-        inside = self.records.drop("copies").join(heavy, self.keys, "left_semi").withColumn("content", content)
+        is_heavy = block_hash(self.keys) == F.col("block_hash")
+        inside = self.records.drop("copies").join(heavy, is_heavy, "left_semi").withColumn("content", content)
         firsts = inside.groupBy("content").agg(F.min("source_id").alias("first_id"), F.count("*").alias("copies"))
         marked = materialize(attach(inside, firsts, ["content"]).drop("content"), "copies")
         self.folded = marked.where("source_id != first_id")
-        taking_part = [self.records.join(heavy, self.keys, "left_anti"), marked.where("source_id = first_id")]
+        taking_part = [self.records.join(heavy, is_heavy, "left_anti"), marked.where("source_id = first_id")]
         if second_anchors:
             second = F.min_by(F.struct(*marked.columns), "source_id").alias("second")
             taking_part.append(anchors_of(self.folded).groupBy("state", "first_id").agg(second).select("second.*"))

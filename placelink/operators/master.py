@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from placelink.functions.contact import known_value
 from placelink.functions.geo import has_point
+from placelink.operators.candidates import with_records
 from placelink.operators.crosswalk import source_rank
+from placelink.operators.frames import rows_of
 from placelink.specs import ANCHOR_SOURCE, EXTERNAL_SOURCES, RECORD_KEY
 
 LEAD_KEY = ("state", "lead_source", "lead_id")
@@ -39,10 +41,7 @@ def build_master_records(
     The id arrays grow with a business. Where one anchor may collect millions of links, read the same
     membership row by row from ``with_leads``.
     """
-    # The lead has no probability, and null sorts first.
-    members = with_leads(records, links).withColumn(
-        "trust", F.struct(-F.col("probability"), source_rank(sources), "source_id")
-    )
+    members = with_leads(records, links).withColumn("trust", _trust(sources))
     trust = F.col("trust")
     point = F.when(has_point(F.col("lat"), F.col("lon")), F.struct("lat", "lon"))
     ids = {
@@ -57,3 +56,25 @@ def build_master_records(
     return businesses.selectExpr(
         "state", "lead_source AS source", "lead_id AS source_id", *CONTACT_FIELDS, "point.*", *ids
     )
+
+
+def find_gap_fills(records: DataFrame, links: DataFrame, sources: Sequence[str] = EXTERNAL_SOURCES) -> DataFrame:
+    """Each contact field that an anchor lacks and a linked record has: the best link's value and its origin."""
+
+    def offer(field: str) -> dict[str, object]:
+        is_gap = known_value(field, "anchor_").isNull()
+        return {"field": field, "value": F.when(is_gap, known_value(field).cast("string"))}
+
+    offers = with_records(links, records).select(*links.columns, rows_of(map(offer, CONTACT_FIELDS)))
+    best = F.min_by(F.struct("value", "source", "source_id", "probability"), _trust(sources)).alias("best")
+    return (
+        offers.where("value IS NOT NULL")
+        .groupBy("state", "anchor_id", "field")
+        .agg(best, (F.min("value") != F.max("value")).alias("is_disputed"))
+        .select("state", "anchor_id", "field", "best.*", "is_disputed")
+    )
+
+
+def _trust(sources: Sequence[str]) -> Column:
+    """Orders a business's members from most to least trusted. The lead has no probability, and null sorts first."""
+    return F.struct(-F.col("probability"), source_rank(sources), "source_id")

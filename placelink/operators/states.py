@@ -43,6 +43,13 @@ class StateList:
             return self._states
         return literal_table(self._states.sparkSession, [(state,) for state in self._inline], "state string")
 
+    def split(self, starts: Iterable[str]) -> list[StateList]:
+        """The states in consecutive groups, a new one beginning at each of the ``starts``."""
+        if not (starts := list(starts)):
+            return [self]
+        group_no = sum((F.col("state") >= start).cast("int") for start in starts)
+        return [StateList(self.frame.where(group_no == group)) for group in range(len(starts) + 1)]
+
     def mark(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
         """Add the boolean ``flag``, which tells whether ``column`` holds a listed state."""
         if self._inline is None:

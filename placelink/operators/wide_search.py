@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.geo import has_point
 from placelink.functions.shingles import band_keys, jaccard, shingles
-from placelink.operators.blocking import block_join
+from placelink.operators.blocking import block_hash, block_join
 from placelink.operators.candidates import anchor_side, shares_block
-from placelink.operators.frames import all_of, evaluated_once, rows_of
+from placelink.operators.frames import evaluated_once, rows_of
 from placelink.operators.standardize import externals_of
 from placelink.operators.variants import variants
 from placelink.session import shuffle_width
@@ -33,12 +33,8 @@ def pairs_on_any_key(records: DataFrame, searches: Mapping[str, Sequence[str]] =
     All searches share one join. A pair is kept only by the first search that finds it, so nothing has
     to be deduplicated afterwards. The field ``point`` stands for coordinates other than (0, 0).
     """
-
-    def key_of(fields: Sequence[str]) -> Column:
-        return F.when(all_of(F.col(field).isNotNull() for field in fields), F.xxhash64(*fields))
-
     pointed = records.withColumn("point", F.when(has_point(F.col("lat"), F.col("lon")), F.struct("lat", "lon")))
-    keyed = pointed.select("*", rows_of({"search": name, "key": key_of(fields)} for name, fields in searches.items()))
+    keyed = pointed.select("*", rows_of({"search": name, "key": block_hash(searches[name])} for name in searches))
     keys = ["state", "search", "key"]
     pairs = block_join(externals_of(keyed), anchor_side(keyed, keys), keys, ["source", "source_id"], ["anchor_id"])
     flagged = pairs.withColumns({name: shares_block(fields) for name, fields in searches.items()})

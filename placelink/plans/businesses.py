@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placelink.operators.clusters import cluster_records, group_by_shared_phones, merge_prospects
 from placelink.operators.lookalikes import lookalike_pairs
-from placelink.operators.master import build_master_records
+from placelink.operators.master import build_master_records, find_gap_fills, with_leads
 from placelink.operators.standardize import stack_feeds
 from placelink.plans.linkage import Linkage
 from placelink.sources.scratch import scratch_folder
@@ -24,6 +24,18 @@ def master_records(spark: SparkSession, data_dir: str, output: str | None = None
     return table.read()
 
 
+def business_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record with the lead of its business: the master table's ids in rows of a fixed size."""
+    linkage = Linkage.from_folder(spark, data_dir)
+    return with_leads(linkage.records, linkage.links).select(*RECORD_KEY, "lead_source", "lead_id", "probability")
+
+
+def anchor_gap_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact values that linked feeds can add to the anchor table, each with the record it comes from."""
+    linkage = Linkage.from_folder(spark, data_dir)
+    return find_gap_fills(linkage.records, linkage.links)
+
+
 def lookalike_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses listed twice under different ids, among the anchors or among the external records."""
     return lookalike_pairs(Linkage.from_folder(spark, data_dir).records)

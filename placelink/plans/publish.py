@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +35,90 @@ class Publication:
     """The output as a whole, with the states of earlier runs."""
 
 
+class CrosswalkRun:
+    """One run of the job against an output folder: ``begin``, then ``publish`` each wave of states."""
+
+    def __init__(self, spark: SparkSession, settings: JobSettings) -> None:
+        self.spark = spark
+        self.settings = settings
+        self._externals = [feed.source for feed in settings.feeds if feed.source != ANCHOR_SOURCE]
+        self._delivered = [f for f in settings.feeds if settings.delivery and f.source in settings.delivered_sources]
+        self._tables = Tables(self._open_table)
+        self.folder = CrosswalkFolder(spark, settings.output, crosswalk_columns(self._externals))
+        self.run_no = self.folder.last_run() + 1
+
+    def begin(self) -> list[StateList]:
+        """Return the states still to do, wave by wave, and register the run if there are any.
+
+        A run over all states also empties the files of those that the input no longer lists.
+        """
+        settings = self.settings
+        listed = listed_states(self._tables, next(f for f in settings.feeds if f.source == settings.state_source))
+        waves = self._pending(listed).split(settings.wave_starts)
+        unlisted = self.folder.ledger.read().where(f"{_ROW_COUNT} > 0").join(listed.frame, "state", "left_anti")
+        is_first, has_work = self.run_no == 1, not all(wave.is_empty for wave in waves)
+        withdraws = settings.states is None and not is_first and not unlisted.isEmpty()
+        if is_first or has_work or withdraws:
+            self.folder.register_run(self.run_no)
+        if is_first and not has_work:
+            self.folder.write_placeholder()
+        if withdraws:
+            self._finish(unlisted.selectExpr("state", "0 links", "0 unmatched_anchors", "0 unmatched_externals"))
+        return waves
+
+    def publish(self, states: StateList) -> DataFrame:
+        """Link the states, replace their files and return their crosswalk."""
+        if states.is_empty:
+            return literal_table(self.spark, [], self.folder.schema)
+        linkage = Linkage(self._tables, self.settings.feeds, self.settings.passes, states)
+        log_empty_feeds(linkage.records, states.frame, [ANCHOR_SOURCE, *self._externals])
+        links, leftovers = linkage.links, materialize(linkage.cascade.leftovers.select(*RECORD_KEY), "leftovers")
+        crosswalk = build_crosswalk(links, leftovers, self._externals)
+        self.folder.write(crosswalk, self.settings.rows_per_file)
+        self._finish(match_counts(links, leftovers, states.frame))
+        return crosswalk.select(*self.folder.columns)
+
+    def _pending(self, states: StateList) -> StateList:
+        if self.settings.states is not None:
+            states = StateList(StateList.of(self.spark, self.settings.states).restrict(states.frame))
+        if self.settings.resume:
+            finished = self.folder.ledger.read().where(F.col("edition") == self.settings.edition)
+            states = StateList(states.frame.join(finished, "state", "left_anti"))
+        return states
+
+    def _finish(self, counts: DataFrame) -> None:
+        """Enter states into the ledger. It comes last, so a state that is listed there is complete."""
+        counts = materialize(counts, "counts")
+        self.folder.write_empty(counts.where(f"{_ROW_COUNT} = 0"))
+        self.folder.ledger.commit(counts.select("*", *named({"edition": self.settings.edition, "run_no": self.run_no})))
+        log_match_counts(counts)
+
+    @cached_property
+    def _delivery(self) -> Delivery:
+        delivery = Delivery(self.settings.delivery.read(self.spark), self._delivered)
+        delivery.set_aside(quarantine_table(self.spark, f"{self.settings.output}/_quarantine/{self.run_no}"))
+        return delivery
+
+    def _open_table(self, name: str) -> DataFrame:
+        if table := next((table for feed in self._delivered for table in feed.tables if table.name == name), None):
+            return self._delivery.table(table)
+        if name in self.settings.inputs:
+            return self.settings.inputs[name].read(self.spark)
+        if self.settings.data_dir is None:
+            raise ValueError(f"the settings have no input for table {name!r} and no data_dir")
+        return open_tables(self.spark, self.settings.data_dir)[name]
+
+
 def publish_crosswalk(spark: SparkSession, settings: JobSettings) -> Publication:
     """Run the job. A failure is logged and raised, and the ledger then lists only the finished states."""
     try:
-        publication = _Run(spark, settings).execute()
+        run = CrosswalkRun(spark, settings)
+        crosswalk = union_all([run.publish(wave) for wave in run.begin()])
     except Exception:
         logger.error("publishing to %s failed", settings.output)
         raise
     logger.info("publishing to %s succeeded", settings.output)
-    return publication
+    return Publication(run.run_no, crosswalk, run.folder)
 
 
 def published_states(folder: CrosswalkFolder) -> DataFrame:
@@ -72,77 +148,3 @@ def resolve_from_csv_files(spark: SparkSession, data_dir: str, output: str | Non
     lines = ParquetInput(table_path(data_dir, LINE_TABLE))
     settings = JobSettings(output or scratch_folder(spark, "crosswalk"), data_dir, delivery=lines)
     return publish_crosswalk(spark, settings).crosswalk
-
-
-class _Run:
-    """One execution of the job against an output folder."""
-
-    def __init__(self, spark: SparkSession, settings: JobSettings) -> None:
-        self.spark = spark
-        self.settings = settings
-        self.externals = [feed.source for feed in settings.feeds if feed.source != ANCHOR_SOURCE]
-        self.folder = CrosswalkFolder(spark, settings.output, crosswalk_columns(self.externals))
-        self.history = self.folder.ledger.read()
-        self.run_no = 1 + (self.folder.ledger.latest_version() and self.history.agg(F.max("run_no")).first()[0])
-        self.tables = Tables(self._open_table)
-        self._delivery: Delivery | None = None
-
-    def execute(self) -> Publication:
-        settings = self.settings
-        listed = listed_states(self.tables, next(f for f in settings.feeds if f.source == settings.state_source))
-        published = [self._publish(wave) for wave in self._waves(listed) if not wave.is_empty]
-        if settings.states is None and self.run_no > 1:
-            self._withdraw_unlisted(listed)
-        if not published and self.run_no == 1:
-            self.folder.write_placeholder()
-        nothing = literal_table(self.spark, [], ", ".join(f"{column} string" for column in self.folder.columns))
-        return Publication(self.run_no, union_all(published or [nothing]), self.folder)
-
-    def _waves(self, listed: StateList) -> list[StateList]:
-        """The states still to do, in the groups that are published together."""
-        settings = self.settings
-        if settings.states is None and not settings.resume and settings.waves == 1:
-            return [listed]
-        pending = listed.frame
-        if settings.states is not None:
-            pending = StateList.of(self.spark, settings.states).restrict(pending)
-        if settings.resume:
-            pending = pending.join(self.history.where(F.col("edition") == settings.edition), "state", "left_anti")
-        wave_no = F.pmod(F.xxhash64("state"), settings.waves)
-        return [StateList(pending.where(wave_no == wave)) for wave in range(settings.waves)]
-
-    def _publish(self, states: StateList) -> DataFrame:
-        linkage = Linkage(self.tables, self.settings.feeds, self.settings.passes, states)
-        log_empty_feeds(linkage.records, states.frame, [ANCHOR_SOURCE, *self.externals])
-        links, leftovers = linkage.links, materialize(linkage.cascade.leftovers.select(*RECORD_KEY), "leftovers")
-        crosswalk = build_crosswalk(links, leftovers, self.externals)
-        self.folder.write(crosswalk, self.settings.rows_per_file)
-        self._finish(match_counts(links, leftovers, states.frame))
-        return crosswalk.select(*self.folder.columns)
-
-    def _withdraw_unlisted(self, listed: StateList) -> None:
-        """Empty the files of states that an earlier run published and the input no longer lists."""
-        gone = self.history.where(f"{_ROW_COUNT} > 0").join(listed.frame, "state", "left_anti")
-        if not gone.isEmpty():
-            self._finish(gone.selectExpr("state", "0 links", "0 unmatched_anchors", "0 unmatched_externals"))
-
-    def _finish(self, counts: DataFrame) -> None:
-        """Enter states into the ledger. It comes last, so a state that is listed there is complete."""
-        counts = materialize(counts, "counts")
-        self.folder.write_empty(counts.where(f"{_ROW_COUNT} = 0"))
-        self.folder.ledger.commit(counts.select("*", *named({"edition": self.settings.edition, "run_no": self.run_no})))
-        log_match_counts(counts)
-
-    def _open_table(self, name: str) -> DataFrame:
-        settings = self.settings
-        delivered = [feed for feed in settings.feeds if settings.delivery and feed.source in settings.delivered_sources]
-        if table := next((table for feed in delivered for table in feed.tables if table.name == name), None):
-            if self._delivery is None:
-                self._delivery = Delivery(settings.delivery.read(self.spark), delivered)
-                self._delivery.set_aside(quarantine_table(self.spark, f"{settings.output}/_quarantine/{self.run_no}"))
-            return self._delivery.table(table)
-        if name in settings.inputs:
-            return settings.inputs[name].read(self.spark)
-        if settings.data_dir is None:
-            raise ValueError(f"the settings have no input for table {name!r} and no data_dir")
-        return open_tables(self.spark, settings.data_dir)[name]

@@ -49,8 +49,8 @@ class JobSettings:
     """The feed whose rows tell which states there are."""
     states: Sequence[str] | None = None
     """Run only those of these states that are listed, and leave the files of all others alone."""
-    waves: int = 1
-    """Publish the states in this many groups, so that a failure loses the work of one group only."""
+    wave_starts: Sequence[str] = ()
+    """Publish the states in alphabetical waves that start here, so that a failure loses one wave only."""
     resume: bool = False
     """Skip the states that are completely published under this ``edition``."""
     edition: str = ""
@@ -64,8 +64,8 @@ class JobSettings:
         numbers = [spec.number for spec in self.passes]
         if not numbers or numbers != sorted(set(numbers)):
             raise ValueError("there must be at least one pass, and pass numbers must ascend")
-        if self.waves < 1 or self.rows_per_file < 1:
-            raise ValueError("waves and rows_per_file must be positive")
+        if self.rows_per_file < 1:
+            raise ValueError("rows_per_file must be positive")
 
 
 def parse_settings(text: str) -> JobSettings:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placelink.logs import log_rows
+from placelink.session import shuffle_width
 from placelink.sources.scratch import materialize
 from placelink.sources.tables import literal_table
 from placelink.sources.versioned import VersionedTable
@@ -35,7 +36,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<layout>/*`` as ``line_id``, ``file_id``, ``layout`` and ``line``.
 
     Both ids ascend with the files' paths, and ``line_id`` also with the place in a file. Lines are
-    numbered within each input split, so a large file is never sorted by one task.
+    numbered within each input split; only the list of splits, one row each, passes through a single task.
     """
     lines = spark.read.text(f"{folder}/*/*").selectExpr(
         "value AS line",
@@ -115,6 +116,8 @@ class Delivery:
             self._lines.where("line != ''")
             .join(self.files, list(FILE_KEY))
             .where("line_id != header_id")
+            # Parsing costs far more than this shuffle, and one unsplittable file may hold most of the lines.
+            .repartition(shuffle_width(self._lines.sparkSession), "line_id")
             .withColumn("fields", F.when(~refused, _raw_fields(F.col("line"))))
             .withColumn("reason", reason)
             .withColumn("values", F.when(F.col("reason").isNull(), values))
@@ -149,7 +152,9 @@ class Delivery:
 def _raw_fields(line: Column) -> Column:
     """The line's fields with their quotes; null if its quoting is wrong."""
     closed = F.concat(line, F.lit(","))
-    return F.when(closed.rlike(rf"^(?:(?:{_FIELD}),)*+\z"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1))
+    is_well_quoted = closed.rlike(rf"^(?:(?:{_FIELD}),)*+\z")
+    quoted_fields = F.when(is_well_quoted, F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1))
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:

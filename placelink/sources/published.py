@@ -32,14 +32,24 @@ _NO_STATE = "(none)"
 
 
 class CrosswalkFolder:
-    """Holds ``for_state=<state>/*.csv`` and ``_ledger``, which has each state's last completed run."""
+    """Holds ``for_state=<state>/*.csv``, the started ``_runs``, and a ``_ledger`` of the finished states."""
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]) -> None:
         self.spark = spark
         self.folder = folder
         self.columns = list(columns)
+        self.schema = ", ".join(f"{column} string" for column in columns)
         self.ledger = VersionedTable(spark, f"{folder}/_ledger", ["state"], LEDGER_SCHEMA)
 
+    def last_run(self) -> int:
+        """The number of the last run that started here, whether or not it finished; 0 before the first."""
+        markers = matching_paths(self.spark, f"{self.folder}/_runs/[0-9]*")
+        return max((int(marker.rpartition("/")[2]) for marker in markers), default=0)
+
+    def register_run(self, run_no: int) -> None:
+        """Note that a run has started."""
+        write_text(self.spark, f"{self.folder}/_runs/{run_no}", "")
+
     def write(self, crosswalk: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Replace the files of the states in a numbered crosswalk, and leave all others untouched."""
         file_no = F.floor((F.col("position") - 1) / rows_per_file)
@@ -64,9 +74,8 @@ class CrosswalkFolder:
 
     def read(self) -> DataFrame:
         """The rows of all files."""
-        schema = ", ".join(f"{column} string" for column in self.columns)
         # With the default null marker, the empty text, a quoted empty id would be read as null too.
-        reader = self.spark.read.schema(schema).options(multiLine=True, nullValue="\0null\0", **_CSV_FORMAT)
+        reader = self.spark.read.schema(self.schema).options(multiLine=True, nullValue="\0null\0", **_CSV_FORMAT)
         return reader.csv(self.folder).select(*self.columns)
 
     def _write_header(self, name: str) -> None:

@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     own = tempfile.mkdtemp(prefix="placelink-")
     file_system, located = locate(spark, own)
@@ -56,7 +56,8 @@ def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None)
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, label)
-    frame.write.mode("append").parquet(folder)
+    # Names and ids hardly repeat, so building dictionaries for them is wasted work.
+    frame.write.option("parquet.enable.dictionary", False).parquet(folder, mode="append")
     return spark.read.schema(frame.schema).parquet(folder)
 
 

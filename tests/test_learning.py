@@ -1,3 +1,4 @@
+import json
 import math
 import statistics
 from collections import Counter, defaultdict
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from placelink.learning import boosting
 from placelink.learning.categories import learn_category_votes, predict_categories, predict_prospect_category
+from placelink.learning.importing import from_xgboost_dump
 from placelink.learning.match_weights import unsupervised_match_weights
-from placelink.learning.tuning import Grid, tune_matchers
+from placelink.learning.tuning import Grid, load_tuned_matchers, tune_matchers
 from placelink.operators.trees import load_matchers
 from placelink.operators.verdicts import score_examples
 from placelink.reports.accuracy import measure_links
-from placelink.specs import PAIR_KEY, PASSES, RELAXED
+from placelink.specs import PAIR_KEY, PASSES, RELAXED, STRICT
 from tests.support import assert_same_rows, defined, rows
 
 
@@ -33,6 +35,26 @@ def test_the_converted_model_scores_like_the_ensemble(messy):
     assert ensemble.transform(assembled).agg(F.max(F.abs(gap))).first()[0] < 1e-9
 
 
+def test_an_xgboost_dump_is_read_with_single_precision_cuts(table):
+    phone = {"nodeid": 2, "split": "phone_sim", "split_condition": 0.5, "yes": 3, "no": 4}
+    phone["children"] = [{"nodeid": 4, "leaf": 2.0}, {"nodeid": 3, "leaf": 0.5}]
+    name = {"nodeid": 0, "split": "f0", "split_condition": 0.800000012, "yes": 1, "no": 2}
+    name["children"] = [{"nodeid": 1, "leaf": -1}, phone]
+    dump = [json.dumps(name), json.dumps({"nodeid": 0, "leaf": 0.25})]
+    model = from_xgboost_dump(dump, STRICT.features, base_score=1 / (1 + math.e))
+    pairs = table("name_sim double, phone_sim double", [(0.7999999, 1.0), (0.8, 0.4), (0.8, 0.5)])
+    assert_same_rows(pairs.select(model.margin()), [(-1.75,), (-0.25,), (1.25,)])
+    with pytest.raises(ValueError, match="phone_sim"):
+        from_xgboost_dump(dump, RELAXED.features)
+
+
+def test_a_model_depends_on_its_examples_alone(messy):
+    small = boosting.Boosting(trees=3)
+    reshuffled = messy.examples.repartition(5)
+    assert boosting.train_matcher(messy.examples, RELAXED, small) == boosting.train_matcher(reshuffled, RELAXED, small)
+    assert boosting.train_matcher(messy.examples.where("is_match"), RELAXED, small) is None
+
+
 @pytest.mark.parametrize(("index", "train"), [(0, boosting.train_strict_matcher), (1, boosting.train_relaxed_matcher)])
 def test_trained_matchers_keep_up_with_the_supplied_ones_on_held_out_states(spark, sample, sample_dir, index, train):
     trained = train(spark, sample_dir)
@@ -71,10 +93,11 @@ def test_tuning_tests_every_example_once_and_saves_the_winners(spark, sample, sa
     examples = dict(rows(sample.examples.groupBy("pass_no").count()))
     assert len(results) == 16
     assert all(row.tp + row.fp + row.fn + row.tn == examples[row.pass_no] for row in results)
-    for spec, model in load_matchers(boosting.model_table(spark, f"{tmp_path}/models").read(), PASSES):
+    for spec, model in load_tuned_matchers(spark, str(tmp_path)):
         own = [row for row in results if row.pass_no == spec.number]
         (best,) = (row for row in own if row.is_best)
         assert best.f1 == max(row.f1 for row in own) > 0.85
+        assert spec.threshold == best.threshold_pct / 100
         assert len({leaf.tree_no for leaf in model.leaves}) == best.trees
         assert max(len(leaf.tests) for leaf in model.leaves) <= best.depth
 

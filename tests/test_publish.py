@@ -46,7 +46,7 @@ def test_publishing_and_rerunning(spark, messy, messy_dir, tmp_path, caplog):
 
 
 def test_a_failed_run_is_resumed(spark, messy_dir, tmp_path, monkeypatch, caplog):
-    settings = JobSettings(str(tmp_path), messy_dir, waves=2, resume=True)
+    settings = JobSettings(str(tmp_path), messy_dir, wave_starts=["N"], resume=True)
     write = CrosswalkFolder.write
 
     def fail_in_second_wave(folder, crosswalk, rows_per_file):

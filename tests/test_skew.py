@@ -2,6 +2,8 @@
 
 import random
 import statistics
+from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from placelink.operators.blocking import block_join
 from placelink.operators.candidates import Blocks, pair_count
 from placelink.operators.clusters import cluster_records
 from placelink.operators.crosswalk import translate_ids
+from placelink.operators.frames import attach
 from placelink.operators.link import LINK_SCHEMA, Cascade, link_pass, with_scores
 from placelink.operators.lookalikes import lookalike_ties
 from placelink.operators.numbering import exact_medians, number_rows
@@ -40,6 +43,24 @@ def test_a_hot_block_is_spread_over_all_tasks(table):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_a_summary_too_large_to_broadcast_is_joined_with_its_hot_key_split(spark):
+    given = spark.range(90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with ExitStack() as settings:
+        for key, value in as_if_large.items():
+            settings.enter_context(session_setting(spark, key, value))
+        joined = attach(given, given.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+        per_task = Counter(joined.toArrow()["task"].to_pylist())
+    assert per_task.total() == 90_000
+    assert max(per_task.values()) < 10_000
+
+
 def test_numbering_runs_on_across_ranges(table):
     chance = random.Random(0)
     given = [(chance.choice("aaaaaabc"), value) for value in chance.sample(range(10_000), 3000)]
