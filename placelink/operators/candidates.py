@@ -99,7 +99,7 @@ def with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
 def shares_block(keys: Sequence[str]) -> Column:
     """Whether blocking on ``keys`` would find a pair of ``with_records``. Never null."""
-    agreements = (F.col(key) == F.col(key if key == "state" else f"anchor_{key}") for key in keys)
+    agreements = (F.col(key) == F.col(f"anchor_{key}") for key in keys if key != "state")
     return F.coalesce(all_of(agreements), F.lit(False))
 
 

@@ -18,13 +18,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(operator.and_, conditions)
+    """Whether all the conditions hold."""
+    return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(operator.or_, conditions)
+    """Whether any of the conditions holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def named(columns: Mapping[str, object]) -> list[Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions.numeric import SCORE_SCALE, round_score
+from placelink.logs import logger
 from placelink.operators.frames import any_of
 from placelink.sources.tables import MODEL_TABLE, SCHEMAS, literal_table
 from placelink.specs import PassSpec
@@ -102,7 +103,10 @@ def load_matchers(leaves: DataFrame, passes: Sequence[PassSpec]) -> list[Matcher
 
     def model(spec: PassSpec) -> TreeModel:
         own = (row for row in rows if (row.model_version, row.pass_no) == (spec.model_version, spec.number))
-        return TreeModel(tuple(_leaf(row) for row in own if _can_apply(row, spec.features)))
+        usable = tuple(_leaf(row) for row in own if _can_apply(row, spec.features))
+        if not usable:
+            logger.warning("model version %d has no leaves for pass %d", spec.model_version, spec.number)
+        return TreeModel(usable)
 
     return [Matcher(spec, model(spec)) for spec in passes]
 

@@ -18,7 +18,7 @@ from placelink.sources.deliveries import Delivery, quarantine_table
 from placelink.sources.inputs import ParquetInput
 from placelink.sources.published import CrosswalkFolder
 from placelink.sources.scratch import materialize, scratch_folder
-from placelink.sources.tables import LINE_TABLE, Tables, literal_table, open_tables, table_path
+from placelink.sources.tables import LINE_TABLE, Tables, literal_table, table_path
 from placelink.specs import ANCHOR_SOURCE, RECORD_KEY
 
 _ROW_COUNT = "links + unmatched_anchors + unmatched_externals"
@@ -106,7 +106,8 @@ class CrosswalkRun:
             return self.settings.inputs[name].read(self.spark)
         if self.settings.data_dir is None:
             raise ValueError(f"the settings have no input for table {name!r} and no data_dir")
-        return open_tables(self.spark, self.settings.data_dir)[name]
+        # Read with the files' own schema, a declared column that they lack fails the run instead of being null.
+        return ParquetInput(table_path(self.settings.data_dir, name)).read(self.spark)
 
 
 def publish_crosswalk(spark: SparkSession, settings: JobSettings) -> Publication:

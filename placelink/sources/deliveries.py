@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from placelink.logs import log_rows
 from placelink.session import shuffle_width
@@ -32,45 +33,30 @@ ROW_COLUMNS = tuple(column.split()[0] for column in ROW_SCHEMA.split(", "))
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<layout>/*`` as ``line_id``, ``file_id``, ``layout`` and ``line``.
-
-    Both ids ascend with the files' paths, and ``line_id`` also with the place in a file. Lines are
-    numbered within each input split; only the list of splits, one row each, passes through a single task.
-    """
-    lines = spark.read.text(f"{folder}/*/*").selectExpr(
-        "value AS line",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS serial",
-    )
-    lines = materialize(lines, "lines")
-    splits = lines.groupBy("path", "split_start").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
-    earlier_lines = F.sum("lines").over(Window.orderBy("path", "split_start")) - F.col("lines")
-    numbered = splits.select(
-        "path",
-        "split_start",
-        (earlier_lines + 1 - F.col("first")).alias("shift"),
-        F.dense_rank().over(Window.orderBy("path")).cast("long").alias("file_id"),
-    )
-    return lines.join(materialize(numbered, "splits"), ["path", "split_start"]).selectExpr(
-        "serial + shift AS line_id", "file_id", "split_part(path, '/', -2) AS layout", "line", "path"
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of the files ``<folder>/<layout>/*``, through ``spark.read`` or ``spark.readStream``."""
+    return reader.text(f"{folder}/*/*").selectExpr(
+        "value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS split_start"
     )
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Where rejected lines are kept, whole, with their file and the reason."""
     schema = "layout string, file_id bigint, line_id bigint, path string, line string, reason string"
-    return VersionedTable(spark, folder, [*FILE_KEY, "line_id"], schema)
+    return VersionedTable(spark, folder, [*FILE_KEY, "line_id", "path"], schema)
 
 
 class Delivery:
-    """A set of whole files, given as lines. A file's layout names the table whose columns it must have."""
+    """A set of whole files, each with a layout that names the table whose columns it must have.
+
+    The lines come from ``read_lines``, or from a table of ``layout``, ``file_id``, ``line_id`` and ``line``.
+    """
 
     def __init__(
         self, lines: DataFrame, feeds: Sequence[FeedSpec] = FILE_FEEDS, null_markers: Sequence[str] = NULL_MARKERS
     ) -> None:
-        self._lines = lines if "path" in lines.columns else lines.withColumn("path", F.lit(None).cast("string"))
+        is_numbered = "line_id" in lines.columns
+        self._lines = lines.withColumn("path", F.lit(None).cast("string")) if is_numbered else _number_lines(lines)
         self._feeds = feeds
         self._null_markers = list(null_markers)
 
@@ -149,6 +135,25 @@ class Delivery:
         quarantine.commit(self.data_lines.where("reason IS NOT NULL"), version=version)
 
 
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``layout``, and ids that ascend with the files' paths and the place in a file, to ``read_lines``.
+
+    Lines are numbered within each input split; only the list of splits passes through a single task.
+    """
+    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()), "lines")
+    splits = lines.groupBy("path", "split_start").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
+    earlier_lines = F.sum("lines").over(Window.orderBy("path", "split_start")) - F.col("lines")
+    numbered = splits.select(
+        "path",
+        "split_start",
+        (earlier_lines + 1 - F.col("first")).alias("shift"),
+        F.dense_rank().over(Window.orderBy("path")).cast("long").alias("file_id"),
+    )
+    return lines.join(materialize(numbered, "splits"), ["path", "split_start"]).selectExpr(
+        "serial + shift AS line_id", "file_id", "split_part(path, '/', -2) AS layout", "line", "path"
+    )
+
+
 def _raw_fields(line: Column) -> Column:
     """The line's fields with their quotes; null if its quoting is wrong."""
     closed = F.concat(line, F.lit(","))

@@ -71,8 +71,8 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of rows as a frame. Going through Arrow lets the planner see how small it is."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)

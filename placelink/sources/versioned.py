@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from placelink.sources.files import matching_paths, write_text
 from placelink.sources.scratch import materialize
+from placelink.sources.tables import literal_table
 
 _MARKER = "_COMMITTED"
 
@@ -28,7 +29,8 @@ class VersionedTable:
 
     Nothing is overwritten or removed, so a failed write leaves the table as it was, and a frame from
     ``read`` keeps showing the version it was taken from. Committing the latest version again replaces
-    it, which makes a replayed micro-batch harmless. There must be one writer at a time.
+    it, which makes a replayed micro-batch harmless. There must be one writer at a time. A table without
+    keys only ever gains rows.
     """
 
     def __init__(
@@ -47,13 +49,7 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
         paths = [commit.path for commit in self._needed(version)]
-        rows = self._scan(paths[:1])
-        if changed := paths[1:]:
-            changes = latest = self._scan(changed)
-            if len(changed) > 1:
-                age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-                latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = self._join(rows, changes, "left_anti").unionByName(latest)
+        rows = self._latest_rows(*paths) if self.keys and len(paths) > 1 else self._scan(*paths)
         return rows.where("NOT _deleted").drop("_version", "_deleted")
 
     def commit(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
@@ -122,8 +118,17 @@ class VersionedTable:
     def _stored_schema(self) -> StructType:
         return self.schema.toNullable().add("_deleted", "boolean").add("_version", "long")
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(*paths)
+    def _scan(self, *paths: str) -> DataFrame:
+        schema = self._stored_schema()
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+
+    def _latest_rows(self, base: str, *later: str) -> DataFrame:
+        """Each key's last row. The base is usually far larger than the changes, and is then not shuffled."""
+        changes = latest = self._scan(*later)
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return self._join(self._scan(base), changes, "left_anti").unionByName(latest)
 
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """Join on the keys, with null equal to null."""

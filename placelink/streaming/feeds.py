@@ -6,15 +6,14 @@ with the distinct keys, and belongs in the RocksDB state store on a cluster.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.operators.standardize import stack_feeds, standardize
 from placelink.operators.states import StateList
-from placelink.sources.deliveries import FILE_KEY, ROW_SCHEMA, Delivery, quarantine_table
+from placelink.sources.deliveries import ROW_SCHEMA, Delivery, quarantine_table
 from placelink.sources.versioned import VersionedTable
 from placelink.specs import DATABASE_FEEDS, FILE_FEEDS, RECORD_KEY, REVIEW_LISTINGS, ROLES, FeedSpec, TableSpec
 from placelink.streaming.sinks import UNTIL_CAUGHT_UP, MaintainedTable, Trigger, for_each_version
@@ -31,10 +30,10 @@ def ingest_deliveries(
 ) -> MaintainedTable:
     """Append the good rows of arriving CSV files to ``rows``, and the damaged input to ``quarantine``.
 
-    All lines of a file must come in one micro-batch.
+    All lines of a file must come in one micro-batch, as they do from ``read_lines(spark.readStream, ...)``.
     """
     spark = lines.sparkSession
-    rows = VersionedTable(spark, f"{folder}/rows", [*FILE_KEY, "line_id"], f"{ROW_SCHEMA}, file_id bigint")
+    rows = VersionedTable(spark, f"{folder}/rows", keys=(), schema=f"{ROW_SCHEMA}, file_id bigint, path string")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
 
     def take_in(batch: DataFrame, version: int) -> None:
@@ -50,21 +49,18 @@ def drop_redeliveries(
 ) -> MaintainedTable:
     """Append each version of a listing once: each distinct combination of the table's declared columns.
 
-    Null equals null, and NaN equals NaN. Rows without an id are left out.
+    Null equals null, and NaN equals NaN. Rows without an id are left out. This is an aggregation because,
+    on a stream, ``dropDuplicates`` sends all copies of a row through the shuffle to the same task.
     """
     columns = [table.roles[role] for role in ROLES if role in table.roles]
-    types = dict(rows.dtypes)
-
-    def canonical(column: str) -> Column:
-        # The state store compares bytes, in which the two zeros and the many NaNs differ.
-        value = F.nanvl(F.col(column) + 0.0, F.lit(math.nan)) if types[column] == "double" else F.col(column)
-        return value.alias(column)
-
-    identified = rows.where(F.col(table.roles["source_id"]).isNotNull())
-    versions = identified.select(*map(canonical, columns)).dropDuplicates()
-    writer = versions.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.trigger(**trigger).start(f"{folder}/rows")
-    return MaintainedTable(query, lambda: rows.sparkSession.read.schema(versions.schema).parquet(f"{folder}/rows"))
+    new_versions = (
+        rows.where(F.col(table.roles["source_id"]).isNotNull())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("in_one_batch"))
+        .where("in_one_batch")
+    )
+    return _store(new_versions.select(*columns), (), folder, trigger)
 
 
 def maintain_records(
@@ -73,7 +69,7 @@ def maintain_records(
     """Keep the feeds' clean records current, each with its ``row_count`` and ``last_updated_at``."""
     raw_rows = stack_feeds(streams, feeds, keep=[CHANGE_TIME])
     records = standardize(raw_rows, feeds, F.count("*").alias("row_count"), F.max(CHANGE_TIME).alias("last_updated_at"))
-    return _upsert(records, RECORD_KEY, folder, trigger)
+    return _store(records, RECORD_KEY, folder, trigger)
 
 
 def maintain_feed_health(
@@ -94,10 +90,10 @@ def maintain_feed_health(
             F.expr("count_if(latitude IS NULL OR longitude IS NULL) AS no_point"),
         )
     )
-    return _upsert(counts, ["source", "state", "change_date"], folder, trigger)
+    return _store(counts, ["source", "state", "change_date"], folder, trigger)
 
 
-def _upsert(aggregate: DataFrame, keys: Sequence[str], folder: str, trigger: Trigger) -> MaintainedTable:
+def _store(aggregate: DataFrame, keys: Sequence[str], folder: str, trigger: Trigger) -> MaintainedTable:
     table = VersionedTable(aggregate.sparkSession, f"{folder}/rows", keys, aggregate.schema)
     query = for_each_version(aggregate, folder, lambda rows, version: table.commit(rows, version=version), trigger)
     return MaintainedTable(query, table.read)

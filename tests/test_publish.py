@@ -1,4 +1,5 @@
 import csv
+import itertools
 import logging
 from dataclasses import replace
 from pathlib import Path
@@ -79,6 +80,15 @@ def test_without_states_the_output_is_a_header(spark, empty_dir, tmp_path, caplo
     assert publication.folder.read().isEmpty()
 
 
+def test_any_id_survives_the_csv_files(spark, table, tmp_path):
+    awkward = ["", "a", " ", "\t", "\n", "\r", '"', ",", "\\", "#", "\0", "\N{BYTE ORDER MARK}", "😀"]
+    ids = [None, *dict.fromkeys(map("".join, itertools.product(awkward, repeat=3)))]
+    given = table("state string, id string, position bigint", [("#CA", text, n) for n, text in enumerate(ids, start=1)])
+    folder = CrosswalkFolder(spark, str(tmp_path), ["state", "id"])
+    folder.write(given)
+    assert_same_rows(folder.read(), given.drop("position"))
+
+
 def test_a_very_large_state_is_cut_into_runs_of_rows(spark, tmp_path):
     numbered = spark.range(1, 26).selectExpr("'CA' state", "string(id) match_id", "id position")
     CrosswalkFolder(spark, str(tmp_path), ["state", "match_id"]).write(numbered, rows_per_file=10)

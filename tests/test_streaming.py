@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from placelink.incremental.link_store import LinkStore
 from placelink.operators.standardize import anchors_of
-from placelink.sources.deliveries import ROW_COLUMNS, Delivery, quarantine_table
+from placelink.operators.states import StateList
+from placelink.sources.deliveries import ROW_COLUMNS, Delivery, quarantine_table, read_lines
 from placelink.sources.tables import LINE_TABLE, open_tables
 from placelink.sources.versioned import VersionedTable
 from placelink.specs import REVIEWS, TableSpec
@@ -77,6 +78,20 @@ def test_deliveries_and_their_quarantine(spark, streamed, messy, messy_dir, tmp_
     assert_same_rows(quarantined, rejected.select(quarantined.columns))
 
 
+def test_csv_files_are_taken_in_as_they_land(spark, tmp_path):
+    header = "Hotel Number,Hotel Name,Address,City,Zip,Telephone,Latitude,Longitude,State"
+    landing = tmp_path / "landing" / "hotels"
+    landing.mkdir(parents=True)
+    for name in ("monday", "friday"):
+        # The line that is cut short is made up for the test.
+        (landing / f"{name}.csv").write_text(f'{header}\n1,{name},,,,,,,CA\n2,"cut short\n')
+        lines = read_lines(spark.readStream, str(landing.parent))
+        kept = feeds.ingest_deliveries(lines, StateList.of(spark, ["CA"]), f"{tmp_path}/output").result()
+    assert rows(kept.select("name")) == [("friday",), ("monday",)]
+    quarantined = quarantine_table(spark, f"{tmp_path}/output/quarantine").read()
+    assert rows(quarantined.selectExpr("right(path, 10)")) == [("friday.csv",), ("monday.csv",)]
+
+
 def test_links_against_static_anchors(streamed, messy, messy_dir):
     def start(tables, folder):
         return links.link_arrivals(tables, [REVIEWS], anchors_of(messy.records), messy.matchers[0], folder)
