@@ -71,7 +71,7 @@ class LinkStore:
                 touched = touched.union(new_states.restrict(self.records()))
             areas = materialize(touched.select(*self.area).dropna().distinct(), "areas")
             if count := areas.count():
-                self._relink(areas, version)
+                self._relink(areas, changed, version)
             else:
                 self.links.commit(self.links.read(0), version=version)
         logger.info("version %d of %s relinked %d areas", version, self.folder, count)
@@ -88,20 +88,25 @@ class LinkStore:
         whole = f"struct({', '.join((*RECORD_KEY, *VALUE_ROLES, *ARRIVALS))})"
         incoming = with_arrivals(raw_rows)
         keys = incoming.select(*RECORD_KEY).distinct()
-        stored = self.merged.read(version - 1).join(keys, list(RECORD_KEY), "left_semi")
+        stored = _matching(self.merged.read(version - 1), keys)
         merged = first_values(union_all([incoming, stored.selectExpr("*", f"{whole} old")]), F.max("old").alias("old"))
         changed = materialize(merged.selectExpr(f"{whole} new", "old").where("NOT new <=> old"), "changed")
         self.merged.commit(changed.select("new.*"), version=version)
         return changed.selectExpr("inline(array_compact(array(new, old)))")
 
-    def _relink(self, areas: DataFrame, version: int) -> None:
-        """Link the areas afresh, and commit the difference from their stored links."""
-        records = materialize(self.records().join(areas, self.area, "left_semi"), "records")
+    def _relink(self, areas: DataFrame, changed: DataFrame, version: int) -> None:
+        """Link the areas afresh, and commit the difference from the links of the records that are or were there."""
+        records = materialize(_matching(self.records(), areas), "records")
         links = Cascade(records, self.matchers).links
-        former = cleanse(self.merged.read(version - 1), self.feeds).join(areas, self.area, "left_semi")
-        stored = self.links.read(version - 1).join(former, list(RECORD_KEY), "left_semi")
+        concerned = records.select(*RECORD_KEY).union(changed.select(*RECORD_KEY))
+        stored = _matching(self.links.read(version - 1), concerned)
         self.links.commit(
             upserts=links.join(stored, links.columns, "left_anti"),
             deletes=stored.join(links, list(RECORD_KEY), "left_anti"),
             version=version,
         )
+
+
+def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows with one of the keys. Files are sorted by feed and state, so the scan skips other states."""
+    return StateList(distinct_states(keys)).restrict(stored).join(keys, keys.columns, "left_semi")

@@ -19,7 +19,7 @@ from placelink.sources.tables import MODEL_TABLE, SCHEMAS, literal_table
 from placelink.specs import PassSpec
 
 # A model becomes part of the query plan, so its size is checked when it is loaded.
-MAX_LEAVES = 100_000
+MAX_LEAVES = 20_000
 
 _MAX_TREE_CELLS = 2_000
 

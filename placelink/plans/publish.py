@@ -21,8 +21,6 @@ from placelink.sources.scratch import materialize, scratch_folder
 from placelink.sources.tables import LINE_TABLE, Tables, literal_table, table_path
 from placelink.specs import ANCHOR_SOURCE, RECORD_KEY
 
-_ROW_COUNT = "links + unmatched_anchors + unmatched_externals"
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -55,7 +53,8 @@ class CrosswalkRun:
         settings = self.settings
         listed = listed_states(self._tables, next(f for f in settings.feeds if f.source == settings.state_source))
         waves = self._pending(listed).split(settings.wave_starts)
-        unlisted = self.folder.ledger.read().where(f"{_ROW_COUNT} > 0").join(listed.frame, "state", "left_anti")
+        filled = self.folder.ledger.read().where("links + unmatched_anchors + unmatched_externals > 0")
+        unlisted = filled.join(listed.frame, "state", "left_anti")
         is_first, has_work = self.run_no == 1, not all(wave.is_empty for wave in waves)
         withdraws = settings.states is None and not is_first and not unlisted.isEmpty()
         if is_first or has_work or withdraws:
@@ -63,6 +62,7 @@ class CrosswalkRun:
         if is_first and not has_work:
             self.folder.write_placeholder()
         if withdraws:
+            self.folder.clear(unlisted)
             self._finish(unlisted.selectExpr("state", "0 links", "0 unmatched_anchors", "0 unmatched_externals"))
         return waves
 
@@ -74,8 +74,9 @@ class CrosswalkRun:
         log_empty_feeds(linkage.records, states.frame, [ANCHOR_SOURCE, *self._externals])
         links, leftovers = linkage.links, materialize(linkage.cascade.leftovers.select(*RECORD_KEY), "leftovers")
         crosswalk = build_crosswalk(links, leftovers, self._externals)
-        self.folder.write(crosswalk, self.settings.rows_per_file)
+        self.folder.write(crosswalk, states.frame, self.settings.rows_per_file)
         self._finish(match_counts(links, leftovers, states.frame))
+        log_match_counts(states.restrict(self.folder.ledger.read()))
         return crosswalk.select(*self.folder.columns)
 
     def _pending(self, states: StateList) -> StateList:
@@ -88,10 +89,7 @@ class CrosswalkRun:
 
     def _finish(self, counts: DataFrame) -> None:
         """Enter states into the ledger. It comes last, so a state that is listed there is complete."""
-        counts = materialize(counts, "counts")
-        self.folder.write_empty(counts.where(f"{_ROW_COUNT} = 0"))
         self.folder.ledger.commit(counts.select("*", *named({"edition": self.settings.edition, "run_no": self.run_no})))
-        log_match_counts(counts)
 
     @cached_property
     def _delivery(self) -> Delivery:

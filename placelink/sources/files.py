@@ -18,6 +18,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file into the place of another, atomically where the file system can."""
+    (file_system, moved), (_, place) = locate(spark, source), locate(spark, target)
+    if file_system.exists(place) or not file_system.rename(moved, place):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(moved, place, overwrite)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the whole content of a small file."""
     file_system, located = locate(spark, path)

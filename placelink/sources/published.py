@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.session import shuffle_width
-from placelink.sources.files import matching_paths, write_text
+from placelink.sources.files import matching_paths, replace_file, write_text
+from placelink.sources.scratch import scratch_folder, scratch_scope
 from placelink.sources.versioned import VersionedTable
 
 # A state is one file up to this size. Beyond it the state is cut into runs of match ids, which are
-# written side by side.
+# written side by side as crosswalk_CA.csv, crosswalk_CA.2.csv and so on.
 ROWS_PER_FILE = 20_000_000
 
 LEDGER_SCHEMA = (
@@ -28,12 +30,15 @@ _CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FOLDER_COLUMN = "for_state"
-_NO_STATE = "(none)"
+_PREFIX, _SUFFIX = "crosswalk_", ".csv"
 
 
 class CrosswalkFolder:
-    """Holds ``for_state=<state>/*.csv``, the started ``_runs``, and a ``_ledger`` of the finished states."""
+    """Holds ``crosswalk_<state>.csv``, the started ``_runs``, and a ``_ledger`` of the finished states.
+
+    Files keep their names from run to run. They are replaced one by one and never removed: a file that no
+    longer has rows keeps just its header.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]) -> None:
         self.spark = spark
@@ -51,40 +56,54 @@ class CrosswalkFolder:
         """Note that a run has started."""
         write_text(self.spark, f"{self.folder}/_runs/{run_no}", "")
 
-    def write(self, crosswalk: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Replace the files of the states in a numbered crosswalk, and leave all others untouched."""
-        file_no = F.floor((F.col("position") - 1) / rows_per_file)
-        (
-            crosswalk.withColumn(_FOLDER_COLUMN, _folder_name())
-            .repartition(shuffle_width(self.spark), _FOLDER_COLUMN, file_no)
-            .sortWithinPartitions(_FOLDER_COLUMN, "position")
-            .select(*self.columns, _FOLDER_COLUMN)
-            .write.partitionBy(_FOLDER_COLUMN)
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file, **_CSV_FORMAT)
-            .csv(self.folder, mode="overwrite")
+    def write(self, crosswalk: DataFrame, states: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Make the files of the ``states`` hold a numbered crosswalk, and leave all other files untouched."""
+        part = F.ceil(F.col("position") / rows_per_file)
+        by_file = (
+            crosswalk.withColumn("file", F.concat_ws(".", _file_stem(), F.when(part > 1, part)))
+            .repartition(shuffle_width(self.spark), "file")
+            .sortWithinPartitions("file", "position")
+            .select(*self.columns, "file")
         )
-
-    def write_empty(self, states: DataFrame) -> None:
-        """Leave only a header in the files of states without rows, which a partitioned write skips."""
-        for (name,) in states.select(_folder_name()).toLocalIterator():
-            self._write_header(name)
+        with scratch_scope(self.spark):
+            staging = scratch_folder(self.spark, "_staging", parent=self.folder)
+            by_file.write.partitionBy("file").options(maxRecordsPerFile=0, **_CSV_FORMAT).csv(staging, mode="append")
+            paths = matching_paths(self.spark, f"{staging}/file=*/part-*")
+            staged = {path.split("/")[-2].removeprefix("file="): path for path in paths}
+            for name, path in staged.items():
+                replace_file(self.spark, path, self._path(name))
+        self.clear(states, keep=staged)
+
+    def clear(self, states: DataFrame, keep: Iterable[str] = ()) -> None:
+        """Leave only a header in the files of the states, except for those named in ``keep``."""
+        names = defaultdict(set)
+        for path in matching_paths(self.spark, self._path("*")):
+            name = path.rpartition(f"/{_PREFIX}")[2].removesuffix(_SUFFIX)
+            names[name.partition(".")[0]].add(name)
+        kept = set(keep)
+        for (stem,) in states.select(_file_stem()).toLocalIterator():
+            for name in ({stem} | names[stem]) - kept:
+                self._write_header(name)
 
     def write_placeholder(self) -> None:
         """Write a file with only a header, so that a run without states still has an output."""
-        self._write_header(_NO_STATE)
+        self._write_header("none")
 
     def read(self) -> DataFrame:
         """The rows of all files."""
         # With the default null marker, the empty text, a quoted empty id would be read as null too.
         reader = self.spark.read.schema(self.schema).options(multiLine=True, nullValue="\0null\0", **_CSV_FORMAT)
-        return reader.csv(self.folder).select(*self.columns)
+        return reader.csv(self.folder, pathGlobFilter=f"{_PREFIX}*{_SUFFIX}")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{_PREFIX}{name}{_SUFFIX}"
 
     def _write_header(self, name: str) -> None:
-        folder = f"{self.folder}/{_FOLDER_COLUMN}={name}"
-        for path in matching_paths(self.spark, f"{folder}/part-*.csv") or [f"{folder}/part-00000.csv"]:
-            write_text(self.spark, path, ",".join(self.columns) + "\n")
+        write_text(self.spark, self._path(name), ",".join(self.columns) + "\n")
 
 
-def _folder_name() -> Column:
-    """The state in characters that any file system takes: URL-encoded, with ``~`` for ``%``."""
-    return F.translate(F.replace(F.url_encode("state"), F.lit("*"), F.lit("%2A")), "%", "~")
+def _file_stem() -> Column:
+    """A state code as it is. Any other value gets a hash, which keeps it apart on every file system."""
+    state = F.col("state")
+    readable = F.substring(F.regexp_replace(state, "[^A-Za-z0-9]", "_"), 1, 20)
+    return F.when(state.rlike(r"^[A-Z]{1,20}\z"), state).otherwise(F.concat_ws("-", readable, F.md5(state)))

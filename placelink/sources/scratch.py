@@ -38,9 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
     """Make an empty folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{parent or checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
     file_system, located = locate(spark, folder)
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)

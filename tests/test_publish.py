@@ -19,7 +19,7 @@ EXAMPLE_SETTINGS = Path(__file__).parents[1] / "examples" / "crosswalk.toml"
 
 def csv_files(folder):
     """Each published file's time of writing and lines."""
-    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in Path(folder).glob("for_state=*/*.csv")}
+    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in Path(folder).glob("crosswalk_*.csv")}
 
 
 def test_publishing_and_rerunning(spark, messy, messy_dir, tmp_path, caplog):
@@ -29,7 +29,7 @@ def test_publishing_and_rerunning(spark, messy, messy_dir, tmp_path, caplog):
     folder = publish_crosswalk(spark, settings).folder
     first = csv_files(tmp_path)
     assert_same_rows(folder.read(), expected)
-    assert len(first) == len({path.parent for path in first}) == messy.states.frame.count()
+    assert len(first) == messy.states.frame.count()
     assert all(content.startswith(b"state,anchor_id,reviews_id,") for _, content in first.values())
     for told in ("state 'VI' has nothing from ['anchor', ", "state 'CA': ", "succeeded"):
         assert told in caplog.text
@@ -37,7 +37,7 @@ def test_publishing_and_rerunning(spark, messy, messy_dir, tmp_path, caplog):
     # A rerun of one state without anchors touches no other state, and skips a state that is not listed.
     no_anchors = {"anchor_places": FrameInput(messy.tables["anchor_places"].limit(0))}
     publish_crosswalk(spark, replace(settings, inputs=no_anchors, states=["CA", "ZZ"], passes=[STRICT]))
-    assert {path.parent.name for path, _ in first.items() ^ csv_files(tmp_path).items()} == {"for_state=CA"}
+    assert {path.name for path, _ in first.items() ^ csv_files(tmp_path).items()} == {"crosswalk_CA.csv"}
     assert rows(published_states(folder).where("run_no = 2").select("state", "link_count")) == [("CA", 0)]
 
     # A full run empties the files of the states that are no longer listed.
@@ -50,11 +50,11 @@ def test_a_failed_run_is_resumed(spark, messy_dir, tmp_path, monkeypatch, caplog
     settings = JobSettings(str(tmp_path), messy_dir, wave_starts=["N"], resume=True)
     write = CrosswalkFolder.write
 
-    def fail_in_second_wave(folder, crosswalk, rows_per_file):
+    def fail_in_second_wave(folder, crosswalk, *others):
         if folder.ledger.latest_version():
-            write(folder, crosswalk.where("position = 1"))
+            write(folder, crosswalk.where("position = 1"), *others)
             raise OSError("storage is gone")
-        write(folder, crosswalk, rows_per_file)
+        write(folder, crosswalk, *others)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(CrosswalkFolder, "write", fail_in_second_wave)
@@ -85,16 +85,24 @@ def test_any_id_survives_the_csv_files(spark, table, tmp_path):
     ids = [None, *dict.fromkeys(map("".join, itertools.product(awkward, repeat=3)))]
     given = table("state string, id string, position bigint", [("#CA", text, n) for n, text in enumerate(ids, start=1)])
     folder = CrosswalkFolder(spark, str(tmp_path), ["state", "id"])
-    folder.write(given)
+    folder.write(given, given.select("state").distinct())
     assert_same_rows(folder.read(), given.drop("position"))
 
 
-def test_a_very_large_state_is_cut_into_runs_of_rows(spark, tmp_path):
-    numbered = spark.range(1, 26).selectExpr("'CA' state", "string(id) match_id", "id position")
-    CrosswalkFolder(spark, str(tmp_path), ["state", "match_id"]).write(numbered, rows_per_file=10)
-    parts = (csv.DictReader(content.decode().splitlines()) for _, content in csv_files(tmp_path).values())
-    runs = sorted([int(row["match_id"]) for row in part] for part in parts)
-    assert runs == [list(range(1, 11)), list(range(11, 21)), list(range(21, 26))]
+def test_a_very_large_state_is_cut_into_runs_of_rows_and_can_shrink_again(spark, table, tmp_path):
+    def publish(count):
+        numbered = spark.range(1, count + 1).selectExpr("'CA' state", "string(id) match_id", "id position")
+        folder.write(numbered, table("state string", [("CA",)]), rows_per_file=10)
+        parts = {path.name: csv.DictReader(path.read_text().splitlines()) for path in csv_files(tmp_path)}
+        return {name: [int(row["match_id"]) for row in part] for name, part in parts.items()}
+
+    (tmp_path / "notes.csv").write_text("someone,else's\nown,file\n")
+    folder = CrosswalkFolder(spark, str(tmp_path), ["state", "match_id"])
+    first, second, third = "crosswalk_CA.csv", "crosswalk_CA.2.csv", "crosswalk_CA.3.csv"
+    assert publish(22) == {first: list(range(1, 11)), second: list(range(11, 21)), third: [21, 22]}
+    assert publish(11) == {first: list(range(1, 11)), second: [11], third: []}
+    assert folder.read().count() == 11
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {first, second, third, "notes.csv"}
 
 
 def test_the_command_line_links_own_feeds_from_a_settings_file(spark, sample_dir, tmp_path):

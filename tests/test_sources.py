@@ -3,7 +3,7 @@ import uuid
 import pytest
 
 from placelink.operators.states import StateList
-from placelink.plans.ingest import audit_delivery
+from placelink.plans.ingest import audit_delivery, extract_feeds
 from placelink.sources.deliveries import Delivery, quarantine_table
 from placelink.sources.inputs import CsvInput, DatabaseInput, LinesInput
 from placelink.specs import FeedSpec, TableSpec
@@ -74,12 +74,34 @@ def test_trusted_csv_files_are_stacked_by_name_as_text(spark, tmp_path):
     assert rows(stacked) == [("007", None, 2), ("02134", 'two\nlines, "quoted"', 1)]
 
 
-def test_a_database_is_read_in_ranges_and_its_padded_comparison_is_corrected(spark, capsys):
-    # Derby runs inside Spark's JVM, keeps this database in memory and opens no port.
+@pytest.fixture
+def database(spark):
+    """The URL of a new database, and a JDBC statement. Derby runs inside Spark's JVM and opens no port."""
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
-    statement = java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
+    return url, java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
+
+
+def test_an_extract_has_the_raw_rows_of_the_listed_states(spark, database, caplog):
+    url, statement = database
+    contents = {
+        "places": "(1, 'p', 'CA'), (2, 'q', 'NV')",
+        "listings": "(1, NULL, 'CA'), (2, ' r', 'TX'), (3, 's', '')",
+    }
+    for name, values in contents.items():
+        statement.execute(f"CREATE TABLE {name} (row_seq BIGINT, id VARCHAR(9), st VARCHAR(9))")
+        statement.execute(f"INSERT INTO {name} VALUES {values}")
+    roles = {"source_id": "id", "state": "st"}
+    feeds = [FeedSpec("anchor", (TableSpec("places", roles),)), FeedSpec("reviews", (TableSpec("listings", roles),))]
+    extract = extract_feeds(spark, {name: DatabaseInput(url, f"SELECT * FROM {name}") for name in contents}, feeds)
+    expected = [("anchor", "p", "CA"), ("reviews", " r", "TX"), ("reviews", None, "CA")]
+    assert rows(extract.select("source", "source_id", "state")) == expected
+    assert "state 'TX' has nothing from ['anchor']" in caplog.text
+
+
+def test_a_database_is_read_in_ranges_and_its_padded_comparison_is_corrected(spark, database, capsys):
+    url, statement = database
     statement.execute("CREATE TABLE places (id BIGINT, state VARCHAR(9))")
     source = DatabaseInput(url, "SELECT id, state FROM places", split_column="id", connections=3)
     assert source.read(spark).count() == 0
