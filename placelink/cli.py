@@ -65,5 +65,4 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in find_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in find_jobs().items()))

@@ -91,20 +91,17 @@ def match_by_rare_words(prospects: DataFrame, records: DataFrame, least_cosine:
     """
     worded = prospects.unionByName(anchors_of(records)).where("city != ''").withColumn("words", words("name"))
     names = materialize(_weigh(variants(worded, ["city", "words"]), records), "weighted-names")
-
-    def mass_from(index: Column) -> Column:
-        return _mass(F.slice("terms", index + 1, F.size("terms")))
-
-    needed = F.col("mass") * (least_cosine**2 - _SLACK)
-    probes = names.withColumn("word", F.explode(F.filter("terms.word", lambda _, index: mass_from(index) >= needed)))
+    # Two names that reach the cosine share at least this part of the mass of each.
+    least_share = least_cosine**2 - _SLACK
+    probes = names.withColumn("word", F.explode(_early_words(least_share)))
     keys = ["state", "city", "word"]
     shared = F.filter("terms", lambda term: F.array_contains("anchor_terms.word", term["word"]))
+    cosine = round_score(_mass(shared) / F.sqrt(F.col("mass") * F.col("anchor_mass")))
     candidates = (
         block_join(externals_of(probes), anchor_side(probes, keys), keys, ["source", "source_id"], ["anchor_id"])
-        .where(F.least("mass", "anchor_mass") >= F.greatest("mass", "anchor_mass") * (least_cosine**2 - _SLACK))
-        .withColumn("shared", evaluated_once(shared))
-        .where(F.col("shared")[0]["word"] == F.col("word"))
-        .withColumn("cosine", round_score(_mass(F.col("shared")) / F.sqrt(F.col("mass") * F.col("anchor_mass"))))
+        .where(F.least("mass", "anchor_mass") >= F.greatest("mass", "anchor_mass") * least_share)
+        .where(F.get(F.array_intersect("terms.word", "anchor_terms.word"), 0) == F.col("word"))
+        .withColumn("cosine", evaluated_once(cosine))
         .where(F.col("cosine") >= least_cosine)
     )
     best = candidates.groupBy("state", "city", F.sort_array("terms.word").alias("words")).agg(
@@ -130,5 +127,16 @@ def _weigh(names: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _early_words(least_share: float) -> Column:
+    """The words from which on the rest of a name's ``terms`` still holds this share of its ``mass``."""
+
+    def step(walk: Column, square: Column) -> Column:
+        is_early = walk["rest"] >= F.col("mass") * least_share
+        return F.struct((walk["rest"] - square).alias("rest"), (walk["count"] + is_early.cast("int")).alias("count"))
+
+    start = F.struct(F.col("mass").alias("rest"), F.lit(0).alias("count"))
+    return F.slice("terms.word", 1, F.aggregate("terms.square", start, step)["count"])
+
+
 def _mass(terms: Column) -> Column:
     return F.aggregate(terms["square"], F.lit(0.0), lambda total, square: total + square)
