@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", help="cleanse and link the feeds, and publish the crosswalk")
     publish.add_argument("settings", type=Path, help="a TOML file")
     publish.add_argument("--states", nargs="+", help="rerun only these states")
-    publish.add_argument("--resume", action="store_true", help="skip the states that are already published")
+    publish.add_argument("--resume", action="store_true", help="finish an interrupted run")
     publish.set_defaults(command=_publish)
 
     run = commands.add_parser("run", help="run one job on a folder of the standard tables")

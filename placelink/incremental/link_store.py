@@ -14,6 +14,7 @@ from placelink.operators.standardize import ARRIVALS, cleanse, first_values, wit
 from placelink.operators.states import StateList, distinct_states
 from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize, scratch_scope
+from placelink.sources.tables import literal_table
 from placelink.sources.versioned import VersionedTable
 from placelink.specs import COORDINATE_ROLES, FEEDS, RECORD_KEY, REVIEWS, VALUE_ROLES, FeedSpec
 
@@ -30,7 +31,8 @@ class LinkStore:
 
     Passes only pair records that agree in the blocking keys which all of them use, normally state and
     zip. Call that an area: the links of an area depend on its own records alone, so an update relinks
-    just the areas that a changed record enters or leaves, and those of newly listed states.
+    just the areas that a changed record enters or leaves, and those of newly listed states. A store belongs
+    to one set of feeds and matchers; other settings need a new folder.
     """
 
     def __init__(
@@ -73,7 +75,7 @@ class LinkStore:
             if count := areas.count():
                 self._relink(areas, changed, version)
             else:
-                self.links.commit(self.links.read(0), version=version)
+                self.links.commit(literal_table(self.spark, [], LINK_SCHEMA), version=version)
         logger.info("version %d of %s relinked %d areas", version, self.folder, count)
         return count
 

@@ -8,9 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelink.logs import log_empty_feeds, log_match_counts, logger
+from placelink.logs import log_empty_feeds, log_match_counts, log_rows, logger
 from placelink.operators.crosswalk import build_crosswalk, crosswalk_columns, match_counts
-from placelink.operators.frames import named, union_all
+from placelink.operators.frames import union_all
 from placelink.operators.states import StateList
 from placelink.plans.linkage import Linkage, listed_states
 from placelink.settings import JobSettings
@@ -53,17 +53,14 @@ class CrosswalkRun:
         settings = self.settings
         listed = listed_states(self._tables, next(f for f in settings.feeds if f.source == settings.state_source))
         waves = self._pending(listed).split(settings.wave_starts)
-        filled = self.folder.ledger.read().where("links + unmatched_anchors + unmatched_externals > 0")
-        unlisted = filled.join(listed.frame, "state", "left_anti")
-        is_first, has_work = self.run_no == 1, not all(wave.is_empty for wave in waves)
-        withdraws = settings.states is None and not is_first and not unlisted.isEmpty()
-        if is_first or has_work or withdraws:
-            self.folder.register_run(self.run_no)
+        has_work, is_first = not all(wave.is_empty for wave in waves), self.run_no == 1
+        unlisted = None if is_first or settings.states is not None else self._unlisted(listed)
+        if is_first or has_work or unlisted:
+            self.folder.register_run(self.run_no, settings.resume)
         if is_first and not has_work:
             self.folder.write_placeholder()
-        if withdraws:
-            self.folder.clear(unlisted)
-            self._finish(unlisted.selectExpr("state", "0 links", "0 unmatched_anchors", "0 unmatched_externals"))
+        if unlisted:
+            self._withdraw(unlisted.frame)
         return waves
 
     def publish(self, states: StateList) -> DataFrame:
@@ -83,13 +80,23 @@ class CrosswalkRun:
         if self.settings.states is not None:
             states = StateList(StateList.of(self.spark, self.settings.states).restrict(states.frame))
         if self.settings.resume:
-            finished = self.folder.ledger.read().where(F.col("edition") == self.settings.edition)
-            states = StateList(states.frame.join(finished, "state", "left_anti"))
+            states = StateList(states.frame.join(self.folder.finished_states(), "state", "left_anti"))
         return states
 
+    def _unlisted(self, listed: StateList) -> StateList | None:
+        """The states that have published rows but are not listed any more, if there are any."""
+        filled = self.folder.ledger.read().where("links + unmatched_anchors + unmatched_externals > 0")
+        unlisted = StateList(filled.select("state").join(listed.frame, "state", "left_anti"))
+        return None if unlisted.is_empty else unlisted
+
+    def _withdraw(self, states: DataFrame) -> None:
+        log_rows(states, "state {state!r} is no longer listed, so its file is emptied", warn=True)
+        self.folder.clear(states)
+        self._finish(states.selectExpr("state", "0 links", "0 unmatched_anchors", "0 unmatched_externals"))
+
     def _finish(self, counts: DataFrame) -> None:
         """Enter states into the ledger. It comes last, so a state that is listed there is complete."""
-        self.folder.ledger.commit(counts.select("*", *named({"edition": self.settings.edition, "run_no": self.run_no})))
+        self.folder.ledger.commit(counts.withColumn("run_no", F.lit(self.run_no)))
 
     @cached_property
     def _delivery(self) -> Delivery:

@@ -52,10 +52,9 @@ class JobSettings:
     wave_starts: Sequence[str] = ()
     """Publish the states in alphabetical waves that start here, so that a failure loses one wave only."""
     resume: bool = False
-    """Skip the states that are completely published under this ``edition``."""
-    edition: str = ""
-    """A label for this version of the input, such as its date."""
+    """Carry on from an interrupted run, skipping the states that it published completely."""
     rows_per_file: int = ROWS_PER_FILE
+    """A state with more rows is published as several files."""
 
     def __post_init__(self) -> None:
         sources = [feed.source for feed in self.feeds]

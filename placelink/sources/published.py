@@ -17,9 +17,7 @@ from placelink.sources.versioned import VersionedTable
 # written side by side as crosswalk_CA.csv, crosswalk_CA.2.csv and so on.
 ROWS_PER_FILE = 20_000_000
 
-LEDGER_SCHEMA = (
-    "state string, edition string, run_no int, links bigint, unmatched_anchors bigint, unmatched_externals bigint"
-)
+LEDGER_SCHEMA = "state string, run_no int, links bigint, unmatched_anchors bigint, unmatched_externals bigint"
 
 # Ids keep their white space, quotes and line breaks, and an empty id stays apart from a missing one.
 _CSV_FORMAT = {
@@ -47,14 +45,18 @@ class CrosswalkFolder:
         self.schema = ", ".join(f"{column} string" for column in columns)
         self.ledger = VersionedTable(spark, f"{folder}/_ledger", ["state"], LEDGER_SCHEMA)
 
-    def last_run(self) -> int:
+    def last_run(self, kind: str = "*") -> int:
         """The number of the last run that started here, whether or not it finished; 0 before the first."""
-        markers = matching_paths(self.spark, f"{self.folder}/_runs/[0-9]*")
-        return max((int(marker.rpartition("/")[2]) for marker in markers), default=0)
+        markers = matching_paths(self.spark, f"{self.folder}/_runs/{kind}-*[0-9]")
+        return max((int(marker.rpartition("-")[2]) for marker in markers), default=0)
 
-    def register_run(self, run_no: int) -> None:
-        """Note that a run has started."""
-        write_text(self.spark, f"{self.folder}/_runs/{run_no}", "")
+    def register_run(self, run_no: int, resumed: bool) -> None:
+        """Note that a run has started, either afresh or to carry on from the one before."""
+        write_text(self.spark, f"{self.folder}/_runs/{'resumed' if resumed else 'fresh'}-{run_no}", "")
+
+    def finished_states(self) -> DataFrame:
+        """The ledger's entries since the last fresh start. Older files may stem from other input."""
+        return self.ledger.read().where(F.col("run_no") >= self.last_run("fresh"))
 
     def write(self, crosswalk: DataFrame, states: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Make the files of the ``states`` hold a numbered crosswalk, and leave all other files untouched."""

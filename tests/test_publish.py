@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from placelink import cli
-from placelink.plans.publish import publish_crosswalk, published_states
+from placelink.plans.publish import CrosswalkRun, publish_crosswalk, published_states
 from placelink.settings import JobSettings, parse_settings
 from placelink.sources.inputs import DatabaseInput, FrameInput
 from placelink.sources.published import CrosswalkFolder
@@ -44,6 +44,12 @@ def test_publishing_and_rerunning(spark, messy, messy_dir, tmp_path, caplog):
     only_texas = {"review_listings": FrameInput(messy.tables["review_listings"].where("state = 'TX'"))}
     publish_crosswalk(spark, replace(settings, inputs=only_texas))
     assert_same_rows(folder.read(), [row for row in expected if row[0] == "TX"])
+    assert "state 'NY' is no longer listed" in caplog.text
+
+    # If the next run dies at once, resuming it does not take the older files for its own.
+    CrosswalkRun(spark, settings).begin()
+    (pending,) = CrosswalkRun(spark, replace(settings, resume=True)).begin()
+    assert_same_rows(pending.frame, messy.states.frame)
 
 
 def test_a_failed_run_is_resumed(spark, messy_dir, tmp_path, monkeypatch, caplog):
