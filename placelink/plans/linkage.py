@@ -19,15 +19,19 @@ from placelink.sources.tables import LABEL_TABLE, MODEL_TABLE, open_tables
 from placelink.specs import FEEDS, PASSES, REVIEWS, FeedSpec, PassSpec
 
 
-def listed_states(tables: Mapping[str, DataFrame], feed: FeedSpec = REVIEWS) -> StateList:
-    """The states in any raw row of a feed, with a warning if there are none."""
-    rows = union_all(align_columns(tables[table.name], table, feed).select("state") for table in feed.tables)
+def states_in(rows: DataFrame) -> StateList:
+    """The states that occur in a ``state`` column, with a warning if there are none."""
     states = StateList(distinct_states(rows))
     if states.is_empty:
-        logger.warning("the %s feed lists no state", feed.source)
+        logger.warning("the input lists no state")
     return states
 
 
+def listed_states(tables: Mapping[str, DataFrame], feed: FeedSpec = REVIEWS) -> StateList:
+    """The states in any raw row of a feed."""
+    return states_in(union_all(align_columns(tables[table.name], table, feed).select("state") for table in feed.tables))
+
+
 class Linkage:
     """Each stage is computed on first use and at most once, so several reports can share one instance."""
 

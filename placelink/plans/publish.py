@@ -12,7 +12,7 @@ from placelink.logs import log_empty_feeds, log_match_counts, log_rows, logger
 from placelink.operators.crosswalk import build_crosswalk, crosswalk_columns, match_counts
 from placelink.operators.frames import union_all
 from placelink.operators.states import StateList
-from placelink.plans.linkage import Linkage, listed_states
+from placelink.plans.linkage import Linkage, listed_states, states_in
 from placelink.settings import JobSettings
 from placelink.sources.deliveries import Delivery, quarantine_table
 from placelink.sources.inputs import ParquetInput
@@ -51,7 +51,7 @@ class CrosswalkRun:
         A run over all states also empties the files of those that the input no longer lists.
         """
         settings = self.settings
-        listed = listed_states(self._tables, next(f for f in settings.feeds if f.source == settings.state_source))
+        listed = self._listed()
         waves = self._pending(listed).split(settings.wave_starts)
         has_work, is_first = not all(wave.is_empty for wave in waves), self.run_no == 1
         unlisted = None if is_first or settings.states is not None else self._unlisted(listed)
@@ -76,6 +76,12 @@ class CrosswalkRun:
         log_match_counts(states.restrict(self.folder.ledger.read()))
         return crosswalk.select(*self.folder.columns)
 
+    def _listed(self) -> StateList:
+        settings = self.settings
+        if settings.state_list:
+            return states_in(settings.state_list.read(self.spark))
+        return listed_states(self._tables, next(f for f in settings.feeds if f.source == settings.state_source))
+
     def _pending(self, states: StateList) -> StateList:
         if self.settings.states is not None:
             states = StateList(StateList.of(self.spark, self.settings.states).restrict(states.frame))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placelink.operators.candidates import shares_block
 from placelink.operators.compare import with_features
-from placelink.operators.frames import named, union_all
+from placelink.operators.frames import attach, named, union_all
 from placelink.operators.numbering import with_totals_below
 from placelink.operators.trees import Matcher, load_matchers
 from placelink.operators.verdicts import score_examples
@@ -72,12 +72,9 @@ def explain_misses(links: DataFrame, judged: DataFrame, strict: Matcher, relaxed
     """
     own_links = links.selectExpr(*RECORD_KEY, "anchor_id AS linked_anchor_id", "pass_no")
     strict_links = links.where(F.col("pass_no") == strict.spec.number)
-    missed = (
-        judged.where("is_match")
-        .join(own_links, list(RECORD_KEY), "left")
-        .where("NOT linked_anchor_id <=> anchor_id")
-        .join(strict_links.selectExpr("state", "anchor_id", "true closed").distinct(), ["state", "anchor_id"], "left")
-    )
+    closed = strict_links.selectExpr("state", "anchor_id", "true AS closed").distinct()
+    confirmed = judged.where("is_match").join(own_links, list(RECORD_KEY), "left")
+    missed = attach(confirmed.where("NOT linked_anchor_id <=> anchor_id"), closed, ["state", "anchor_id"], "left")
     reason = (
         F.when(F.col("zip").isNull() | F.col("anchor_zip").isNull(), "no_zip")
         .when(F.col("zip") != F.col("anchor_zip"), "other_zip")

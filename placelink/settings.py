@@ -46,7 +46,9 @@ class JobSettings:
     """The anchor table and the external feeds, whose order is that of the crosswalk's columns."""
     passes: Sequence[PassSpec] = PASSES
     state_source: str = REVIEWS.source
-    """The feed whose rows tell which states there are."""
+    """The feed whose rows tell which states there are, unless there is a ``state_list``."""
+    state_list: Input | None = None
+    """A table with a ``state`` column, such as a ``SELECT DISTINCT`` that spares reading a whole feed."""
     states: Sequence[str] | None = None
     """Run only those of these states that are listed, and leave the files of all others alone."""
     wave_starts: Sequence[str] = ()
@@ -58,8 +60,10 @@ class JobSettings:
 
     def __post_init__(self) -> None:
         sources = [feed.source for feed in self.feeds]
-        if len(set(sources)) < len(sources) or not {ANCHOR_SOURCE, self.state_source} <= set(sources):
-            raise ValueError(f"feeds must be distinct and include {ANCHOR_SOURCE!r} and {self.state_source!r}")
+        if len(set(sources)) < len(sources) or ANCHOR_SOURCE not in sources:
+            raise ValueError(f"feeds must be distinct and include {ANCHOR_SOURCE!r}")
+        if self.state_list is None and self.state_source not in sources:
+            raise ValueError(f"state_source {self.state_source!r} is none of the feeds")
         numbers = [spec.number for spec in self.passes]
         if not numbers or numbers != sorted(set(numbers)):
             raise ValueError("there must be at least one pass, and pass numbers must ascend")
@@ -73,6 +77,7 @@ def parse_settings(text: str) -> JobSettings:
     readers = {
         "inputs": lambda inputs: {name: _input(**entry) for name, entry in inputs.items()},
         "delivery": lambda entry: _input(**entry),
+        "state_list": lambda entry: _input(**entry),
         "feeds": lambda feeds: tuple(_feed(**entry) for entry in feeds),
         "passes": lambda passes: tuple(_pass(**entry) for entry in passes),
     }

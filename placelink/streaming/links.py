@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placelink.incremental.link_store import LinkStore
 from placelink.operators.candidates import Blocks
-from placelink.operators.frames import union_all
+from placelink.operators.frames import attach, union_all
 from placelink.operators.link import is_accepted, with_scores
 from placelink.operators.standardize import externals_of, stack_feeds, standardize
 from placelink.operators.trees import Matcher
@@ -41,7 +41,7 @@ def link_arrivals(
 
     def decide(batch: DataFrame, version: int) -> None:
         changed = materialize(batch, "arrivals", spark)
-        nearby = anchors.join(changed.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
+        nearby = attach(anchors, changed.select(*spec.keys).distinct(), spec.keys, "left_semi")
         blocks = Blocks.of_pass(changed.unionByName(materialize(nearby, "anchors")), spec)
         offer = F.when(is_accepted(spec.threshold, spec.rescue), F.expr("struct(-probability, anchor_id, probability)"))
         offers = with_scores(blocks.pairs(), matcher).select(*RECORD_KEY, "anchor_copies", offer.alias("offer"))

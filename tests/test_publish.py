@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from placelink import cli
 from placelink.plans.publish import CrosswalkRun, publish_crosswalk, published_states
@@ -86,6 +87,19 @@ def test_without_states_the_output_is_a_header(spark, empty_dir, tmp_path, caplo
     assert publication.folder.read().isEmpty()
 
 
+def test_a_state_list_takes_the_place_of_the_feed_and_is_cut_into_waves(spark, table, tmp_path):
+    listed = FrameInput(table("STATE string", [("TX",), ("CA",), ("TX",), ("M",), ("",), (None,)]))
+    waves = CrosswalkRun(spark, JobSettings(str(tmp_path), state_list=listed, wave_starts=["M", "Z"])).begin()
+    assert [rows(wave.frame) for wave in waves] == [[("CA",)], [("M",), ("TX",)], []]
+
+
+def test_a_missing_declared_column_fails_the_run(spark, messy, messy_dir, tmp_path):
+    without_zip = {"hotels": FrameInput(messy.tables["hotels"].drop("zip"))}
+    with pytest.raises(AnalysisException, match="zip"):
+        publish_crosswalk(spark, JobSettings(str(tmp_path), messy_dir, inputs=without_zip))
+    assert csv_files(tmp_path) == {}
+
+
 def test_any_id_survives_the_csv_files(spark, table, tmp_path):
     awkward = ["", "a", " ", "\t", "\n", "\r", '"', ",", "\\", "#", "\0", "\N{BYTE ORDER MARK}", "😀"]
     ids = [None, *dict.fromkeys(map("".join, itertools.product(awkward, repeat=3)))]
@@ -163,6 +177,7 @@ def test_the_example_settings_are_valid_and_hide_credentials(monkeypatch):
         ("passes = [{ number = 1, rescue = {} }]", "needs name_sim and address_sim"),
         ("passes = [{ number = 2 }, { number = 1 }]", "must ascend"),
         ('feeds = [{ source = "reviews" }]', "include 'anchor'"),
+        ('feeds = [{ source = "anchor" }]', "none of the feeds"),
         ('feeds = [{ source = "x", tables = [{ name = "x", roles = { town = "a" } }] }]', "unknown roles"),
         ('inputs.hotels = { format = "xml" }', "unknown input format"),
     ],
