@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -22,6 +22,7 @@ BONUS_THRESHOLD = 0.7
 BONUS_WEIGHT = 0.1
 BONUS_LENGTH = 4
 
+_OUTLINE_PARTS = ("length", "initial", "low", "high")
 _WORD_BITS = 64
 _MAX_MASK_CELLS = 1 << 23
 
@@ -46,28 +47,30 @@ def exact_similarity(left: Column, right: Column) -> Column:
     return F.when(left == right, 1.0).otherwise(0.0)
 
 
-def text_outline(text: Column | str) -> Column:
-    """What ``may_be_similar`` needs of a text: its length, its first character and its character counts."""
-    return F.arrow_udf(_outlines, "length long, initial long, low long, high long").asNondeterministic()(text)
+def with_outlines(rows: DataFrame, *texts: str) -> DataFrame:
+    """Add what ``may_be_similar`` needs of text columns: their length, initial and character counts.
+
+    These are flat columns that cannot be null, because null checks would make up most of a join's inner loop.
+    """
+    outline = F.arrow_udf(_outlines, "length double, initial long, low long, high long").asNondeterministic()
+    parts = (f"coalesce({text}_outline.{part}, 0) AS {text}_{part}" for text in texts for part in _OUTLINE_PARTS)
+    return rows.withColumns({f"{text}_outline": outline(text) for text in texts}).selectExpr(*rows.columns, *parts)
 
 
-def may_be_similar(left: str, right: str, floor: float) -> Column:
-    """Whether texts with these outlines could have a ``text_similarity`` of ``floor`` or more.
+def may_be_similar(left: str, right: str, floor: Column | float) -> Column:
+    """Whether two outlined text columns could have a ``text_similarity`` of ``floor`` or more.
 
     Each count bit that only one text has stands for a character without a match. That caps the matches and
     so the Jaro score, and texts with different initials get no bonus.
     """
 
     def matchable(one: str, other: str) -> str:
-        return f"{one}.length - bit_count({one}.low & ~{other}.low) - bit_count({one}.high & ~{other}.high)"
+        return f"{one}_length - bit_count({one}_low & ~{other}_low) - bit_count({one}_high & ~{other}_high)"
 
-    reachable = floor - 1 / SCORE_SCALE
-    full_bonus = BONUS_WEIGHT * BONUS_LENGTH
-    with_bonus = min(reachable, max(BONUS_THRESHOLD - 1 / SCORE_SCALE, (reachable - full_bonus) / (1 - full_bonus)))
-    # Jaro is at most (matches / one length + matches / the other + 1) / 3; this is that without divisions.
-    matches = f"double(least({matchable(left, right)}, {matchable(right, left)}))"
-    needed = f"IF({left}.initial = {right}.initial, {3 * with_bonus - 1!r}D, {3 * reachable - 1!r}D)"
-    return F.expr(f"{matches} * ({left}.length + {right}.length) >= {needed} * {left}.length * {right}.length")
+    matches = f"least({matchable(left, right)}, {matchable(right, left)})"
+    jaro = f"({matches} * ({left}_length + {right}_length) / greatest({left}_length * {right}_length, 1) + 1) / 3"
+    after_bonus = f"IF({left}_initial = {right}_initial, {1 - BONUS_WEIGHT * BONUS_LENGTH!r}D, 1D)"
+    return F.expr(f"1 - {after_bonus} * (1 - {jaro})") + 1 / SCORE_SCALE >= floor
 
 
 def _outlines(texts: pa.Array) -> pa.Array:
@@ -77,7 +80,7 @@ def _outlines(texts: pa.Array) -> pa.Array:
     counts = np.bincount(cells, minlength=32 * len(texts)).reshape(-1, 2, 16)
     low, high = (((1 << np.minimum(counts, 4)) - 1) << np.arange(0, _WORD_BITS, 4)).sum(axis=2).T
     initials = np.append(codes.astype(np.int64), 0)[starts]
-    return pa.StructArray.from_arrays([lengths, initials, low, high], ["length", "initial", "low", "high"])
+    return pa.StructArray.from_arrays([lengths.astype(float), initials, low, high], _OUTLINE_PARTS)
 
 
 def jaro_winkler(left: pa.Array, right: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.contact import house_number_value
-from placelink.functions.similarity import may_be_similar, text_outline
+from placelink.functions.similarity import with_outlines
 from placelink.operators.blocking import Tiling, block_hash
 from placelink.operators.frames import all_of, attach, union_all
 from placelink.operators.standardize import anchors_of, externals_of
@@ -48,14 +48,13 @@ class Blocks:
         """A pass's blocks, with the records folded that the pass cannot tell apart."""
         return cls(records, spec.keys, spec.fields)
 
-    def pairs(self, name_floor: float = 0.0) -> DataFrame:
-        """The candidate pairs, less those whose names provably are less similar than ``name_floor``."""
+    def pairs(self, outlined: Sequence[str] = ()) -> DataFrame:
+        """The candidate pairs, with both sides' outlines of the ``outlined`` fields."""
         externals, anchors = externals_of(self.records), anchor_side(self.records, self.keys)
-        if name_floor > 0:
-            externals = externals.withColumn("outline", text_outline("name"))
-            anchors = anchors.withColumn("anchor_outline", text_outline("anchor_name"))
-        pairs = self._tiling.join(externals, anchors, ["source", "source_id"], ["anchor_id"])
-        return pairs.where(may_be_similar("outline", "anchor_outline", name_floor)) if name_floor > 0 else pairs
+        if outlined:
+            externals = with_outlines(externals, *outlined)
+            anchors = with_outlines(anchors, *(f"anchor_{field}" for field in outlined))
+        return self._tiling.join(externals, anchors, ["source", "source_id"], ["anchor_id"])
 
     def unfold(self, results: DataFrame) -> DataFrame:
         """Repeat the rows of each external record for the copies that it stands for."""

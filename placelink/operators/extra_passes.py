@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from placelink.functions import geo
 from placelink.functions.contact import LEAST_FULL_PHONE
 from placelink.functions.numeric import round_score
-from placelink.functions.similarity import may_be_similar, text_outline, text_similarity
+from placelink.functions.similarity import may_be_similar, text_similarity, with_outlines
 from placelink.functions.text import words
 from placelink.operators.blocking import block_join
 from placelink.operators.candidates import anchor_side
@@ -60,19 +60,20 @@ def match_by_distance(
     usable = geo.is_usable_point(F.col("lat"), F.col("lon")) & (F.col("name") != "")
     distinct = variants(prospects.unionByName(anchors_of(records)).where(usable), spot)
     position = dict(zip("xyz", geo.position_m(F.col("lat"), F.col("lon"))))
-    spots = materialize(distinct.withColumns({"outline": text_outline("name"), **position}), "spots")
+    spots = materialize(distinct.withColumns(position), "spots")
 
     def cell(metres: Column) -> Column:
         return F.floor(metres / (3 * radius_m))
 
-    seekers, anchors, reach = externals_of(spots), anchor_side(spots), radius_m * (1 + _SLACK)
+    seekers, anchors = with_outlines(externals_of(spots), "name"), with_outlines(anchor_side(spots), "anchor_name")
+    reach = radius_m * (1 + _SLACK)
     for axis in position:
         along = F.col(f"anchor_{axis}")
         seekers = seekers.withColumn(f"cell_{axis}", cell(F.col(axis)))
         anchors = anchors.withColumn(f"cell_{axis}", F.explode(F.sequence(cell(along - reach), cell(along + reach))))
     near = (
         block_join(seekers, anchors, ["state", "cell_x", "cell_y", "cell_z"], ["source", "source_id"], ["anchor_id"])
-        .where(may_be_similar("outline", "anchor_outline", name_floor))
+        .where(may_be_similar("name", "anchor_name", name_floor))
         .withColumn("distance_m", geo.distance_m(*map(F.col, ("lat", "lon", "anchor_lat", "anchor_lon"))))
         .where(F.col("distance_m") <= radius_m)
         .withColumns({"name_sim": text_similarity("name", "anchor_name"), "nearness": F.round("distance_m", 3)})

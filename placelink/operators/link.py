@@ -8,12 +8,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placelink.functions.similarity import may_be_similar
 from placelink.operators.candidates import Blocks
 from placelink.operators.compare import with_features
-from placelink.operators.frames import evaluated_once, union_all
+from placelink.operators.frames import any_of, evaluated_once, union_all
 from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize
-from placelink.specs import ANCHOR_SOURCE, NAME_SIM, RECORD_KEY, PassSpec, Rescue
+from placelink.specs import ANCHOR_SOURCE, RECORD_KEY, Method, PassSpec, Rescue
 
 LINK_SCHEMA = "state string, source string, source_id string, anchor_id string, probability double, pass_no int"
 
@@ -47,17 +48,28 @@ def decision(spec: PassSpec) -> Column:
     )
 
 
-def accepted_pairs(blocks: Blocks, matcher: Matcher) -> DataFrame:
-    """The scored pairs that a pass accepts.
+def may_be_accepted(matcher: Matcher) -> Column:
+    """A cheap test that every accepted pair passes, on the outlines of its names and addresses.
 
-    The model and the rescue rule imply a least name similarity for any accepted pair. A pass that
-    screens names skips the pairs that cannot reach it inside the join, which changes no result.
+    The model implies a least name similarity for reaching the threshold, and a higher one for pairs that
+    agree in no exact feature. The rescue rule states its own.
     """
     spec, model = matcher
-    floor = 0.0
-    if spec.screen_names and NAME_SIM in spec.comparisons:
-        floor = min(model.floor(NAME_SIM.feature, spec.threshold), spec.rescue.name_sim if spec.rescue else 1.0)
-    return with_scores(blocks.pairs(floor), matcher).where(is_accepted(spec.threshold, spec.rescue))
+    exact = [comparison for comparison in spec.comparisons if comparison.method == Method.EXACT]
+    is_helped = any_of(F.col(comparison.field) == F.col(f"anchor_{comparison.field}") for comparison in exact)
+    helped_floor = model.floor("name_sim", spec.threshold)
+    unhelped_floor = model.floor("name_sim", spec.threshold, zeros=[comparison.feature for comparison in exact])
+    floor = F.when(is_helped, helped_floor).otherwise(unhelped_floor)
+    if rescue := spec.rescue:
+        floor = F.least(floor, F.when(may_be_similar("address", "anchor_address", rescue.address_sim), rescue.name_sim))
+    return may_be_similar("name", "anchor_name", floor)
+
+
+def accepted_pairs(blocks: Blocks, matcher: Matcher) -> DataFrame:
+    """The scored pairs that a pass accepts. Screening drops hopeless ones inside the join, before any comparison."""
+    spec = matcher.spec
+    pairs = blocks.pairs(["name", "address"]).where(may_be_accepted(matcher)) if spec.screened else blocks.pairs()
+    return with_scores(pairs, matcher).where(is_accepted(spec.threshold, spec.rescue))
 
 
 def best_matches(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelink.functions.similarity import may_be_similar, text_outline, text_similarity
+from placelink.functions.similarity import may_be_similar, text_similarity, with_outlines
 from placelink.operators.blocking import block_join
 from placelink.operators.frames import rows_of
 from placelink.operators.variants import variants, with_side
@@ -33,24 +33,21 @@ def lookalike_pairs(
         ]
     )
     keys = ["state", "zip", "is_anchor", "same_address", "shared"]
-    keyed = with_side(_complete(records)).select("*", views).withColumn("outline", text_outline("text"))
-    first, second = (
-        keyed.selectExpr(
-            *keys, f"source source_{side}", f"source_id id_{side}", f"text text_{side}", f"outline outline_{side}"
-        )
-        for side in "ab"
-    )
+    keyed = with_side(_complete(records)).select("*", views)
 
-    same_address, outlines = F.col("same_address"), ("outline_a", "outline_b")
-    # Records equal in both texts meet twice; the meeting on the address is the one that counts.
-    promising = F.when(same_address, may_be_similar(*outlines, name_floor)).otherwise(
-        may_be_similar(*outlines, address_floor) & (F.col("text_a") != F.col("text_b"))
-    )
+    def side(name: str) -> DataFrame:
+        own = keyed.selectExpr(*keys, f"source AS source_{name}", f"source_id AS id_{name}", f"text AS text_{name}")
+        return with_outlines(own, f"text_{name}")
+
+    floor = F.when(F.col("same_address"), name_floor).otherwise(address_floor)
     return (
-        block_join(first, second, keys, ["source_a", "id_a"], ["source_b", "id_b"])
-        .where(promising & F.expr("source_a < source_b OR (source_a = source_b AND id_a < id_b)"))
+        block_join(side("a"), side("b"), keys, ["source_a", "id_a"], ["source_b", "id_b"])
+        .where(may_be_similar("text_a", "text_b", floor))
+        .where("source_a < source_b OR (source_a = source_b AND id_a < id_b)")
+        # Records equal in both texts meet twice; the meeting on the address is the one that counts.
+        .where("same_address OR text_a != text_b")
         .withColumn("similarity", text_similarity("text_a", "text_b"))
-        .where(F.col("similarity") > F.when(same_address, name_floor).otherwise(address_floor))
+        .where(F.col("similarity") > floor)
         .selectExpr(
             *_PAIR, "IF(same_address, similarity, 1D) AS name_sim", "IF(same_address, 1D, similarity) AS address_sim"
         )

@@ -63,13 +63,14 @@ class TreeModel:
         """The model as it stood after ``count`` boosting steps."""
         return TreeModel(tuple(leaf for leaf in self.leaves if leaf.tree_no < count))
 
-    def floor(self, feature: str, probability: float) -> float:
-        """A value that ``feature`` must reach before any pair can score above ``probability``."""
+    def floor(self, feature: str, probability: float, zeros: Iterable[str] = ()) -> float:
+        """A value that ``feature`` must reach for a score above ``probability``, if the features ``zeros`` are 0."""
+        limits = dict.fromkeys(zeros, math.ulp(0.0))
         cuts = {test.cut for leaf in self.leaves for test in leaf.tests if test.feature == feature}
         trees = self._trees()
         proven = 0.0
         for cut in sorted(cut for cut in cuts if 0 < cut <= 1):
-            best = sum(_greatest_weight(tree, feature, cut) for tree in trees)
+            best = sum(_greatest_weight(tree, limits | {feature: cut}) for tree in trees)
             if (1 + math.tanh(best / 2)) / 2 + 1 / SCORE_SCALE > probability:
                 break
             proven = cut
@@ -160,11 +161,11 @@ def _tree_sql(leaves: Sequence[Leaf], depth: int = 0) -> str:
     return sum_sql(terms)
 
 
-def _greatest_weight(tree: Sequence[Leaf], feature: str, limit: float) -> float:
-    """An upper bound on what a tree adds while ``feature`` stays below ``limit``."""
+def _greatest_weight(tree: Sequence[Leaf], limits: Mapping[str, float]) -> float:
+    """An upper bound on what a tree adds while some features stay below their ``limits``."""
     corners = defaultdict(lambda: {0.0})
     for test in (test for leaf in tree for test in leaf.tests):
-        corners[test.feature].add(test.cut if test.feature != feature or test.cut < limit else 0.0)
+        corners[test.feature].add(test.cut if test.cut < limits.get(test.feature, math.inf) else 0.0)
     if math.prod(map(len, corners.values())) > _MAX_TREE_CELLS:
         return sum(max(leaf.weight, 0.0) for leaf in tree)
 

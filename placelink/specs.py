@@ -101,8 +101,8 @@ class Rescue:
 class PassSpec:
     """A linking pass: which records meet, how they are compared and which pairs are accepted.
 
-    ``screen_names`` changes only the cost. It spends a little on each record to skip pairs whose names
-    are too far apart for the model to accept, which pays off when blocks are wide.
+    ``screened`` changes only the cost. It spends a little on each record to skip pairs whose names and
+    addresses are too far apart to be accepted, which pays off when blocks are wide.
     """
 
     number: int
@@ -111,13 +111,15 @@ class PassSpec:
     threshold: float = 0.9
     rescue: Rescue | None = None
     model_version: int = 1
-    screen_names: bool = False
+    screened: bool = False
 
     def __post_init__(self) -> None:
         if "state" not in self.keys:
             raise ValueError(f"pass {self.number} must block on state: nothing links across states")
         if self.rescue and not {"name_sim", "address_sim"} <= set(self.features):
             raise ValueError(f"the rescue rule of pass {self.number} needs name_sim and address_sim")
+        if self.screened and not {NAME_SIM, *([ADDRESS_SIM] if self.rescue else [])} <= set(self.comparisons):
+            raise ValueError(f"pass {self.number} can only be screened with the standard name_sim and address_sim")
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -211,6 +213,6 @@ RELAXED = PassSpec(
     keys=("state", "zip"),
     comparisons=(NAME_SIM, ADDRESS_SIM, STREET_SIM, HOUSE_NUMBER_SIM, LAT_EQ, LON_EQ, CATEGORY_SIM),
     rescue=Rescue(),
-    screen_names=True,
+    screened=True,
 )
 PASSES = (STRICT, RELAXED)

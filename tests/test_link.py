@@ -97,12 +97,18 @@ def test_the_name_floor_follows_from_the_model(probability, floor):
     assert BY_NAME.floor("street_sim", probability) == 0
 
 
+def test_the_floor_rises_when_a_helpful_feature_is_zero():
+    model = TreeModel((*BY_NAME.leaves, Leaf(3, (Condition("lat_eq", 0.5, below=False),), 2.0)))
+    assert model.floor("name_sim", 0.9) == 0.85
+    assert model.floor("name_sim", 0.9, zeros=["lat_eq"]) == 1.0
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.9])
-def test_screening_names_changes_no_result(sample, threshold):
+def test_screening_changes_no_result(sample, threshold):
     spec, model = sample.matchers[1]
     blocks = Blocks.of_pass(sample.records, spec)
     screened, unscreened = (
-        accepted_pairs(blocks, Matcher(replace(spec, threshold=threshold, screen_names=screen), model))
+        accepted_pairs(blocks, Matcher(replace(spec, threshold=threshold, screened=screen), model))
         for screen in (True, False)
     )
     assert model.floor("name_sim", threshold) > 0

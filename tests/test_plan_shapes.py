@@ -41,7 +41,7 @@ def test_scans_take_the_state_filter_and_skip_undeclared_columns(sample, plan):
 def test_pairs_go_to_python_once_and_are_reduced_before_their_shuffle(sample, plan):
     for matcher in sample.matchers:
         text = plan(link_pass(sample.records, matcher))
-        one_outline_per_side = ["_outlines"] * 2 if matcher.spec.screen_names else []
+        one_outline_per_side = ["_outlines"] * 2 if matcher.spec.screened else []
         assert re.findall(r"ArrowEvalPython \[(\w+)", text) == ["jaro_winkler", *one_outline_per_side]
         assert "partial_min" in text
         assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", text)

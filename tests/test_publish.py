@@ -175,6 +175,7 @@ def test_the_example_settings_are_valid_and_hide_credentials(monkeypatch):
     [
         ('passes = [{ number = 1, keys = ["zip"] }]', "must block on state"),
         ("passes = [{ number = 1, rescue = {} }]", "needs name_sim and address_sim"),
+        ("passes = [{ number = 2, rescue = false, comparisons = [] }]", "can only be screened"),
         ("passes = [{ number = 2 }, { number = 1 }]", "must ascend"),
         ('feeds = [{ source = "reviews" }]', "include 'anchor'"),
         ('feeds = [{ source = "anchor" }]', "none of the feeds"),

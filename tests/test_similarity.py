@@ -77,14 +77,14 @@ def test_outlines_never_rule_out_a_similar_pair(table, floor):
         edited = "".join(char if chance.random() < 0.6 else chance.choice(["", "X", "QK", "A"]) for char in text)
         pairs.append((text, text[: chance.randrange(5)] + edited))
     scored = table("a string, b string, score double", [(*pair, score) for pair, score in zip(pairs, scores(pairs))])
-    outlined = scored.withColumns({side: similarity.text_outline(side) for side in "ab"})
+    outlined = similarity.with_outlines(scored, "a", "b")
     ruled_out = outlined.where(~similarity.may_be_similar("a", "b", floor).eqNullSafe(True))
     assert ruled_out.where(F.col("score") >= floor).collect() == []
 
 
 def test_outlines_rule_out_unrelated_names(table):
     names = table("a string, b string", [("JOES PIZZA", "BLUE HERON INN"), ("東京ラーメン", "ЧАЙНАЯ")])
-    outlined = names.withColumns({side: similarity.text_outline(side) for side in "ab"})
+    outlined = similarity.with_outlines(names, "a", "b")
     assert outlined.where(similarity.may_be_similar("a", "b", 0.8)).isEmpty()
 
 
