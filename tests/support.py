@@ -68,7 +68,9 @@ def _plain(value: object) -> object:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple(f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row)
+    """Noise in a double must not reorder rows, so its last digits count only where all else is equal."""
+    coarse = tuple(f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row)
+    return coarse, [value for value in row if isinstance(value, float) and not math.isnan(value)]
 
 
 def _same(found: object, wanted: object) -> bool:
