@@ -12,6 +12,8 @@ Words and paths travel as compressed lists, so all that is stored or shuffled is
 
 from __future__ import annotations
 
+import base64
+import json
 import math
 import zlib
 from collections.abc import Iterator
@@ -84,20 +86,12 @@ def decode_ids(token_ids: Column, model: PieceModel) -> Column:
     It is the encoded text as the model normalises it, so a ``▁`` comes back as a space. Control ids stand for
     nothing, null and foreign ids for the unknown piece, and broken UTF-8 for the replacement character.
     """
-    surfaces, unknown_id, prefix = pa.array(model.surfaces), model.unknown_id, b" " * model.adds_space
-
-    def decode(lists: pa.Array) -> pa.Array:
-        texts = []
-        for start in range(0, len(lists), _STEP_ROWS):
-            step = lists.slice(start, _STEP_ROWS)
-            ids = step.flatten().fill_null(unknown_id).to_numpy()
-            data, offsets = joined_bytes(surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)))
-            whole = cut_bytes(data, offsets[offsets_of(step.value_lengths().fill_null(0).to_numpy())]).to_pylist()
-            decoded = [text.removeprefix(prefix).decode(errors="replace") for text in whole]
-            texts.append(pa.array(decoded, pa.string(), mask=step.is_null()))
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
-
-    return F.arrow_udf(decode, "string")(token_ids)
+    listed = json.dumps([base64.b64encode(surface).decode() for surface in model.surfaces])
+    # The text of a byte piece is no valid UTF-8 until its neighbours join it.
+    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    unknown = model.surfaces[model.unknown_id].decode()
+    text = F.make_valid_utf8(F.array_join(F.transform(token_ids, lambda number: F.get(surfaces, number)), "", unknown))
+    return F.regexp_replace(text, "^ ", "") if model.adds_space else text
 
 
 def _pack_blocks(
