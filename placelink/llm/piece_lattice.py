@@ -30,10 +30,10 @@ _STATE = f"struct<paths: array<struct<codes: binary, score: double, winners: {_W
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``codes`` of the best path to distinct rows with a non-empty ``word``.
+    """Replace each non-empty ``word`` by the ``codes`` of its best path. The other columns must tell the rows apart.
 
     The piece table is as small as the model, and is broadcast. If the rows are already partitioned by any of
-    their columns, nothing is shuffled.
+    those columns, nothing is shuffled.
     """
     longest = max(len(text) for text, _, _ in model.pieces)
     width = model.code_type.itemsize
@@ -57,7 +57,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         F.coalesce("score", unknown_score).alias("score"),
         F.coalesce("code", byte_codes).alias("code"),
     )
-    return edges.groupBy(*words.columns).agg(_viterbi(F.sort_array(F.collect_list(edge)), longest, model.is_bpe).alias("codes"))
+    by_word = edges.groupBy(*words.drop("word").columns)
+    return by_word.agg(_viterbi(F.sort_array(F.collect_list(edge)), longest, model.is_bpe).alias("codes"))
 
 
 def _stems(spark: SparkSession, model: PieceModel) -> DataFrame:

@@ -68,7 +68,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BY
     tasks = max(shuffle_width(docs.sparkSession), block_count)
     requests = requests.repartition(tasks, "cell")
 
-    words = requests.groupBy("cell").applyInArrow(_distinct_words, "home long, word string")
+    words = requests.groupBy("cell").applyInArrow(_distinct_words, "home long, word_no long, word string")
     lexicon = segment_words(words.repartition(tasks, "home"), model)
     answers = requests.groupBy("cell").cogroup(lexicon.groupBy("home"))
     answers = answers.applyInArrow(_answer_requests, "block long, shard int, paths binary").groupBy("block")
@@ -141,22 +141,22 @@ def _block(rows: pa.Array, words: pa.ChunkedArray) -> pa.RecordBatch:
     )
 
 
-def _requested_words(requests: pa.Array) -> pa.Array:
+def _requested_words(cell: pa.Table) -> tuple[pa.StructArray, pa.DictionaryArray, np.ndarray]:
+    """A cell's requests, all their words, and where those of each begin. Sorting gives a word the same number each time."""
+    requests = cell["request"].combine_chunks().sort(by="block")
     lists = [_decompress(words) for words in requests.field("words").to_pylist()]
-    words = pa.chunked_array(lists, pa.large_binary()).combine_chunks().cast(pa.string())
-    return pa.ListArray.from_arrays(offsets_of([len(listed) for listed in lists]), words)
+    return requests, pa.concat_arrays(lists).dictionary_encode(), offsets_of([len(listed) for listed in lists])
 
 
 def _distinct_words(cell: pa.Table) -> pa.Table:
-    words = _requested_words(cell["request"].combine_chunks()).flatten().unique()
-    return pa.table({"home": pa.repeat(cell["cell"][0], len(words)), "word": words})
+    words = _requested_words(cell)[1].dictionary.cast(pa.string())
+    return pa.table({"home": pa.repeat(cell["cell"][0], len(words)), "word_no": np.arange(len(words)), "word": words})
 
 
 def _answer_requests(cell: pa.Table, lexicon: pa.Table) -> pa.Table:
-    requests = cell["request"].combine_chunks()
-    words = _requested_words(requests)
-    paths = lexicon["codes"].combine_chunks().take(pc.index_in(words.flatten(), lexicon["word"].combine_chunks()))
-    lists = [_compress(paths[start:end]) for start, end in pairwise(words.offsets.to_pylist())]
+    requests, words, bounds = _requested_words(cell)
+    paths = lexicon.sort_by("word_no")["codes"].combine_chunks().take(words.indices)
+    lists = [_compress(paths[start:end]) for start, end in pairwise(bounds)]
     return pa.table({"block": requests.field("block"), "shard": requests.field("shard"), "paths": lists})
 
 
