@@ -35,21 +35,21 @@ def lower_ascii(text: Column) -> Column:
 
 
 def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each ``width`` consecutive values into one, by merging stretches that double in length and may overlap."""
-    if width == 1:
-        return values
-    shift = width // 2
+    """Combine each ``width`` consecutive values into one. Indexing them is several times quicker than slicing."""
 
-    def merged(halves: Column) -> Column:
-        count = F.greatest(F.size(halves) - shift, F.lit(0))
-        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), lambda a, b: combine(a, b))
+    def combined(bound: Column) -> Column:
+        def window(first: Column, at: Column) -> Column:
+            return reduce(combine, (bound[at + step] for step in range(1, width)), first)
 
-    return let(sliding(values, width - shift, combine), merged)
+        return F.transform(F.slice(bound, 1, F.greatest(F.size(bound) - width + 1, F.lit(0))), window)
+
+    return let(values, combined)
 
 
 def gram_hashes(words: Column, gram_words: int) -> Column:
-    """A 64-bit hash of each run of so many words."""
-    return sliding(F.transform(words, lambda word: F.xxhash64(word)), gram_words, F.xxhash64)
+    """A 64-bit hash of each run of so many words: their own hashes, each shifted by its distance from the end."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return sliding(hashes, gram_words, lambda earlier, word: F.shiftleft(earlier, 1).bitwiseXOR(word))
 
 
 def one_to(last: Column) -> Column:
