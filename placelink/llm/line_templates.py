@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.llm.columns import let, lines_of, one_to, sum_of, words_of
+from placelink.llm.columns import WORD, let, lines_of, one_to, sum_of, words_of
 from placelink.llm.frames import document_key, sift, with_findings
-from placelink.operators.frames import attach
+from placelink.operators.frames import attach, evaluated_once
 from placelink.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -51,14 +51,14 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     owned = F.col("document") == F.col("first_document")
     findings = recurring_lines(docs, tree).groupBy("document")
     findings = findings.agg(
-        F.collect_list(F.when(owned, F.col("line_no"))).alias("owned"),
-        F.collect_list(F.when(~owned, F.col("line_no"))).alias("borrowed"),
+        F.collect_set(F.when(owned, F.col("line_no"))).alias("owned"),
+        F.collect_set(F.when(~owned, F.col("line_no"))).alias("borrowed"),
     )
 
     def describe(found: Column) -> dict[str, Column]:
         def dropped(lines: Column) -> Column:
             owned_chars = sum_of(F.transform(found["owned"], lambda line_no: F.length(F.element_at(lines, line_no))))
-            is_original = 2 * owned_chars > F.length("text")
+            is_original = 2 * owned_chars > F.length(F.concat_ws("\n", lines))
             return F.when(is_original, found["borrowed"]).otherwise(F.concat(found["borrowed"], found["owned"]))
 
         def rest(lines: Column) -> Column:
@@ -98,14 +98,11 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``line`` with a token, singly spaced, and a hash of the path to its ``leaf``."""
-
-    def parsed(tokens: Column, index: Column) -> Column:
-        path = F.transform(F.slice(tokens, 1, tree.leading_tokens), _masked)
-        leaf = F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), path))
-        return F.struct((index + 1).alias("line_no"), leaf.alias("leaf"), F.concat_ws(" ", tokens).alias("line"))
-
-    lines = F.transform(lines_of(F.col("text")), lambda line, at: let(words_of(line), lambda tokens: parsed(tokens, at)))
-    return docs.select(document_key(), "text").select("document", F.inline(lines)).dropna(subset="leaf")
+    lines = docs.select(document_key(), "text").select("document", F.posexplode(lines_of(F.col("text"))))
+    lines = lines.where(F.col("col").rlike(WORD)).withColumn("tokens", evaluated_once(words_of(F.col("col"))))
+    path = [F.size("tokens"), *(_masked(F.get("tokens", depth)) for depth in range(tree.leading_tokens))]
+    leaf = evaluated_once(F.xxhash64(*path)).alias("leaf")
+    return lines.select("document", F.expr("pos + 1 AS line_no"), leaf, F.concat_ws(" ", "tokens").alias("line"))
 
 
 def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
