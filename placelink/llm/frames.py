@@ -47,32 +47,36 @@ def with_findings(docs: DataFrame, findings: DataFrame, describe: Callable[[Colu
     """Set the columns that ``describe`` derives from each document's finding, which is null if there is none.
 
     ``findings`` has at most one row for each ``document`` key. It is stored first, so that Spark broadcasts it
-    if its measured size allows, and otherwise splits the join's hot partitions.
+    if its measured size allows. Otherwise a sieve keeps most documents without a finding out of the shuffle.
     """
-    key, finding = spare_name(docs, "_document"), spare_name(docs, "_finding")
+    key, key_hash, finding = (spare_name(docs, name) for name in ("_document", "_hash", "_finding"))
     stored = materialize(findings, "findings").select(F.col("document").alias(key), F.struct("*").alias(finding))
-    joined = docs.withColumn(key, document_key()).join(stored, key, "left")
-    return joined.withColumns(describe(F.col(finding))).drop(key, finding)
+    hashes = stored.select(F.xxhash64(key).alias(key_hash))
+    keyed = docs.withColumn(key, evaluated_once(document_key())).withColumn(key_hash, F.xxhash64(key))
+    likely, cleared = (sift(keyed, hashes, key_hash, passing) for passing in (True, False))
+    joined = likely.join(stored, key, "left").unionByName(cleared, allowMissingColumns=True)
+    return joined.withColumns(describe(F.col(finding))).drop(key, key_hash, finding)
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, key: str, passing: bool = True) -> DataFrame:
     """Drop, without a shuffle, most rows whose 64-bit hash ``key`` is not in ``wanted``, and no row whose key is.
 
     The sieve is a blocked Bloom filter of fixed maximum size. The exact join that follows then moves few rows.
+    With ``passing`` false, the result is the rows that would be dropped.
     """
     slot, bits = spare_name(rows, "_slot"), spare_name(rows, "_bits")
     slot_of_key = F.pmod(key, F.lit(_SIEVE_ROWS))
     bits_of_key = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (32, 40, 48)))
     sieve = wanted.groupBy(slot_of_key.alias(slot)).agg(F.bit_or(bits_of_key).alias(bits))
     passes = (slot_of_key == F.col(slot)) & (F.col(bits).bitwiseAND(bits_of_key) == bits_of_key)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, "left_semi" if passing else "left_anti")
 
 
 def materialize_bucketed(frame: DataFrame, label: str, key: str) -> DataFrame:
     """Like ``materialize``, but in buckets by ``key``, so that a join on it leaves these rows where they are."""
     spark, name = frame.sparkSession, f"placelink_{label}_{uuid.uuid4().hex}"
-    writer = frame.write.bucketBy(min(shuffle_width(spark), _MAX_BUCKETS), key).option("parquet.enable.dictionary", False)
-    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
+    writer = frame.write.bucketBy(min(shuffle_width(spark), _MAX_BUCKETS), key)
+    writer.option("parquet.enable.dictionary", False).saveAsTable(name, "parquet", path=scratch_folder(spark, label))
     stored = spark.table(name)
     # Only the catalog can tell Spark of buckets. The table is external, so its files outlast its entry there.
     spark.sql(f"DROP TABLE {name}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from placelink.llm import bktree
 from placelink.llm.arrays import offsets_of
-from placelink.llm.frames import document_key, sift, spare_name
+from placelink.llm.frames import document_key, sift, spare_name, with_findings
 from placelink.operators.components import connected_components
 from placelink.operators.frames import attach
 from placelink.session import shuffle_width
@@ -32,7 +32,7 @@ _SEED = 42
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Group the rows of ``docs`` (doc_id, text) whose fingerprints are linked by steps of ``max_distance`` bits at most.
+    """Group the rows of ``docs`` (doc_id, text) whose fingerprints steps of ``max_distance`` bits or fewer link.
 
     Each row gives one: ``doc_id``, its ``document`` key, ``fingerprint`` (64 bits as a long), ``component_id`` (the
     least id in its group) and ``leads`` (whether it is the document to keep). Other columns are ignored.
@@ -63,18 +63,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Of rows with the same id and text, the one whose columns come first as JSON stays.
     """
-    key, rank = spare_name(docs, "_document"), spare_name(docs, "_rank")
-    leaders = near_duplicate_groups(docs, shingle_words, max_distance).where("leads")
-    leaders = materialize(leaders.groupBy(F.col("document").alias(key)).count(), "leaders")
-    single, repeated = (leaders.where(rows).select(key) for rows in ("count = 1", "count > 1"))
-
-    keyed = docs.withColumn(key, document_key())
-    kept = keyed.join(single, key, "left_semi")
-    if not repeated.isEmpty():
-        first = F.row_number().over(Window.partitionBy(key).orderBy(rank))
-        tied = keyed.join(repeated, key, "left_semi").withColumn(rank, F.to_json(F.struct("*")))
-        kept = kept.union(tied.withColumn(rank, first).where(F.col(rank) == 1).drop(rank))
-    return kept.drop(key)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).select("document", "leads")
+    in_doubt = materialize(groups, "groups").groupBy("document", "leads").count().where("NOT leads OR count > 1")
+    leads, rank = spare_name(docs, "_leads"), spare_name(docs, "_rank")
+    judged = with_findings(docs, in_doubt, lambda found: {leads: found["leads"]})
+
+    kept = judged.where(F.col(leads).isNull())
+    if not in_doubt.where("leads").isEmpty():
+        first = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(rank))
+        repeated = judged.where(leads).withColumn(rank, F.to_json(F.struct("*")))
+        kept = kept.union(repeated.withColumn(rank, first).where(F.col(rank) == 1).drop(rank))
+    return kept.drop(leads)
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
