@@ -49,7 +49,8 @@ def format_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE, par
         F.sum("n_linked").alias("n_linked"),
         F.sort_array(F.collect_list(entry)).alias("entries"),
     )
-    return parts.withColumns({"turns": F.col("entries.about"), "text": F.concat_ws("", "entries.rendered")}).drop("entries")
+    content = {"turns": F.col("entries.about"), "text": F.concat_ws("", "entries.rendered")}
+    return parts.withColumns(content).drop("entries")
 
 
 def order_replies(messages: DataFrame) -> DataFrame:
@@ -114,5 +115,6 @@ def link_quotes(messages: DataFrame, min_share: float = 0.5) -> DataFrame:
 
 def _keyed(messages: DataFrame) -> DataFrame:
     """Struct keys join null to null. That of a ``message`` sorts in the order of arrival."""
-    message = F.struct(F.col("turn").isNull().alias("last"), "turn", F.xxhash64(F.isnull("role"), "role", "text").alias("hash"))
+    content = F.xxhash64(F.isnull("role"), "role", "text").alias("content")
+    message = F.struct(F.isnull("turn").alias("last"), "turn", content)
     return messages.select(F.struct("conv_id").alias("conversation"), message.alias("message"), "role", "text")

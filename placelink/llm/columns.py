@@ -30,7 +30,9 @@ def lines_of(text: Column) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and no other letter. Twenty-six ``replace`` calls are ten times quicker than ``translate``."""
-    replaced = reduce(lambda done, letter: F.replace(done, F.lit(letter), F.lit(letter.lower())), string.ascii_uppercase, text)
+    replaced = text
+    for letter in string.ascii_uppercase:
+        replaced = F.replace(replaced, F.lit(letter), F.lit(letter.lower()))
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(replaced)
 
 

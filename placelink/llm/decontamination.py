@@ -47,7 +47,8 @@ class Winnowing:
 
             # With a gram's place in its low bits, the least rank of a window is the leftmost of its least hashes.
             ranks = F.transform(hashes, lambda gram, at: F.shiftleft(gram, _POSITION_BITS).bitwiseOR(at))
-            return F.transform(F.array_distinct(sliding(ranks, self.shortest - self.gram_words + 1, F.least)), described)
+            least_ranks = sliding(ranks, self.shortest - self.gram_words + 1, F.least)
+            return F.transform(F.array_distinct(least_ranks), described)
 
         return let(gram_hashes(words, self.gram_words), selected)
 
@@ -95,7 +96,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def plan_winnowing(window_lengths: Iterable[int], gram_words: int) -> list[Winnowing]:
-    """Schemes for all window lengths. Each covers under a factor of two, so one tiny item makes no other's gram short."""
+    """Schemes for all window lengths. Each covers under a factor of two, so a tiny item shortens no other's grams."""
     waiting, schemes = sorted(window_lengths), []
     while waiting:
         covered = [length for length in waiting if length < 2 * waiting[0]]
@@ -113,8 +114,10 @@ def _winnowed(rows: DataFrame, schemes: Sequence[Winnowing]) -> DataFrame:
     length = _STRETCH_WORDS + max(scheme.longest for scheme in schemes) - 1
 
     def stretches(words: Column) -> Column:
-        offsets = F.sequence(F.lit(0), F.size(words), F.lit(_STRETCH_WORDS))
-        return F.transform(offsets, lambda at: F.struct(at.alias("offset"), F.slice(words, at + 1, length).alias("words")))
+        return F.transform(
+            F.sequence(F.lit(0), F.size(words), F.lit(_STRETCH_WORDS)),
+            lambda offset: F.struct(offset.alias("offset"), F.slice(words, offset + 1, length).alias("words")),
+        )
 
     cut = rows.select("*", F.inline(let(words_of(lower_ascii(F.col("text")), _WORD), stretches))).drop("text")
     found = F.concat(*(scheme.fingerprints(F.col("words")) for scheme in schemes))
@@ -137,7 +140,8 @@ def _extended(seeds: DataFrame) -> DataFrame:
     located = compared.withColumn("at", F.position(F.repeat(F.lit("="), F.col("window")), "equal")).where("at > 0")
     first = F.col("position") + F.col("at") - 1
     length = F.length(F.substring_index(F.substr("equal", "at"), ".", 1))
-    return located.select("document", "item_id", F.struct(first.alias("first"), (first + length - 1).alias("last")).alias("run"))
+    run = F.struct(first.alias("first"), (first + length - 1).alias("last"))
+    return located.select("document", "item_id", run.alias("run"))
 
 
 def _spans(positions: Column) -> Column:

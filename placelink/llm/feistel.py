@@ -40,7 +40,8 @@ def permute(digits: Column, key: str, tweak: Column, reverse: bool = False) -> C
 
         inputs = (tweak, number, moved["radix"], steady["value"], steady["radix"])
         mixed = F.sha2(F.concat_ws("|", secret, *(part.cast("string") for part in inputs)), 512)
-        return F.array(steady, let(mixed, lambda digest: F.transform(moved, lambda place, at: shifted(digest, place, at))))
+        changed = let(mixed, lambda digest: F.transform(moved, lambda place, at: shifted(digest, place, at)))
+        return F.array(steady, changed)
 
     # Undoing the network is the same walk with the halves exchanged, the steps reversed and the shifts negated.
     first, second = (1, 0) if reverse else (0, 1)

@@ -106,7 +106,8 @@ def _letter_table() -> np.ndarray:
 def _count_grams(text: str, letters: np.ndarray) -> Counts:
     """The distinct grams of a text, each packed into a number and sorted, and how often they occur."""
     text = f" {text}  "
-    steps = [_count_step(text[start : start + _STEP_CHARS + 2], letters) for start in range(0, len(text) - 2, _STEP_CHARS)]
+    starts = range(0, len(text) - 2, _STEP_CHARS)
+    steps = [_count_step(text[start : start + _STEP_CHARS + 2], letters) for start in starts]
     if len(steps) == 1:
         return steps[0]
     grams, counts = map(np.concatenate, zip(*steps))

@@ -112,7 +112,8 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = tokens.where(~F.col("token").rlike(_FIELD)).drop("line")
     constants = tokens.groupBy(*place).agg(F.sum("n_documents").alias("support"))
     constants = constants.where(F.col("support") >= tree.min_documents).select(*place)
-    variable = attach(tokens, constants, place, "left_anti").groupBy("wording").agg(F.collect_list("position").alias("rare"))
+    variable = attach(tokens, constants, place, "left_anti")
+    variable = variable.groupBy("wording").agg(F.collect_list("position").alias("rare"))
 
     def template(words: Column) -> Column:
         rare = F.coalesce("rare", F.array())
@@ -122,12 +123,14 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
             F.transform(steady, lambda at: F.struct(at.alias("at"), _masked(words[at]).alias("token"))),
         )
         similar = F.size(steady) >= tree.min_similarity * F.size(words)
-        general = F.when(similar, F.sort_array(slots)["token"])
-        return let(general, lambda kept: F.when(F.exists(kept, lambda token: token != WILDCARD), F.concat_ws(" ", kept)))
+        return let(
+            F.when(similar, F.sort_array(slots)["token"]),
+            lambda general: F.when(F.exists(general, lambda token: token != WILDCARD), F.concat_ws(" ", general)),
+        )
 
-    generalised = wordings.join(variable, "wording", "left")
-    generalised = generalised.select("wording", F.coalesce(let(F.split("line", " "), template), "line").alias("template"))
-    return generalised.withColumn("template_id", _digest("template"))
+    generalised = F.coalesce(let(F.split("line", " "), template), "line").alias("template")
+    templates = wordings.join(variable, "wording", "left").select("wording", generalised)
+    return templates.withColumn("template_id", _digest("template"))
 
 
 def _masked(token: Column) -> Column:

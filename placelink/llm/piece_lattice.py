@@ -43,7 +43,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # Taking a substring walks a text from its start, so each position first gets just the characters ahead of it.
     ahead = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
     spans = words.select("*", F.posexplode(ahead).alias("start", "ahead"))
-    spans = spans.join(F.broadcast(_stems(words.sparkSession, model)), F.expr(f"left(ahead, {_STEM_CHARS}) = stem"), "left")
+    spans = spans.withColumn("stem", F.left("ahead", F.lit(_STEM_CHARS)))
+    spans = spans.join(F.broadcast(_stems(words.sparkSession, model)), "stem", "left")
     spans = spans.withColumn("length", F.explode(F.coalesce("lengths", F.lit(list(range(1, _STEM_CHARS))))))
     spans = spans.where(F.col("length") <= F.length("ahead"))
     edges = spans.withColumn("piece", F.left("ahead", "length")).join(F.broadcast(pieces), "piece", "left")
@@ -66,7 +67,7 @@ def _stems(spark: SparkSession, model: PieceModel) -> DataFrame:
     for text, _, _ in model.pieces:
         if len(text) >= _STEM_CHARS:
             lengths[text[:_STEM_CHARS]].add(len(text))
-    return literal_table(spark, ((stem, sorted(own)) for stem, own in lengths.items()), "stem string, lengths array<int>")
+    return literal_table(spark, zip(lengths, map(sorted, lengths.values())), "stem string, lengths array<int>")
 
 
 def _viterbi(edges: Column, longest: int, is_bpe: bool) -> Column:
@@ -79,8 +80,8 @@ def _viterbi(edges: Column, longest: int, is_bpe: bool) -> Column:
 
     def best_path(state: Column) -> Column:
         last = state["winners"][0]
-        codes = F.concat(_path_before(state, last)["codes"], last["code"])
-        return F.struct(codes.alias("codes"), _score_through(state, last).alias("score"), state["winners"].alias("winners"))
+        codes = F.concat(_path_before(state, last)["codes"], last["code"]).alias("codes")
+        return F.struct(codes, _score_through(state, last).alias("score"), state["winners"].alias("winners"))
 
     def step(state: Column, edge: Column) -> Column:
         paths = state["paths"]

@@ -39,7 +39,7 @@ class PieceModel:
 
     @classmethod
     def parse(cls, proto: bytes) -> PieceModel:
-        """From the content of a model file: the text, id and score of each piece, and the bytes that each id stands for."""
+        """From a model file's content: each piece's text, id and score, and the bytes that each id stands for."""
         processor = SentencePieceProcessor(model_proto=proto)
         pieces, surfaces, byte_ids = [], [], [processor.unk_id()] * BYTE_CODES
         for number in range(processor.get_piece_size()):

@@ -108,7 +108,8 @@ def _pack_blocks(
         starts_word[bounds] = True
         cuts = np.flatnonzero(starts_word)
 
-        words.append(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), cut_bytes(data, cuts), mask=step["text"].is_null()))
+        first_words = np.searchsorted(cuts, bounds)
+        words.append(pa.ListArray.from_arrays(first_words, cut_bytes(data, cuts), mask=step["text"].is_null()))
         # A copy, since a slice would keep its whole batch of texts alive.
         rows.append(step["row"].take(np.arange(len(step))))
         size += len(data) + rows[-1].nbytes
@@ -142,7 +143,7 @@ def _block(rows: pa.Array, words: pa.ChunkedArray) -> pa.RecordBatch:
 
 
 def _requested_words(cell: pa.Table) -> tuple[pa.StructArray, pa.DictionaryArray, np.ndarray]:
-    """A cell's requests, all their words, and where those of each begin. Sorting gives a word the same number each time."""
+    """A cell's requests, their words, and where those of each begin. Sorted, they always number a word alike."""
     requests = cell["request"].combine_chunks().sort(by="block")
     lists = [_decompress(words) for words in requests.field("words").to_pylist()]
     return requests, pa.concat_arrays(lists).dictionary_encode(), offsets_of([len(listed) for listed in lists])

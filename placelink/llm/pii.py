@@ -41,16 +41,19 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
 
     def replacement(value: Column, number: Column) -> Column:
         kind = F.get(F.lit([form.kind for form in formats]), number)
-        numbers = let(by_format(number, lambda form: form.read(value)), lambda digits: permute(digits, key, kind, reverse))
+        read = by_format(number, lambda form: form.read(value))
+        numbers = let(read, lambda digits: permute(digits, key, kind, reverse))
         written = let(numbers, lambda new: by_format(number, lambda form: form.write(value, new)))
         return F.struct(kind.alias("kind"), F.when(number.isNull(), value).otherwise(written).alias("pseudonym"))
 
     def replaced(value: Column) -> Column:
-        valid = (F.when(value.rlike(f"^{form.pattern}$"), F.when(form.is_valid(value), at)) for at, form in enumerate(formats))
-        return let(F.coalesce(*valid), lambda number: replacement(value, number))
+        fits = (F.when(value.rlike(f"^{form.pattern}$"), form.is_valid(value)) for form in formats)
+        first_fit = F.coalesce(*(F.when(fit, number) for number, fit in enumerate(fits)))
+        return let(first_fit, lambda number: replacement(value, number))
 
     def rewritten(values: Column) -> Column:
-        pieces = F.zip_with(F.split("text", pattern, -1), values, lambda gap, new: F.concat_ws("", gap, new["pseudonym"]))
+        gaps = F.split("text", pattern, -1)
+        pieces = F.zip_with(gaps, values["pseudonym"], lambda gap, new: F.concat_ws("", gap, new))
         return let(
             F.filter(values, lambda value: value["kind"].isNotNull()),
             lambda found: F.struct(

@@ -100,7 +100,8 @@ def _card() -> Format:
 
     def rebuilt(value: Column, private: Column) -> Column:
         def weighted(character: Column, at: Column) -> Column:
-            return F.when(at % 2 == 0, F.translate(character, "0123456789", "0246813579")).otherwise(character).cast("int")
+            doubled = F.translate(character, "0123456789", "0246813579")
+            return F.when(at % 2 == 0, doubled).otherwise(character).cast("int")
 
         body = F.concat(F.left(value, F.lit(1)), private)
         check = F.pmod(-sum_of(F.transform(words_of(F.reverse(body), "."), weighted)), 10).cast("int")

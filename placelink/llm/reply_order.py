@@ -38,6 +38,6 @@ def _tour(nodes: DataFrame) -> DataFrame:
     elder = siblings.selectExpr(*family, "position + 1 AS position", "node AS elder")
     youngest = siblings.where("position = group_rows").selectExpr("conversation", "parent AS node", "node AS youngest")
     related = siblings.join(elder, [*family, "position"], "left").join(youngest, ["conversation", "node"], "left")
-    entering = {"step": F.col("node"), "before": F.coalesce(-F.col("elder"), "parent"), "entered": F.lit(1).cast("long")}
-    leaving = {"step": -F.col("node"), "before": F.coalesce(-F.col("youngest"), "node"), "entered": F.lit(0).cast("long")}
+    entering = {"step": F.col("node"), "before": F.coalesce(-F.col("elder"), "parent"), "entered": F.expr("1L")}
+    leaving = {"step": -F.col("node"), "before": F.coalesce(-F.col("youngest"), "node"), "entered": F.expr("0L")}
     return related.select("conversation", "size", rows_of([entering, leaving]))

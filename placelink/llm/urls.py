@@ -21,6 +21,7 @@ from placelink.sources.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _GRAM_LENGTHS = (3, 4, 5)
+_RULES = "array<struct<verdict string, host string, path string>>"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 # The log-odds of a model that has seen one verdict only.
@@ -76,7 +77,8 @@ def train_url_model(
         (sum(sizes.values()) / F.when(F.col("blocked"), sizes[True]).otherwise(sizes[False])).alias("weight"),
     )
     features = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features").transform(examples)
-    fitted = LogisticRegression(regParam=regularisation, standardization=False, weightCol="weight", maxIter=50).fit(features)
+    regression = LogisticRegression(regParam=regularisation, standardization=False, weightCol="weight", maxIter=50)
+    fitted = regression.fit(features)
     return UrlModel(round(fitted.intercept, 6), fitted.coefficients.toArray().round(6).tolist())
 
 
@@ -89,9 +91,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     Long URLs are read whole, repeated rows are judged alike, and no pages give no rows.
     """
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule.host))
-    listed = F.from_json(
-        F.lit(json.dumps([vars(rule) for rule in ordered])), "array<struct<verdict: string, host: string, path: string>>"
-    )
+    listed = F.from_json(F.lit(json.dumps([vars(rule) for rule in ordered])), _RULES)
 
     def judged(host: Column, path: Column) -> Column:
         def fits(rule: Column) -> Column:

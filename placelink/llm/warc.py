@@ -73,9 +73,7 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, dat
     revisits = attach(keys, responses, ["content"]).where("record_id != refers_to").select("record_id", "refers_to")
 
     is_revisit = F.col("refers_to").isNotNull()
-    http_headers = F.create_map(
-        F.lit("Content-Type"), F.lit("text/html; charset=utf-8"), F.lit("Content-Length"), F.length("payload").cast("string")
-    )
+    http_headers = F.expr("map('Content-Type', 'text/html; charset=utf-8', 'Content-Length', string(length(payload)))")
     records = attach(captures, revisits.distinct(), ["record_id"], "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         "record_id",

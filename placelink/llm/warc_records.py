@@ -97,7 +97,8 @@ def read_records(file: io.BufferedReader) -> Iterator[tuple[dict[str, str], Bloc
 
 def read_head(stream: BinaryIO | Block) -> tuple[str, dict[str, str]]:
     """The first line with content, and the fields after it. Folded lines and repeated fields are joined."""
-    lines = (line.decode(errors="replace").rstrip("\r\n") for line in iter(lambda: stream.readline(_MAX_LINE_BYTES), b""))
+    raw_lines = iter(lambda: stream.readline(_MAX_LINE_BYTES), b"")
+    lines = (line.decode(errors="replace").rstrip("\r\n") for line in raw_lines)
     first, fields, name = next(filter(None, lines), ""), {}, None
     for line in iter(lambda: next(lines, ""), ""):
         if line[0] in " \t" and name in fields:

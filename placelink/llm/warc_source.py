@@ -64,6 +64,9 @@ _COMPARISONS = {
     sources.StringContains: operator.contains,
 }
 
+# The level and the file suffix of each.
+_COMPRESSIONS = {"gzip": (1, ".warc.gz"), "none": (None, ".warc")}
+
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 4096
 _BUFFER_BYTES = 1 << 20
@@ -165,7 +168,7 @@ class WarcWriter(sources.DataSourceArrowWriter):
     def __init__(self, options: Mapping[str, str]) -> None:
         self._path = options["path"]
         self._file_bytes = int(options.get("maxFileBytes", 128 << 20))
-        self._level, self._suffix = {"gzip": (1, ".warc.gz"), "none": (None, ".warc")}[options.get("compression", "gzip")]
+        self._level, self._suffix = _COMPRESSIONS[options.get("compression", "gzip")]
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         file_system, folder = _locate(self._path)
@@ -211,7 +214,9 @@ def schema_of(columns: Iterable[str]) -> str:
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     local = re.sub("^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path)) if "://" in local else (fs.LocalFileSystem(), os.path.abspath(local))
+    if "://" in local:
+        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    return fs.LocalFileSystem(), os.path.abspath(local)
 
 
 def _list_archives(path: str) -> list[fs.FileInfo]:
