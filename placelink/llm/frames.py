@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.operators.frames import evaluated_once
@@ -83,6 +84,18 @@ def materialize_bucketed(frame: DataFrame, label: str, key: str) -> DataFrame:
     return stored
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python a few megabytes at a time in the jobs run inside; a task holds several copies of a batch."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def collect_languages(models: DataFrame) -> list[Row]:
     """The rows of a frame with one row of bounded size per ``lang``, in the order of the languages."""
     collected = models.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()

@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from placelink.llm.arrays import cut_bytes, joined_bytes, offsets_of
-from placelink.llm.frames import materialize_bucketed
+from placelink.llm.frames import materialize_bucketed, small_batches
 from placelink.llm.piece_lattice import segment_words
 from placelink.llm.piece_model import SPACE_MARK, PieceModel
 from placelink.session import shuffle_width
@@ -58,7 +58,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BY
     block_schema = StructType.fromDDL(_BLOCK).add("rows", ArrayType(texts.schema["row"].dataType))
     pack = partial(_pack_blocks, proto=model.proto, breaks=model.word_breaks(), block_bytes=block_bytes)
     blocks = texts.mapInArrow(pack, block_schema).withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize_bucketed(blocks, "blocks", "block")
+    with small_batches(docs.sparkSession):
+        blocks = materialize_bucketed(blocks, "blocks", "block")
 
     block_count = blocks.count()
     group = F.pmod(F.xxhash64("block"), F.lit(max(math.ceil(block_count / _GROUP_BLOCKS), 1)))

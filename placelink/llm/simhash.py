@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from placelink.llm import bktree
 from placelink.llm.arrays import offsets_of
-from placelink.llm.frames import document_key, sift, spare_name, with_findings
+from placelink.llm.frames import document_key, sift, small_batches, spare_name, with_findings
 from placelink.operators.components import connected_components
 from placelink.operators.frames import attach
 from placelink.session import shuffle_width
@@ -42,7 +42,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     documents give no rows.
     """
     prints = docs.select(document_key(), simhash(F.col("text"), shingle_words).alias("fingerprint"))
-    prints = materialize(prints, "fingerprints")
+    with small_batches(docs.sparkSession):
+        prints = materialize(prints, "fingerprints")
     seniority = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("senior")), "nodes")
 
