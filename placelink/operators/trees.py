@@ -1,12 +1,13 @@
-"""Boosted-tree match models, stored as one row per leaf and scored as plain Spark expressions."""
+"""Boosted-tree match models, stored as one row per leaf and scored as Spark columns."""
 
 from __future__ import annotations
 
-import itertools
 import math
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -15,13 +16,12 @@ from pyspark.sql import functions as F
 from placelink.functions.numeric import SCORE_SCALE, round_score
 from placelink.logs import logger
 from placelink.operators.frames import any_of
+from placelink.operators.tree_terms import Split, Term, as_array_walk, as_sql, sum_in_halves, upper_bound
 from placelink.sources.tables import MODEL_TABLE, SCHEMAS, literal_table
 from placelink.specs import PassSpec
 
-# A model becomes part of the query plan, so its size is checked when it is loaded.
-MAX_LEAVES = 20_000
-
-_MAX_TREE_CELLS = 2_000
+# Up to this size a model is compiled into the query. A larger one travels as arrays, and gives the same scores.
+MAX_INLINE_LEAVES = 2_000
 
 
 class Condition(NamedTuple):
@@ -34,9 +34,6 @@ class Condition(NamedTuple):
     def holds(self, value: float) -> bool:
         return (value < self.cut) == self.below
 
-    def sql(self) -> str:
-        return f"`{self.feature}` {'<' if self.below else '>='} {double_sql(self.cut)}"
-
 
 class Leaf(NamedTuple):
     """Adds ``weight`` to the log-odds of each pair for which all its ``tests`` hold."""
@@ -54,7 +51,10 @@ class TreeModel:
 
     def margin(self) -> Column:
         """A pair's log-odds of being a match: the summed weights of the leaves that apply."""
-        return F.expr(sum_sql([_tree_sql(tree) for tree in self._trees()]))
+        features = sorted({test.feature for leaf in self.leaves for test in leaf.tests})
+        if len(self.leaves) > MAX_INLINE_LEAVES and features:
+            return as_array_walk(self._term, features)
+        return F.expr(as_sql(self._term))
 
     def probability(self) -> Column:
         return round_score(1.0 / (1.0 + F.exp(-self.margin())))
@@ -67,20 +67,21 @@ class TreeModel:
         """A value that ``feature`` must reach for a score above ``probability``, if the features ``zeros`` are 0."""
         limits = dict.fromkeys(zeros, math.ulp(0.0))
         cuts = {test.cut for leaf in self.leaves for test in leaf.tests if test.feature == feature}
-        trees = self._trees()
-        proven = 0.0
-        for cut in sorted(cut for cut in cuts if 0 < cut <= 1):
-            best = sum(_greatest_weight(tree, limits | {feature: cut}) for tree in trees)
-            if (1 + math.tanh(best / 2)) / 2 + 1 / SCORE_SCALE > probability:
-                break
-            proven = cut
-        return proven
-
-    def _trees(self) -> list[list[Leaf]]:
+        floors = [0.0, *sorted(cut for cut in cuts if 0 < cut <= 1)]
+
+        def is_unproven(floor: float) -> bool:
+            best = upper_bound(self._term, limits | {feature: floor})
+            return (1 + math.tanh(best / 2)) / 2 + 1 / SCORE_SCALE > probability
+
+        # The bound only grows with the floor.
+        return floors[bisect_left(floors, True, lo=1, key=is_unproven) - 1]
+
+    @cached_property
+    def _term(self) -> Term:
         trees = defaultdict(list)
         for leaf in self.leaves:
             trees[leaf.tree_no].append(leaf)
-        return list(trees.values())
+        return sum_in_halves([_nested(tree) for tree in trees.values()])
 
 
 class Matcher(NamedTuple):
@@ -98,9 +99,7 @@ def load_matchers(leaves: DataFrame, passes: Sequence[PassSpec]) -> list[Matcher
     wanted = any_of(
         (F.col("model_version") == spec.model_version) & (F.col("pass_no") == spec.number) for spec in passes
     )
-    rows = sorted(leaves.where(wanted).limit(MAX_LEAVES + 1).collect(), key=lambda row: row.leaf_id)
-    if len(rows) > MAX_LEAVES:
-        raise ValueError(f"the models have more than {MAX_LEAVES} leaves")
+    rows = sorted(leaves.where(wanted).collect(), key=lambda row: row.leaf_id)
 
     def model(spec: PassSpec) -> TreeModel:
         own = (row for row in rows if (row.model_version, row.pass_no) == (spec.model_version, spec.number))
@@ -122,19 +121,6 @@ def leaf_table(spark: SparkSession, matchers: Iterable[Matcher]) -> DataFrame:
     return literal_table(spark, rows, SCHEMAS[MODEL_TABLE])
 
 
-def double_sql(number: float) -> str:
-    """A SQL literal for exactly this double."""
-    return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"
-
-
-def sum_sql(terms: Sequence[str]) -> str:
-    """A sum bracketed in halves, so that its depth stays small for large models."""
-    if len(terms) <= 1:
-        return terms[0] if terms else "0D"
-    half = len(terms) // 2
-    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})"
-
-
 def _leaf(row: Row) -> Leaf:
     tests = tuple(Condition(test.feature, test.cut, test.below) for test in row.tests)
     return Leaf(row.tree_no, tests, row.weight)
@@ -147,29 +133,14 @@ def _can_apply(row: Row, features: Sequence[str]) -> bool:
     )
 
 
-def _tree_sql(leaves: Sequence[Leaf], depth: int = 0) -> str:
+def _nested(leaves: Sequence[Leaf], depth: int = 0) -> Term:
     """Nest leaves by their common tests, so that a pair walks one path instead of trying every leaf."""
-    terms = [double_sql(leaf.weight) for leaf in leaves if len(leaf.tests) == depth]
+    terms: list[Term] = [leaf.weight for leaf in leaves if len(leaf.tests) == depth]
     splits = defaultdict(lambda: {True: [], False: []})
     for leaf in leaves:
         if len(leaf.tests) > depth:
-            test = leaf.tests[depth]
-            splits[test._replace(below=True)][test.below].append(leaf)
-    for split, sides in splits.items():
-        below, above = _tree_sql(sides[True], depth + 1), _tree_sql(sides[False], depth + 1)
-        terms.append(f"IF({split.sql()}, {below}, {above})")
-    return sum_sql(terms)
-
-
-def _greatest_weight(tree: Sequence[Leaf], limits: Mapping[str, float]) -> float:
-    """An upper bound on what a tree adds while some features stay below their ``limits``."""
-    corners = defaultdict(lambda: {0.0})
-    for test in (test for leaf in tree for test in leaf.tests):
-        corners[test.feature].add(test.cut if test.cut < limits.get(test.feature, math.inf) else 0.0)
-    if math.prod(map(len, corners.values())) > _MAX_TREE_CELLS:
-        return sum(max(leaf.weight, 0.0) for leaf in tree)
-
-    def weight(point: Mapping[str, float]) -> float:
-        return sum(leaf.weight for leaf in tree if all(test.holds(point[test.feature]) for test in leaf.tests))
-
-    return max(weight(dict(zip(corners, point))) for point in itertools.product(*corners.values()))
+            feature, cut, below = leaf.tests[depth]
+            splits[feature, cut][below].append(leaf)
+    for (feature, cut), sides in splits.items():
+        terms.append(Split(feature, cut, _nested(sides[True], depth + 1), _nested(sides[False], depth + 1)))
+    return sum_in_halves(terms)
