@@ -79,5 +79,16 @@ def match_counts(links: DataFrame, leftovers: DataFrame, states: DataFrame) -> D
     )
 
 
+def crosswalk_counts(crosswalk: DataFrame, states: DataFrame, sources: Sequence[str] = EXTERNAL_SOURCES) -> DataFrame:
+    """The same as ``match_counts``, from a finished crosswalk."""
+    has_anchor, has_external = F.isnotnull("anchor_id"), F.coalesce(*(f"{source}_id" for source in sources)).isNotNull()
+    by_state = union_all([states, crosswalk]).groupBy("state")
+    return by_state.agg(
+        F.count_if(has_anchor & has_external).alias("links"),
+        F.count_if(has_anchor & ~has_external).alias("unmatched_anchors"),
+        F.count_if(has_external & ~has_anchor).alias("unmatched_externals"),
+    )
+
+
 def _by_confidence(sources: Sequence[str]) -> list[Column]:
     return [F.desc("probability"), source_rank(sources), F.col("source_id")]

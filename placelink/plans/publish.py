@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.logs import log_empty_feeds, log_match_counts, log_rows, logger
-from placelink.operators.crosswalk import build_crosswalk, crosswalk_columns, match_counts
+from placelink.operators.crosswalk import build_crosswalk, crosswalk_columns, crosswalk_counts
 from placelink.operators.frames import union_all
 from placelink.operators.states import StateList
 from placelink.plans.linkage import Linkage, listed_states, states_in
@@ -17,9 +17,9 @@ from placelink.settings import JobSettings
 from placelink.sources.deliveries import Delivery, quarantine_table
 from placelink.sources.inputs import ParquetInput
 from placelink.sources.published import CrosswalkFolder
-from placelink.sources.scratch import materialize, scratch_folder
+from placelink.sources.scratch import scratch_folder
 from placelink.sources.tables import LINE_TABLE, Tables, literal_table, table_path
-from placelink.specs import ANCHOR_SOURCE, RECORD_KEY
+from placelink.specs import ANCHOR_SOURCE
 
 
 @dataclass(frozen=True)
@@ -69,10 +69,9 @@ class CrosswalkRun:
             return literal_table(self.spark, [], self.folder.schema)
         linkage = Linkage(self._tables, self.settings.feeds, self.settings.passes, states)
         log_empty_feeds(linkage.records, states.frame, [ANCHOR_SOURCE, *self._externals])
-        links, leftovers = linkage.links, materialize(linkage.cascade.leftovers.select(*RECORD_KEY), "leftovers")
-        crosswalk = build_crosswalk(links, leftovers, self._externals)
+        crosswalk = build_crosswalk(linkage.links, linkage.cascade.leftovers, self._externals)
         self.folder.write(crosswalk, states.frame, self.settings.rows_per_file)
-        self._finish(match_counts(links, leftovers, states.frame))
+        self._finish(crosswalk_counts(crosswalk, states.frame, self._externals))
         log_match_counts(states.restrict(self.folder.ledger.read()))
         return crosswalk.select(*self.folder.columns)
 

@@ -10,7 +10,6 @@ from string import Template
 from typing import Any
 
 from placelink.sources.inputs import CsvInput, DatabaseInput, Input, LinesInput, ParquetInput
-from placelink.sources.published import ROWS_PER_FILE
 from placelink.specs import (
     ANCHOR_SOURCE,
     FEEDS,
@@ -55,8 +54,8 @@ class JobSettings:
     """Publish the states in alphabetical waves that start here, so that a failure loses one wave only."""
     resume: bool = False
     """Carry on from an interrupted run, skipping the states that it published completely."""
-    rows_per_file: int = ROWS_PER_FILE
-    """A state with more rows is published as several files."""
+    rows_per_file: int | None = None
+    """Publish every state as numbered files of at most so many rows, instead of as one file."""
 
     def __post_init__(self) -> None:
         sources = [feed.source for feed in self.feeds]
@@ -67,7 +66,7 @@ class JobSettings:
         numbers = [spec.number for spec in self.passes]
         if not numbers or numbers != sorted(set(numbers)):
             raise ValueError("there must be at least one pass, and pass numbers must ascend")
-        if self.rows_per_file < 1:
+        if self.rows_per_file is not None and self.rows_per_file < 1:
             raise ValueError("rows_per_file must be positive")
 
 

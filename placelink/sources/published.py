@@ -8,15 +8,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelink.parallel import map_concurrently
 from placelink.session import shuffle_width
 from placelink.sources.files import matching_paths, replace_file, write_text
 from placelink.sources.scratch import scratch_folder, scratch_scope
 from placelink.sources.versioned import VersionedTable
 
-# A state is one file up to this size. Beyond it the state is cut into runs of match ids, which are
-# written side by side as crosswalk_CA.csv, crosswalk_CA.2.csv and so on.
-ROWS_PER_FILE = 20_000_000
-
 LEDGER_SCHEMA = "state string, run_no int, links bigint, unmatched_anchors bigint, unmatched_externals bigint"
 
 # Ids keep their white space, quotes and line breaks, and an empty id stays apart from a missing one.
@@ -58,11 +55,15 @@ class CrosswalkFolder:
         """The ledger's entries since the last fresh start. Older files may stem from other input."""
         return self.ledger.read().where(F.col("run_no") >= self.last_run("fresh"))
 
-    def write(self, crosswalk: DataFrame, states: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Make the files of the ``states`` hold a numbered crosswalk, and leave all other files untouched."""
-        part = F.ceil(F.col("position") / rows_per_file)
+    def write(self, crosswalk: DataFrame, states: DataFrame, rows_per_file: int | None = None) -> None:
+        """Make the files of the ``states`` hold a numbered crosswalk, and leave all other files untouched.
+
+        A state is one file, written by one task, whatever its size. With ``rows_per_file`` every state, however
+        small, is instead written side by side as ``crosswalk_CA.1.csv``, ``crosswalk_CA.2.csv`` and so on.
+        """
+        part = F.ceil(F.col("position") / rows_per_file) if rows_per_file else F.lit(None)
         by_file = (
-            crosswalk.withColumn("file", F.concat_ws(".", _file_stem(), F.when(part > 1, part)))
+            crosswalk.withColumn("file", F.concat_ws(".", _file_stem(), part))
             .repartition(shuffle_width(self.spark), "file")
             .sortWithinPartitions("file", "position")
             .select(*self.columns, "file")
@@ -72,8 +73,7 @@ class CrosswalkFolder:
             by_file.write.partitionBy("file").options(maxRecordsPerFile=0, **_CSV_FORMAT).csv(staging, mode="append")
             paths = matching_paths(self.spark, f"{staging}/file=*/part-*")
             staged = {path.split("/")[-2].removeprefix("file="): path for path in paths}
-            for name, path in staged.items():
-                replace_file(self.spark, path, self._path(name))
+            map_concurrently(self.spark, lambda name: replace_file(self.spark, staged[name], self._path(name)), staged)
         self.clear(states, keep=staged)
 
     def clear(self, states: DataFrame, keep: Iterable[str] = ()) -> None:
@@ -84,7 +84,7 @@ class CrosswalkFolder:
             names[name.partition(".")[0]].add(name)
         kept = set(keep)
         for (stem,) in states.select(_file_stem()).toLocalIterator():
-            for name in ({stem} | names[stem]) - kept:
+            for name in (names[stem] or {stem}) - kept:
                 self._write_header(name)
 
     def write_placeholder(self) -> None:

@@ -1,12 +1,17 @@
+import random
+import time
+from collections import defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from placelink.operators import trees
 from placelink.operators.candidates import Blocks
-from placelink.operators.crosswalk import build_crosswalk, match_counts
-from placelink.operators.link import LINK_SCHEMA, Cascade, accepted_pairs, best_matches, decision, is_accepted
+from placelink.operators.compare import pair_features
+from placelink.operators.crosswalk import build_crosswalk, crosswalk_counts, match_counts
+from placelink.operators.link import LINK_SCHEMA, Cascade, accepted_pairs, best_matches, decision, is_accepted, unlinked
 from placelink.operators.standardize import RECORD_SCHEMA
 from placelink.operators.trees import Condition, Leaf, Matcher, TreeModel, leaf_table, load_matchers
 from placelink.specs import PAIR_KEY, RELAXED, STRICT
@@ -79,8 +84,9 @@ def test_two_passes_and_the_crosswalk(table):
             ("TX", None, "1", None, None, None, "TX00000001"),
         ],
     )
-    counts = match_counts(links, leftovers, table("state string", [("CA",), ("WY",)]))
-    assert rows(counts) == [("CA", 3, 1, 1), ("NV", 0, 1, 0), ("TX", 0, 0, 1), ("WY", 0, 0, 0)]
+    states = table("state string", [("CA",), ("WY",)])
+    for counts in (match_counts(links, leftovers, states), crosswalk_counts(build_crosswalk(links, leftovers), states)):
+        assert rows(counts) == [("CA", 3, 1, 1), ("NV", 0, 1, 0), ("TX", 0, 0, 1), ("WY", 0, 0, 0)]
 
 
 def test_everything_linked_in_the_first_pass(table):
@@ -115,12 +121,58 @@ def test_screening_changes_no_result(sample, threshold):
     assert_same_rows(screened.select(*PAIR_KEY, "probability"), unscreened.select(*PAIR_KEY, "probability"))
 
 
-def test_models_survive_the_leaf_table_and_their_size_is_checked(spark, monkeypatch):
-    leaves = leaf_table(spark, MATCHERS)
-    assert load_matchers(leaves, [STRICT, RELAXED]) == MATCHERS
-    monkeypatch.setattr(trees, "MAX_LEAVES", 2)
-    with pytest.raises(ValueError, match="more than 2 leaves"):
-        load_matchers(leaves, [STRICT])
+def test_models_survive_the_leaf_table(spark):
+    assert load_matchers(leaf_table(spark, MATCHERS), [STRICT, RELAXED]) == MATCHERS
+
+
+def random_forest(spec, tree_count=300, depth=6):
+    """Full trees with made-up cuts, each of which first asks for a similar name and rewards one."""
+    chance = random.Random(spec.number)
+
+    def leaves(tree_no, tests):
+        if len(tests) == depth:
+            return [Leaf(tree_no, tests, chance.uniform(-0.004, 0.004) + (-0.02 if tests[0].below else 0.015))]
+        feature = chance.choice(spec.features) if tests else "name_sim"
+        cut = chance.random() if tests else chance.uniform(0.7, 0.95)
+        return [leaf for below in (True, False) for leaf in leaves(tree_no, (*tests, Condition(feature, cut, below)))]
+
+    return Matcher(spec, TreeModel(tuple(leaf for tree_no in range(tree_count) for leaf in leaves(tree_no, ()))))
+
+
+def plain_links(records, matcher):
+    spec, model = matcher
+    pairs = pair_features(records, spec).toArrow()
+    values, margins = {feature: pairs[feature].to_numpy() for feature in spec.features}, 0.0
+    for leaf in model.leaves:
+        margins += leaf.weight * np.logical_and.reduce([test.holds(values[test.feature]) for test in leaf.tests])
+    offers = defaultdict(list)
+    for pair, probability in zip(pairs.to_pylist(), (1 / (1 + np.exp(-margins))).round(9).tolist()):
+        if probability > (0.6 if spec.rescue and pair["name_sim"] > 0.8 and pair["address_sim"] > 0.75 else 0.9):
+            offers[pair["state"], pair["source"], pair["source_id"]].append((-probability, pair["anchor_id"]))
+    return [(*key, min(own)[1], -min(own)[0], spec.number) for key, own in offers.items()]
+
+
+def test_large_models_link_as_plain_scoring_does(spark, table, messy):
+    forests = [random_forest(STRICT), random_forest(RELAXED)]
+    strict, relaxed = load_matchers(leaf_table(spark, forests), [STRICT, RELAXED])
+    started = time.process_time()
+    assert 0.8 < relaxed.model.floor("name_sim", 0.9) < 0.95
+    assert time.process_time() - started < 5
+
+    first = plain_links(messy.records, strict)
+    second = plain_links(unlinked(messy.records, table(LINK_SCHEMA, first)), relaxed)
+    assert first and second
+    assert_same_rows(Cascade(messy.records, [strict, relaxed]).links, first + second)
+
+
+def test_arrays_and_sql_give_the_very_same_margins(messy, monkeypatch):
+    low, high = Condition("name_sim", 0.5, below=True), Condition("street_sim", 0.6, below=False)
+    overlapping = (Leaf(99, (), 0.1), Leaf(99, (low,), 0.2), Leaf(99, (low, high), 0.3), Leaf(99, (high,), 0.7))
+    model = TreeModel(messy.matchers[0].model.leaves + overlapping)
+    compiled = model.margin()
+    monkeypatch.setattr(trees, "MAX_INLINE_LEAVES", 0)
+    margins = rows(pair_features(messy.records, STRICT).select(compiled, model.margin()))
+    assert all(from_sql == from_arrays for from_sql, from_arrays in margins) and len(set(margins)) > 10
 
 
 def test_models_without_leaves_and_with_thousands(spark):
