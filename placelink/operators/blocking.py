@@ -7,23 +7,31 @@ ids, and every combination of slices becomes a join key of its own. Each pair st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.session import shuffle_width
+from placelink.sources.scratch import materialize
 
 TILE_ROWS = 500
 
-# Bounds the collected and broadcast list of large blocks. A block that misses the list is joined whole,
-# and then holds less than one in this many of all pairs.
-MAX_TILED_BLOCKS = 50_000
+# A list of large blocks up to this length is broadcast. A longer one is stored and joined like any table.
+MAX_BROADCAST_BLOCKS = 50_000
 
 # More slices than this for each task would only copy the other side more often.
 _SLICES_PER_TASK = 8
 
+# The work for which a join gets a further task, and the most tasks that it is given.
+_TASK_ROWS = 1_000_000
+_TASK_PAIRS = 20_000_000
+_MAX_TASKS = 200_000
+
+_SIDES = ("left", "right")
+
 
 def block_hash(keys: Sequence[str]) -> Column:
     """A number for each key, and null for a key with a null in it. Different keys may share a number."""
@@ -45,43 +53,44 @@ class Tiling:
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> None:
-        self._spark = left.sparkSession
         self._keys = list(keys)
-        self._width = shuffle_width(self._spark)
-
-        def slices(side: str) -> str:
-            return f"least(greatest(ceil({side}_rows / {tile_rows}), 1), {_SLICES_PER_TASK * self._width})"
-
-        self._large = (
+        self._tile_rows = tile_rows
+        # One row for each large block, and one without a hash for the totals of all blocks.
+        counted_under = f"IF(greatest(left_rows, right_rows) > {tile_rows}, array(NULL, block_hash), array(NULL))"
+        sizes = (
             block_sizes(self._hashed(left), self._hashed(right), ["block_hash"])
-            .where(f"greatest(left_rows, right_rows) > {tile_rows}")
-            .orderBy(F.expr("(left_rows + 1D) * (right_rows + 1D)").desc())
-            .limit(MAX_TILED_BLOCKS)
-            .selectExpr(
-                "block_hash",
-                f"{slices('left')} AS left_slices",
-                f"{slices('right')} AS right_slices",
-                "double(left_rows) * right_rows AS pairs",
+            .selectExpr(f"explode({counted_under}) AS block_hash", "left_rows", "right_rows")
+            .groupBy("block_hash")
+            .agg(
+                *(F.sum(rows).alias(rows) for rows in ("left_rows", "right_rows")),
+                F.expr("sum(double(left_rows) * right_rows) AS pairs"),
             )
-            .toArrow()
         )
+        listed = sizes.orderBy("block_hash").limit(MAX_BROADCAST_BLOCKS + 2).toArrow()
+        left_rows, right_rows, pairs = (sum(total.to_pylist()) for total in listed[:1].columns[1:])
+        self._width = _join_width(left.sparkSession, left_rows + right_rows, pairs)
+        self._large: DataFrame | None = None
+        self._most_pairs = pc.max(listed[1:]["pairs"]).as_py() or 0
+        if len(listed) - 1 > MAX_BROADCAST_BLOCKS:
+            self._large = materialize(sizes.where("block_hash IS NOT NULL"), "blocks")
+            self._most_pairs = self._large.agg(F.max("pairs")).first()[0]
+        elif len(listed) > 1:
+            self._large = F.broadcast(left.sparkSession.createDataFrame(listed[1:]))
 
     def blocks_above(self, pairs: float) -> DataFrame | None:
-        """The ``block_hash`` of the large blocks with more pairs than this, to broadcast; ``None`` if none."""
-        heavy = self._large.filter(pc.field("pairs") > pairs).select(["block_hash"])
-        return F.broadcast(self._spark.createDataFrame(heavy)) if heavy.num_rows else None
+        """The ``block_hash`` of the large blocks with more pairs than this; ``None`` if there are none."""
+        return self._large.where(F.col("pairs") > pairs).select("block_hash") if self._most_pairs > pairs else None
 
     def join(self, left: DataFrame, right: DataFrame, left_id: Sequence[str], right_id: Sequence[str]) -> DataFrame:
         """The inner join on the keys, which must be the only common columns. The ids tell a block's rows apart."""
         left, right, tile = self._hashed(left), self._hashed(right), ["block_hash"]
-        if self._large.num_rows:
-            slices = F.broadcast(self._spark.createDataFrame(self._large.drop_columns("pairs")))
+        if self._large is not None:
+            counts = (_slices(f"{side}_rows", self._tile_rows, self._width).alias(f"{side}_slices") for side in _SIDES)
+            slices = self._large.select("block_hash", *counts)
             left = _spread(left.join(slices, "block_hash", "left"), left_id, "left", "right")
             right = _spread(right.join(slices, "block_hash", "left"), right_id, "right", "left")
             tile += ["left_slice", "right_slice"]
-        # A fixed width keeps small inputs with a large product from being coalesced into one task.
-        left, right = (side.repartition(self._width, *tile, *self._keys) for side in (left, right))
-        return left.join(right.hint("merge"), [*tile, *self._keys]).drop(*tile)
+        return _join_tiles(left, right, tile, self._keys, self._width)
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.where(_all_given(self._keys)).withColumn("block_hash", block_hash(self._keys))
@@ -99,6 +108,48 @@ def block_join(
     return Tiling(left, right, keys, tile_rows).join(left, right, left_id, right_id)
 
 
+def block_self_join(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ids: Sequence[str],
+    side: Callable[[DataFrame, str], DataFrame],
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Each unordered pair of two rows of a block, once and in either order. The rows are read three times.
+
+    ``side`` adds to the rows what the pairs need of them, under names of its own for each of "a" and "b". It never
+    sees a row that is alone in its block. Of a large block's tiles, only those on and above the diagonal are joined.
+    """
+    hashed = rows.where(_all_given(keys)).withColumn("block_hash", block_hash(keys))
+    sizes = materialize(hashed.groupBy("block_hash").agg(F.count("*").alias("size")).where("size > 1"), "blocks")
+    totals = sizes.selectExpr("zeroifnull(2 * sum(size))", "zeroifnull(sum(size / 2 * size))").first()
+    width = _join_width(rows.sparkSession, *totals)
+
+    slices = _slices("size", tile_rows, width)
+    own = F.pmod(F.xxhash64(*ids), slices)
+    shared, spare = hashed.join(sizes, "block_hash"), ["size", *(name for name in rows.columns if name not in keys)]
+    left = {"left_slice": own, "right_slice": F.explode(F.sequence(own, slices - 1)), "left_id": F.struct(*ids)}
+    right = {"right_slice": own, "left_slice": F.explode(F.sequence(F.lit(0), own)), "right_id": F.struct(*ids)}
+    left, right = (side(shared, name).withColumns(tiled).drop(*spare) for name, tiled in zip("ab", (left, right)))
+    left = left.withColumn("is_diagonal", F.col("left_slice") == F.col("right_slice"))
+    pairs = _join_tiles(left, right, ["block_hash", "left_slice", "right_slice"], keys, width)
+    return pairs.where("NOT is_diagonal OR left_id < right_id").drop("is_diagonal", "left_id", "right_id")
+
+
+def _join_width(spark: SparkSession, rows: int, pairs: float) -> int:
+    return max(shuffle_width(spark), min(math.ceil(rows / _TASK_ROWS + pairs / _TASK_PAIRS), _MAX_TASKS))
+
+
+def _slices(rows: str, tile_rows: int, width: int) -> Column:
+    return F.expr(f"least(greatest(ceil({rows} / {tile_rows}), 1), {_SLICES_PER_TASK * width})")
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str], keys: Sequence[str], width: int) -> DataFrame:
+    """A fixed width keeps small inputs with a large product from being coalesced into one task."""
+    left, right = (side.repartition(width, *tile, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), [*tile, *keys]).drop(*tile)
+
+
 def _all_given(keys: Sequence[str]) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in keys)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.similarity import may_be_similar, text_similarity, with_outlines
-from placelink.operators.blocking import block_join
+from placelink.operators.blocking import block_self_join
 from placelink.operators.frames import rows_of
 from placelink.operators.variants import variants, with_side
 from placelink.sources.scratch import materialize
@@ -35,18 +35,20 @@ def lookalike_pairs(
     keys = ["state", "zip", "is_anchor", "same_address", "shared"]
     keyed = with_side(_complete(records)).select("*", views)
 
-    def side(name: str) -> DataFrame:
-        own = keyed.selectExpr(*keys, f"source AS source_{name}", f"source_id AS id_{name}", f"text AS text_{name}")
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        own = rows.selectExpr("*", f"struct(source, source_id) AS record_{name}", f"text AS text_{name}")
         return with_outlines(own, f"text_{name}")
 
     floor = F.when(F.col("same_address"), name_floor).otherwise(address_floor)
+    ends = [F.struct(f"record_{name}.*", F.col(f"text_{name}").alias("text")) for name in "ab"]
     return (
-        block_join(side("a"), side("b"), keys, ["source_a", "id_a"], ["source_b", "id_b"])
+        block_self_join(keyed, keys, ["source", "source_id"], side)
         .where(may_be_similar("text_a", "text_b", floor))
-        .where("source_a < source_b OR (source_a = source_b AND id_a < id_b)")
         # Records equal in both texts meet twice; the meeting on the address is the one that counts.
         .where("same_address OR text_a != text_b")
-        .withColumn("similarity", text_similarity("text_a", "text_b"))
+        .select("state", "same_address", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .selectExpr("*", "a.source AS source_a", "a.source_id AS id_a", "b.source AS source_b", "b.source_id AS id_b")
+        .withColumn("similarity", text_similarity("a.text", "b.text"))
         .where(F.col("similarity") > floor)
         .selectExpr(
             *_PAIR, "IF(same_address, similarity, 1D) AS name_sim", "IF(same_address, 1D, similarity) AS address_sim"
