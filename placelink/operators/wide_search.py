@@ -12,7 +12,7 @@ from placelink.functions.geo import has_point
 from placelink.functions.shingles import band_keys, jaccard, shingles
 from placelink.operators.blocking import block_hash, block_join
 from placelink.operators.candidates import anchor_side, shares_block
-from placelink.operators.frames import evaluated_once, rows_of
+from placelink.operators.frames import attach, evaluated_once, rows_of
 from placelink.operators.standardize import externals_of
 from placelink.operators.variants import variants
 from placelink.session import shuffle_width
@@ -42,20 +42,26 @@ def pairs_on_any_key(records: DataFrame, searches: Mapping[str, Sequence[str]] =
     return flagged.where(first_finder == F.col("search")).select(*PAIR_KEY, *searches)
 
 
-def similar_text_pairs(records: DataFrame, least_jaccard: float = 0.7, miss_rate: float = 0.015) -> DataFrame:
+def similar_text_pairs(
+    records: DataFrame, least_jaccard: float = 0.7, miss_rate: float = 0.015, band_size: int = 8
+) -> DataFrame:
     """Pairs of a state whose ``name address`` texts have at least the given exact ``jaccard``.
 
     MinHash banding proposes the pairs. It misses one right at the limit with probability ``miss_rate``,
-    more similar ones far less often, and equal shingle sets never.
+    more similar ones far less often, and equal shingle sets never. Whether a pair is found depends on its two
+    texts alone. Unrelated listings share under a tenth of their shingles, so a band of ``band_size`` hashes keeps
+    chance meetings rare in states of up to ``10 ** band_size`` texts; smaller bands cost less to compute.
     """
     texts = records.where("name != '' AND address != ''").selectExpr(*RECORD_KEY, "concat(name, ' ', address) AS text")
-    bands, band_size = banding(records.count(), least_jaccard, miss_rate)
+    bands = band_count(band_size, least_jaccard, miss_rate)
     distinct = variants(texts, ["text"]).withColumns(
         {"text_no": F.monotonically_increasing_id(), "band_keys": band_keys("text", bands, band_size)}
     )
     distinct = materialize(distinct, "texts")
 
     banded = distinct.selectExpr("state", "is_anchor", "text_no", "explode(band_keys) AS band_key")
+    on_both_sides = banded.groupBy("state", "band_key").agg(F.expr("min(is_anchor) != max(is_anchor) AS meets"))
+    banded = materialize(attach(banded, on_both_sides.where("meets"), ["state", "band_key"], "left_semi"), "bands")
     proposed = block_join(
         banded.where("NOT is_anchor").select("state", "band_key", "text_no"),
         banded.where("is_anchor").selectExpr("state", "band_key", "text_no AS anchor_text_no"),
@@ -79,13 +85,6 @@ def similar_text_pairs(records: DataFrame, least_jaccard: float = 0.7, miss_rate
     return pairs.select(*PAIR_KEY, "jaccard")
 
 
-def banding(texts: int, least_jaccard: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and of hashes in each.
-
-    Unrelated listings share under a tenth of their shingles, so one more hash per tenfold of texts keeps
-    the chance meetings of each text constant as the data grows.
-    """
-    band_size = max(5, math.ceil(math.log10(max(texts, 1))))
-    if least_jaccard >= 1:
-        return 1, band_size
-    return math.ceil(math.log(miss_rate) / math.log1p(-(least_jaccard**band_size))), band_size
+def band_count(band_size: int, least_jaccard: float, miss_rate: float) -> int:
+    """The fewest bands with which a pair right at the limit is missed no more often than ``miss_rate``."""
+    return 1 if least_jaccard >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-(least_jaccard**band_size)))

@@ -5,7 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from placelink.operators.wide_search import banding
+from placelink.operators.frames import union_all
+from placelink.operators.wide_search import band_count, similar_text_pairs
 from placelink.plans.search import approx_text_candidates
 from placelink.reports import sketches
 from placelink.reports.stewardship import audit_sample_links, sample_links
@@ -70,11 +71,18 @@ def test_text_search_finds_nearly_all_and_only_qualifying_pairs(spark, data_dir)
     assert all(pair[-1] < 1 for pair in qualifying - found)
 
 
-@pytest.mark.parametrize("texts", [0, 10**5, 10**9])
-def test_banding_keeps_its_miss_rate_at_any_scale(texts):
-    bands, band_size = banding(texts, 0.7, 0.015)
-    assert (1 - 0.7**band_size) ** bands <= 0.015
-    assert texts <= 10**band_size
+@pytest.mark.parametrize("band_size", [1, 5, 8])
+def test_banding_keeps_its_miss_rate_with_the_fewest_bands(band_size):
+    bands, missed_by_one = band_count(band_size, 0.7, 0.015), 1 - 0.7**band_size
+    assert missed_by_one**bands <= 0.015 < missed_by_one ** (bands - 1)
+
+
+def test_rows_in_another_state_change_no_text_candidate(spark, sample):
+    crowd = spark.range(200_000).selectExpr("'ZZ' AS state", "'care' AS source", "string(id) AS source_id")
+    crowd = crowd.selectExpr("*", "'ACME' AS name", "'1 MAIN ST' AS address")
+    # So many pairs are missed at this rate that any other banding would find others.
+    alone, crowded = (similar_text_pairs(union_all([sample.records, *more]), miss_rate=0.8) for more in ([], [crowd]))
+    assert rows(alone) == rows(crowded) != []
 
 
 def test_the_audit_sample_is_uniform_and_repeatable(spark, sample, sample_dir):
