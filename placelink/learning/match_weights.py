@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelink.operators.compare import pair_features
+from placelink.operators.candidates import Blocks, pair_count
+from placelink.operators.compare import with_features
 from placelink.operators.frames import named
 from placelink.plans.linkage import Linkage
 from placelink.sources.tables import literal_table
@@ -20,15 +21,19 @@ _SCHEMA = "feature string, m double, u double, match_share double, agree_weight
 _LEAST_PROBABILITY = 1e-6
 
 
-def fit_match_weights(pairs: DataFrame, agreements: Mapping[str, Column], iterations: int = 20) -> DataFrame:
+def fit_match_weights(
+    pairs: DataFrame, agreements: Mapping[str, Column], iterations: int = 20, copies: Column | int = 1
+) -> DataFrame:
     """For each feature, how often matches (``m``) and other pairs (``u``) agree on it.
 
     Pairs with the same pattern of agreements are interchangeable to the model. One aggregation counts
-    the at most ``2 ** features`` patterns, and the iterations need nothing but those counts.
+    the at most ``2 ** features`` patterns, and the iterations need nothing but those counts. Each row
+    stands for ``copies`` equal pairs.
     """
     if len(agreements) > MAX_FEATURES:
         raise ValueError(f"at most {MAX_FEATURES} features are supported")
-    patterns = sorted(pairs.select(*named(agreements)).groupBy(*agreements).count().collect())
+    counted = pairs.select(*named(agreements), F.lit(copies).cast("decimal(19, 0)").alias("copies"))
+    patterns = sorted(counted.groupBy(*agreements).agg(F.sum("copies")).collect())
     if not patterns:
         return literal_table(pairs.sparkSession, [], _SCHEMA)
     agrees = np.array([pattern[:-1] for pattern in patterns], bool)
@@ -52,4 +57,5 @@ def unsupervised_match_weights(spark: SparkSession, data_dir: str, least_similar
     """How much agreement on each feature of the strict pairs speaks for a match."""
     agreements = {field: F.col(f"{field}_sim") >= least_similarity for field in ("name", "street", "phone", "category")}
     agreements["point"] = (F.col("lat_eq") == 1) & (F.col("lon_eq") == 1)
-    return fit_match_weights(pair_features(Linkage.from_folder(spark, data_dir).records, STRICT), agreements)
+    pairs = Blocks.of_pass(Linkage.from_folder(spark, data_dir).records, STRICT).pairs()
+    return fit_match_weights(with_features(pairs, STRICT.comparisons), agreements, copies=pair_count())

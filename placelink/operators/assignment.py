@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,18 +13,20 @@ from pyspark.sql import functions as F
 
 from placelink.operators.candidates import Blocks
 from placelink.operators.frames import attach, union_all
-from placelink.operators.link import accepted_pairs, best_matches
+from placelink.operators.link import accepted_pairs
 from placelink.operators.numbering import number_rows
 from placelink.operators.standardize import anchors_of
 from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize
 from placelink.specs import PAIR_KEY, RECORD_KEY
 
-# The most pairs of one block that a task settles in one step.
+# About the most pairs of one block that a task settles in one step.
 MAX_STEP_PAIRS = 500_000
 
-# An anchor has one seat for each feed.
-_SEAT_KEY = ("state", "source", "anchor_id")
+# Each feed has a bench of its own for each anchor, with a seat for every copy of that anchor.
+_BENCH_KEY = ("state", "source", "anchor_id")
+_KEPT = (*PAIR_KEY, "probability", "copy_id")
+_OUTPUT_ROWS = 10_000
 
 
 def link_one_to_one(records: DataFrame, matcher: Matcher) -> DataFrame:
@@ -29,79 +34,110 @@ def link_one_to_one(records: DataFrame, matcher: Matcher) -> DataFrame:
     blocks = Blocks.of_pass(records, matcher.spec)
     columns = dict.fromkeys([*blocks.keys, *PAIR_KEY, "probability", "anchor_copies"])
     pairs = blocks.unfold(accepted_pairs(blocks, matcher).select(*columns))
-    return assign_one_to_one(pairs if blocks.folded is None else _offer_to_copies(pairs, blocks), blocks.keys)
+    if blocks.folded is None:
+        return assign_one_to_one(pairs, blocks.keys)
+    copies = anchors_of(blocks.folded).selectExpr("state", "first_id AS anchor_id", "source_id AS copy_id")
+    return assign_one_to_one(pairs, blocks.keys, further_copies=copies)
 
 
-def assign_one_to_one(pairs: DataFrame, keys: Sequence[str], max_step_pairs: int = MAX_STEP_PAIRS) -> DataFrame:
+def assign_one_to_one(
+    pairs: DataFrame, keys: Sequence[str], max_step_pairs: int = MAX_STEP_PAIRS, further_copies: DataFrame | None = None
+) -> DataFrame:
     """Keep a pair exactly if no kept pair before it has its record, or its anchor within its feed.
 
-    Pairs are ordered by probability descending, then by ids. They can only compete inside a block of the
-    blocking ``keys`` and a feed, so blocks are settled independently. A very large block is settled in
-    steps: first its leading pairs, whose fate no later pair affects, then all pairs that are the best left
-    for both of their ends. The result is that of a single pass over all pairs.
+    Pairs are ordered by probability descending, then by ids. With ``further_copies`` (state, anchor_id, copy_id),
+    a pair stands for one with each of ``anchor_copies`` equal anchors, of which it names the lowest id.
+
+    As long as all who ask for a bench prefer it to any other, its seats simply go by rank. Only the pairs behind
+    the first exception need a walk in order, and they only compete inside a block of the blocking ``keys`` and a
+    feed. A very large block is walked in steps, each of which takes its leading pairs, whose fate no later pair
+    affects. The result is that of a single pass over all pairs.
     """
-    block = F.xxhash64(*keys, "source").alias("block")
-    waiting = materialize(pairs.select(block, *PAIR_KEY, "probability"), "contested")
+    seats = "1" if further_copies is None else "anchor_copies"
+    block = f"xxhash64({', '.join(keys)}, source) AS block"
+    waiting = pairs.selectExpr(block, *PAIR_KEY, "probability", f"{seats} AS seats", "0L AS taken")
+    waiting = materialize(waiting, "pairs")
+    if further_copies is not None:
+        numbered = number_rows(further_copies, ["state", "anchor_id"], ["copy_id"])
+        further_copies = materialize(numbered.selectExpr(*further_copies.columns, "position + 1 AS seat_no"), "copies")
+
     kept = []
-    while True:
-        numbered = number_rows(waiting, ["block"], _best_first())
-        leading = numbered.where(F.col("position") <= max_step_pairs).select(*waiting.columns)
+    while not kept or not waiting.isEmpty():
+        offers = materialize(_offers(waiting, further_copies), "offers")
+        seated = offers.where("is_certain AND copy_id IS NOT NULL").select(*_KEPT)
+        contested = offers.where("is_contested")
+        if contested.isEmpty():
+            kept.append(seated)
+            break
+        placed = seated.selectExpr(*RECORD_KEY, "true AS is_placed")
+        queued = _with_leading(contested.join(placed, list(RECORD_KEY), "left"), max_step_pairs)
+        leading = queued.where("is_leading").select("block", "is_placed", *_KEPT)
         in_order = leading.repartition("block").sortWithinPartitions("block", *_best_first())
-        kept.append(materialize(in_order.mapInArrow(_keep_greedily, waiting.schema), "assigned"))
-        later = numbered.where(F.col("position") > max_step_pairs).select(*waiting.columns)
-        if later.isEmpty():
-            return union_all(kept).select(*PAIR_KEY, "probability")
-        waiting = materialize(_still_free(later, kept[-1]), "contested")
-        kept.append(materialize(_mutual_favourites(waiting), "assigned"))
-        waiting = _still_free(waiting, kept[-1])
+        kept.append(materialize(seated.union(in_order.mapInArrow(_keep_greedily, seated.schema)), "assigned"))
+        waiting = materialize(_still_free(queued.where("NOT is_leading").select(waiting.columns), kept[-1]), "pairs")
+    return union_all(kept).selectExpr(*RECORD_KEY, "copy_id AS anchor_id", "probability")
 
 
-def _best_first() -> list[Column]:
-    return [F.desc("probability"), F.col("source_id"), F.col("anchor_id")]
+def _best_first() -> list[Column | str]:
+    return [F.desc("probability"), "source_id", "state", "source"]
 
 
-def _offer_to_copies(pairs: DataFrame, blocks: Blocks) -> DataFrame:
-    """Replace each pair with a folded anchor by pairs with those of its copies that could win.
+def _offers(pairs: DataFrame, further_copies: DataFrame | None) -> DataFrame:
+    """Show the n-th pair that asks for a bench its n-th free seat, ``copy_id``, which is null if there is none.
 
-    Equal anchors are taken in the order of their ids. The n-th record to ask for one thus gets the n-th
-    copy, less one for each earlier record that went to another anchor, and the block has only so many others.
+    A pair ``is_certain`` to get just that. One that is not is lost, unless a seat is left for it: ``is_contested``.
     """
-    copies = anchors_of(blocks.folded).selectExpr("state", "first_id AS anchor_id", "source_id AS copy_id")
-    numbered_copies = number_rows(copies, ["state", "anchor_id"], ["copy_id"]).selectExpr(
-        "state", "anchor_id", "position + 1 AS copy_no", "copy_id"
-    )
-    sizes = anchors_of(blocks.records).groupBy(*blocks.keys).agg(F.sum("copies").alias("block_anchors"))
-    offers = (
-        attach(number_rows(pairs.where("anchor_copies > 1"), _SEAT_KEY, _best_first()), sizes, blocks.keys)
-        .withColumn("lowest", F.expr("greatest(position - (block_anchors - anchor_copies), 1)"))
-        .where("lowest <= anchor_copies")
-        .withColumn("copy_no", F.expr("explode(sequence(lowest, least(position, anchor_copies)))"))
-        .join(numbered_copies, ["state", "anchor_id", "copy_no"], "left")
-        .withColumn("anchor_id", F.coalesce("copy_id", "anchor_id"))
-    )
-    return pairs.where("anchor_copies = 1").unionByName(offers.select(*pairs.columns))
+    best = F.max("probability").alias("best")
+    lowest, highest = F.min(F.struct(-F.col("probability"), "anchor_id")), F.max(F.struct("probability", "anchor_id"))
+    tastes = pairs.groupBy(*RECORD_KEY).agg(best, (lowest["anchor_id"] != highest["anchor_id"]).alias("is_torn"))
+    ranked = number_rows(pairs, _BENCH_KEY, _best_first()).withColumn("seat_no", F.expr("taken + position"))
+    doubts = attach(ranked, tastes, RECORD_KEY).where("is_torn OR probability < best").groupBy(*_BENCH_KEY)
+    ranked = attach(ranked, doubts.agg(F.min("seat_no").alias("first_doubt")), _BENCH_KEY, "left")
+
+    copy_id = F.when(F.col("seat_no") == 1, F.col("anchor_id"))
+    if further_copies is not None:
+        ranked = ranked.join(further_copies, ["state", "anchor_id", "seat_no"], "left")
+        copy_id = copy_id.otherwise(F.col("copy_id"))
+    is_certain = F.expr("first_doubt IS NULL OR seat_no < first_doubt")
+    is_contested = ~is_certain & F.expr("first_doubt <= seats")
+    outlook = {"copy_id": copy_id, "is_certain": is_certain, "is_contested": is_contested}
+    return ranked.withColumns(outlook).select(*pairs.columns, *outlook)
+
+
+def _with_leading(pairs: DataFrame, count: int) -> DataFrame:
+    """Mark the first pairs of each block. A record's equally probable pairs are never parted."""
+    numbered = number_rows(pairs, ["block"], _best_first())
+    order = "struct(-probability AS negated, source_id)"
+    cuts = numbered.where(F.col("position") == count).selectExpr("block", f"{order} AS cut")
+    return attach(numbered, cuts, ["block"], "left").withColumn("is_leading", F.expr(f"cut IS NULL OR {order} <= cut"))
 
 
 def _still_free(pairs: DataFrame, kept: DataFrame) -> DataFrame:
-    return pairs.join(kept, list(RECORD_KEY), "left_anti").join(kept, list(_SEAT_KEY), "left_anti")
-
-
-def _mutual_favourites(pairs: DataFrame) -> DataFrame:
-    of_anchors = best_matches(pairs, keys=_SEAT_KEY, then_by=["source_id"])
-    return best_matches(pairs).join(of_anchors, list(PAIR_KEY), "left_semi")
+    unplaced = pairs.join(kept, list(RECORD_KEY), "left_anti")
+    counted = attach(unplaced, kept.groupBy(*_BENCH_KEY).count(), _BENCH_KEY, "left")
+    return counted.withColumn("taken", F.expr("taken + zeroifnull(count)")).where("taken < seats").select(pairs.columns)
 
 
 def _keep_greedily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted pairs, remembering only what the current block has used."""
-    current, records, seats = None, set(), set()
-    for batch in batches:
-        keep = []
-        for block, state, source, source_id, anchor_id in zip(*(batch[c].to_pylist() for c in ("block", *PAIR_KEY))):
-            if block != current:
-                current, records, seats = block, set(), set()
-            record, seat = (state, source, source_id), (state, source, anchor_id)
-            keep.append(record not in records and seat not in seats)
-            if keep[-1]:
-                records.add(record)
-                seats.add(seat)
-        yield batch.filter(pa.array(keep, pa.bool_()))
+    kept = _walk(offer for batch in batches for offer in batch.to_pylist())
+    while rows := list(islice(kept, _OUTPUT_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows).select(_KEPT)
+
+
+def _walk(offers: Iterator[dict]) -> Iterator[dict]:
+    """Walk sorted pairs. Each adds its seat to its bench's free ones, and a free record takes the lowest on offer."""
+    record_of, bench_of = itemgetter(*RECORD_KEY), itemgetter(*_BENCH_KEY)
+    for _, block in groupby(offers, itemgetter("block")):
+        placed, free = set(), defaultdict(deque)
+        for (record, _), equals in groupby(block, lambda offer: (record_of(offer), offer["probability"])):
+            choice = None
+            for offer in equals:
+                seats = free[bench_of(offer)]
+                if offer["copy_id"] is not None:
+                    seats.append(offer["copy_id"])
+                if seats and (choice is None or seats[0] < choice["copy_id"]):
+                    choice = offer | {"copy_id": seats[0]}
+            if choice and not choice["is_placed"] and record not in placed:
+                placed.add(record)
+                free[bench_of(choice)].popleft()
+                yield choice

@@ -1,5 +1,6 @@
 """The operators that split hot keys: they lose nothing, and they do spread the work."""
 
+import itertools
 import random
 import statistics
 from collections import Counter
@@ -8,11 +9,13 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from placelink.operators import candidates
+from placelink.learning.match_weights import fit_match_weights
+from placelink.operators import assignment, blocking, candidates
 from placelink.operators.assignment import link_one_to_one
-from placelink.operators.blocking import block_join
+from placelink.operators.blocking import Tiling, block_join, block_self_join
 from placelink.operators.candidates import Blocks, pair_count
 from placelink.operators.clusters import cluster_records
+from placelink.operators.compare import with_features
 from placelink.operators.crosswalk import translate_ids
 from placelink.operators.frames import attach
 from placelink.operators.link import LINK_SCHEMA, Cascade, link_pass, with_scores
@@ -43,6 +46,43 @@ def test_a_hot_block_is_spread_over_all_tasks(table):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_large_blocks_are_all_tiled_even_if_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(blocking, "MAX_BROADCAST_BLOCKS", 2)
+    left, right = (spark.range(600).selectExpr("id % 10 AS key", f"id AS {name}") for name in "lr")
+    tiling = Tiling(left, right, ["key"], tile_rows=10)
+    pairs = tiling.join(left, right, ["l"], ["r"]).withColumn("task", F.spark_partition_id())
+    spread = pairs.groupBy("key").agg(F.count("*"), F.count_distinct("l", "r"), F.count_distinct("task") > 4)
+    assert rows(spread) == [(key, 3600, 3600, True) for key in range(10)]
+    assert tiling.blocks_above(3599).count() == 10 and tiling.blocks_above(3600) is None
+
+
+def test_a_join_gets_more_tasks_as_its_pairs_grow(spark, monkeypatch):
+    monkeypatch.setattr(blocking, "_TASK_PAIRS", 100)
+    left, right = (spark.range(1000).selectExpr("id % 100 AS key", f"id AS {name}") for name in "lr")
+    tasks = block_join(left, right, ["key"], ["l"], ["r"]).select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 50
+
+
+def test_a_self_join_visits_each_unordered_pair_once_and_no_lone_row(table, monkeypatch):
+    given = [*(("hot", n) for n in range(40)), ("two", 40), ("two", 41), ("lone", 42), (None, 43), (None, 44)]
+    seen, visits, join_tiles = set(), Counter(), blocking._join_tiles
+
+    def side(shared, name):
+        seen.update(row.key for row in shared.collect())
+        return shared.withColumn(name, F.col("n"))
+
+    def counting(*arguments):
+        joined = join_tiles(*arguments)
+        visits.update(frozenset(row) for row in joined.where("NOT is_diagonal").select("a", "b").collect())
+        return joined
+
+    monkeypatch.setattr(blocking, "_join_tiles", counting)
+    pairs = block_self_join(table("key string, n int", given), ["key"], ["n"], side, tile_rows=4)
+    expected = [*itertools.combinations(range(40), 2), (40, 41)]
+    assert_same_rows(pairs.select(F.least("a", "b"), F.greatest("a", "b")), expected)
+    assert seen == {"hot", "two"} and set(visits.values()) == {1} and len(visits) > 0.8 * len(expected)
+
+
 def test_a_summary_too_large_to_broadcast_is_joined_with_its_hot_key_split(spark):
     given = spark.range(90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     as_if_large = {
@@ -108,6 +148,11 @@ ON_COPIES = {
     "links": lambda records, matchers: Cascade(records, matchers).links,
     "one to one": lambda records, matchers: link_one_to_one(records, matchers[0]),
     "doubts": find_doubts,
+    "match weights": lambda records, _: fit_match_weights(
+        with_features(Blocks.of_pass(records, STRICT).pairs(), STRICT.comparisons),
+        {feature: F.col(feature) >= 0.9 for feature in STRICT.features},
+        copies=pair_count(),
+    ),
     "thresholds": lambda records, matchers: count_links_by_threshold(records, *matchers),
     "pair counts": lambda records, matchers: (
         with_scores(Blocks.of_pass(records, STRICT).pairs(), matchers[0])
@@ -126,11 +171,26 @@ def test_folding_copies_changes_no_result(messy, crowded, monkeypatch, name):
     assert_same_rows(ON_COPIES[name](crowded, messy.matchers), unfolded)
 
 
-def test_copies_on_both_sides_are_linked_without_pairing_them(spark, messy):
+@pytest.fixture(scope="module")
+def copies(spark, messy):
+    """50,000 copies of one record on each side."""
     template = messy.records.where("name != '' AND street != '' AND zip != '' AND lat > 0").orderBy(*RECORD_KEY).first()
     constants = (F.lit(template[field.name]).cast(field.dataType).alias(field.name) for field in messy.records.schema)
     ids = {"source": F.expr("IF(id % 2 = 0, 'anchor', 'care')"), "source_id": F.expr("lpad(id div 2, 5, '0')")}
-    records = materialize(spark.range(100_000).select("id", *constants).withColumns(ids).drop("id"), "copies")
+    return materialize(spark.range(100_000).select("id", *constants).withColumns(ids).drop("id"), "copies")
+
+
+def test_copies_on_both_sides_are_linked_without_pairing_them_and_without_a_walk(messy, copies, monkeypatch):
     strict = messy.matchers[0]
-    assert rows(link_pass(records, strict).groupBy("anchor_id").count()) == [("00000", 50_000)]
-    assert rows(link_one_to_one(records, strict).groupBy(F.expr("source_id = anchor_id")).count()) == [(True, 50_000)]
+    monkeypatch.delattr(assignment, "_keep_greedily")
+    assert rows(link_pass(copies, strict).groupBy("anchor_id").count()) == [("00000", 50_000)]
+    assert rows(link_one_to_one(copies, strict).groupBy(F.expr("source_id = anchor_id")).count()) == [(True, 50_000)]
+
+
+def test_two_equally_good_groups_of_anchors_take_two_pairs_a_record(messy, copies, monkeypatch):
+    offered, offers = [], assignment._offers
+    monkeypatch.setattr(assignment, "_offers", lambda pairs, more: offered.append(pairs.count()) or offers(pairs, more))
+    records = copies.withColumn("category", F.expr("IF(source = 'anchor', string(source_id % 3 = 0), NULL)"))
+    assert Blocks.of_pass(records, STRICT).pairs().count() == 2
+    links = link_one_to_one(records, messy.matchers[0])
+    assert rows(links.groupBy(F.expr("source_id = anchor_id")).count()) == [(True, 50_000)] and offered == [100_000]
