@@ -6,16 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placelink.logs import logger
 from placelink.operators.frames import union_all
 from placelink.operators.link import LINK_SCHEMA, Cascade
-from placelink.operators.standardize import ARRIVALS, cleanse, first_values, with_arrivals
+from placelink.operators.standardize import ARRIVALS, RECORD_SCHEMA, cleanse, first_values, with_arrivals
 from placelink.operators.states import StateList, distinct_states
 from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize, scratch_scope
 from placelink.sources.tables import literal_table
-from placelink.sources.versioned import VersionedTable
+from placelink.sources.versioned import BUCKETS, VersionedTable
 from placelink.specs import COORDINATE_ROLES, FEEDS, RECORD_KEY, REVIEWS, VALUE_ROLES, FeedSpec
 
 _MERGED_SCHEMA = ", ".join(
@@ -27,12 +28,13 @@ _MERGED_SCHEMA = ", ".join(
 
 
 class LinkStore:
-    """Three tables in one folder: the listed states, every record's merged raw values, and the links.
+    """Four tables in one folder: the listed states, the records' merged raw values, the clean records, the links.
 
     Passes only pair records that agree in the blocking keys which all of them use, normally state and
     zip. Call that an area: the links of an area depend on its own records alone, so an update relinks
-    just the areas that a changed record enters or leaves, and those of newly listed states. A store belongs
-    to one set of feeds and matchers; other settings need a new folder.
+    just the areas that a changed record enters or leaves, and those of newly listed states. The raw values are
+    bucketed by record and the rest by area, so it also opens only the buckets of those. A store belongs to one
+    set of feeds, matchers and ``buckets``; other settings need a new folder.
     """
 
     def __init__(
@@ -42,6 +44,7 @@ class LinkStore:
         matchers: Sequence[Matcher],
         feeds: Sequence[FeedSpec] = FEEDS,
         state_source: str = REVIEWS.source,
+        buckets: int = BUCKETS,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -50,12 +53,25 @@ class LinkStore:
         self.state_source = state_source
         self.area = [key for key in matchers[0].spec.keys if all(key in spec.keys for spec, _ in matchers)]
         self.states = VersionedTable(spark, f"{folder}/states", ["state"], "state string")
-        self.merged = VersionedTable(spark, f"{folder}/records", RECORD_KEY, _MERGED_SCHEMA)
-        self.links = VersionedTable(spark, f"{folder}/links", RECORD_KEY, LINK_SCHEMA)
+
+        def bucketed(name: str, schema: StructType | str, by: Sequence[str]) -> VersionedTable:
+            keys = list(dict.fromkeys([*by, *RECORD_KEY]))
+            return VersionedTable(spark, f"{folder}/{name}", keys, schema, bucket_by=by, buckets=buckets)
+
+        record, link = StructType.fromDDL(RECORD_SCHEMA), StructType.fromDDL(LINK_SCHEMA)
+        self._link_columns = list(link.names)
+        located_link = StructType([*link, *(record[key] for key in self.area if key not in link.names)])
+        self.merged = bucketed("merged", _MERGED_SCHEMA, RECORD_KEY)
+        self.area_records = bucketed("records", record, self.area)
+        self.area_links = bucketed("links", located_link, self.area)
 
     def records(self) -> DataFrame:
         """The clean records of all states seen so far, listed or not."""
-        return cleanse(self.merged.read(), self.feeds)
+        return self.area_records.read()
+
+    def links(self, version: int | None = None) -> DataFrame:
+        """The links as of a version, by default the latest."""
+        return self.area_links.read(version).select(self._link_columns)
 
     def apply(self, raw_rows: DataFrame, version: int | None = None) -> int:
         """Take in rows of ``stack_feeds``, and return the number of areas that had to be relinked.
@@ -64,18 +80,17 @@ class LinkStore:
         An update builds on the version before it and commits the links last, so one that was interrupted
         is simply applied again.
         """
-        version = self.links.latest_version() + 1 if version is None else version
+        version = self.area_links.latest_version() + 1 if version is None else version
         with scratch_scope(self.spark):
             new_states = self._add_states(raw_rows, version)
-            changed = self._merge_rows(raw_rows, version)
-            touched = StateList(self.states.read()).restrict(cleanse(changed, self.feeds))
+            touched = StateList(self.states.read()).restrict(self._merge_rows(raw_rows, version))
             if not new_states.is_empty:
-                touched = touched.union(new_states.restrict(self.records()))
+                touched = touched.union(new_states.restrict(self.records()).select(touched.columns))
             areas = materialize(touched.select(*self.area).dropna().distinct(), "areas")
             if count := areas.count():
-                self._relink(areas, changed, version)
+                self._relink(areas, version)
             else:
-                self.links.commit(literal_table(self.spark, [], LINK_SCHEMA), version=version)
+                self.area_links.commit(literal_table(self.spark, [], self.area_links.schema), version=version)
         logger.info("version %d of %s relinked %d areas", version, self.folder, count)
         return count
 
@@ -86,29 +101,27 @@ class LinkStore:
         return new
 
     def _merge_rows(self, raw_rows: DataFrame, version: int) -> DataFrame:
-        """Store the records that the rows change, and return each of them as it was and as it is."""
+        """Store the records that the rows change, and return the area and key of each as it was and as it is."""
         whole = f"struct({', '.join((*RECORD_KEY, *VALUE_ROLES, *ARRIVALS))})"
         incoming = with_arrivals(raw_rows)
-        keys = incoming.select(*RECORD_KEY).distinct()
-        stored = _matching(self.merged.read(version - 1), keys)
+        stored = self.merged.lookup(materialize(incoming.select(*RECORD_KEY).distinct(), "keys"), version - 1)
         merged = first_values(union_all([incoming, stored.selectExpr("*", f"{whole} old")]), F.max("old").alias("old"))
         changed = materialize(merged.selectExpr(f"{whole} new", "old").where("NOT new <=> old"), "changed")
         self.merged.commit(changed.select("new.*"), version=version)
-        return changed.selectExpr("inline(array_compact(array(new, old)))")
-
-    def _relink(self, areas: DataFrame, changed: DataFrame, version: int) -> None:
-        """Link the areas afresh, and commit the difference from the links of the records that are or were there."""
-        records = materialize(_matching(self.records(), areas), "records")
-        links = Cascade(records, self.matchers).links
-        concerned = records.select(*RECORD_KEY).union(changed.select(*RECORD_KEY))
-        stored = _matching(self.links.read(version - 1), concerned)
-        self.links.commit(
+
+        new, old = (cleanse(changed.dropna(subset=side).select(f"{side}.*"), self.feeds) for side in ("new", "old"))
+        entered, left = (records.select(self.area_records.keys) for records in (new, old))
+        self.area_records.commit(new, deletes=left.subtract(entered), version=version)
+        return entered.union(left)
+
+    def _relink(self, areas: DataFrame, version: int) -> None:
+        """Link the areas afresh, and commit the difference from the links that they had."""
+        records = materialize(self.area_records.lookup(areas), "records")
+        keys = self.area_links.keys
+        links = Cascade(records, self.matchers).links.join(records.select(keys), list(RECORD_KEY))
+        stored = self.area_links.lookup(areas, version - 1)
+        self.area_links.commit(
             upserts=links.join(stored, links.columns, "left_anti"),
-            deletes=stored.join(links, list(RECORD_KEY), "left_anti"),
+            deletes=stored.join(links, keys, "left_anti"),
             version=version,
         )
-
-
-def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows with one of the keys. Files are sorted by feed and state, so the scan skips other states."""
-    return StateList(distinct_states(keys)).restrict(stored).join(keys, keys.columns, "left_semi")

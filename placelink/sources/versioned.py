@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,13 +14,17 @@ from placelink.sources.files import matching_paths, write_text
 from placelink.sources.scratch import materialize
 from placelink.sources.tables import literal_table
 
+# Enough for tens of gigabytes. A larger table should have about one bucket for each gigabyte.
+BUCKETS = 32
+
 _MARKER = "_COMMITTED"
 
 
 class _Commit(NamedTuple):
     version: int
     serial: int
-    is_snapshot: bool
+    since: int
+    """The first version whose rows the folder holds; 0 for a snapshot of the whole table."""
     path: str
 
 
@@ -31,16 +35,28 @@ class VersionedTable:
     ``read`` keeps showing the version it was taken from. Committing the latest version again replaces
     it, which makes a replayed micro-batch harmless. There must be one writer at a time. A table without
     keys only ever gains rows.
+
+    With ``bucket_by``, which must be among the keys if there are any, each commit is partitioned into
+    ``buckets`` folders by a hash of those columns, and ``lookup`` opens only the ones it needs.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType | str, snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        schema: StructType | str,
+        snapshot_every: int = 16,
+        bucket_by: Sequence[str] = (),
+        buckets: int = BUCKETS,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.snapshot_every = snapshot_every
+        self.bucket_by = list(bucket_by)
+        self.buckets = buckets if bucket_by else 1
 
     def latest_version(self) -> int:
         """The version of the last commit; 0 before the first."""
@@ -48,9 +64,15 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
-        paths = [commit.path for commit in self._needed(version)]
-        rows = self._latest_rows(*paths) if self.keys and len(paths) > 1 else self._scan(*paths)
-        return rows.where("NOT _deleted").drop("_version", "_deleted")
+        return self._current_rows([commit.path for commit in self._needed(version)])
+
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of ``read`` that equal one of ``wanted`` in the ``bucket_by`` columns; that frame is read twice."""
+        buckets = [f"bucket={bucket}" for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+        # The marker is never read, but it keeps the pattern from matching nothing.
+        pattern = "{" + ",".join([_MARKER, *buckets]) + "}"
+        rows = self._current_rows([f"{commit.path}/{pattern}" for commit in self._needed(version)])
+        return rows.join(wanted, self.bucket_by, "left_semi").select(rows.columns)
 
     def commit(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
         """Store rows under their keys and remove the keys in ``deletes``; no key may come twice."""
@@ -62,8 +84,9 @@ class VersionedTable:
         if deletes is not None:
             changes = changes.unionByName(deletes.selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True)
         self._write(changes, version, "changes")
-        if len(self._needed(version)) > self.snapshot_every:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), version, "snapshot")
+        while due := self._due_for_compaction():
+            rows = self._current_rows([commit.path for commit in due]).withColumn("_deleted", F.lit(False))
+            self._write(rows, version, "snapshot" if self.keys else f"since{due[0].since}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the next version."""
@@ -99,28 +122,60 @@ class VersionedTable:
         commits = []
         for marker in matching_paths(self.spark, f"{self.folder}/*/{_MARKER}"):
             path = marker.rpartition("/")[0]
-            version, serial, kind, _ = path.rpartition("/")[2].split("-")
-            commits.append(_Commit(int(version), int(serial), kind == "snapshot", path))
+            version, serial, kind, _, *buckets = path.rpartition("/")[2].split("-")
+            if self.bucket_by and buckets != [str(self.buckets)]:
+                raise ValueError(f"{path} was not written with {self.buckets} buckets")
+            since = {"snapshot": 0, "changes": version}.get(kind, kind.removeprefix("since"))
+            commits.append(_Commit(int(version), int(serial), int(since), path))
         return sorted(commits)
 
     def _needed(self, version: int | None) -> list[_Commit]:
-        """The last commit of each version up to the given one, from the last snapshot on."""
-        last = {commit.version: commit for commit in self._commits() if version is None or commit.version <= version}
-        start = max((commit.version for commit in last.values() if commit.is_snapshot), default=0)
-        return [commit for commit in last.values() if commit.version >= start]
+        """The last commit of each version up to the given one, unless a later folder holds its rows too."""
+        needed: list[_Commit] = []
+        for commit in reversed(self._commits()):
+            if (version is None or commit.version <= version) and (not needed or commit.version < needed[-1].since):
+                needed.append(commit)
+        return needed[::-1]
+
+    def _due_for_compaction(self) -> list[_Commit]:
+        """All folders of a keyed table once they are too many, and of any other only the latest ones of equal span.
+
+        An appended row is thus rewritten logarithmically often, and the first load never.
+        """
+        needed = self._needed(None)
+        if len(needed) <= self.snapshot_every:
+            return []
+        if self.keys:
+            return needed
+        latest = needed[-self.snapshot_every :]
+        spans = {commit.version - commit.since for commit in latest}
+        return latest if len(spans) == 1 and len(latest) > 1 else []
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         serial = max((commit.serial for commit in self._commits()), default=0) + 1
-        path = f"{self.folder}/{version:010d}-{serial:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.withColumn("_version", F.lit(version)).to(self._stored_schema()).write.parquet(path)
+        path = f"{self.folder}/{version:010d}-{serial:010d}-{kind}-{uuid.uuid4().hex}-{self.buckets}"
+        stored = rows.withColumn("_version", F.lit(version)).to(self._stored_schema())
+        if self.bucket_by:
+            dealt = stored.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            dealt.sortWithinPartitions("bucket", *self.bucket_by).write.partitionBy("bucket").parquet(path)
+        else:
+            stored.write.parquet(path)
         write_text(self.spark, f"{path}/{_MARKER}", "")
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+
+    def _current_rows(self, paths: Sequence[str]) -> DataFrame:
+        rows = self._latest_rows(*paths) if self.keys and len(paths) > 1 else self._scan(*paths)
+        return rows.where("NOT _deleted").drop("_version", "_deleted")
+
     def _stored_schema(self) -> StructType:
         return self.schema.toNullable().add("_deleted", "boolean").add("_version", "long")
 
     def _scan(self, *paths: str) -> DataFrame:
         schema = self._stored_schema()
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else literal_table(self.spark, [], schema)
 
     def _latest_rows(self, base: str, *later: str) -> DataFrame:
         """Each key's last row. The base is usually far larger than the changes, and is then not shuffled."""

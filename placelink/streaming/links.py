@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from placelink.incremental.link_store import LinkStore
 from placelink.operators.candidates import Blocks
-from placelink.operators.frames import attach, union_all
+from placelink.operators.frames import union_all
 from placelink.operators.link import is_accepted, with_scores
 from placelink.operators.standardize import externals_of, stack_feeds, standardize
 from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize
-from placelink.sources.versioned import VersionedTable
+from placelink.sources.versioned import BUCKETS, VersionedTable
 from placelink.specs import RECORD_KEY, FeedSpec
 from placelink.streaming.sinks import UNTIL_CAUGHT_UP, MaintainedTable, Trigger, for_each_version
 
@@ -30,18 +30,25 @@ def link_arrivals(
     matcher: Matcher,
     folder: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    buckets: int = BUCKETS,
 ) -> MaintainedTable:
-    """Keep one decision per streamed external record against a stored table of clean ``anchors``.
+    """Keep one decision per streamed external record against a static table of clean ``anchors``.
 
     A decision is the record's link in one pass, null if it has none, and its number of ``candidates``.
     Each further row of a record has it decided again, which may replace or withdraw the link.
+
+    The first start stores the anchors in ``buckets`` by block, and a micro-batch opens only the buckets of its
+    own blocks. Other anchors therefore need a new folder; for changing ones there is ``maintain_links``.
     """
     spark, spec = anchors.sparkSession, matcher.spec
     decisions = VersionedTable(spark, f"{folder}/rows", RECORD_KEY, _DECISION_SCHEMA)
+    by_block = VersionedTable(spark, f"{folder}/anchors", (), anchors.schema, bucket_by=spec.keys, buckets=buckets)
+    if not by_block.latest_version():
+        by_block.replace(anchors)
 
     def decide(batch: DataFrame, version: int) -> None:
         changed = materialize(batch, "arrivals", spark)
-        nearby = attach(anchors, changed.select(*spec.keys).distinct(), spec.keys, "left_semi")
+        nearby = by_block.lookup(materialize(changed.select(*spec.keys).distinct(), "blocks"))
         blocks = Blocks.of_pass(changed.unionByName(materialize(nearby, "anchors")), spec)
         offer = F.when(is_accepted(spec.threshold, spec.rescue), F.expr("struct(-probability, anchor_id, probability)"))
         offers = with_scores(blocks.pairs(), matcher).select(*RECORD_KEY, "anchor_copies", offer.alias("offer"))
@@ -72,4 +79,4 @@ def maintain_links(
         store.apply(rows.unionByName(stack_feeds(tables, static)) if static and version == 1 else rows, version)
 
     query = for_each_version(stack_feeds(tables, streamed), store.folder, take_in, trigger)
-    return MaintainedTable(query, store.links.read)
+    return MaintainedTable(query, store.links)

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import functools
 import os
+from collections import defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import SparkSession
 from placelink.plans.linkage import Linkage
 from placelink.session import build_session
 from placelink.sources.tables import literal_table
+from placelink.sources.versioned import VersionedTable
 from placelink.specs import FEEDS
 from tests.messy_tables import messy_tables, write_tables
 
@@ -33,6 +36,20 @@ def table(spark):
     return lambda schema, rows: literal_table(spark, rows, schema)
 
 
+@pytest.fixture
+def opened(monkeypatch) -> dict[str, set[str]]:
+    """The bucket folders that scans of stored tables open from now on, by the name of the table."""
+    buckets, scan = defaultdict(set), VersionedTable._scan
+
+    def watched(self, *paths):
+        rows = scan(self, *paths)
+        buckets[Path(self.folder).name].update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "_scan", watched)
+    return buckets
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables, large enough to measure models on."""

@@ -25,11 +25,11 @@ def links(table):
     return build
 
 
-def test_a_link_store_follows_late_rows_and_relinks_only_their_zips(spark, messy, tmp_path, monkeypatch):
+def test_a_link_store_follows_late_rows_and_relinks_only_their_zips(spark, messy, tmp_path, monkeypatch, opened):
     store = LinkStore(spark, str(tmp_path), messy.matchers)
     raw = stack_feeds(messy.tables, FEEDS)
     assert store.apply(raw) > 20
-    assert_same_rows(store.links.read(), messy.links)
+    assert_same_rows(store.links(), messy.links)
     assert store.apply(raw) == 0
 
     # A row from before all others moves a linked anchor to a zip of its own.
@@ -37,12 +37,15 @@ def test_a_link_store_follows_late_rows_and_relinks_only_their_zips(spark, messy
     own_rows = raw.where("state = 'CA' AND source = 'anchor'").where(F.col("source_id") == link.anchor_id)
     late = own_rows.orderBy("row_seq").limit(1).withColumns({"row_seq": F.lit(-99).cast("long"), "zip": F.lit("11111")})
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(store.links, "commit", lambda *_, **__: 1 / 0)
+        patch.setattr(store.area_links, "commit", lambda *_, **__: 1 / 0)
         store.apply(late)
+    opened.clear()
     assert store.apply(late) == 2
+    assert len(opened["merged"]) == 1 and opened["links"] <= opened["records"] and len(opened["records"]) <= 2
+    assert len(list(tmp_path.glob("records/0000000001-*/bucket=*"))) > 10
     from_scratch = Cascade(materialize(standardize(messy.raw_rows.unionByName(late), FEEDS), "all"), messy.matchers)
-    assert_same_rows(store.links.read(), from_scratch.links)
-    assert tuple(link) not in rows(store.links.read())
+    assert_same_rows(store.links(), from_scratch.links)
+    assert tuple(link) not in rows(store.links())
 
 
 def test_history_closes_and_reopens_stretches(spark, links, tmp_path):

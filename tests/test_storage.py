@@ -51,6 +51,34 @@ def test_snapshots_bound_the_folders_that_a_read_opens(stored, table):
     assert (len(opened), len(superseded), opened & superseded) == (2, 4, set())
 
 
+def test_appends_never_rewrite_the_whole_table(spark, table, tmp_path):
+    appended = VersionedTable(spark, str(tmp_path), (), "value int", snapshot_every=4)
+    for value in range(1, 41):
+        appended.commit(table("value int", [(value,)]), version=value)
+        if value == 17:
+            appended.commit(table("value int", [(value,)]), version=value)
+    assert sorted(row.value for row in appended.read().collect()) == list(range(1, 41))
+    assert sorted(row.value for row in appended.read(16).collect()) == list(range(1, 17))
+    assert len({Path(path).parent for path in appended.read().inputFiles()}) == 1 + 2 + 1 + 3
+
+    ever_written = spark.read.parquet(f"{tmp_path}/*").where("value = 1 OR value > 17")
+    writes = dict(ever_written.groupBy("value").count().collect())
+    assert writes[1] == 1 and max(writes.values()) == 3
+
+
+def test_a_lookup_opens_only_its_buckets(spark, table, tmp_path, opened):
+    bucketed = VersionedTable(spark, f"{tmp_path}/table", ["key"], SCHEMA, bucket_by=["key"], buckets=8)
+    bucketed.commit(table(SCHEMA, [(str(value), value) for value in range(100)]))
+    bucketed.commit(table(SCHEMA, [("1", -1)]), deletes=table("key string", [("2",)]))
+    bucketed.commit(table(SCHEMA, []))
+    wanted = table("key string", [("1",), ("2",)])
+    assert (rows(bucketed.lookup(wanted)), rows(bucketed.lookup(wanted, 1))) == ([("1", -1)], [("1", 1), ("2", 2)])
+    assert len(opened["table"]) <= 2 and bucketed.lookup(wanted.limit(0)).count() == 0
+    assert bucketed.read().count() == 99 and len(opened["table"]) == 8
+    with pytest.raises(ValueError, match="not written with 4 buckets"):
+        VersionedTable(spark, bucketed.folder, ["key"], SCHEMA, bucket_by=["key"], buckets=4).read()
+
+
 def test_merge_reports_outcomes_and_writes_nothing_for_no_change(stored, table):
     stored.commit(table(SCHEMA, [("same", None), ("changed", 1), ("gone", 1), ("other", 1)]))
     changes = table(SCHEMA, [("same", None), ("changed", None), ("new", 2)]), table("key string", [("gone",), ("x",)])
