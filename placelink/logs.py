@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 logger = logging.getLogger("placelink")
 
-MAX_LOG_LINES = 1000
-
 
 def log_rows(rows: DataFrame, template: str, warn: bool = False) -> None:
-    """Log one line per row, in order, filling the template from the row's columns."""
+    """Log one line per row, in order, filling the template from the row's columns.
+
+    The rows are fetched a partition at a time, and not computed at all if the logger would discard them.
+    """
     level = logging.WARNING if warn else logging.INFO
-    shown = rows.orderBy(*rows.columns).limit(MAX_LOG_LINES + 1).collect()
-    for row in shown[:MAX_LOG_LINES]:
-        logger.log(level, template.format(**row.asDict()))
-    if len(shown) > MAX_LOG_LINES:
-        logger.log(level, "further lines of this kind are not logged")
+    if logger.isEnabledFor(level):
+        for row in rows.orderBy(*rows.columns).toLocalIterator():
+            logger.log(level, template.format(**row.asDict()))
 
 
 def log_empty_feeds(rows: DataFrame, states: DataFrame, sources: Sequence[str]) -> None:

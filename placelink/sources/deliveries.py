@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from placelink.logs import log_rows
+from placelink.operators.frames import union_all
 from placelink.session import shuffle_width
 from placelink.sources.scratch import materialize
 from placelink.sources.tables import literal_table
@@ -40,10 +41,14 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """Where rejected lines are kept, whole, with their file and the reason."""
+def quarantine_table(spark: SparkSession, folder: str, append_only: bool = False) -> VersionedTable:
+    """Where rejected lines are kept, whole, with their file and the reason.
+
+    Unless it is ``append_only``, setting the same delivery aside again changes nothing.
+    """
     schema = "layout string, file_id bigint, line_id bigint, path string, line string, reason string"
-    return VersionedTable(spark, folder, [*FILE_KEY, "line_id", "path"], schema)
+    keys = () if append_only else (*FILE_KEY, "line_id", "path")
+    return VersionedTable(spark, folder, keys, f"{schema}, missing_columns array<string>")
 
 
 class Delivery:
@@ -55,8 +60,8 @@ class Delivery:
     def __init__(
         self, lines: DataFrame, feeds: Sequence[FeedSpec] = FILE_FEEDS, null_markers: Sequence[str] = NULL_MARKERS
     ) -> None:
-        is_numbered = "line_id" in lines.columns
-        self._lines = lines.withColumn("path", F.lit(None).cast("string")) if is_numbered else _number_lines(lines)
+        lines = lines if "line_id" in lines.columns else number_lines(lines)
+        self._lines = lines if "path" in lines.columns else lines.withColumn("path", F.lit(None).cast("string"))
         self._feeds = feeds
         self._null_markers = list(null_markers)
 
@@ -73,13 +78,15 @@ class Delivery:
         missing = F.array_except(F.array_compact("declared"), F.coalesce("names", F.array()))
         files = (
             self._lines.groupBy(*FILE_KEY)
-            .agg(first_line)
+            .agg(first_line, F.min("path").alias("path"))
             .join(F.broadcast(layouts), "layout", "left")
             .withColumns({"names": names, "declared": F.transform("declared", _column_name)})
             .select(
                 *FILE_KEY,
+                "path",
                 "source",
                 F.col("first.line_id").alias("header_id"),
+                F.col("first.line").alias("header"),
                 F.size("names").alias("width"),
                 F.transform("declared", lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
                 F.coalesce(F.sort_array(missing), F.array()).alias("missing_columns"),
@@ -100,7 +107,7 @@ class Delivery:
         values = F.transform(picked, lambda value: F.when(~value.isin(self._null_markers), value))
         parsed = (
             self._lines.where("line != ''")
-            .join(self.files, list(FILE_KEY))
+            .join(self.files.drop("path"), list(FILE_KEY))
             .where("line_id != header_id")
             # Parsing costs far more than this shuffle, and one unsplittable file may hold most of the lines.
             .repartition(shuffle_width(self._lines.sparkSession), "line_id")
@@ -129,16 +136,23 @@ class Delivery:
         return own.select(*(F.col(origin).alias(column) for column, origin in columns.items() if column))
 
     def set_aside(self, quarantine: VersionedTable, version: int | None = None) -> None:
-        """Report the refused files, and store their lines and all bad lines."""
-        refused = self.files.where("refused").select(*FILE_KEY, "missing_columns")
-        log_rows(refused, "refused file {file_id} of layout {layout!r}; missing columns: {missing_columns}", warn=True)
-        quarantine.commit(self.data_lines.where("reason IS NOT NULL"), version=version)
+        """Report the refused files, and store all bad lines and the refused files.
+
+        Each of those has a row for its header, which names the ``missing_columns``, even if it has no other line.
+        """
+        headers = self.files.where("refused").selectExpr(
+            *FILE_KEY, "path", "missing_columns", "header_id AS line_id", "header AS line", "'refused_file' AS reason"
+        )
+        report = "refused file {file_id} of layout {layout!r}; missing columns: {missing_columns}; path: {path}"
+        log_rows(headers.drop("line"), report, warn=True)
+        quarantine.commit(union_all([headers, self.data_lines.where("reason IS NOT NULL")]), version=version)
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, last_line_id: int = 0, last_file_id: int = 0) -> DataFrame:
     """Add ``layout``, and ids that ascend with the files' paths and the place in a file, to ``read_lines``.
 
-    Lines are numbered within each input split; only the list of splits passes through a single task.
+    The ids carry on from the given ones. Lines are numbered within each input split; only the list of splits
+    passes through a single task.
     """
     lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()), "lines")
     splits = lines.groupBy("path", "split_start").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
@@ -146,8 +160,8 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     numbered = splits.select(
         "path",
         "split_start",
-        (earlier_lines + 1 - F.col("first")).alias("shift"),
-        F.dense_rank().over(Window.orderBy("path")).cast("long").alias("file_id"),
+        (last_line_id + earlier_lines + 1 - F.col("first")).alias("shift"),
+        (last_file_id + F.dense_rank().over(Window.orderBy("path")).cast("long")).alias("file_id"),
     )
     return lines.join(materialize(numbered, "splits"), ["path", "split_start"]).selectExpr(
         "serial + shift AS line_id", "file_id", "split_part(path, '/', -2) AS layout", "line", "path"

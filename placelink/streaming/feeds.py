@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placelink.operators.standardize import stack_feeds, standardize
 from placelink.operators.states import StateList
-from placelink.sources.deliveries import ROW_SCHEMA, Delivery, quarantine_table
+from placelink.sources.deliveries import ROW_SCHEMA, Delivery, number_lines, quarantine_table
 from placelink.sources.versioned import VersionedTable
 from placelink.specs import DATABASE_FEEDS, FILE_FEEDS, RECORD_KEY, REVIEW_LISTINGS, ROLES, FeedSpec, TableSpec
 from placelink.streaming.sinks import UNTIL_CAUGHT_UP, MaintainedTable, Trigger, for_each_version
@@ -31,12 +31,18 @@ def ingest_deliveries(
     """Append the good rows of arriving CSV files to ``rows``, and the damaged input to ``quarantine``.
 
     All lines of a file must come in one micro-batch, as they do from ``read_lines(spark.readStream, ...)``.
+    Lines without ids are numbered on from the version before, so ids never repeat and a replay gives the same.
     """
     spark = lines.sparkSession
     rows = VersionedTable(spark, f"{folder}/rows", keys=(), schema=f"{ROW_SCHEMA}, file_id bigint, path string")
-    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    quarantine = quarantine_table(spark, f"{folder}/quarantine", append_only=True)
+    used_ids = VersionedTable(spark, f"{folder}/used_ids", keys=(), schema="line_id bigint, file_id bigint")
+    greatest = [F.zeroifnull(F.max(name)).alias(name) for name in used_ids.schema.names]
 
     def take_in(batch: DataFrame, version: int) -> None:
+        if "line_id" not in batch.columns:
+            batch = number_lines(batch, *used_ids.read(version - 1).agg(*greatest).first())
+            used_ids.commit(batch.agg(*greatest), version=version)
         delivery = Delivery(batch, feeds)
         delivery.set_aside(quarantine, version)
         rows.commit(states.restrict(delivery.rows()), version=version)

@@ -57,7 +57,18 @@ def test_damaged_input_is_reported_and_kept_whole(spark, delivery, tmp_path, cap
         ("a.csv", '6,mid"quote,CA', "wrong_quoting"),
         ("a.csv", "7,One,CA,too,many", "surplus_fields"),
         ("c.csv", "8,CA", "refused_file"),
+        ("c.csv", "Shop ID,State", "refused_file"),
     ]
+    assert "shops/c.csv" in caplog.text
+
+
+def test_every_refused_file_is_reported_and_kept_even_without_data_lines(spark, tmp_path, caplog):
+    headers = spark.range(1500).selectExpr("id AS line_id", "id AS file_id", "'shops' AS layout", "'State' AS line")
+    quarantine = quarantine_table(spark, str(tmp_path))
+    Delivery(headers, [SHOPS]).set_aside(quarantine)
+    assert [int(message.split()[2]) for message in caplog.messages if "refused" in message] == list(range(1500))
+    kept = quarantine.read().select("file_id", "line", "missing_columns")
+    assert rows(kept) == rows((file_id, "State", ["name", "shop_id"]) for file_id in range(1500))
 
 
 def test_very_long_fields_are_read_whole(table):

@@ -20,14 +20,20 @@ from tests.support import assert_same_rows, defined, rows, run_sql, session_sett
 ANCHORS, LISTINGS = "anchor_places", "review_listings"
 
 
-@pytest.fixture
-def streamed(spark, messy, messy_dir, tmp_path, monkeypatch):
+def crash_after_first_commit(monkeypatch, start):
     commit = VersionedTable.commit
 
-    def crash_after_commit(*arguments, **options):
+    def crashing(*arguments, **options):
         commit(*arguments, **options)
         raise OSError("stopped before Spark could record the batch")
 
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+        patch.setattr(VersionedTable, "commit", crashing)
+        start().result()
+
+
+@pytest.fixture
+def streamed(spark, messy, messy_dir, tmp_path, monkeypatch):
     def run(start, names, dealt_by="row_seq"):
         tables, folder = open_tables(spark, messy_dir), str(tmp_path / "output")
         for batch in range(2):
@@ -36,9 +42,7 @@ def streamed(spark, messy, messy_dir, tmp_path, monkeypatch):
                 whole.where(F.pmod(F.xxhash64(dealt_by), 2) == batch).write.parquet(landing, mode="append")
                 tables[name] = spark.readStream.schema(whole.schema).parquet(landing)
             if batch == 0:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-                    patch.setattr(VersionedTable, "commit", crash_after_commit)
-                    start(tables, folder).result()
+                crash_after_first_commit(monkeypatch, lambda: start(tables, folder))
         return start(tables, folder).result()
 
     return run
@@ -74,22 +78,40 @@ def test_deliveries_and_their_quarantine(spark, streamed, messy, messy_dir, tmp_
     kept = streamed(start, [LINE_TABLE], dealt_by="file_id")
     assert_same_rows(kept.select(*ROW_COLUMNS), defined("read_csv_feeds", messy_dir))
     quarantined = quarantine_table(spark, f"{tmp_path}/output/quarantine").read()
-    rejected = Delivery(messy.tables[LINE_TABLE]).data_lines.where("reason IS NOT NULL")
-    assert_same_rows(quarantined, rejected.select(quarantined.columns))
+    delivery = Delivery(messy.tables[LINE_TABLE])
+    lines = quarantined.where("missing_columns IS NULL").drop("missing_columns")
+    assert_same_rows(lines, delivery.data_lines.where("reason IS NOT NULL").select(lines.columns))
+    headers = quarantined.where("missing_columns IS NOT NULL").select("file_id", "line", "missing_columns")
+    assert_same_rows(headers, delivery.files.where("refused").select("file_id", "header", "missing_columns"))
 
 
-def test_csv_files_are_taken_in_as_they_land(spark, tmp_path):
+def test_csv_files_are_taken_in_as_they_land_and_numbered_on(spark, tmp_path, monkeypatch):
+    def start():
+        lines = read_lines(spark.readStream, str(landing.parent))
+        return feeds.ingest_deliveries(lines, StateList.of(spark, ["CA"]), f"{tmp_path}/output")
+
     header = "Hotel Number,Hotel Name,Address,City,Zip,Telephone,Latitude,Longitude,State"
     landing = tmp_path / "landing" / "hotels"
     landing.mkdir(parents=True)
     for name in ("monday", "friday"):
         # The line that is cut short is made up for the test.
         (landing / f"{name}.csv").write_text(f'{header}\n1,{name},,,,,,,CA\n2,"cut short\n')
-        lines = read_lines(spark.readStream, str(landing.parent))
-        kept = feeds.ingest_deliveries(lines, StateList.of(spark, ["CA"]), f"{tmp_path}/output").result()
-    assert rows(kept.select("name")) == [("friday",), ("monday",)]
+        if name == "friday":
+            crash_after_first_commit(monkeypatch, start)
+        kept = start().result()
+    assert rows(kept.select("name", "file_id", "line_id")) == [("friday", 2, 5), ("monday", 1, 2)]
     quarantined = quarantine_table(spark, f"{tmp_path}/output/quarantine").read()
-    assert rows(quarantined.selectExpr("right(path, 10)")) == [("friday.csv",), ("monday.csv",)]
+    assert rows(quarantined.selectExpr("right(path, 10)", "line_id")) == [("friday.csv", 6), ("monday.csv", 3)]
+
+
+def test_arrivals_in_one_block_open_one_bucket_of_the_anchors(spark, messy, tmp_path, opened):
+    link = messy.links.where("source = 'reviews' AND pass_no = 1").orderBy("source_id").first()
+    listings = messy.tables[LISTINGS].where((F.col("listing_id") == link.source_id) & (F.col("state") == link.state))
+    listings.write.parquet(f"{tmp_path}/landing")
+    streams = {LISTINGS: spark.readStream.schema(listings.schema).parquet(f"{tmp_path}/landing")}
+    decisions = links.link_arrivals(streams, [REVIEWS], anchors_of(messy.records), messy.matchers[0], str(tmp_path))
+    assert rows(decisions.result().select("anchor_id")) == [(link.anchor_id,)]
+    assert len(opened["anchors"]) == 1 and len(list(tmp_path.glob("anchors/*/bucket=*"))) > 10
 
 
 def test_links_against_static_anchors(streamed, messy, messy_dir):
