@@ -48,9 +48,11 @@ class Blocks:
         """A pass's blocks, with the records folded that the pass cannot tell apart."""
         return cls(records, spec.keys, spec.fields)
 
-    def pairs(self, outlined: Sequence[str] = ()) -> DataFrame:
-        """The candidate pairs, with both sides' outlines of the ``outlined`` fields."""
+    def pairs(self, outlined: Sequence[str] = (), of: DataFrame | None = None) -> DataFrame:
+        """The candidate pairs, or those ``of`` some external records, with the outlines of the ``outlined`` fields."""
         externals, anchors = externals_of(self.records), anchor_side(self.records, self.keys)
+        if of is not None:
+            externals = attach(externals, of.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
         if outlined:
             externals = with_outlines(externals, *outlined)
             anchors = with_outlines(anchors, *(f"anchor_{field}" for field in outlined))

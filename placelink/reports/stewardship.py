@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from math import factorial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placelink.operators.candidates import Blocks
 from placelink.operators.frames import evaluated_once, rows_of, union_all
-from placelink.operators.link import is_accepted, link_pass, unlinked, with_scores
+from placelink.operators.link import accepted_pairs, is_accepted, link_pass, unlinked, with_scores
 from placelink.operators.trees import Matcher
 from placelink.plans.linkage import Linkage
 from placelink.session import shuffle_width
@@ -29,9 +30,9 @@ def find_doubts(
     """
     decided = []
     for matcher in matchers[:-1]:
-        decided.append(materialize(_shortlist(records, matcher).where("linked"), "shortlists"))
+        decided.append(materialize(_shortlist(records, matcher, near_miss=1.0).where("linked"), "shortlists"))
         records = materialize(unlinked(records, decided[-1]), "leftovers")
-    shortlists = union_all([*decided, _shortlist(records, matchers[-1])])
+    shortlists = union_all([*decided, _shortlist(records, matchers[-1], near_miss)])
 
     linked, probability = F.col("linked"), F.col("probability")
     reason = (
@@ -114,14 +115,20 @@ def explain_strict_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley_contributions(link_pass(linkage.records, strict, keep=strict.spec.features), strict)
 
 
-def _shortlist(records: DataFrame, matcher: Matcher) -> DataFrame:
-    """Each external record's link in a pass, or else its best pair, and the best of its other pairs."""
+def _shortlist(records: DataFrame, matcher: Matcher, near_miss: float) -> DataFrame:
+    """Each external record's link in a pass, or else its best pair, and the best of its other pairs.
+
+    A screened pass first finds the records with an accepted pair or one above ``near_miss``, and lists only
+    those. All their pairs are then scored, so a rival is exact however poor it is.
+    """
     spec = matcher.spec
     blocks = Blocks(records, spec.keys, fold_on=spec.fields, second_anchors=True)
+    lenient = Matcher(replace(spec, threshold=min(spec.threshold, near_miss)), matcher.model)
+    hopeful = accepted_pairs(blocks, lenient) if spec.screened else None
     standing = Window.partitionBy(*RECORD_KEY, "accepted").orderBy(F.desc("probability"), "anchor_id")
     # The two best accepted and the two best rejected pairs always hold both the proposal and its rival.
     return blocks.unfold(
-        with_scores(blocks.pairs(), matcher)
+        with_scores(blocks.pairs(of=hopeful), matcher)
         .select(*PAIR_KEY, "probability", is_accepted(spec.threshold, spec.rescue).alias("accepted"))
         .withColumn("place", F.row_number().over(standing))
         .where("place <= 2")
