@@ -11,8 +11,8 @@ from placelink.functions.contact import known_value
 from placelink.functions.geo import has_point
 from placelink.operators.candidates import with_records
 from placelink.operators.crosswalk import source_rank
-from placelink.operators.frames import rows_of
-from placelink.specs import ANCHOR_SOURCE, EXTERNAL_SOURCES, RECORD_KEY
+from placelink.operators.frames import named, rows_of, union_all
+from placelink.specs import ANCHOR_SOURCE, EXTERNAL_SOURCES, PAIR_KEY, RECORD_KEY
 
 LEAD_KEY = ("state", "lead_source", "lead_id")
 CONTACT_FIELDS = ("name", "address", "city", "zip", "category", "phone")
@@ -41,21 +41,23 @@ def build_master_records(
     The id arrays grow with a business. Where one anchor may collect millions of links, read the same
     membership row by row from ``with_leads``.
     """
-    members = with_leads(records, links).withColumn("trust", _trust(sources))
-    trust = F.col("trust")
-    point = F.when(has_point(F.col("lat"), F.col("lon")), F.struct("lat", "lon"))
-    ids = {
-        f"{source}_ids": F.sort_array(F.collect_list(F.when(F.col("source") == source, F.col("source_id"))))
-        for source in sources
-    }
-    businesses = members.groupBy(*LEAD_KEY).agg(
-        *(first_known(known_value(field), trust).alias(field) for field in CONTACT_FIELDS),
-        first_known(point, trust).alias("point"),
-        *(collected.alias(name) for name, collected in ids.items()),
-    )
-    return businesses.selectExpr(
-        "state", "lead_source AS source", "lead_id AS source_id", *CONTACT_FIELDS, "point.*", *ids
+    values = {field: known_value(field) for field in CONTACT_FIELDS}
+    values["point"] = F.when(has_point(F.col("lat"), F.col("lon")), F.struct("lat", "lon"))
+    ids = {f"{source}_ids": F.when(F.col("source") == source, F.col("source_id")) for source in sources}
+
+    leads = links.selectExpr("state", f"'{ANCHOR_SOURCE}' AS source", "anchor_id AS source_id", "anchor_id").distinct()
+    membership = union_all([links.select(*PAIR_KEY, "probability"), leads])
+    members = records.join(membership, list(RECORD_KEY)).withColumn("trust", _trust(sources))
+    linked = members.groupBy("state", "anchor_id").agg(
+        F.lit(ANCHOR_SOURCE).alias("source"),
+        *(first_known(value, F.col("trust")).alias(name) for name, value in values.items()),
+        *(F.sort_array(F.collect_list(own)).alias(name) for name, own in ids.items()),
     )
+    # A record in no link is a business as it stands, and needs no aggregation.
+    own_ids = {name: F.when(own.isNotNull(), F.array("source_id")).otherwise(F.array()) for name, own in ids.items()}
+    lone = records.join(membership, list(RECORD_KEY), "left_anti").select(*RECORD_KEY, *named(values | own_ids))
+    businesses = lone.unionByName(linked.withColumnRenamed("anchor_id", "source_id"))
+    return businesses.select(*RECORD_KEY, *CONTACT_FIELDS, "point.*", *ids)
 
 
 def find_gap_fills(records: DataFrame, links: DataFrame, sources: Sequence[str] = EXTERNAL_SOURCES) -> DataFrame:
