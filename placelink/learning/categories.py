@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from placelink.functions.text import words
 from placelink.learning.boosting import is_training_state
 from placelink.operators.candidates import with_records
-from placelink.operators.frames import attach, named, union_all
+from placelink.operators.frames import named, union_all
 from placelink.plans.linkage import Linkage
 from placelink.sources.scratch import materialize
 from placelink.specs import RECORD_KEY
@@ -43,8 +43,12 @@ def learn_category_votes(examples: DataFrame) -> DataFrame:
 
 def predict_categories(records: DataFrame, votes: DataFrame) -> DataFrame:
     """The key and ``predicted_category`` of each record. Votes are decimals, so their sum has no noise."""
+    clues, votes = records.select(*RECORD_KEY, F.inline(_clues())), materialize(votes, "votes")
+    # All records share the fallback clues, whose votes number one more than the feeds.
+    is_fallback = F.col("kind").isin("source", "any")
+    fallbacks = clues.join(F.broadcast(votes.where(is_fallback)), ["kind", "clue"])
     return (
-        attach(records.select(*RECORD_KEY, F.inline(_clues())), votes, ["kind", "clue"])
+        fallbacks.union(clues.where(~is_fallback).join(votes, ["kind", "clue"]))
         .groupBy(*RECORD_KEY, "candidate")
         .agg(F.sum("vote").alias("support"))
         .groupBy(*RECORD_KEY)

@@ -16,6 +16,7 @@ from placelink.learning.tuning import Grid, load_tuned_matchers, tune_matchers
 from placelink.operators.trees import load_matchers
 from placelink.operators.verdicts import score_examples
 from placelink.reports.accuracy import measure_links
+from placelink.sources.tables import LABEL_TABLE, SCHEMAS, table_path
 from placelink.specs import PAIR_KEY, PASSES, RELAXED, STRICT
 from tests.support import assert_same_rows, defined, rows
 
@@ -152,3 +153,22 @@ def test_missing_and_unseen_inputs_get_a_category(table):
     ]
     predicted = predict_categories(table(schema, asked), learn_category_votes(table(schema, training)))
     assert_same_rows(predicted, [(*row[:3], row[5]) for row in asked])
+
+
+def test_held_out_verdicts_affect_no_probability(spark, sample, sample_dir, tmp_path):
+    for name in SCHEMAS.keys() - {LABEL_TABLE}:
+        (tmp_path / f"{name}.parquet").symlink_to(table_path(sample_dir, name))
+    flipped = sample.tables[LABEL_TABLE].withColumn("is_match", F.col("is_match") == boosting.is_training_state())
+    flipped.write.parquet(table_path(str(tmp_path), LABEL_TABLE))
+    honest, misled = (boosting.train_strict_matcher(spark, folder) for folder in (sample_dir, str(tmp_path)))
+    assert rows(misled.withColumn("is_match", ~F.col("is_match"))) == rows(honest) != []
+
+
+def test_held_out_targets_affect_no_predicted_category(spark, sample, sample_dir, monkeypatch):
+    honest = predict_prospect_category(spark, sample_dir).drop("target_category")
+    is_held_out_anchor = (F.col("source") == "anchor") & ~boosting.is_training_state() & (F.col("category") != "")
+    wrong = F.when(is_held_out_anchor, "WRONG").otherwise(F.col("category"))
+    monkeypatch.setattr(sample, "records", sample.records.withColumn("category", wrong))
+    misled = predict_prospect_category(spark, sample_dir)
+    assert misled.where("target_category = 'WRONG'").count() > 100
+    assert rows(misled.drop("target_category")) == rows(honest)
