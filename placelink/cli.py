@@ -54,8 +54,11 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = find_jobs()[arguments.job]
-    if arguments.output and "output" not in inspect.signature(job).parameters:
+    stores = "output" in inspect.signature(job).parameters
+    if arguments.output and not stores:
         raise SystemExit(f"{arguments.job} stores nothing, so it takes no --output")
+    if stores and not arguments.output:
+        raise SystemExit(f"{arguments.job} stores tables, files or models, so it needs --output")
     options = {"output": arguments.output} if arguments.output else {}
     result = job(build_session(arguments.master), arguments.data_dir, **options)
     if arguments.result:

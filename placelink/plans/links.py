@@ -18,6 +18,8 @@ from placelink.plans.linkage import Linkage
 from placelink.sources.tables import open_tables
 from placelink.specs import PAIR_KEY, PASSES, RECORD_KEY, RELAXED, STRICT, PassSpec
 
+ENRICHED_COLUMNS = ("name", "address", "city", "phone", "category")
+
 
 def strict_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that share zip and house number, compared on six features."""
@@ -61,13 +63,12 @@ def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_one_to_one(linkage.records, strict)
 
 
-def enrich_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each link with the contact fields of both sides, ranked by confidence."""
+def enrich_links(spark: SparkSession, data_dir: str, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
+    """Each link with its zip and any ``columns`` of the clean records of both sides, ranked by confidence."""
     linkage = Linkage.from_folder(spark, data_dir)
-    fields = ("name", "address", "city", "phone", "category")
-    return with_records(rank_links(linkage.links), linkage.records).select(
-        *PAIR_KEY, "probability", "pass_no", "link_rank", "zip", *fields, *(f"anchor_{field}" for field in fields)
-    )
+    shown = dict.fromkeys(["zip", *columns, *(f"anchor_{column}" for column in columns)])
+    enriched = with_records(rank_links(linkage.links), linkage.records)
+    return enriched.select(*PAIR_KEY, "probability", "pass_no", "link_rank", *shown)
 
 
 def translate_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:

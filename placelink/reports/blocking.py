@@ -64,8 +64,8 @@ def compare_key_sets(records: DataFrame, judged: DataFrame, key_sets: Sequence[S
         return {
             "key_set": name,
             "blocks": F.count(pairs),
-            "pairs": total.try_cast("long"),
-            "largest_block": F.zeroifnull(F.max(pairs)).try_cast("long"),
+            "pairs": _as_long(total, name),
+            "largest_block": _as_long(F.zeroifnull(F.max(pairs)), name),
             "matches_kept": F.count_if(kept),
             "reduction": 1 - F.try_divide(total.cast("double"), widest.cast("double")),
             "match_recall": F.try_divide(F.count_if(kept), F.count(kept)),
@@ -86,6 +86,11 @@ def compare_blocking_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_key_sets(linkage.records, linkage.judged)
 
 
+def _as_long(pairs: Column, key_set: str) -> Column:
+    overflow = F.format_string("blocking on %s makes %s pairs, more than a bigint holds", F.lit(key_set), pairs)
+    return F.coalesce(pairs.try_cast("long"), F.raise_error(overflow))
+
+
 def _productive_blocks(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = block_sizes(externals_of(records), anchors_of(records), keys).toDF(*keys, "externals", "anchors")
     return sizes.where("externals > 0 AND anchors > 0")

@@ -13,7 +13,7 @@ from placelink.settings import JobSettings, parse_settings
 from placelink.sources.inputs import DatabaseInput, FrameInput
 from placelink.sources.published import CrosswalkFolder
 from placelink.specs import RELAXED, STRICT
-from tests.support import assert_same_rows, defined, rows
+from tests.support import assert_same_rows, defined, rows, session_setting
 
 EXAMPLE_SETTINGS = Path(__file__).parents[1] / "examples" / "crosswalk.toml"
 
@@ -109,20 +109,23 @@ def test_any_id_survives_the_csv_files(spark, table, tmp_path):
     assert_same_rows(folder.read(), given.drop("position"))
 
 
-def test_a_very_large_state_is_cut_into_runs_of_rows_and_can_shrink_again(spark, table, tmp_path):
-    def publish(count):
+def test_a_state_is_one_file_at_any_size_unless_parts_are_asked_for(spark, table, tmp_path):
+    def publish(count, **layout):
         numbered = spark.range(1, count + 1).selectExpr("'CA' state", "string(id) match_id", "id position")
-        folder.write(numbered, table("state string", [("CA",)]), rows_per_file=10)
+        with session_setting(spark, "spark.sql.files.maxRecordsPerFile", "5"):
+            folder.write(numbered, table("state string", [("CA",)]), **layout)
         parts = {path.name: csv.DictReader(path.read_text().splitlines()) for path in csv_files(tmp_path)}
         return {name: [int(row["match_id"]) for row in part] for name, part in parts.items()}
 
     (tmp_path / "notes.csv").write_text("someone,else's\nown,file\n")
     folder = CrosswalkFolder(spark, str(tmp_path), ["state", "match_id"])
-    first, second, third = "crosswalk_CA.csv", "crosswalk_CA.2.csv", "crosswalk_CA.3.csv"
-    assert publish(22) == {first: list(range(1, 11)), second: list(range(11, 21)), third: [21, 22]}
-    assert publish(11) == {first: list(range(1, 11)), second: [11], third: []}
-    assert folder.read().count() == 11
-    assert {path.name for path in tmp_path.glob("[!.]*")} == {first, second, third, "notes.csv"}
+    whole, first, second = "crosswalk_CA.csv", "crosswalk_CA.1.csv", "crosswalk_CA.2.csv"
+    assert publish(1, rows_per_file=10) == {first: [1]}
+    assert publish(12, rows_per_file=10) == {first: list(range(1, 11)), second: [11, 12]}
+    assert JobSettings("any").rows_per_file is None
+    assert publish(100_000) == {whole: list(range(1, 100_001)), first: [], second: []}
+    assert folder.read().count() == 100_000
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {whole, first, second, "notes.csv"}
 
 
 def test_the_command_line_links_own_feeds_from_a_settings_file(spark, sample_dir, tmp_path):
@@ -157,6 +160,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, messy_dir, tmp_path, capsys
     assert "review_queue" in capsys.readouterr().out
     cli.main(["run", "list_states", messy_dir, "--result", str(tmp_path / "states")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "states")), defined("list_states", messy_dir))
+    with pytest.raises(SystemExit, match="needs --output"):
+        cli.main(["run", "resolve_crosswalk", messy_dir])
 
 
 def test_the_example_settings_are_valid_and_hide_credentials(monkeypatch):
