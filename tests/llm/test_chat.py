@@ -33,7 +33,10 @@ def test_levels_are_parsed_and_removed(docs_of):
     code = "```\n>>> 1 > 0\nTrue\n```"
     cases = {
         "a > b\n": ("a > b\n", []),
-        "> one\n> two\n>\n> three\n >  > deep\n>>> deeper\nmine": ("mine", [(1, "one\ntwo"), (1, "three"), (2, "deep"), (3, "deeper")]),
+        "> one\n> two\n>\n> three\n >  > deep\n>>> deeper\nmine": (
+            "mine",
+            [(1, "one\ntwo"), (1, "three"), (2, "deep"), (3, "deeper")],
+        ),
         "Hello.\nKim wrote:\n\n> first\n\nyes\n> second\nno": ("Hello.\nyes\nno", [(1, "first"), (1, "second")]),
         f"{code}\n> quoted": (code, [(1, "quoted")]),
         "> x\n" * 30_000: ("", [(1, "x\n" * 29_999 + "x")]),
@@ -43,8 +46,8 @@ def test_levels_are_parsed_and_removed(docs_of):
 
 
 def test_quotes_find_earlier_messages_of_their_own_conversation(messages_of):
-    links = link_quotes(messages_of(THREAD)).select("message.turn", "quote_no", "level", "source.turn")
-    assert rows(links.toDF("turn", "quote_no", "level", "source")) == [(1, 1, 1, 0), (2, 1, 1, 0), (3, 1, 2, 0), (3, 2, 1, 1)]
+    links = link_quotes(messages_of(THREAD)).selectExpr("message.turn", "quote_no", "level", "source.turn AS source")
+    assert rows(links) == [(1, 1, 1, 0), (2, 1, 1, 0), (3, 1, 2, 0), (3, 2, 1, 1)]
 
 
 def test_a_thread_is_written_in_reply_order_without_quotes(messages_of):
@@ -60,7 +63,8 @@ def test_a_thread_is_written_in_reply_order_without_quotes(messages_of):
 
 def test_deep_wide_and_random_trees_match_a_plain_walk(spark, messages_of):
     draw, messages, expected = random.Random(0), [], []
-    shapes = [(300, lambda turn: max(turn - 2, 0)), (200, lambda turn: 0), *((n, draw.randrange) for n in (1, 2, 4, 8, 9, 150))]
+    shapes = [(300, lambda turn: max(turn - 2, 0)), (200, lambda turn: 0)]
+    shapes += [(size, draw.randrange) for size in (1, 2, 4, 8, 9, 150)]
     for conv_id, (size, parent_of) in enumerate(shapes):
         parents, replies = {0: None} | {turn: parent_of(turn) for turn in range(1, size)}, defaultdict(list)
         for turn, parent in parents.items():

@@ -52,7 +52,8 @@ def test_repetitive_texts_match_brute_force(spark, docs_of, benchmark_of, window
 def test_a_passage_is_found_at_every_place_of_a_long_text(docs_of, benchmark_of):
     item = prose("item", 12)
     starts = [0, *range(985, 1003), 60_000]
-    found = find_contamination(docs_of([(start, f"{prose(0, start)} {item.upper()}") for start in starts]), benchmark_of([item]))
+    docs = docs_of([(start, f"{prose(0, start)} {item.upper()}") for start in starts])
+    found = find_contamination(docs, benchmark_of([item]))
     assert {row.doc_id: row.spans for row in found.collect()} == {start: [(start, start + 12)] for start in starts}
 
 

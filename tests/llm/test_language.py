@@ -29,7 +29,8 @@ def plain_prediction(text, profiles, size):
 
 
 def test_profiles_and_distances_match_brute_force(table, docs_of, sample_docs):
-    examples = [*sample_docs.select("text", "lang").limit(60).collect(), (prose(0, 90_000), "xx"), ("ПРИВЕТ, мир 𐐀", "ru")]
+    examples = sample_docs.select("text", "lang").limit(60).collect()
+    examples += [(prose(0, 90_000), "xx"), ("ПРИВЕТ, мир 𐐀", "ru")]
     profiles = learn_profiles(table("text string, lang string", examples), size=80)
     assert profiles == {lang: plain_profile([t for t, own in examples if own == lang], 80) for _, lang in set(examples)}
 
@@ -41,7 +42,8 @@ def test_profiles_and_distances_match_brute_force(table, docs_of, sample_docs):
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, sample_docs, tmp_path):
     predicted = jobs.predicted_languages(spark, sample_dir).collect()
     truth = dict(sample_docs.select("doc_id", "lang").collect())
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in predicted)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in predicted)
+    assert all(0 <= row.score <= 1 for row in predicted)
     right = [row.lang_pred == truth[row.doc_id] for row in predicted if row.held_out]
     assert sum(right) > 0.95 * len(right) > 0
 

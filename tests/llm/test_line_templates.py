@@ -24,7 +24,7 @@ def brute_force(docs, tree=TemplateTree()):
     support = Counter((leaf(line), *place) for lines in held.values() for line in lines for place in enumerate(line))
 
     def template(line):
-        rare = [not is_field(token) and support[leaf(line), at, token] < tree.min_documents for at, token in enumerate(line)]
+        rare = [not is_field(t) and support[leaf(line), at, t] < tree.min_documents for at, t in enumerate(line)]
         general = tuple("<*>" if is_rare or is_field(token) else token for token, is_rare in zip(line, rare))
         return general if rare.count(False) >= tree.min_similarity * len(line) and set(general) != {"<*>"} else line
 
@@ -48,11 +48,13 @@ def test_variable_fields_are_generalised(docs_of):
     docs = docs_of([page(n) for n in range(1, 7)])
     templates = recurring_lines(docs).select("line_no", "template", "n_documents").distinct()
     assert rows(templates) == [(1, "Page <*> of <*>", 6), (4, "Posted by <*> on <*>", 6)]
-    assert rows(drop_recurring_lines(docs)) == [(n - 1, f"{prose(n, 30)}\n\n{prose(n + 50, 30)}", 2) for n in range(1, 7)]
+    bodies = [(n - 1, f"{prose(n, 30)}\n\n{prose(n + 50, 30)}", 2) for n in range(1, 7)]
+    assert rows(drop_recurring_lines(docs)) == bodies
 
 
 def test_prose_that_merely_starts_alike_and_lines_of_few_documents_stay(docs_of):
-    texts = [f"It was {prose(n, 6)}" for n in range(20)] + [f"{prose(n, 9)}\nrare footer\nrare footer" for n in range(4)]
+    texts = [f"It was {prose(n, 6)}" for n in range(20)]
+    texts += [f"{prose(n, 9)}\nrare footer\nrare footer" for n in range(4)]
     assert rows(drop_recurring_lines(docs_of(texts))) == rows((n, text, 0) for n, text in enumerate(texts))
 
 

@@ -32,7 +32,8 @@ def unigram_model(scores):
 
 def assert_encodes_like_sentencepiece(docs_of, texts, model, **options):
     processor = SentencePieceProcessor(model_proto=model.proto)
-    encoded = encode_texts(docs_of(texts), model, **options).withColumn("decoded", decode_ids(F.col("token_ids"), model))
+    encoded = encode_texts(docs_of(texts), model, **options)
+    encoded = encoded.withColumn("decoded", decode_ids(F.col("token_ids"), model))
     for text, row in zip(texts, sorted(encoded.collect()), strict=True):
         assert row.token_ids == processor.encode(text), text[:100]
         assert row.decoded == processor.decode(row.token_ids)
@@ -84,6 +85,7 @@ def test_tables_without_a_word(docs_of, model, texts, expected):
 
 
 def test_odd_ids_are_decoded(table, model):
-    cases = [(None, None), ([], ""), ([1, 264, 2], "a"), ([264, None, -1, 99_999], "a" + " ⁇ " * 3), ([3 + 0xE2], "�")]
+    cases = [(None, None), ([], ""), ([1, 264, 2], "a")]
+    cases += [([264, None, -1, 99_999], "a" + " ⁇ " * 3), ([3 + 0xE2], "�")]
     lists = table("ids array<int>", [case[:1] for case in cases])
     assert rows(lists.withColumn("text", decode_ids(F.col("ids"), model))) == rows(cases)

@@ -82,7 +82,8 @@ def test_each_format_gets_another_valid_value_of_its_shape(docs_of):
 
 
 def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
-    values = ["4111111111111111", "4111 1111 1111 1111", "+1 (212) 555-0142", "212-555-0142", "Kim@x.example", "kim@x.example"]
+    values = ["4111111111111111", "4111 1111 1111 1111", "+1 (212) 555-0142", "212-555-0142"]
+    values += ["Kim@x.example", "kim@x.example"]
     card, spaced, long_phone, phone, upper, lower, iso, dotted = pseudonyms([*values, "1984-02-09", "9.2.1984"])
     assert card == spaced.replace(" ", "") and re.sub(r"\D", "", long_phone) == "1" + phone.replace("-", "")
     assert upper.lower() == lower and iso.split("-") == dotted.split(".")[::-1]
@@ -103,8 +104,9 @@ def test_look_alikes_stay(pseudonyms):
     assert pseudonyms(texts) == texts
 
 
-def test_the_key_restores_the_texts(docs_of, sample_docs, table):
-    docs = sample_docs.select("doc_id", "text").union(docs_of([(-1, " ".join(VALUES)), (-2, "at 2001-09-09T01:46:40Z.")]))
+def test_the_key_restores_the_texts(docs_of, sample_docs):
+    all_formats = docs_of([(-1, " ".join(VALUES)), (-2, "at 2001-09-09T01:46:40Z.")])
+    docs = sample_docs.select("doc_id", "text").union(all_formats)
     hidden = pseudonymize(docs, KEY).collect()
     assert {row.doc_id: row.n_pii for row in hidden if row.doc_id < 0} == {-1: len(VALUES), -2: 1}
     restored = pseudonymize(docs_of([(row.doc_id, row.text) for row in hidden]), KEY, reverse=True)

@@ -71,7 +71,7 @@ def test_fingerprints_follow_the_definition(docs_of):
 
 
 def test_the_job_matches_brute_force(spark, sample_docs, tmp_path):
-    lengthened = sample_docs.withColumns({"doc_id": -1 - F.col("doc_id"), "text": F.concat("text", F.lit(" and so on"))})
+    lengthened = sample_docs.withColumns({"doc_id": -1 - F.col("doc_id"), "text": F.expr("text || ' and so on'")})
     docs = sample_docs.union(lengthened)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     prints = {row.doc_id: plain_simhash(row.text) for row in docs.collect()}

@@ -39,7 +39,7 @@ def test_training_takes_a_bounded_sample_that_ignores_order_and_repeats(table):
     assert 0 < sum(weight != 0 for weight in first.weights) < 10 * 150
 
 
-@pytest.mark.parametrize(("examples", "verdict"), [([], ALLOW), ([("a://b", False)], ALLOW), ([("a://b", True)], BLOCK)])
+@pytest.mark.parametrize(("examples", "verdict"), [([], ALLOW), ([("://b", False)], ALLOW), ([("://b", True)], BLOCK)])
 def test_one_sided_labels_give_a_constant_model(table, examples, verdict):
     judged = judge_urls(table("url string", [("http://c.example/",)]), train_url_model(table(LABELLED, examples)))
     assert judged.first().verdict == verdict
@@ -70,4 +70,4 @@ def test_splitting_and_rules(table):
 def test_rules_overrule_the_model_and_blocking_wins_a_tie(table):
     pages = table("url string", [("h://a.example/",), ("h://b.example/",), ("h://c.example/",)])
     rules = [UrlRule(ALLOW, "a.example"), UrlRule(ALLOW, "b.example"), UrlRule(BLOCK, "b.example")]
-    assert [row.verdict for row in judge_urls(pages, UrlModel(3.0), rules).orderBy("url").collect()] == [ALLOW, BLOCK, BLOCK]
+    assert [row.verdict for row in sorted(judge_urls(pages, UrlModel(3.0), rules).collect())] == [ALLOW, BLOCK, BLOCK]

@@ -82,8 +82,8 @@ def test_pushed_predicates_mean_what_they_do_in_sql(spark, foreign_dir):
 def test_filtering_one_use_of_a_read_leaves_its_other_uses_whole(spark, foreign_dir, condition):
     records = read_warc(spark, foreign_dir, condition, ["record_type", "content_length"])
     responses = records.where("record_type = 'response'")
-    assert [responses.count(), records.count(), responses.union(records.where("content_length = 0")).count()] == [3, 9, 6]
-    assert records.union(responses).count() == 12
+    uses = [responses, records, responses.union(records.where("content_length = 0")), records.union(responses)]
+    assert [use.count() for use in uses] == [3, 9, 6, 12]
 
 
 def test_unwanted_payloads_are_not_even_inflated(spark, tmp_path):
@@ -153,7 +153,8 @@ def test_files_roll_over_and_stay_hidden_until_the_commit(spark, table, tmp_path
     lost, aborted = (writer.write(iter(records.toArrow().to_batches())) for _ in range(2))
     writer.abort([aborted, None])
     write_warc(records, str(tmp_path), maxFileBytes=200, compression="none")
-    assert len(list(tmp_path.glob("part-*.warc"))) == 2 and [f.name for f in tmp_path.glob(".*")] == [f".{lost.names[0]}"]
+    assert len(list(tmp_path.glob("part-*.warc"))) == 2
+    assert [file.name for file in tmp_path.glob(".*")] == [f".{lost.names[0]}"]
     assert rows(read_warc(spark, str(tmp_path), columns=records.columns)) == rows(records)
 
 
