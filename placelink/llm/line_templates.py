@@ -48,7 +48,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     Blank lines stay, and so do null and empty texts. Long texts are read whole, repeated rows are treated
     alike, and no documents give no rows.
     """
-    owned = F.col("document") == F.col("first_document")
+    owned = F.col("document.text_hash") == F.col("first_document.text_hash")
     findings = recurring_lines(docs, tree).groupBy("document")
     findings = findings.agg(
         F.collect_set(F.when(owned, F.col("line_no"))).alias("owned"),

@@ -32,11 +32,11 @@ def brute_force(docs, tree=TemplateTree()):
     for doc_id, text in docs.items():
         for line in held[text]:
             holders[template(line)].add(doc_id)
-    first = {key: min(ids) for key, ids in holders.items() if len({docs[n] for n in ids}) >= tree.min_documents}
+    first = {key: docs[min(ids)] for key, ids in holders.items() if len({docs[n] for n in ids}) >= tree.min_documents}
     for doc_id, text in docs.items():
         lines = [(line, first.get(template(tokens(line)))) for line in text.split("\n")]
-        is_original = 2 * sum(len(line) for line, owner in lines if owner == doc_id) > len(text)
-        kept = [line for line, owner in lines if owner is None or (is_original and owner == doc_id)]
+        is_original = 2 * sum(len(line) for line, owner in lines if owner == text) > len(text)
+        kept = [line for line, owner in lines if owner is None or (is_original and owner == text)]
         yield doc_id, "\n".join(kept), len(lines) - len(kept)
 
 
@@ -61,7 +61,8 @@ def test_prose_that_merely_starts_alike_and_lines_of_few_documents_stay(docs_of)
 def test_copies_keep_their_content(docs_of):
     exact, near = prose("exact", 40), prose("near", 40)
     docs = [*((n, exact) for n in range(10)), *((n, f"{near}\n{prose(n, 3)}") for n in range(10, 20))]
-    expected = [*((*doc, 0) for doc in docs[:11]), *((n, prose(n, 3), 1) for n in range(11, 20))]
+    docs.insert(0, (99, docs[10][1]))
+    expected = [*((*doc, 0) for doc in docs[:12]), *((n, prose(n, 3), 1) for n in range(11, 20))]
     assert rows(drop_recurring_lines(docs_of(docs))) == rows(expected)
 
 
