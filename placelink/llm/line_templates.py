@@ -112,24 +112,24 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = tokens.where(~F.col("token").rlike(_FIELD)).drop("line")
     constants = tokens.groupBy(*place).agg(F.sum("n_documents").alias("support"))
     constants = constants.where(F.col("support") >= tree.min_documents).select(*place)
-    variable = attach(tokens, constants, place, "left_anti")
-    variable = variable.groupBy("wording").agg(F.collect_list("position").alias("rare"))
+    steady = attach(tokens, constants, place, "left_semi")
+    steady = steady.groupBy("wording").agg(F.collect_list("position").alias("steady"))
 
     def template(words: Column) -> Column:
-        rare = F.coalesce("rare", F.array())
-        steady = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), rare)
+        variable = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), "steady")
         slots = F.concat(
-            F.transform(rare, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
-            F.transform(steady, lambda at: F.struct(at.alias("at"), _masked(words[at]).alias("token"))),
+            F.transform(variable, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
+            F.transform("steady", lambda at: F.struct(at.alias("at"), words[at].alias("token"))),
         )
-        similar = F.size(steady) >= tree.min_similarity * F.size(words)
+        fields = F.filter(words, lambda token: token.rlike(_FIELD))
+        similar = F.size("steady") + F.size(fields) >= tree.min_similarity * F.size(words)
         return let(
             F.when(similar, F.sort_array(slots)["token"]),
             lambda general: F.when(F.exists(general, lambda token: token != WILDCARD), F.concat_ws(" ", general)),
         )
 
     generalised = F.coalesce(let(F.split("line", " "), template), "line").alias("template")
-    templates = wordings.join(variable, "wording", "left").select("wording", generalised)
+    templates = wordings.join(steady, "wording", "left").select("wording", generalised)
     return templates.withColumn("template_id", _digest("template"))
 
 
