@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ class Sum(NamedTuple):
 
 Term = float | Split | Sum
 
+Value = TypeVar("Value")
+
 
 def sum_in_halves(terms: Sequence[Term]) -> Term:
     """A sum bracketed so that its depth stays small for large models."""
@@ -42,37 +44,44 @@ def sum_in_halves(terms: Sequence[Term]) -> Term:
 
 def upper_bound(term: Term, limits: Mapping[str, float]) -> float:
     """The most that a term can be while no feature is negative and some stay below their ``limits``."""
-    if isinstance(term, Sum):
-        return upper_bound(term.left, limits) + upper_bound(term.right, limits)
-    if isinstance(term, Split):
-        below = upper_bound(term.below, limits) if term.cut > 0 else -math.inf
-        return max(below, upper_bound(term.above, limits)) if term.cut < limits.get(term.feature, math.inf) else below
-    return term
+
+    def bound(fork: Split | Sum, first: float, second: float) -> float:
+        if isinstance(fork, Sum):
+            return first + second
+        below = first if fork.cut > 0 else -math.inf
+        return max(below, second) if fork.cut < limits.get(fork.feature, math.inf) else below
+
+    return _fold(term, float, bound)
 
 
 def as_sql(term: Term) -> str:
     """The term as nested conditions."""
-    if isinstance(term, Sum):
-        return f"({as_sql(term.left)} + {as_sql(term.right)})"
-    if isinstance(term, Split):
-        return f"IF(`{term.feature}` < {as_sql(term.cut)}, {as_sql(term.below)}, {as_sql(term.above)})"
-    return f"{term!r}D" if math.isfinite(term) else f"double('{term}')"
+
+    def number(value: float) -> str:
+        return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+
+    def joined(fork: Split | Sum, first: str, second: str) -> str:
+        if isinstance(fork, Sum):
+            return f"({first} + {second})"
+        return f"IF(`{fork.feature}` < {number(fork.cut)}, {first}, {second})"
+
+    return _fold(term, number, joined)
 
 
 def as_array_walk(term: Term, features: Sequence[str]) -> Column:
     """The same value as ``as_sql``, bit for bit, from flat arrays that all rows of a batch walk together."""
     nodes: list[tuple[int, float, int, int]] = []
 
-    def flatten(term: Term) -> int:
-        if isinstance(term, Sum):
-            nodes.append((_SUM, 0.0, flatten(term.left), flatten(term.right)))
-        elif isinstance(term, Split):
-            nodes.append((features.index(term.feature), term.cut, flatten(term.below), flatten(term.above)))
-        else:
-            nodes.append((_WEIGHT, term, 0, 0))
+    def added(feature: int, number: float, first: int = 0, second: int = 0) -> int:
+        nodes.append((feature, number, first, second))
         return len(nodes) - 1
 
-    root = flatten(term)
+    def added_fork(fork: Split | Sum, first: int, second: int) -> int:
+        if isinstance(fork, Sum):
+            return added(_SUM, 0.0, first, second)
+        return added(features.index(fork.feature), fork.cut, first, second)
+
+    root = _fold(term, lambda weight: added(_WEIGHT, weight), added_fork)
     tested, numbers, firsts, seconds = map(np.array, zip(*nodes))
 
     def walk(start: int, values: np.ndarray) -> np.ndarray:
@@ -91,3 +100,22 @@ def as_array_walk(term: Term, features: Sequence[str]) -> Column:
         return pa.array(walk(root, np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])))
 
     return F.arrow_udf(tree_margins, "double")(*features)
+
+
+def _fold(
+    term: Term, of_weight: Callable[[float], Value], of_fork: Callable[[Split | Sum, Value, Value], Value]
+) -> Value:
+    """Combine a term from its weights upward. There is no recursion, so a tree may be of any depth."""
+    parts, waiting = [], [term]
+    while waiting:
+        parts.append(part := waiting.pop())
+        if isinstance(part, tuple):
+            waiting += part[-2:]
+    values: list[Value] = []
+    for part in reversed(parts):
+        if isinstance(part, tuple):
+            second = values.pop()
+            values.append(of_fork(part, values.pop(), second))
+        else:
+            values.append(of_weight(part))
+    return values.pop()

@@ -20,8 +20,9 @@ from placelink.operators.tree_terms import Split, Term, as_array_walk, as_sql, s
 from placelink.sources.tables import MODEL_TABLE, SCHEMAS, literal_table
 from placelink.specs import PassSpec
 
-# Up to this size a model is compiled into the query. A larger one travels as arrays, and gives the same scores.
+# Up to this size and depth a model is compiled into the query. Any other travels as arrays, with the same scores.
 MAX_INLINE_LEAVES = 2_000
+MAX_INLINE_DEPTH = 24
 
 
 class Condition(NamedTuple):
@@ -52,7 +53,8 @@ class TreeModel:
     def margin(self) -> Column:
         """A pair's log-odds of being a match: the summed weights of the leaves that apply."""
         features = sorted({test.feature for leaf in self.leaves for test in leaf.tests})
-        if len(self.leaves) > MAX_INLINE_LEAVES and features:
+        is_deep = any(len(leaf.tests) > MAX_INLINE_DEPTH for leaf in self.leaves)
+        if is_deep or (len(self.leaves) > MAX_INLINE_LEAVES and features):
             return as_array_walk(self._term, features)
         return F.expr(as_sql(self._term))
 
@@ -133,14 +135,22 @@ def _can_apply(row: Row, features: Sequence[str]) -> bool:
     )
 
 
-def _nested(leaves: Sequence[Leaf], depth: int = 0) -> Term:
+def _nested(leaves: Sequence[Leaf]) -> Term:
     """Nest leaves by their common tests, so that a pair walks one path instead of trying every leaf."""
-    terms: list[Term] = [leaf.weight for leaf in leaves if len(leaf.tests) == depth]
-    splits = defaultdict(lambda: {True: [], False: []})
-    for leaf in leaves:
-        if len(leaf.tests) > depth:
-            feature, cut, below = leaf.tests[depth]
-            splits[feature, cut][below].append(leaf)
-    for (feature, cut), sides in splits.items():
-        terms.append(Split(feature, cut, _nested(sides[True], depth + 1), _nested(sides[False], depth + 1)))
-    return sum_in_halves(terms)
+    # A branch is the leaves that share their first tests. Each split appends its two sides as further branches.
+    branches, shapes = [(leaves, 0)], []
+    for branch, depth in branches:
+        splits = defaultdict(lambda: {True: [], False: []})
+        for leaf in branch:
+            if len(leaf.tests) > depth:
+                feature, cut, below = leaf.tests[depth]
+                splits[feature, cut][below].append(leaf)
+        weights = [leaf.weight for leaf in branch if len(leaf.tests) == depth]
+        shapes.append((weights, {test: len(branches) + 2 * no for no, test in enumerate(splits)}))
+        branches += [(sides[below], depth + 1) for sides in splits.values() for below in (True, False)]
+
+    terms: dict[int, Term] = {}
+    for index, (weights, sides_at) in reversed(list(enumerate(shapes))):
+        forks = [Split(*test, terms[at], terms[at + 1]) for test, at in sides_at.items()]
+        terms[index] = sum_in_halves([*weights, *forks])
+    return terms[0]
