@@ -1,14 +1,49 @@
-"""Taking over a matcher that was trained outside Spark."""
+"""Match models in files of their own, such as those that were trained outside Spark."""
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
-from placelink.operators.trees import Condition, Leaf, TreeModel
+from placelink.operators.trees import Condition, Leaf, Matcher, TreeModel, load_matchers
+from placelink.sources.files import read_text, write_text
+from placelink.sources.tables import MODEL_TABLE
+from placelink.specs import ModelFile, PassSpec
+
+
+def open_matchers(spark: SparkSession, tables: Mapping[str, DataFrame], passes: Sequence[PassSpec]) -> list[Matcher]:
+    """Pair each pass with its model. The model table is opened only if some pass names no file."""
+    saved = [spec for spec in passes if spec.model_file is None]
+    from_table = iter(load_matchers(tables[MODEL_TABLE], saved) if saved else ())
+    return [
+        Matcher(spec, read_model(spark, spec.model_file, spec.features)) if spec.model_file else next(from_table)
+        for spec in passes
+    ]
+
+
+def write_model(spark: SparkSession, model: TreeModel, path: str) -> ModelFile:
+    """Write a model as one line of JSON per leaf. Every cut and weight reads back bit for bit."""
+    write_text(spark, path, "".join(f"{json.dumps(leaf._asdict())}\n" for leaf in model.leaves))
+    return ModelFile(path)
+
+
+def read_model(spark: SparkSession, file: ModelFile, features: Sequence[str]) -> TreeModel:
+    """The model in a file, of any size. One that tests anything but ``features`` is refused."""
+    text = read_text(spark, file.path)
+    if file.format == "xgboost":
+        return from_xgboost_dump(map(json.dumps, json.loads(text)), features, file.base_score)
+
+    def leaf(tree_no: int, tests: Sequence[Sequence], weight: float) -> Leaf:
+        return Leaf(tree_no, tuple(Condition(name, float(cut), below) for name, cut, below in tests), float(weight))
+
+    leaves = tuple(leaf(**json.loads(line)) for line in text.splitlines() if line.strip())
+    if unknown := {test.feature for leaf in leaves for test in leaf.tests}.difference(features):
+        raise ValueError(f"{file.path} tests {sorted(unknown)}, which are not among {features}")
+    return TreeModel(leaves)
 
 
 def from_xgboost_dump(trees: Iterable[str], features: Sequence[str], base_score: float = 0.5) -> TreeModel:
@@ -18,18 +53,21 @@ def from_xgboost_dump(trees: Iterable[str], features: Sequence[str], base_score:
     """
     names = {f"f{position}": feature for position, feature in enumerate(features)} | dict(zip(features, features))
 
-    def leaves(tree_no: int, node: dict, tests: tuple[Condition, ...]) -> Iterator[Leaf]:
-        if "leaf" in node:
-            yield Leaf(tree_no, tests, float(node["leaf"]))
-            return
-        if node["split"] not in names:
-            raise ValueError(f"the model tests {node['split']!r}, which is none of {features}")
-        for child in node["children"]:
-            test = Condition(names[node["split"]], _double_cut(node["split_condition"]), child["nodeid"] == node["yes"])
-            yield from leaves(tree_no, child, (*tests, test))
+    def leaves(tree_no: int, root: dict) -> Iterator[Leaf]:
+        waiting: list[tuple[dict, tuple[Condition, ...]]] = [(root, ())]
+        while waiting:
+            node, tests = waiting.pop()
+            if "leaf" in node:
+                yield Leaf(tree_no, tests, float(node["leaf"]))
+            elif node["split"] in names:
+                feature, cut = names[node["split"]], _double_cut(node["split_condition"])
+                for child in node["children"]:
+                    waiting.append((child, (*tests, Condition(feature, cut, child["nodeid"] == node["yes"]))))
+            else:
+                raise ValueError(f"the model tests {node['split']!r}, which is none of {features}")
 
     base = Leaf(0, (), math.log(base_score / (1 - base_score)))
-    return TreeModel((base, *(leaf for no, tree in enumerate(trees) for leaf in leaves(no, json.loads(tree), ()))))
+    return TreeModel((base, *(leaf for no, tree in enumerate(trees) for leaf in leaves(no, json.loads(tree)))))
 
 
 def _double_cut(cut: float) -> float:

@@ -7,15 +7,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placelink.learning.importing import open_matchers
 from placelink.logs import logger
 from placelink.operators.frames import union_all
 from placelink.operators.link import Cascade
 from placelink.operators.standardize import align_columns, externals_of, stack_feeds, standardize
 from placelink.operators.states import StateList, distinct_states
-from placelink.operators.trees import Matcher, load_matchers
+from placelink.operators.trees import Matcher
 from placelink.operators.verdicts import judged_pairs, labelled_examples
 from placelink.sources.scratch import materialize
-from placelink.sources.tables import LABEL_TABLE, MODEL_TABLE, open_tables
+from placelink.sources.tables import LABEL_TABLE, open_tables
 from placelink.specs import FEEDS, PASSES, REVIEWS, FeedSpec, PassSpec
 
 
@@ -63,8 +64,8 @@ class Linkage:
 
     @cached_property
     def matchers(self) -> list[Matcher]:
-        """The passes with their saved models."""
-        return load_matchers(self.tables[MODEL_TABLE], self.passes)
+        """The passes with their models, from the model table or from files."""
+        return open_matchers(self.states.frame.sparkSession, self.tables, self.passes)
 
     @cached_property
     def cascade(self) -> Cascade:

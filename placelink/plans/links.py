@@ -48,12 +48,25 @@ def score_relaxed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_strict_pass(spark: SparkSession, data_dir: str, spec: PassSpec = STRICT) -> DataFrame:
     """Link each external record to its most probable anchor at the same zip and house number."""
-    return _logged_links(spark, data_dir, [spec])
+    return _logged_linkage(spark, data_dir, [spec]).links
 
 
 def link_two_passes(spark: SparkSession, data_dir: str, passes: Sequence[PassSpec] = PASSES) -> DataFrame:
     """The strict links, and the relaxed links among the records that those leave over."""
-    return _logged_links(spark, data_dir, passes)
+    return _logged_linkage(spark, data_dir, passes).links
+
+
+def links_with_fields(
+    spark: SparkSession, data_dir: str, passes: Sequence[PassSpec], fields: Sequence[str], anchor_fields: Sequence[str]
+) -> DataFrame:
+    """The links of ``passes``, which may name model files, each with the clean fields chosen from either side.
+
+    The external record's ``fields`` keep their names, and the ``anchor_fields`` follow behind ``anchor_``. Nulls
+    and empty text are passed on as they are.
+    """
+    linkage = _logged_linkage(spark, data_dir, passes)
+    shown = dict.fromkeys([*linkage.links.columns, *fields, *(f"anchor_{field}" for field in anchor_fields)])
+    return with_records(linkage.links, linkage.records).select(*shown)
 
 
 def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +100,7 @@ def new_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Linkage.from_folder(spark, data_dir).prospects.select(*RECORD_KEY, *CONTACT_FIELDS, "lat", "lon")
 
 
-def _logged_links(spark: SparkSession, data_dir: str, passes: Sequence[PassSpec]) -> DataFrame:
+def _logged_linkage(spark: SparkSession, data_dir: str, passes: Sequence[PassSpec]) -> Linkage:
     linkage = Linkage(open_tables(spark, data_dir), passes=passes)
     log_match_counts(match_counts(linkage.links, linkage.cascade.leftovers, linkage.states.frame))
-    return linkage.links
+    return linkage

@@ -19,6 +19,7 @@ from placelink.specs import (
     Comparison,
     FeedSpec,
     Method,
+    ModelFile,
     PassSpec,
     Repair,
     Rescue,
@@ -109,5 +110,7 @@ def _pass(number: int, **values: Any) -> PassSpec:
         values["comparisons"] = tuple(Comparison(**c | {"method": Method(c["method"])}) for c in values["comparisons"])
     if "rescue" in values:
         values["rescue"] = None if values["rescue"] is False else Rescue(**values["rescue"])
+    if "model_file" in values:
+        values["model_file"] = ModelFile(**values["model_file"])
     preset = next((spec for spec in PASSES if spec.number == number), None)
     return replace(preset, **values) if preset else PassSpec(number, **values)

@@ -28,6 +28,16 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
         hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(moved, place, overwrite)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small file."""
+    file_system, located = locate(spark, path)
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the whole content of a small file."""
     file_system, located = locate(spark, path)

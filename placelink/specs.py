@@ -97,10 +97,29 @@ class Rescue:
     address_sim: float = 0.75
 
 
+@dataclass(frozen=True)
+class ModelFile:
+    """A model in a file of its own, on any file system that Spark reaches.
+
+    The format ``leaves`` is what ``write_model`` writes. ``xgboost`` is what ``Booster.dump_model`` writes as JSON,
+    which lacks the model's ``base_score``.
+    """
+
+    path: str
+    format: str = "leaves"
+    base_score: float = 0.5
+
+    def __post_init__(self) -> None:
+        if self.format not in ("leaves", "xgboost"):
+            raise ValueError(f"unknown model format {self.format!r}; choose 'leaves' or 'xgboost'")
+
+
 @dataclass(frozen=True)
 class PassSpec:
     """A linking pass: which records meet, how they are compared and which pairs are accepted.
 
+    Its model is that of ``model_file``, or else the one saved in the model table as ``model_version``.
+
     ``screened`` changes only the cost. It spends a little on each record to skip pairs whose names and
     addresses are too far apart to be accepted, which pays off when blocks are wide.
     """
@@ -112,6 +131,7 @@ class PassSpec:
     rescue: Rescue | None = None
     model_version: int = 1
     screened: bool = False
+    model_file: ModelFile | None = None
 
     def __post_init__(self) -> None:
         if "state" not in self.keys:
