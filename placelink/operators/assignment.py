@@ -17,7 +17,7 @@ from placelink.operators.link import accepted_pairs
 from placelink.operators.numbering import number_rows
 from placelink.operators.standardize import anchors_of
 from placelink.operators.trees import Matcher
-from placelink.sources.scratch import materialize
+from placelink.sources.scratch import materialize, release, scratch_scope
 from placelink.specs import PAIR_KEY, RECORD_KEY
 
 # About the most pairs of one block that a task settles in one step.
@@ -63,18 +63,22 @@ def assign_one_to_one(
 
     kept = []
     while not kept or not waiting.isEmpty():
-        offers = materialize(_offers(waiting, further_copies), "offers")
-        seated = offers.where("is_certain AND copy_id IS NOT NULL").select(*_KEPT)
-        contested = offers.where("is_contested")
-        if contested.isEmpty():
-            kept.append(seated)
-            break
-        placed = seated.selectExpr(*RECORD_KEY, "true AS is_placed")
-        queued = _with_leading(contested.join(placed, list(RECORD_KEY), "left"), max_step_pairs)
-        leading = queued.where("is_leading").select("block", "is_placed", *_KEPT)
-        in_order = leading.repartition("block").sortWithinPartitions("block", *_best_first())
-        kept.append(materialize(seated.union(in_order.mapInArrow(_keep_greedily, seated.schema)), "assigned"))
-        waiting = materialize(_still_free(queued.where("NOT is_leading").select(waiting.columns), kept[-1]), "pairs")
+        with scratch_scope(pairs.sparkSession) as keep:
+            offers = materialize(_offers(waiting, further_copies), "offers")
+            release(waiting)
+            seated = offers.where("is_certain AND copy_id IS NOT NULL").select(*_KEPT)
+            contested = offers.where("is_contested")
+            if contested.isEmpty():
+                keep(offers)
+                kept.append(seated)
+                break
+            placed = seated.selectExpr(*RECORD_KEY, "true AS is_placed")
+            queued = _with_leading(contested.join(placed, list(RECORD_KEY), "left"), max_step_pairs)
+            leading = queued.where("is_leading").select("block", "is_placed", *_KEPT)
+            in_order = leading.repartition("block").sortWithinPartitions("block", *_best_first())
+            kept.append(keep(materialize(seated.union(in_order.mapInArrow(_keep_greedily, seated.schema)), "assigned")))
+            later = queued.where("NOT is_leading").select(waiting.columns)
+            waiting = keep(materialize(_still_free(later, kept[-1]), "pairs"))
     return union_all(kept).selectExpr(*RECORD_KEY, "copy_id AS anchor_id", "probability")
 
 

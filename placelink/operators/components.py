@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.operators.frames import attach
-from placelink.sources.scratch import materialize
+from placelink.sources.scratch import materialize, release
 
 # Once contraction has left at most this many edges, one task is quicker than further shuffles.
 MAX_RESIDUAL_EDGES = 100_000
@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame, max_residual_edges: int = MAX_RESIDUA
     merges: list[DataFrame] = []
     while not merges or edges.count() > max_residual_edges:
         merges.append(materialize(_choose_targets(edges, seed=len(merges)), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        contracted = materialize(_contract(edges, merges[-1]), "edges")
+        release(edges)
+        edges = contracted
 
     labels = edges.coalesce(1).mapInArrow(_label_residue, edges.toDF("node", "component").schema)
     for merge in reversed(merges):

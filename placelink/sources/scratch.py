@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ from placelink.sources.files import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,28 +51,50 @@ def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -
     return folder
 
 
-def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None, repetitive: bool = False) -> DataFrame:
     """Compute a frame once, and return it as read from shared storage.
 
     Reading it in another session moves a micro-batch out of its stream's, which lacks adaptive execution.
+    Names and ids hardly repeat, so Parquet dictionaries are built only for ``repetitive`` values.
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, label)
-    # Names and ids hardly repeat, so building dictionaries for them is wasted work.
-    frame.write.option("parquet.enable.dictionary", False).parquet(folder, mode="append")
-    return spark.read.schema(frame.schema).parquet(folder)
+    frame.write.option("parquet.enable.dictionary", repetitive).parquet(folder, mode="append")
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free a result of ``materialize`` that nothing will read again. Any other frame is left alone."""
+    if folder := _folder_of.pop(stored, None):
+        _remove(stored.sparkSession, folder)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch folders made inside the block, so that a long-lived job does not pile them up."""
-    made: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch folders made inside the block, so that a long-lived job does not pile them up.
+
+    The block gets a function that hands one of its results of ``materialize`` over to the enclosing scope.
+    """
+    enclosing, made = _scoped_folders.get(), []
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(_folder_of[stored])
+        if enclosing is not None:
+            enclosing.append(_folder_of[stored])
+        return stored
+
     token = _scoped_folders.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scoped_folders.reset(token)
         for folder in made:
-            file_system, located = locate(spark, folder)
-            file_system.delete(located, True)
-            file_system.cancelDeleteOnExit(located)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, located = locate(spark, folder)
+    file_system.delete(located, True)
+    file_system.cancelDeleteOnExit(located)

@@ -3,7 +3,7 @@ from __future__ import annotations
 import functools
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 
 from placelink.plans.linkage import Linkage
 from placelink.session import build_session
+from placelink.sources.scratch import CHECKPOINT_SETTING
 from placelink.sources.tables import literal_table
 from placelink.sources.versioned import VersionedTable
 from placelink.specs import FEEDS
 from tests.messy_tables import messy_tables, write_tables
+from tests.support import session_setting
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +52,15 @@ def opened(monkeypatch) -> dict[str, set[str]]:
     return buckets
 
 
+@pytest.fixture
+def scratch_labels(spark, tmp_path_factory) -> Iterator[Callable[[], list[str]]]:
+    """Give the test a checkpoint folder of its own, and list the labels of the tables that are in it."""
+    folder = tmp_path_factory.mktemp("scratch")
+    with session_setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
+        with session_setting(spark, CHECKPOINT_SETTING, str(folder)):
+            yield lambda: sorted(path.name.partition("-")[0] for path in folder.iterdir())
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables, large enough to measure models on."""

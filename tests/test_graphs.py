@@ -21,17 +21,18 @@ def greedy(pairs):
 
 
 @pytest.mark.parametrize("max_residual_edges", [0, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_loop(table, max_residual_edges):
+def test_components_of_a_long_chain_a_star_and_a_loop(table, scratch_labels, max_residual_edges):
     edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1100)] + [(2000, 2000), (1, 0)]
     frame = table("a int, b int", edges).selectExpr("struct(a AS id) a", "struct(b AS id) b")
     found = {}
     for node, component in connected_components(frame, max_residual_edges).collect():
         found.setdefault(component, []).append(node.id)
     assert sorted(map(sorted, found.values())) == [list(range(151)), list(range(1000, 1100)), [2000]]
+    assert scratch_labels().count("edges") == 1
 
 
 @pytest.mark.parametrize("max_step_pairs", [12, 10_000])
-def test_assignment_equals_one_greedy_pass(table, max_step_pairs):
+def test_assignment_equals_one_greedy_pass(table, scratch_labels, max_step_pairs):
     chance = random.Random(0)
     pairs = [
         (state, source, f"r{record}", f"a{anchor}", chance.choice([0.91, 0.95, 0.99]))
@@ -41,6 +42,7 @@ def test_assignment_equals_one_greedy_pass(table, max_step_pairs):
         for anchor in chance.sample(range(9), 5)
     ]
     assert_same_rows(assign_one_to_one(table(PAIR_SCHEMA, pairs), ["state"], max_step_pairs), greedy(pairs))
+    assert [label for label in scratch_labels() if label != "assigned"] in (["offers"], ["pairs"])
 
 
 def test_one_to_one_links_on_messy_tables(spark, messy_dir):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from placelink.parallel import map_concurrently
-from placelink.sources.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize, scratch_scope
+from placelink.sources.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize, release, scratch_scope
 from placelink.sources.versioned import VersionedTable
 from tests.support import rows, session_setting
 
@@ -101,6 +101,26 @@ def test_scratch_goes_to_the_named_folder_and_a_scope_frees_only_its_own(spark,
     assert lasting.count() == 3
 
 
+def test_a_kept_table_lasts_as_long_as_the_enclosing_scope(spark, scratch_labels):
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            kept = keep(materialize(materialize(spark.range(3), "passing"), "kept"))
+        assert (scratch_labels(), kept.count()) == (["kept"], 3)
+    assert scratch_labels() == []
+
+
+def test_release_frees_a_stored_table_but_no_input_or_view(spark, tmp_path, scratch_labels):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    stored = materialize(given, "stored")
+    release(given)
+    release(stored.where("id > 0"))
+    assert (given.count(), stored.count()) == (3, 3)
+    release(stored)
+    release(stored)
+    assert scratch_labels() == []
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
