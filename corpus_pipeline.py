@@ -16,7 +16,7 @@ from placelink.llm.line_templates import drop_recurring_lines
 from placelink.llm.quality import judge_quality
 from placelink.llm.simhash import drop_near_duplicates
 from placelink.llm.tables import read_table
-from placelink.sources.scratch import scratch_folder, scratch_scope
+from placelink.sources.scratch import materialize, release, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,13 +63,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. No documents give no rows.
 
     Each stage's result is written as Parquet to the shared checkpoint folder and read again, so a lost executor
-    repeats part of one stage at most. A stage's own intermediate tables are freed when it ends.
+    repeats part of one stage at most. When a stage ends, its intermediate tables and its predecessor's result are
+    freed, so the folder never holds the results of more than two stages.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(folder, mode="append")
-        docs = spark.read.schema(result.schema).parquet(folder)
+        with scratch_scope(spark) as keep:
+            result = keep(materialize(stage(spark, docs, sf_dir), name, repetitive=True))
+        release(docs)
+        docs = result
     return docs

@@ -57,5 +57,6 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, table,
     assert schemas == [table(SCHEMAS["documents"], []).dtypes] * 5
 
 
-def test_no_documents(spark, table, tmp_path):
+def test_no_documents_give_no_rows_and_only_the_last_result_stays_stored(spark, table, tmp_path, scratch_labels):
     assert run_on(spark, table, tmp_path, [], []).count() == 0
+    assert scratch_labels() == ["sentencepiece_encoding"]
