@@ -15,6 +15,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelink.llm.columns import let
 from placelink.llm.piece_model import BYTE_CODES, PieceModel
 from placelink.sources.tables import literal_table
 
@@ -24,9 +25,8 @@ _UNKNOWN_PENALTY = 10.0
 # Substrings of this length and more are tried only in the lengths of pieces that begin as they do.
 _STEM_CHARS = 4
 
-# The ``winners`` of a position are the edges that have led there in turn, the present one first.
-_WINNERS = "array<struct<end: int, length: int, score: float, code: binary>>"
-_STATE = f"struct<paths: array<struct<codes: binary, score: double, winners: {_WINNERS}>>, winners: {_WINNERS}>"
+# A path also has the ``lengths`` and ``scores`` of the edges that have led to its end in turn, its own last one first.
+_PATHS = "array<struct<codes: binary, score: double, lengths: array<int>, scores: array<float>>>"
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -58,8 +58,9 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         F.coalesce("score", unknown_score).alias("score"),
         F.coalesce("code", byte_codes).alias("code"),
     )
-    by_word = edges.groupBy(*words.drop("word").columns)
-    return by_word.agg(_viterbi(F.sort_array(F.collect_list(edge)), longest, model.is_bpe).alias("codes"))
+    by_word = edges.withColumn("edge", edge).groupBy(*words.drop("word").columns)
+    positions = let(F.sort_array(F.collect_list("edge")), _by_position)
+    return by_word.agg(_viterbi(positions, longest, model.is_bpe).alias("codes"))
 
 
 def _stems(spark: SparkSession, model: PieceModel) -> DataFrame:
@@ -70,51 +71,67 @@ def _stems(spark: SparkSession, model: PieceModel) -> DataFrame:
     return literal_table(spark, zip(lengths, map(sorted, lengths.values())), "stem string, lengths array<int>")
 
 
-def _viterbi(edges: Column, longest: int, is_bpe: bool) -> Column:
-    """Fold edges, ordered by end and length, over the best ``paths`` to the latest positions, the nearest first.
+def _by_position(edges: Column) -> Column:
+    """Cut edges, ordered by end and length, into an array per end. Each begins with the edge of one character."""
 
-    Every position has an edge of one character, which settles the position before it and is the first winner
-    of its own. Each longer edge then challenges the present winner.
+    def cut(firsts: Column) -> Column:
+        def arriving(first: Column, position: Column) -> Column:
+            last = F.coalesce(F.get(firsts, position + 1), F.size(edges)) - 1
+            return F.transform(F.sequence(first, last), lambda at: edges[at])
+
+        return F.transform(firsts, arriving)
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(edges) - 1), lambda at: edges[at]["length"] == 1), cut)
+
+
+def _viterbi(positions: Column, longest: int, is_bpe: bool) -> Column:
+    """Fold the positions over the best ``paths`` to the latest ones, the nearest first.
+
+    The edge of one character is a position's first winner, and each longer edge challenges the present one.
+    Spark copies a fold's whole state at every step, so that contest is an inner fold over the ``winners`` alone.
     """
     beats = _merges_earlier if is_bpe else _scores_higher
 
-    def best_path(state: Column) -> Column:
-        last = state["winners"][0]
-        codes = F.concat(_path_before(state, last)["codes"], last["code"]).alias("codes")
-        return F.struct(codes, _score_through(state, last).alias("score"), state["winners"].alias("winners"))
+    def advance(paths: Column, arriving: Column) -> Column:
+        def challenge(winners: Column, edge: Column) -> Column:
+            opened = F.when(edge["length"] == 1, F.array(edge))
+            return opened.when(beats(paths, winners[0], edge), F.array_prepend(winners, edge)).otherwise(winners)
+
+        def settle(winners: Column) -> Column:
+            best = F.struct(
+                F.concat(_path_before(paths, winners[0])["codes"], winners[0]["code"]).alias("codes"),
+                _score_through(paths, winners[0]).alias("score"),
+                winners["length"].alias("lengths"),
+                winners["score"].alias("scores"),
+            )
+            in_reach = F.when(F.size(paths) <= longest, paths).otherwise(F.slice(paths, 1, longest))
+            return F.array_prepend(in_reach, best)
 
-    def step(state: Column, edge: Column) -> Column:
-        paths = state["paths"]
-        in_reach = F.when(F.size(paths) < 2 * longest, paths).otherwise(F.slice(paths, 1, longest))
-        advanced = F.struct(F.array_prepend(in_reach, best_path(state)).alias("paths"), F.array(edge).alias("winners"))
-        overtaken = F.struct(paths.alias("paths"), F.array_prepend(state["winners"], edge).alias("winners"))
-        return F.when(edge["length"] == 1, advanced).when(beats(state, edge), overtaken).otherwise(state)
+        return F.aggregate(arriving, arriving, challenge, settle)
 
-    nothing = F.array(F.struct(F.lit(0), F.lit(1), F.lit(0.0), F.lit(b"")))
-    start = F.struct(F.array(F.struct(F.lit(b""), F.lit(0.0), nothing)), nothing).cast(_STATE)
-    return F.aggregate(edges, start, step, lambda state: best_path(state)["codes"])
+    start = F.array(F.struct(F.lit(b""), F.lit(0.0), F.lit([1]), F.lit([0.0]))).cast(_PATHS)
+    return F.aggregate(positions, start, advance, lambda paths: paths[0]["codes"])
 
 
-def _path_before(state: Column, edge: Column) -> Column:
-    return F.element_at(state["paths"], edge["length"])
+def _path_before(paths: Column, edge: Column) -> Column:
+    return F.element_at(paths, edge["length"])
 
 
-def _score_through(state: Column, edge: Column) -> Column:
-    return _path_before(state, edge)["score"] + edge["score"]
+def _score_through(paths: Column, edge: Column) -> Column:
+    return _path_before(paths, edge)["score"] + edge["score"]
 
 
-def _scores_higher(state: Column, edge: Column) -> Column:
+def _scores_higher(paths: Column, winner: Column, edge: Column) -> Column:
     """On a tie the longer last piece wins."""
-    return _score_through(state, edge) >= _score_through(state, state["winners"][0])
+    return _score_through(paths, edge) >= _score_through(paths, winner)
 
 
-def _merges_earlier(state: Column, edge: Column) -> Column:
+def _merges_earlier(paths: Column, winner: Column, edge: Column) -> Column:
     """Whether the edge merges the present winner with a left neighbour that is still free at the edge's rank.
 
     That neighbour is the last piece of the path before, or an earlier winner there that was merged into the next
     only at a later rank. Of equal ranks the leftmost merges first.
     """
-    last = state["winners"][0]
-    neighbours, needed = _path_before(state, last)["winners"], edge["length"] - last["length"]
-    absorbing = F.get(neighbours, F.array_position(neighbours["length"], needed).cast("int") - 2)
-    return (neighbours[0]["length"] == needed) | (absorbing["score"] < edge["score"])
+    before, needed = _path_before(paths, winner), edge["length"] - winner["length"]
+    absorbed_at = F.get(before["scores"], F.array_position(before["lengths"], needed).cast("int") - 2)
+    return (before["lengths"][0] == needed) | (absorbed_at < edge["score"])
