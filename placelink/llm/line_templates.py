@@ -4,6 +4,8 @@ The tree's levels are a line's token count and then its leading tokens. Within a
 if it looks like a number, address or link, or if few documents have it in that place. What remains is the line's
 template, such as ``Posted by <*> on <*>``. Unlike in Drain, which reads one line after the other, templates come
 from counts, so they do not depend on the order of the rows and no leaf is ever gathered in one task.
+
+Lines too long to recur by chance are also counted word for word, by their digest, and found in as few as two documents.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from placelink.llm.columns import WORD, let, lines_of, one_to, sum_of, words_of
 from placelink.llm.frames import document_key, sift, with_findings
-from placelink.operators.frames import attach, evaluated_once
+from placelink.operators.frames import attach, evaluated_once, union_all
 from placelink.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -28,12 +30,14 @@ class TemplateTree:
     """How lines are parsed, and from how many documents on a template is boilerplate.
 
     ``min_similarity`` is the share of its tokens that a line must have in common with other lines of its leaf.
-    A line below it, or without any constant token, is its own template.
+    A line below it, or without any constant token, is its own template. A line of ``passage_tokens`` tokens or more
+    is a passage: two documents that have it word for word are taken to share it, rather than to agree by chance.
     """
 
     leading_tokens: int = 2
     min_similarity: float = 0.75
     min_documents: int = 5
+    passage_tokens: int = 5
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -43,13 +47,15 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
     Documents with equal texts count as one, so whole copies are left to document dedup. Near copies do make each
     other's lines recur. For their content to survive, the first document (by id, nulls last, then by a hash of the
-    text) to have a template keeps such lines if they make up most of its text.
+    text) to have a template keeps such lines if they make up most of its text. A passage in too few documents to be
+    boilerplate always stays in the first of them, and goes from the others.
 
     Blank lines stay, and so do null and empty texts. Long texts are read whole, repeated rows are treated
     alike, and no documents give no rows.
     """
     owned = F.col("document.text_hash") == F.col("first_document.text_hash")
-    findings = recurring_lines(docs, tree).groupBy("document")
+    boilerplate = F.col("n_documents") >= tree.min_documents
+    findings = recurring_lines(docs, tree).where(boilerplate | ~owned).groupBy("document")
     findings = findings.agg(
         F.collect_set(F.when(owned, F.col("line_no"))).alias("owned"),
         F.collect_set(F.when(~owned, F.col("line_no"))).alias("borrowed"),
@@ -75,34 +81,49 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Each line (``document``, ``line_no`` from 1) with a recurring ``template``, its ``n_documents`` and the first."""
+    """Each line (``document``, ``line_no`` from 1) with a recurring ``template``, its ``n_documents`` and the first.
+
+    A shared passage that is not boilerplate is its own template, with fewer than ``min_documents`` documents.
+    """
     lines = _parsed_lines(docs, tree)
     distinct_texts = F.count_distinct("document.text_hash").alias("n_documents")
-    recurs = F.col("n_documents") >= tree.min_documents
-
-    # No template is in more documents than its leaf, so most lines are cleared by their leaf's hash alone.
-    leaves = materialize(lines.groupBy("leaf").agg(distinct_texts).where(recurs).select("leaf"), "leaves")
+    recurs = F.col("n_documents") >= F.when(F.col("verbatim"), 2).otherwise(tree.min_documents)
+
+    # No template is in more documents than its leaf, so hashes alone clear a small leaf without a shared passage.
+    counted = F.when(F.col("is_passage"), F.lit([False, True])).otherwise(F.lit([False]))
+    hashes = lines.select("document", "leaf", F.xxhash64("line").alias("line_hash"), counted.alias("counted"))
+    hashes = hashes.withColumn("verbatim", F.explode("counted"))
+    leaves = hashes.groupBy("leaf", "verbatim", F.when(F.col("verbatim"), F.col("line_hash"))).agg(distinct_texts)
+    leaves = materialize(leaves.where(recurs).select("leaf").distinct(), "leaves")
     suspects = sift(lines, leaves, "leaf").join(leaves, "leaf", "left_semi")
     suspects = materialize(suspects.withColumn("wording", _digest("line")), "lines")
 
-    wordings = suspects.groupBy("leaf", "wording", "line").agg(distinct_texts)
-    templates = materialize(_templates(materialize(wordings, "wordings"), tree), "templates")
-    uses = suspects.select("document", "line_no", "wording").join(templates.drop("template"), "wording")
-    uses = materialize(uses.drop("wording"), "uses")
+    wordings = materialize(suspects.groupBy("leaf", "wording", "line", "is_passage").agg(distinct_texts), "wordings")
+    passages = wordings.where("is_passage AND n_documents > 1").select("wording", F.col("line").alias("template"))
+    templates = _templates(wordings, tree).withColumn("verbatim", F.lit(False))
+    templates = union_all([templates, passages.withColumn("verbatim", F.lit(True))])
+    templates = materialize(templates.withColumn("template_id", _digest("template")), "templates")
+    places = suspects.select("document", "line_no", "wording")
+    uses = materialize(places.join(templates, "wording").select("document", "template_id", "verbatim"), "uses")
 
     first = F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"].alias("first_document")
-    recurring = uses.groupBy("template_id").agg(distinct_texts, first).where(recurs)
-    recurring = recurring.join(templates.select("template_id", "template").distinct(), "template_id")
-    return attach(uses, recurring, ["template_id"]).drop("template_id")
+    recurring = uses.groupBy("template_id", "verbatim").agg(distinct_texts, first).where(recurs)
+    preferred = F.min(F.struct("verbatim", "n_documents", "first_document", "template")).alias("match")
+    matches = attach(templates, recurring, ["template_id", "verbatim"])
+    matches = materialize(matches.drop("template_id"), "matches").groupBy("wording").agg(preferred)
+    matches = matches.select("wording", "match.n_documents", "match.first_document", "match.template")
+    return attach(places, matches, ["wording"]).drop("wording")
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``line`` with a token, singly spaced, and a hash of the path to its ``leaf``."""
+    """Each ``line`` with a token, singly spaced, a hash of the path to its ``leaf``, and whether it ``is_passage``."""
     lines = docs.select(document_key(), "text").select("document", F.posexplode(lines_of(F.col("text"))))
     lines = lines.where(F.col("col").rlike(WORD)).withColumn("tokens", evaluated_once(words_of(F.col("col"))))
     path = [F.size("tokens"), *(_masked(F.get("tokens", depth)) for depth in range(tree.leading_tokens))]
     leaf = evaluated_once(F.xxhash64(*path)).alias("leaf")
-    return lines.select("document", F.expr("pos + 1 AS line_no"), leaf, F.concat_ws(" ", "tokens").alias("line"))
+    line = F.concat_ws(" ", "tokens").alias("line")
+    is_passage = (F.size("tokens") >= tree.passage_tokens).alias("is_passage")
+    return lines.select("document", F.expr("pos + 1 AS line_no"), leaf, line, is_passage)
 
 
 def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -129,8 +150,7 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
         )
 
     generalised = F.coalesce(let(F.split("line", " "), template), "line").alias("template")
-    templates = wordings.join(steady, "wording", "left").select("wording", generalised)
-    return templates.withColumn("template_id", _digest("template"))
+    return wordings.join(steady, "wording", "left").select("wording", generalised)
 
 
 def _masked(token: Column) -> Column:

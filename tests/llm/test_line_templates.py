@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -28,15 +29,18 @@ def brute_force(docs, tree=TemplateTree()):
         general = tuple("<*>" if is_rare or is_field(token) else token for token, is_rare in zip(line, rare))
         return general if rare.count(False) >= tree.min_similarity * len(line) and set(general) != {"<*>"} else line
 
-    holders = defaultdict(set)
+    holders, verbatim = defaultdict(set), defaultdict(set)
     for doc_id, text in docs.items():
         for line in held[text]:
             holders[template(line)].add(doc_id)
+            verbatim[line].add(doc_id)
     first = {key: docs[min(ids)] for key, ids in holders.items() if len({docs[n] for n in ids}) >= tree.min_documents}
+    source = {line: docs[min(ids)] for line, ids in verbatim.items() if len(line) >= tree.passage_tokens}
     for doc_id, text in docs.items():
         lines = [(line, first.get(template(tokens(line)))) for line in text.split("\n")]
         is_original = 2 * sum(len(line) for line, owner in lines if owner == text) > len(text)
-        kept = [line for line, owner in lines if owner is None or (is_original and owner == text)]
+        own = [(line, owner) for line, owner in lines if owner or source.get(tokens(line), text) == text]
+        kept = [line for line, owner in own if owner is None or (is_original and owner == text)]
         yield doc_id, "\n".join(kept), len(lines) - len(kept)
 
 
@@ -58,6 +62,18 @@ def test_prose_that_merely_starts_alike_and_lines_of_few_documents_stay(docs_of)
     assert rows(drop_recurring_lines(docs_of(texts))) == rows((n, text, 0) for n, text in enumerate(texts))
 
 
+def test_a_passage_of_few_documents_stays_only_in_the_first(docs_of):
+    docs, expected = [], []
+    for length, holders in product((4, 5, 24, 60), (2, 3, 4)):
+        passage = prose((length, holders), length)
+        for nth in range(holders):
+            doc_id, body = len(docs), prose(len(docs), 200)
+            text = body + "\n" + passage.replace(" ", " " * (nth + 1))
+            docs.append((doc_id, text))
+            expected.append((doc_id, body, 1) if nth and length >= 5 else (doc_id, text, 0))
+    assert rows(drop_recurring_lines(docs_of(docs[::-1]))) == rows(expected)
+
+
 def test_copies_keep_their_content(docs_of):
     exact, near = prose("exact", 40), prose("near", 40)
     docs = [*((n, exact) for n in range(10)), *((n, f"{near}\n{prose(n, 3)}") for n in range(10, 20))]
