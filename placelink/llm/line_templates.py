@@ -1,15 +1,17 @@
 """Line dedup with a log-template tree of fixed depth, after Drain (He, Zhu, Zheng and Lyu, ICWS 2017).
 
 The tree's levels are a line's token count and then its leading tokens. Within a leaf, a token is a variable field
-if it looks like a number, address or link, or if few documents have it in that place. What remains is the line's
-template, such as ``Posted by <*> on <*>``. Unlike in Drain, which reads one line after the other, templates come
-from counts, so they do not depend on the order of the rows and no leaf is ever gathered in one task.
+if it looks like a number, address or link, or if few documents have it in that place. So is one that is rarer, or
+whose place has more values, than the rest of its line, which finds fields of words in a leaf of any size. What
+remains is the line's template, such as ``Posted by <*> on <*>``. Unlike in Drain, which reads one line after the other,
+templates come from counts, so they do not depend on the order of the rows and no leaf is ever gathered in one task.
 
 Lines too long to recur by chance are also counted word for word, by their digest, and found in as few as two documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -83,7 +85,8 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each line (``document``, ``line_no`` from 1) with a recurring ``template``, its ``n_documents`` and the first.
 
-    A shared passage that is not boilerplate is its own template, with fewer than ``min_documents`` documents.
+    A line that can be read as several recurring templates is listed once. A shared passage that is not boilerplate
+    is its own template, with fewer than ``min_documents`` documents.
     """
     lines = _parsed_lines(docs, tree)
     distinct_texts = F.count_distinct("document.text_hash").alias("n_documents")
@@ -108,9 +111,8 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 
     first = F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"].alias("first_document")
     recurring = uses.groupBy("template_id", "verbatim").agg(distinct_texts, first).where(recurs)
-    preferred = F.min(F.struct("verbatim", "n_documents", "first_document", "template")).alias("match")
-    matches = attach(templates, recurring, ["template_id", "verbatim"])
-    matches = materialize(matches.drop("template_id"), "matches").groupBy("wording").agg(preferred)
+    preferred = F.min(F.struct("verbatim", "choice", "n_documents", "first_document", "template")).alias("match")
+    matches = attach(templates, recurring, ["template_id", "verbatim"]).groupBy("wording").agg(preferred)
     matches = matches.select("wording", "match.n_documents", "match.first_document", "match.template")
     return attach(places, matches, ["wording"]).drop("wording")
 
@@ -127,30 +129,49 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct wording, from the number of documents with each token in each place."""
+    """Up to three readings of each distinct wording as a ``template``, numbered by ``choice``.
+
+    A token is steady if ``min_documents`` documents have it in its place, as in a large leaf even a field's values
+    are. So the first two readings keep only as many steady tokens as ``min_similarity`` needs, and those that tie
+    with them: the tokens of the most documents, or of the places with the fewest steady values. The last keeps all.
+    """
     place = ["leaf", "position", "token"]
     tokens = wordings.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
     tokens = tokens.where(~F.col("token").rlike(_FIELD)).drop("line")
-    constants = tokens.groupBy(*place).agg(F.sum("n_documents").alias("support"))
-    constants = constants.where(F.col("support") >= tree.min_documents).select(*place)
-    steady = attach(tokens, constants, place, "left_semi")
-    steady = steady.groupBy("wording").agg(F.collect_list("position").alias("steady"))
-
-    def template(words: Column) -> Column:
-        variable = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), "steady")
+    common = tokens.groupBy(*place).agg(F.sum("n_documents").alias("support"))
+    common = materialize(common.where(F.col("support") >= tree.min_documents), "common")
+    variety = common.groupBy("leaf", "position").agg(F.count("*").alias("variety"))
+    steady = attach(tokens, attach(common, variety, ["leaf", "position"]), place)
+    steady = steady.groupBy("wording").agg(F.collect_list(F.struct("position", "support", "variety")).alias("steady"))
+
+    def template(words: Column, constant: Column) -> Column:
+        variable = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), constant)
         slots = F.concat(
             F.transform(variable, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
-            F.transform("steady", lambda at: F.struct(at.alias("at"), words[at].alias("token"))),
+            F.transform(constant, lambda at: F.struct(at.alias("at"), words[at].alias("token"))),
         )
-        fields = F.filter(words, lambda token: token.rlike(_FIELD))
-        similar = F.size("steady") + F.size(fields) >= tree.min_similarity * F.size(words)
         return let(
-            F.when(similar, F.sort_array(slots)["token"]),
+            F.sort_array(slots)["token"],
             lambda general: F.when(F.exists(general, lambda token: token != WILDCARD), F.concat_ws(" ", general)),
         )
 
-    generalised = F.coalesce(let(F.split("line", " "), template), "line").alias("template")
-    return wordings.join(steady, "wording", "left").select("wording", generalised)
+    def firmest(needed: Column, firmness: Callable[[Column], Column]) -> Column:
+        level = F.element_at(F.sort_array(F.transform("steady", firmness), asc=False), needed)
+        return let(level, lambda least: F.filter("steady", lambda token: firmness(token) >= least)["position"])
+
+    def readings(words: Column) -> Column:
+        def generalised(needed: Column) -> Column:
+            by_support = firmest(needed, lambda token: token["support"])
+            by_variety = firmest(needed, lambda token: -token["variety"])
+            constants = F.array_distinct(F.array(by_support, by_variety, F.col("steady.position")))
+            found = F.transform(constants, lambda constant: F.coalesce(template(words, constant), "line"))
+            return F.when(F.array_size("steady") >= needed, found)
+
+        fields = F.size(F.filter(words, lambda token: token.rlike(_FIELD)))
+        return let(F.greatest(F.ceil(tree.min_similarity * F.size(words)) - fields, F.lit(1)).cast("int"), generalised)
+
+    choices = F.coalesce(let(F.split("line", " "), readings), F.array("line"))
+    return wordings.join(steady, "wording", "left").select("wording", F.posexplode(choices).alias("choice", "template"))
 
 
 def _masked(token: Column) -> Column:

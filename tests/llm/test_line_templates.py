@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from placelink.llm import jobs
 from placelink.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
@@ -24,20 +25,31 @@ def brute_force(docs, tree=TemplateTree()):
     held = {text: set(filter(None, map(tokens, text.split("\n")))) for text in docs.values()}
     support = Counter((leaf(line), *place) for lines in held.values() for line in lines for place in enumerate(line))
 
-    def template(line):
-        rare = [not is_field(t) and support[leaf(line), at, t] < tree.min_documents for at, t in enumerate(line)]
-        general = tuple("<*>" if is_rare or is_field(token) else token for token, is_rare in zip(line, rare))
-        return general if rare.count(False) >= tree.min_similarity * len(line) and set(general) != {"<*>"} else line
+    common = {place for place, count in support.items() if count >= tree.min_documents and not is_field(place[2])}
+    variety = Counter(place[:2] for place in common)
+
+    def templates(line):
+        steady = [at for at, token in enumerate(line) if (leaf(line), at, token) in common]
+        fields = sum(1 for token in line if is_field(token))
+        for score in (lambda at: support[leaf(line), at, line[at]], lambda at: -variety[leaf(line), at], lambda at: 0):
+            levels = sorted(set(map(score, steady)), reverse=True)
+            growing = ({at for at in steady if score(at) >= level} for level in levels)
+            constant = next((ats for ats in growing if len(ats) + fields >= tree.min_similarity * len(line)), None)
+            yield tuple(token if at in constant else "<*>" for at, token in enumerate(line)) if constant else line
+
+    def owner_of(line):
+        return next((first[template] for template in templates(tokens(line)) if template in first), None)
 
     holders, verbatim = defaultdict(set), defaultdict(set)
     for doc_id, text in docs.items():
         for line in held[text]:
-            holders[template(line)].add(doc_id)
+            for template in templates(line):
+                holders[template].add(doc_id)
             verbatim[line].add(doc_id)
     first = {key: docs[min(ids)] for key, ids in holders.items() if len({docs[n] for n in ids}) >= tree.min_documents}
     source = {line: docs[min(ids)] for line, ids in verbatim.items() if len(line) >= tree.passage_tokens}
     for doc_id, text in docs.items():
-        lines = [(line, first.get(template(tokens(line)))) for line in text.split("\n")]
+        lines = [(line, owner_of(line)) for line in text.split("\n")]
         is_original = 2 * sum(len(line) for line, owner in lines if owner == text) > len(text)
         own = [(line, owner) for line, owner in lines if owner or source.get(tokens(line), text) == text]
         kept = [line for line, owner in own if owner is None or (is_original and owner == text)]
@@ -56,6 +68,36 @@ def test_variable_fields_are_generalised(docs_of):
     assert rows(drop_recurring_lines(docs)) == bodies
 
 
+def bylined_pages(spark, count):
+    """Made-up pages of a one-word body and a footer that names one of 1,000 authors and one of 1,000 topics."""
+
+    def word(number):
+        return F.translate(number.cast("string"), "0123456789", "abcdefghij")
+
+    author, topic = (word(F.pmod(F.xxhash64("id", F.lit(field)), F.lit(1000))) for field in ("author", "topic"))
+    body = F.rpad(word(F.col("id")), 80, "z")
+    text = F.format_string("%s\nPosted by %s in the %s section of our site", body, author, topic)
+    return spark.range(count).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+
+def assert_only_first_lines_stay(docs):
+    cleaned = drop_recurring_lines(docs.withColumn("body", F.substring_index("text", "\n", 1)))
+    assert cleaned.where("text = body AND n_lines_dropped = 1").count() == docs.count()
+
+
+@pytest.mark.parametrize("count", [1000, 100_000])
+def test_fields_of_words_are_generalised_in_a_leaf_of_any_size(spark, count):
+    assert_only_first_lines_stay(bylined_pages(spark, count))
+
+
+def test_rare_templates_are_found_in_the_leaf_of_a_widespread_one(spark, docs_of):
+    # Made-up footers. The first has the same authors in the same place as the widespread one.
+    footers = [f"Posted by b{letter} with kind permission from its rights holder" for letter in "abcde"]
+    footers += [f"Posted by staff on day {day} after a careful look" for day in range(5)]
+    rare = docs_of([(-n, f"{prose(n, 20)}\n{footer}") for n, footer in enumerate(footers, 1)])
+    assert_only_first_lines_stay(bylined_pages(spark, 20_000).union(rare))
+
+
 def test_prose_that_merely_starts_alike_and_lines_of_few_documents_stay(docs_of):
     texts = [f"It was {prose(n, 6)}" for n in range(20)]
     texts += [f"{prose(n, 9)}\nrare footer\nrare footer" for n in range(4)]
