@@ -30,17 +30,24 @@ _RARER_CLASSES = {
 _CLASS_COUNT = len(_RARER_CLASSES) + 3
 
 _SYMBOL = "[#*$%&|<>]"
-_REFERENCES = "array<struct<lang string, class_shares array<double>, words array<string>, word_shares array<double>>>"
+_REFERENCES = (
+    "array<struct<lang string, class_shares array<double>, words array<string>, word_shares array<double>, "
+    "is_scant boolean>>"
+)
 
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's shares of the character classes, and of its common ``words`` among all its words."""
+    """A language's shares of the character classes, and of its common ``words`` among all its words.
+
+    One that ``is_scant`` rests on too little text to vouch for others, and serves only documents of its own ``lang``.
+    """
 
     lang: str
     class_shares: list[float]
     words: list[str]
     word_shares: list[float]
+    is_scant: bool = False
 
 
 @dataclass(frozen=True)
@@ -59,10 +66,10 @@ class QualityRules:
 def fit_references(
     docs: DataFrame, common_words: int = 24, word_length: int = 6, min_words: int = 1000
 ) -> list[Reference]:
-    """Count a reference over all texts of each ``lang`` that has at least ``min_words`` words.
+    """Count a reference over all texts of each ``lang``; with fewer than ``min_words`` words it is scant.
 
     Its common words are the most frequent ones of up to ``word_length`` characters, as written; ties go by
-    spelling. Rows without text or language teach nothing.
+    spelling. All its other words are counted in one further bin. Rows without text or language teach nothing.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     classes = labelled.select("lang", F.posexplode(_class_counts(F.col("text"))).alias("class", "count"))
@@ -80,10 +87,10 @@ def fit_references(
 
     references = []
     for lang, (total, *words), class_counts in collect_languages(common.join(classes, "lang")):
-        if total["count"] >= min_words:
-            class_shares = [count / sum(class_counts) for count in class_counts]
-            word_shares = [entry["count"] / total["count"] for entry in words]
-            references.append(Reference(lang, class_shares, [entry.word for entry in words], word_shares))
+        class_shares = [count / sum(class_counts) for count in class_counts]
+        word_shares = [entry["count"] / total["count"] for entry in words]
+        is_scant = total["count"] < min_words
+        references.append(Reference(lang, class_shares, [entry.word for entry in words], word_shares, is_scant))
     return references
 
 
@@ -102,13 +109,15 @@ def judge_quality(
       holds for the common words one by one, and for all of them together against the other words.
 
     A distance is null, and no reason to reject, if the text is too short for it or there is no reference. Each
-    limit widens by the divergence that chance alone gives a text of that length. A document's own ``lang`` plays
-    no part, and of equally near references the first by name counts. Null and empty texts have no words and fail.
-    Long texts are read whole, repeated rows are judged alike, and no documents give no rows.
+    limit widens by the divergence that chance alone gives a text of that length. A document's own ``lang`` only
+    admits that language's reference if it is scant. Of equally near references the first by name counts. Null and
+    empty texts have no words and fail. Long texts are read whole, repeated rows are judged alike, and no documents
+    give no rows.
     """
     references = fit_references(docs) if references is None else references
     text = F.coalesce("text", F.lit(""))
-    measured = with_fields(docs, let(words_of(text), lambda words: _measures(text, words, references, rules)))
+    lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+    measured = with_fields(docs, let(words_of(text), lambda words: _measures(text, lang, words, references, rules)))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
     return measured.withColumns({"base_failed": failed, "kept": ~failed & F.col("kept")})
@@ -123,7 +132,9 @@ def js_divergence(left: Column, right: Column) -> Column:
     return F.greatest(sum_of(F.zip_with(left, right, lambda p, q: term(p, q) + term(q, p))) / 2, F.lit(0.0))
 
 
-def _measures(text: Column, words: Column, references: Sequence[Reference], rules: QualityRules) -> Column:
+def _measures(
+    text: Column, lang: Column, words: Column, references: Sequence[Reference], rules: QualityRules
+) -> Column:
     worded_lines = F.filter(lines_of(text), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
@@ -133,7 +144,7 @@ def _measures(text: Column, words: Column, references: Sequence[Reference], rule
         "n_repeat_words": _repeated_words(words, rules.repeat_window),
     }
     return let(
-        _nearest_reference(text, words, references, rules),
+        _nearest_reference(text, lang, words, references, rules),
         lambda nearest: F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
             nearest["lang"].alias("nearest_lang"),
@@ -177,10 +188,13 @@ def _class_counts(text: Column) -> Column:
     return let(F.regexp_replace(beyond_ascii_prose, f"[{_PLAIN_LETTERS}]+", ""), counts)
 
 
-def _nearest_reference(text: Column, words: Column, references: Sequence[Reference], rules: QualityRules) -> Column:
+def _nearest_reference(
+    text: Column, lang: Column, words: Column, references: Sequence[Reference], rules: QualityRules
+) -> Column:
     """The ``lang`` and the two divergences of the reference whose limits the text exceeds by the least factor."""
     vocabulary = sorted({word for reference in references for word in reference.words})
     known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
+    known = F.filter(known, lambda reference: ~reference["is_scant"] | (reference["lang"] == lang))
 
     def tally(common: Column) -> Column:
         def entry(word: Column) -> Column:
