@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,6 +13,10 @@ from placelink.functions.code_points import code_points
 
 _CODE_POINT_BITS = 21
 _HASH_SEED = 1
+_MARK_BITS = 256
+
+# This many runs stay in a processor's cache while they are hashed again and again.
+_CACHED_RUNS = 1 << 16
 
 
 def shingles(text: Column | str) -> Column:
@@ -31,25 +37,48 @@ def band_keys(text: Column | str, bands: int, band_size: int) -> Column:
     """
 
     def hash_batch(texts: pa.Array) -> pa.Array:
-        return _band_keys(texts, bands, band_size)
+        keys = sketch_texts(texts, bands, band_size, family=0)[0].ravel().view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys)
 
     return F.arrow_udf(hash_batch, "array<bigint>")(text)
 
 
-def _band_keys(texts: pa.Array, bands: int, band_size: int) -> pa.Array:
-    codes, starts, _ = code_points(texts)
+def sketch_texts(texts: pa.Array, bands: int, band_size: int, family: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's band keys, independent of those of any other ``family``, and its shingles folded into bits."""
+    seeds = np.arange(bands * band_size, dtype=np.uint64) + (_HASH_SEED + (family << 32))
+    multipliers, weights = _mix(seeds).astype(np.uint32) | 1, _mix(~seeds) | 1
+    keys, marks = np.empty((len(texts), bands), np.uint64), np.zeros(len(texts) * _MARK_BITS, bool)
+    for owners, hashed in _hashed_runs(texts):
+        least, shuffled = np.empty((seeds.size, owners.size), np.uint32), np.empty_like(hashed)
+        for multiplier, row in zip(multipliers, least):
+            np.minimum.reduce(np.multiply(hashed, multiplier, out=shuffled), out=row)
+        keys[owners] = (least * weights[:, None]).reshape(bands, band_size, owners.size).sum(axis=1).T
+        marks[owners * _MARK_BITS + (hashed & (_MARK_BITS - 1))] = True
+    return keys, np.packbits(marks.reshape(-1, _MARK_BITS), axis=1).view(np.uint64).T.copy()
+
+
+def jaccard_ceiling(marks: np.ndarray, runs: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The most that ``jaccard`` can be for pairs of sketched texts, given by position, with so many ``runs`` each.
+
+    Each bit that only one text has stands for a shingle that the other lacks.
+    """
+    unshared = sum(np.bitwise_count(word.take(left) ^ word.take(right)).astype(np.int16) for word in marks)
+    both = runs.take(left) + runs.take(right)
+    return (both - unshared) / (both + unshared)
+
+
+def _hashed_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of texts of about one length, and a column of hashed runs for each, padded with its last run."""
+    codes, starts, lengths = code_points(texts)
     wide = codes.astype(np.uint64)
     runs = (wide[:-2] << (2 * _CODE_POINT_BITS)) | (wide[1:-1] << _CODE_POINT_BITS) | wide[2:]
-    across_texts = np.concatenate([starts[1:] - 2, starts[1:] - 1])
-    hashed = _mix(np.delete(runs, across_texts))
-    first_runs = starts - 2 * np.arange(len(texts))
-
-    multipliers = _mix(np.arange(bands * band_size, dtype=np.uint64) + _HASH_SEED).reshape(bands, band_size) | 1
-    keys = np.zeros((len(texts), bands), np.uint64)
-    for band, band_multipliers in enumerate(multipliers):
-        for multiplier in band_multipliers:
-            keys[:, band] = _mix(keys[:, band] ^ np.minimum.reduceat(hashed * multiplier, first_runs))
-    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel().view(np.int64))
+    last_runs = lengths - 3
+    heights = (last_runs | 7) + 1
+    for height in np.unique(heights):
+        alike, step = np.flatnonzero(heights == height), max(_CACHED_RUNS // height, 1)
+        for owners in np.split(alike, range(step, alike.size, step)):
+            positions = starts[owners] + np.minimum(np.arange(height)[:, None], last_runs[owners])
+            yield owners, _mix(runs.take(positions)).astype(np.uint32)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -83,6 +83,12 @@ class Tiling:
 
     def join(self, left: DataFrame, right: DataFrame, left_id: Sequence[str], right_id: Sequence[str]) -> DataFrame:
         """The inner join on the keys, which must be the only common columns. The ids tell a block's rows apart."""
+        return _join_tiles(*self.cut(left, right, left_id, right_id), self._keys, self._width)
+
+    def cut(
+        self, left: DataFrame, right: DataFrame, left_id: Sequence[str], right_id: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both frames with each row once for every tile it is in, and the columns that with the keys name a tile."""
         left, right, tile = self._hashed(left), self._hashed(right), ["block_hash"]
         if self._large is not None:
             counts = (_slices(f"{side}_rows", self._tile_rows, self._width).alias(f"{side}_slices") for side in _SIDES)
@@ -90,7 +96,7 @@ class Tiling:
             left = _spread(left.join(slices, "block_hash", "left"), left_id, "left", "right")
             right = _spread(right.join(slices, "block_hash", "left"), right_id, "right", "left")
             tile += ["left_slice", "right_slice"]
-        return _join_tiles(left, right, tile, self._keys, self._width)
+        return left, right, tile
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.where(_all_given(self._keys)).withColumn("block_hash", block_hash(self._keys))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.geo import has_point
-from placelink.functions.shingles import band_keys, jaccard, shingles
-from placelink.operators.blocking import block_hash, block_join
+from placelink.functions.shingles import band_keys, jaccard, jaccard_ceiling, shingles, sketch_texts
+from placelink.operators.blocking import Tiling, block_hash, block_join
 from placelink.operators.candidates import anchor_side, shares_block
-from placelink.operators.frames import attach, evaluated_once, rows_of
+from placelink.operators.frames import evaluated_once, rows_of
 from placelink.operators.standardize import externals_of
 from placelink.operators.variants import variants
 from placelink.session import shuffle_width
@@ -26,6 +29,15 @@ SEARCH_KEYS = {
     "by_point": ("point",),
 }
 
+# These two trade hashing against shuffling. The number of families makes up for what one of them misses.
+_ROUTE_SIZE = 2
+_MISS_RATE_ON_ROUTE = 0.25
+
+# Routes are pooled into shares of about the first size, and a side of a share is sliced beyond the second.
+_SHARE_TEXTS = 20_000
+TILE_TEXTS = 50_000
+_TASK_TEXTS = 500_000
+
 
 def pairs_on_any_key(records: DataFrame, searches: Mapping[str, Sequence[str]] = SEARCH_KEYS) -> DataFrame:
     """The pairs of a state that agree on all fields of at least one search, with a flag per search.
@@ -49,32 +61,13 @@ def similar_text_pairs(
 
     MinHash banding proposes the pairs. It misses one right at the limit with probability ``miss_rate``,
     more similar ones far less often, and equal shingle sets never. Whether a pair is found depends on its two
-    texts alone. Unrelated listings share under a tenth of their shingles, so a band of ``band_size`` hashes keeps
-    chance meetings rare in states of up to ``10 ** band_size`` texts; smaller bands cost less to compute.
+    texts alone. Texts with a common street or trade also meet in a band of ``band_size`` hashes, ever more often as
+    a state grows. Such meetings are dismissed by a few bit operations where they occur, and never become rows.
     """
     texts = records.where("name != '' AND address != ''").selectExpr(*RECORD_KEY, "concat(name, ' ', address) AS text")
-    bands = band_count(band_size, least_jaccard, miss_rate)
-    distinct = variants(texts, ["text"]).withColumns(
-        {"text_no": F.monotonically_increasing_id(), "band_keys": band_keys("text", bands, band_size)}
-    )
-    distinct = materialize(distinct, "texts")
-
-    banded = distinct.selectExpr("state", "is_anchor", "text_no", "explode(band_keys) AS band_key")
-    on_both_sides = banded.groupBy("state", "band_key").agg(F.expr("min(is_anchor) != max(is_anchor) AS meets"))
-    banded = materialize(attach(banded, on_both_sides.where("meets"), ["state", "band_key"], "left_semi"), "bands")
-    proposed = block_join(
-        banded.where("NOT is_anchor").select("state", "band_key", "text_no"),
-        banded.where("is_anchor").selectExpr("state", "band_key", "text_no AS anchor_text_no"),
-        ["state", "band_key"],
-        ["text_no"],
-        ["anchor_text_no"],
-    )
+    distinct = variants(texts, ["text"]).select("state", "is_anchor", "text")
     verified = (
-        proposed.select("text_no", "anchor_text_no")
-        .repartition(shuffle_width(records.sparkSession), "text_no", "anchor_text_no")
-        .distinct()
-        .join(distinct.select("text_no", "state", "text"), "text_no")
-        .join(distinct.selectExpr("text_no AS anchor_text_no", "text AS anchor_text"), "anchor_text_no")
+        propose_text_pairs(distinct, least_jaccard, miss_rate, band_size)
         .withColumn("jaccard", evaluated_once(jaccard(shingles("text"), shingles("anchor_text"))))
         .where(F.col("jaccard") >= least_jaccard)
     )
@@ -85,6 +78,63 @@ def similar_text_pairs(
     return pairs.select(*PAIR_KEY, "jaccard")
 
 
+def propose_text_pairs(texts: DataFrame, least_jaccard: float, miss_rate: float, band_size: int) -> DataFrame:
+    """Each ``state``, ``text`` and ``anchor_text`` that agree in a band and could reach ``least_jaccard``.
+
+    The bands come in families that share their first hashes, the route. A text is shuffled once for each family,
+    by its state and route, and the rest of each band is hashed where it arrives. Crowded routes are tiled.
+    """
+    route_size = min(_ROUTE_SIZE, band_size - 1)
+    rest_size = band_size - route_size
+    bands = band_count(rest_size, least_jaccard, _MISS_RATE_ON_ROUTE)
+    found_by_family = least_jaccard**route_size * (1 - (1 - least_jaccard**rest_size) ** bands)
+    families = band_count(1, found_by_family, miss_rate)
+
+    def pair_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _close_texts(pa.Table.from_batches(list(batches)), bands, rest_size, least_jaccard)
+
+    routes = texts.withColumn("routes", band_keys("text", families, route_size))
+    routes = materialize(routes.withColumn("routes", F.expr("transform(routes, key -> hash(state, key))")), "texts")
+    count = routes.count()
+    routed = routes.select("state", "is_anchor", "text", F.posexplode("routes").alias("family", "route"))
+    routed = routed.withColumn("share", F.pmod("route", F.lit(count // _SHARE_TEXTS + 1)))
+    sides, keys = (routed.where("NOT is_anchor"), routed.where("is_anchor")), ["family", "share"]
+    externals, anchors, tile = Tiling(*sides, keys, TILE_TEXTS).cut(*sides, ["text"], ["text"])
+    width = max(shuffle_width(texts.sparkSession), count * families // _TASK_TEXTS)
+    tiles = externals.unionByName(anchors).repartition(width, *tile, *keys).groupBy(*tile, *keys)
+    return tiles.applyInArrow(pair_tile, "state string, text string, anchor_text string").distinct()
+
+
 def band_count(band_size: int, least_jaccard: float, miss_rate: float) -> int:
     """The fewest bands with which a pair right at the limit is missed no more often than ``miss_rate``."""
     return 1 if least_jaccard >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-(least_jaccard**band_size)))
+
+
+def _close_texts(tile: pa.Table, bands: int, band_size: int, least_jaccard: float) -> Iterator[pa.RecordBatch]:
+    """The proposals of one tile, each by the first band in which its texts agree."""
+    anchors, externals = (tile["route"].filter(pc.equal(tile["is_anchor"], side)) for side in (True, False))
+    tile = tile.filter(pc.and_(pc.is_in(tile["route"], anchors), pc.is_in(tile["route"], externals)))
+    if not len(tile):
+        return
+    states, texts = (tile[column].combine_chunks() for column in ("state", "text"))
+    keys, marks = sketch_texts(texts, bands, band_size, family=1 + tile["family"][0].as_py())
+    keys ^= tile["route"].to_numpy().astype(np.uint64)[:, None]
+    runs, is_anchor = pc.utf8_length(texts).to_numpy() - 2, tile["is_anchor"].to_numpy()
+    for band in range(bands):
+        for left, right in _meetings(keys[:, band], is_anchor):
+            close = np.flatnonzero(jaccard_ceiling(marks, runs, left, right) >= least_jaccard)
+            new = close[(keys[left[close], :band] != keys[right[close], :band]).all(axis=1)]
+            found = states.take(left[new]), texts.take(left[new]), texts.take(right[new])
+            yield pa.record_batch(list(found), ["state", "text", "anchor_text"])
+
+
+def _meetings(keys: np.ndarray, is_right: np.ndarray, step: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of all pairs of a left and a right text with equal keys, ``step`` pairs at a time."""
+    order = np.argsort(keys)
+    lefts, rights = order[~is_right[order]], order[is_right[order]]
+    starts, stops = (np.searchsorted(keys[rights], keys[lefts], side) for side in ("left", "right"))
+    ends = np.cumsum(stops - starts)
+    for first in range(0, ends[-1], step):
+        pairs = np.arange(first, min(first + step, ends[-1]))
+        owners = np.searchsorted(ends, pairs, "right")
+        yield lefts[owners], rights[pairs - ends[owners] + stops[owners]]

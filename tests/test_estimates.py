@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from placelink.operators import wide_search
 from placelink.operators.frames import union_all
 from placelink.operators.wide_search import band_count, similar_text_pairs
 from placelink.plans.search import approx_text_candidates
@@ -85,6 +86,20 @@ def test_rows_in_another_state_change_no_text_candidate(spark, sample):
     assert rows(alone) == rows(crowded) != []
 
 
+def test_texts_that_share_only_a_street_are_never_proposed(spark):
+    text = "concat(substr(md5(string(id DIV 2)), 1, 16), ' GRILL 100 NORTH MAIN STREET') AS text"
+    texts = spark.range(6000).selectExpr("'CA' AS state", "id % 2 = 0 AS is_anchor", text)
+    proposed = rows(wide_search.propose_text_pairs(texts, 0.7, 0.015, 8))
+    assert sum(text == anchor_text for _, text, anchor_text in proposed) == 3000
+    assert len(proposed) < 3100
+
+
+def test_tiling_crowded_routes_changes_no_text_candidate(sample, monkeypatch):
+    whole = rows(similar_text_pairs(sample.records, miss_rate=0.5))
+    monkeypatch.setattr(wide_search, "TILE_TEXTS", 1000)
+    assert rows(similar_text_pairs(sample.records, miss_rate=0.5)) == whole != []
+
+
 def test_the_audit_sample_is_uniform_and_repeatable(spark, sample, sample_dir):
     groups = defaultdict(list)
     for link in sorted(rows(sample.links)):
