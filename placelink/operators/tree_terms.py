@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple, TypeVar
 
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 # In the array of features, these stand for the nodes that test none.
 _WEIGHT, _SUM = -1, -2
 
+# The leaves of a small tree are the bits of one word. So many such trees share their tables.
+_MASK_BITS = 64
+_TREES_PER_TABLE = 16
+
 
 class Split(NamedTuple):
     """The term ``below`` where ``feature < cut``, and otherwise the term ``above``."""
@@ -69,7 +74,10 @@ def as_sql(term: Term) -> str:
 
 
 def as_array_walk(term: Term, features: Sequence[str]) -> Column:
-    """The same value as ``as_sql``, bit for bit, from flat arrays that all rows of a batch walk together."""
+    """The same value as ``as_sql``, bit for bit, from flat arrays that all rows of a batch walk together.
+
+    Small trees need no walk: their leaves are looked up, at one step for each feature.
+    """
     nodes: list[tuple[int, float, int, int]] = []
 
     def added(feature: int, number: float, first: int = 0, second: int = 0) -> int:
@@ -84,6 +92,21 @@ def as_array_walk(term: Term, features: Sequence[str]) -> Column:
     root = _fold(term, lambda weight: added(_WEIGHT, weight), added_fork)
     tested, numbers, firsts, seconds = map(np.array, zip(*nodes))
 
+    def trees_of(start: int) -> list[int]:
+        return trees_of(firsts[start]) + trees_of(seconds[start]) if tested[start] == _SUM else [start]
+
+    sizes: list[float] = []
+    for feature, _, first, second in nodes:
+        sizes.append({_WEIGHT: 1, _SUM: math.inf}.get(feature) or sizes[first] + sizes[second])
+    small = [tree for tree in trees_of(root) if sizes[tree] <= _MASK_BITS]
+    groups = [small[start : start + _TREES_PER_TABLE] for start in range(0, len(small), _TREES_PER_TABLE)]
+    tables = [_LeafTable(nodes, sizes, group) for group in groups]
+
+    def total(start: int, values: np.ndarray, looked_up: Mapping[int, np.ndarray]) -> np.ndarray:
+        if tested[start] == _SUM:
+            return total(firsts[start], values, looked_up) + total(seconds[start], values, looked_up)
+        return looked_up[start] if start in looked_up else walk(start, values)
+
     def walk(start: int, values: np.ndarray) -> np.ndarray:
         if tested[start] == _SUM:
             return walk(firsts[start], values) + walk(seconds[start], values)
@@ -97,11 +120,49 @@ def as_array_walk(term: Term, features: Sequence[str]) -> Column:
         return margins
 
     def tree_margins(*columns: pa.Array) -> pa.Array:
-        return pa.array(walk(root, np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])))
+        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+        ranked = [np.unique(column, return_inverse=True) for column in values.T]
+        looked_up = dict(zip(small, (weights for table in tables for weights in table.weights(ranked))))
+        return pa.array(total(root, values, looked_up))
 
     return F.arrow_udf(tree_margins, "double")(*features)
 
 
+class _LeafTable:
+    """Small trees as bit masks, after QuickScorer (Lucchese et al., SIGIR 2015).
+
+    A value at or above a cut rules out the leaves below that split, and a row ends in the first leaf left. What
+    a value rules out in all the trees depends only on its rank among the cuts of its feature.
+    """
+
+    def __init__(self, nodes: Sequence[tuple[int, float, int, int]], sizes: Sequence[float], roots: list[int]) -> None:
+        self._weights = np.zeros((len(roots), _MASK_BITS))
+        splits = defaultdict(list)
+        waiting = [(tree, root, 0) for tree, root in enumerate(roots)]
+        for tree, node, first_leaf in waiting:
+            feature, number, below, above = nodes[node]
+            if feature == _WEIGHT:
+                self._weights[tree, first_leaf] = number
+            else:
+                splits[feature].append((number, tree, ((1 << sizes[below]) - 1) << first_leaf))
+                waiting += [(tree, below, first_leaf), (tree, above, first_leaf + sizes[below])]
+        self._ruled_out = {}
+        for feature, own in splits.items():
+            cuts, trees, leaves = zip(*sorted(own))
+            masks = np.zeros((len(own) + 1, len(roots)), np.uint64)
+            masks[np.arange(1, len(masks)), trees] = np.array(leaves, np.uint64)
+            self._ruled_out[feature] = np.array(cuts), np.bitwise_or.accumulate(masks)
+
+    def weights(self, ranked: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Each tree's weight for each row, given each feature's distinct values and the rows' places among them."""
+        gone = np.zeros((len(ranked[0][1]), len(self._weights)), np.uint64)
+        for feature, (cuts, masks) in self._ruled_out.items():
+            distinct, places = ranked[feature]
+            gone |= masks.take(np.searchsorted(cuts, distinct, "right").take(places), axis=0)
+        leaves = np.bitwise_count(gone ^ (gone + 1)).T - 1
+        return np.stack([weights.take(own) for weights, own in zip(self._weights, leaves)])
+
+
 def _fold(
     term: Term, of_weight: Callable[[float], Value], of_fork: Callable[[Split | Sum, Value, Value], Value]
 ) -> Value:

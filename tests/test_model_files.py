@@ -1,11 +1,17 @@
 """Models that come from files of their own, and links with chosen fields."""
 
+import itertools
 import json
+import math
+import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from placelink.learning.importing import open_matchers, read_model, write_model
+from placelink.operators import tree_terms
+from placelink.operators.tree_terms import Split, Sum, as_array_walk, as_sql, sum_in_halves
 from placelink.operators.trees import Condition, Leaf, TreeModel
 from placelink.plans.links import links_with_fields
 from placelink.plans.publish import publish_crosswalk
@@ -71,3 +77,24 @@ def test_publishing_uses_the_model_file_of_its_settings(spark, messy_dir, tmp_pa
     """)
     crosswalk = publish_crosswalk(spark, settings).folder.read().collect()
     assert crosswalk and not any(row.anchor_id and row.reviews_id for row in crosswalk)
+
+
+def test_small_trees_are_looked_up_and_score_exactly_like_sql(table, monkeypatch):
+    chance, features, tabled = random.Random(0), ["a", "b", "c"], []
+
+    def tree(depth):
+        if not depth:
+            return chance.random()
+        return Split(chance.choice(features), chance.randrange(9) / 8, tree(depth - 1), tree(depth - 1))
+
+    def watched(self, nodes, sizes, roots, build=tree_terms._LeafTable.__init__):
+        tabled.extend(roots)
+        build(self, nodes, sizes, roots)
+
+    monkeypatch.setattr(tree_terms._LeafTable, "__init__", watched)
+    walked = [tree(7), Split("a", 0.5, Sum(tree(2), tree(1)), tree(2))]
+    term = sum_in_halves([*(tree(number % 7) for number in range(21)), *walked])
+    values = [*(eighths / 8 for eighths in range(9)), 0.3, None, math.nan]
+    pairs = table("a double, b double, c double", itertools.product(values, repeat=3))
+    margins = rows(pairs.select(as_array_walk(term, features), F.expr(as_sql(term)).alias("expected")))
+    assert len(tabled) == 21 and all(found == expected for found, expected in margins)
