@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from placelink.logs import logger
 from placelink.operators.frames import union_all
 from placelink.operators.link import LINK_SCHEMA, Cascade
-from placelink.operators.standardize import ARRIVALS, RECORD_SCHEMA, cleanse, first_values, with_arrivals
+from placelink.operators.standardize import ARRIVALS, RECORD_SCHEMA, cleanse, merge_repeats, with_arrivals
 from placelink.operators.states import StateList, distinct_states
 from placelink.operators.trees import Matcher
 from placelink.sources.scratch import materialize, scratch_scope
@@ -54,16 +54,17 @@ class LinkStore:
         self.area = [key for key in matchers[0].spec.keys if all(key in spec.keys for spec, _ in matchers)]
         self.states = VersionedTable(spark, f"{folder}/states", ["state"], "state string")
 
-        def bucketed(name: str, schema: StructType | str, by: Sequence[str]) -> VersionedTable:
-            keys = list(dict.fromkeys([*by, *RECORD_KEY]))
-            return VersionedTable(spark, f"{folder}/{name}", keys, schema, bucket_by=by, buckets=buckets)
+        def bucketed(name: str, schema: StructType | str, by: Sequence[str], gathered: bool) -> VersionedTable:
+            path, keys = f"{folder}/{name}", list(dict.fromkeys([*by, *RECORD_KEY]))
+            return VersionedTable(spark, path, keys, schema, bucket_by=by, buckets=buckets, gathered=gathered)
 
         record, link = StructType.fromDDL(RECORD_SCHEMA), StructType.fromDDL(LINK_SCHEMA)
         self._link_columns = list(link.names)
         located_link = StructType([*link, *(record[key] for key in self.area if key not in link.names)])
-        self.merged = bucketed("merged", _MERGED_SCHEMA, RECORD_KEY)
-        self.area_records = bucketed("records", record, self.area)
-        self.area_links = bucketed("links", located_link, self.area)
+        # Records are wide, so they are shuffled into their buckets only if each task would write too many files.
+        self.merged = bucketed("merged", _MERGED_SCHEMA, RECORD_KEY, gathered=buckets > BUCKETS)
+        self.area_records = bucketed("records", record, self.area, gathered=buckets > BUCKETS)
+        self.area_links = bucketed("links", located_link, self.area, gathered=True)
 
     def records(self) -> DataFrame:
         """The clean records of all states seen so far, listed or not."""
@@ -104,24 +105,29 @@ class LinkStore:
         """Store the records that the rows change, and return the area and key of each as it was and as it is."""
         whole = f"struct({', '.join((*RECORD_KEY, *VALUE_ROLES, *ARRIVALS))})"
         incoming = with_arrivals(raw_rows)
-        stored = self.merged.lookup(materialize(incoming.select(*RECORD_KEY).distinct(), "keys"), version - 1)
-        merged = first_values(union_all([incoming, stored.selectExpr("*", f"{whole} old")]), F.max("old").alias("old"))
+        stored = materialize(self.merged.lookup(incoming.select(*RECORD_KEY), version - 1), "stored")
+        merged = merge_repeats(union_all([incoming, stored.selectExpr("*", f"{whole} old")]), "old")
+        # Stored and read back, the rows of many small inputs fill few tasks, and so make few files in each bucket.
         changed = materialize(merged.selectExpr(f"{whole} new", "old").where("NOT new <=> old"), "changed")
         self.merged.commit(changed.select("new.*"), version=version)
 
-        new, old = (cleanse(changed.dropna(subset=side).select(f"{side}.*"), self.feeds) for side in ("new", "old"))
-        entered, left = (records.select(self.area_records.keys) for records in (new, old))
-        self.area_records.commit(new, deletes=left.subtract(entered), version=version)
-        return entered.union(left)
+        new, replaced = cleanse(changed.select("new.*"), self.feeds), changed.dropna(subset="old")
+        keys = self.area_records.keys
+        left, reentered = (cleanse(replaced.select(f"{side}.*"), self.feeds).select(keys) for side in ("old", "new"))
+        self.area_records.commit(new, deletes=left.subtract(reentered), version=version)
+        return new.select(keys).union(left)
 
     def _relink(self, areas: DataFrame, version: int) -> None:
         """Link the areas afresh, and commit the difference from the links that they had."""
-        records = materialize(self.area_records.lookup(areas), "records")
         keys = self.area_links.keys
-        links = Cascade(records, self.matchers).links.join(records.select(keys), list(RECORD_KEY))
+        located_by = [key for key in keys if key not in RECORD_KEY]
+        links = Cascade(self.area_records.lookup(areas), self.matchers, keep=located_by).links
         stored = self.area_links.lookup(areas, version - 1)
+        link = F.struct(*(column for column in self._link_columns if column not in keys))
+        paired = links.select(*keys, link.alias("new")).join(stored.select(*keys, link.alias("old")), keys, "full")
+        changed = materialize(paired.where("NOT new <=> old").drop("old"), "relinked")
         self.area_links.commit(
-            upserts=links.join(stored, links.columns, "left_anti"),
-            deletes=stored.join(links, keys, "left_anti"),
+            upserts=changed.where("new IS NOT NULL").select(*keys, "new.*"),
+            deletes=changed.where("new IS NULL"),
             version=version,
         )

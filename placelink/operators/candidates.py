@@ -21,6 +21,9 @@ from placelink.specs import RECORD_KEY, PassSpec
 # In a block with more pairs than this, looking for copies costs little beside comparing them.
 FOLD_ABOVE_PAIRS = 2_000_000
 
+# A number that, like its key, belongs to one record and is not shared with its copies.
+ROW_NO = "row_no"
+
 
 class Blocks:
     """Records grouped by blocking keys. A null key is in no block.
@@ -63,8 +66,9 @@ class Blocks:
         if self.folded is None:
             return results
         results = materialize(results, "results")
-        stand_ins = results.withColumnRenamed("source_id", "first_id")
-        repeated = self.folded.select(*RECORD_KEY, "first_id").join(stand_ins, ["state", "source", "first_id"])
+        own = [ROW_NO] if ROW_NO in results.columns else []
+        stand_ins = results.withColumnRenamed("source_id", "first_id").drop(*own)
+        repeated = self.folded.select(*RECORD_KEY, "first_id", *own).join(stand_ins, ["state", "source", "first_id"])
         return results.unionByName(repeated.drop("first_id"))
 
     def _measure(self) -> Tiling:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 from placelink.functions import contact, text
 from placelink.functions.numeric import finite, parse_decimal
 from placelink.operators.frames import named, union_all
+from placelink.sources.sieves import Sieve
 from placelink.specs import (
     ANCHOR_SOURCE,
     COORDINATE_ROLES,
@@ -120,6 +121,17 @@ def first_values(rows: DataFrame, *extra: Column) -> DataFrame:
     return rows.groupBy("source", "state", "source_id").agg(*values, *arrivals, *extra)
 
 
+def merge_repeats(rows: DataFrame, *carried: str) -> DataFrame:
+    """The ``first_values`` of static rows, with the greatest value of each ``carried`` column.
+
+    A row that is the only one of its id is merged as it stands, so just the others are shuffled. That takes three
+    readings of the rows, one of them of the keys alone.
+    """
+    repeated, single = Sieve.of_repeats(rows, RECORD_KEY).split(rows, RECORD_KEY)
+    merged = first_values(repeated, *(F.max(column).alias(column) for column in carried))
+    return merged.union(single.select(merged.columns))
+
+
 def cleanse(merged: DataFrame, feeds: Sequence[FeedSpec]) -> DataFrame:
     """Turn the result of ``first_values`` into clean records; further columns are passed on."""
     extra = [column for column in merged.columns if column not in (*RECORD_KEY, *VALUE_ROLES, *ARRIVALS)]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placelink.sources.files import matching_paths, write_text
-from placelink.sources.scratch import materialize
+from placelink.sources.scratch import CODEC, materialize
+from placelink.sources.sieves import Sieve
 from placelink.sources.tables import literal_table
 
 # Enough for tens of gigabytes. A larger table should have about one bucket for each gigabyte.
@@ -37,7 +38,8 @@ class VersionedTable:
     keys only ever gains rows.
 
     With ``bucket_by``, which must be among the keys if there are any, each commit is partitioned into
-    ``buckets`` folders by a hash of those columns, and ``lookup`` opens only the ones it needs.
+    ``buckets`` folders by a hash of those columns, and ``lookup`` opens only the ones it needs. Unless they are
+    ``gathered`` by a shuffle first, rows are written where they are, into a file for each task and bucket.
     """
 
     def __init__(
@@ -49,6 +51,7 @@ class VersionedTable:
         snapshot_every: int = 16,
         bucket_by: Sequence[str] = (),
         buckets: int = BUCKETS,
+        gathered: bool = True,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -57,6 +60,7 @@ class VersionedTable:
         self.snapshot_every = snapshot_every
         self.bucket_by = list(bucket_by)
         self.buckets = buckets if bucket_by else 1
+        self.gathered = gathered
 
     def latest_version(self) -> int:
         """The version of the last commit; 0 before the first."""
@@ -67,12 +71,15 @@ class VersionedTable:
         return self._current_rows([commit.path for commit in self._needed(version)])
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of ``read`` that equal one of ``wanted`` in the ``bucket_by`` columns; that frame is read twice."""
+        """The rows of ``read`` that equal one of ``wanted`` in ``bucket_by``; that frame is read three times."""
+        if not (needed := self._needed(version)):
+            return self._current_rows([])
         buckets = [f"bucket={bucket}" for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
         # The marker is never read, but it keeps the pattern from matching nothing.
         pattern = "{" + ",".join([_MARKER, *buckets]) + "}"
-        rows = self._current_rows([f"{commit.path}/{pattern}" for commit in self._needed(version)])
-        return rows.join(wanted, self.bucket_by, "left_semi").select(rows.columns)
+        rows = self._current_rows([f"{commit.path}/{pattern}" for commit in needed])
+        likely = Sieve.of(wanted, self.bucket_by).catch(rows, self.bucket_by)
+        return likely.join(wanted.select(self.bucket_by).distinct(), self.bucket_by, "left_semi").select(rows.columns)
 
     def commit(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
         """Store rows under their keys and remove the keys in ``deletes``; no key may come twice."""
@@ -156,10 +163,12 @@ class VersionedTable:
         path = f"{self.folder}/{version:010d}-{serial:010d}-{kind}-{uuid.uuid4().hex}-{self.buckets}"
         stored = rows.withColumn("_version", F.lit(version)).to(self._stored_schema())
         if self.bucket_by:
-            dealt = stored.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-            dealt.sortWithinPartitions("bucket", *self.bucket_by).write.partitionBy("bucket").parquet(path)
+            dealt = stored.withColumn("bucket", self._bucket())
+            dealt = dealt.hint("rebalance", "bucket") if self.gathered else dealt
+            writer = dealt.sortWithinPartitions("bucket", *self.bucket_by).write.partitionBy("bucket")
         else:
-            stored.write.parquet(path)
+            writer = stored.write
+        writer.parquet(path, compression=CODEC)
         write_text(self.spark, f"{path}/{_MARKER}", "")
 
     def _bucket(self) -> Column:
@@ -178,12 +187,14 @@ class VersionedTable:
         return reader.parquet(*paths) if paths else literal_table(self.spark, [], schema)
 
     def _latest_rows(self, base: str, *later: str) -> DataFrame:
-        """Each key's last row. The base is usually far larger than the changes, and is then not shuffled."""
+        """Each key's last row. Of the base and of the changes, only rows whose key may come again are shuffled."""
         changes = latest = self._scan(*later)
         if len(later) > 1:
+            repeated, single = Sieve.of_repeats(changes, self.keys).split(changes, self.keys)
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return self._join(self._scan(base), changes, "left_anti").unionByName(latest)
+            latest = repeated.withColumn("_age", age).where("_age = 1").drop("_age").unionByName(single)
+        doubtful, unchanged = Sieve.of(changes, self.keys).split(self._scan(base), self.keys)
+        return self._join(doubtful, changes, "left_anti").unionByName(unchanged).unionByName(latest)
 
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """Join on the keys, with null equal to null."""

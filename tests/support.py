@@ -6,6 +6,7 @@ import datetime
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -77,3 +78,16 @@ def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-10) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
+
+
+@contextmanager
+def rows_entering(module: object, function: str) -> Iterator[list[int]]:
+    """Count, for the length of a block, the rows of the first frame given to each call of a function."""
+    counts, original = [], getattr(module, function)
+
+    def counted(*arguments: object, **options: object) -> object:
+        counts.append(next(argument for argument in arguments if isinstance(argument, DataFrame)).count())
+        return original(*arguments, **options)
+
+    with patch.object(module, function, counted):
+        yield counts
