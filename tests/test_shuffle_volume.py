@@ -2,9 +2,12 @@
 
 import pytest
 
-from placelink.operators import link
+from placelink.incremental.link_store import LinkStore
+from placelink.operators import link, standardize
 from placelink.sources import sieves
+from placelink.sources.tables import SCHEMAS
 from placelink.sources.versioned import VersionedTable
+from placelink.specs import REVIEWS
 from tests.support import assert_same_rows, rows, rows_entering, session_setting
 
 
@@ -38,3 +41,17 @@ def test_leftovers_need_no_shuffle_while_their_bitmap_can_be_broadcast(spark, me
         cascade.leftovers.explain()
     assert ("hashpartitioning" in capsys.readouterr().out) == (max_words == 0)
     assert_same_rows(cascade.leftovers, link.unlinked(messy.records, cascade.links))
+
+
+def test_an_update_merges_only_the_rows_whose_ids_are_known_or_repeated(spark, table, messy, tmp_path):
+    def raw_rows(numbers, row_seq, zip_code):
+        listing = dict.fromkeys(messy.tables["review_listings"].columns) | {"state": "CA", "zip": zip_code}
+        listings = [(listing | {"row_seq": row_seq, "listing_id": str(number)}).values() for number in numbers]
+        return standardize.stack_feeds({"review_listings": table(SCHEMAS["review_listings"], listings)}, [REVIEWS])
+
+    store = LinkStore(spark, str(tmp_path), messy.matchers, state_source="anchor", buckets=2)
+    with rows_entering(standardize, "first_values") as merged:
+        store.apply(raw_rows(range(100), 2, "11111"))
+        store.apply(raw_rows(range(97, 200), 1, "22222"))
+    assert merged == [0, 6]
+    assert rows(store.records().groupBy("zip").count()) == [("11111", 97), ("22222", 103)]
