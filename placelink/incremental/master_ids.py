@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelink.operators.frames import attach, union_all
 from placelink.operators.master import LEAD_KEY, with_leads
 from placelink.sources.scratch import materialize, scratch_scope
+from placelink.sources.sieves import Sieve
 from placelink.sources.versioned import VersionedTable
 from placelink.specs import RECORD_KEY
 
 _MEMBER_SCHEMA = "state string, source string, source_id string, lead_source string, lead_id string, master_id string"
 _RETIRED_SCHEMA = "master_id string, successor_id string, run_no int"
-_IS_LEAD = "source = lead_source AND source_id = lead_id"
+_ASSIGNED = ("lead_source", "lead_id", "master_id")
+_WAS_LEAD = "source = old_lead_source AND source_id = old_lead_id"
+_HAS_MOVED = "NOT (lead_source <=> old_lead_source AND lead_id <=> old_lead_id)"
 
 
 class MasterIdRegistry:
@@ -29,24 +33,28 @@ class MasterIdRegistry:
     def update(self, records: DataFrame, links: DataFrame) -> DataFrame:
         """Register a run's businesses, and return each record with its id, its old id and a ``status``."""
         run_no = self.members.latest_version() + 1
-        before = self.members.read()
-        with scratch_scope(records.sparkSession):
-            members = materialize(with_leads(records, links).select(*RECORD_KEY, "lead_source", "lead_id"), "members")
-            offers = before.where(_IS_LEAD).select(*RECORD_KEY, "master_id").join(members, list(RECORD_KEY), "left")
-            heir = F.min_by("master_id", F.struct("source", "source_id")).alias("successor_id")
-            inherited = materialize(offers.where("lead_id IS NOT NULL").groupBy(*LEAD_KEY).agg(heir), "inherited")
-
-            declined = offers.join(inherited, list(LEAD_KEY), "left").where("NOT master_id <=> successor_id")
-            self.retired.commit(declined.withColumn("run_no", F.lit(run_no)), version=run_no)
+        before = self.members.read().withColumnsRenamed({column: f"old_{column}" for column in _ASSIGNED})
+        members = with_leads(records, links).select(*RECORD_KEY, "lead_source", "lead_id")
+        with scratch_scope(records.sparkSession) as keep:
+            paired = keep(materialize(members.join(before, list(RECORD_KEY), "full"), "members"))
+            vanished = paired.where("lead_id IS NULL")
+
+            # A business that no record has joined or left keeps its id, and takes no part in the joins below.
+            ends = F.array(F.xxhash64(*LEAD_KEY), F.xxhash64("state", "old_lead_source", "old_lead_id"))
+            touched = Sieve(paired.where(_HAS_MOVED).select(F.explode(ends)))
+            unsettled, settled = touched.split(paired.where("lead_id IS NOT NULL"), LEAD_KEY)
+            heir = F.min_by("old_master_id", F.struct("source", "source_id")).alias("successor_id")
+            inherited = unsettled.where(_WAS_LEAD).groupBy(*LEAD_KEY).agg(heir)
+            decided = keep(materialize(attach(unsettled, inherited, LEAD_KEY, "left"), "decided"))
+
+            declined = union_all([decided, vanished]).where(f"{_WAS_LEAD} AND NOT old_master_id <=> successor_id")
+            retired = declined.selectExpr("old_master_id AS master_id", "successor_id", f"{run_no:d} AS run_no")
+            self.retired.commit(retired, version=run_no)
 
             # The run is part of a new id, so a business that breaks away never revives a retired one.
             fresh = F.substring(F.sha2(F.to_json(F.array(F.lit(str(run_no)), *LEAD_KEY)), 256), 1, 32)
-            after = members.join(inherited, list(LEAD_KEY), "left")
-            after = after.withColumn("master_id", F.coalesce("successor_id", fresh))
-            self.members.commit(
-                upserts=after.join(before, before.columns, "left_anti"),
-                deletes=before.join(members, list(RECORD_KEY), "left_anti"),
-            )
-        old_ids = before.selectExpr(*RECORD_KEY, "master_id AS old_master_id")
+            decided = decided.withColumn("master_id", F.coalesce("successor_id", fresh))
+            self.members.commit(decided.where(f"{_HAS_MOVED} OR master_id != old_master_id"), deletes=vanished)
+        after = union_all([decided, settled.withColumn("master_id", F.col("old_master_id"))])
         status = "IF(old_master_id IS NULL, 'new', IF(old_master_id = master_id, 'kept', 'changed'))"
-        return self.members.read().join(old_ids, list(RECORD_KEY), "left").withColumn("status", F.expr(status))
+        return after.selectExpr(*RECORD_KEY, *_ASSIGNED, "old_master_id", f"{status} AS status")

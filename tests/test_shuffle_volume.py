@@ -2,6 +2,7 @@
 
 import pytest
 
+from placelink.incremental import master_ids
 from placelink.incremental.link_store import LinkStore
 from placelink.operators import link, standardize
 from placelink.sources import sieves
@@ -55,3 +56,15 @@ def test_an_update_merges_only_the_rows_whose_ids_are_known_or_repeated(spark, t
         store.apply(raw_rows(range(97, 200), 1, "22222"))
     assert merged == [0, 6]
     assert rows(store.records().groupBy("zip").count()) == [("11111", 97), ("22222", 103)]
+
+
+def test_only_businesses_that_gain_or_lose_a_record_have_their_id_decided_again(spark, table, tmp_path):
+    registry = master_ids.MasterIdRegistry(spark, str(tmp_path))
+    source = "IF(id < 100, 'anchor', 'reviews') AS source"
+    records = spark.range(200).selectExpr("'CA' AS state", source, "string(id) AS source_id")
+    registry.update(records, table(link.LINK_SCHEMA, []))
+    with rows_entering(master_ids, "attach") as decided:
+        second = registry.update(records, table(link.LINK_SCHEMA, [("CA", "reviews", "100", "0", 0.95, 1)]))
+    assert decided == [2]
+    assert rows(second.groupBy("status").count()) == [("changed", 1), ("kept", 199)]
+    assert_same_rows(second.drop("old_master_id", "status"), registry.members.read())
