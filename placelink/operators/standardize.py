@@ -162,6 +162,11 @@ def standardize(raw_rows: DataFrame, feeds: Sequence[FeedSpec], *extra: Column)
     return cleanse(first_values(with_arrivals(raw_rows), *extra), feeds)
 
 
+def standardize_stored(raw_rows: DataFrame, feeds: Sequence[FeedSpec]) -> DataFrame:
+    """The records of ``standardize`` from rows that can be read again, of which only repeated ids are shuffled."""
+    return cleanse(merge_repeats(with_arrivals(raw_rows)), feeds)
+
+
 def anchors_of(records: DataFrame) -> DataFrame:
     """The records of the anchor table."""
     return records.where(F.col("source") == ANCHOR_SOURCE)

@@ -5,10 +5,11 @@ import pytest
 from placelink.incremental import master_ids
 from placelink.incremental.link_store import LinkStore
 from placelink.operators import link, standardize
+from placelink.plans.linkage import Linkage
 from placelink.sources import sieves
 from placelink.sources.tables import SCHEMAS
 from placelink.sources.versioned import VersionedTable
-from placelink.specs import REVIEWS
+from placelink.specs import RECORD_KEY, REVIEWS
 from tests.support import assert_same_rows, rows, rows_entering, session_setting
 
 
@@ -68,3 +69,11 @@ def test_only_businesses_that_gain_or_lose_a_record_have_their_id_decided_again(
     assert decided == [2]
     assert rows(second.groupBy("status").count()) == [("changed", 1), ("kept", 199)]
     assert_same_rows(second.drop("old_master_id", "status"), registry.members.read())
+
+
+def test_a_linkage_merges_only_the_rows_of_repeated_ids(messy):
+    with rows_entering(standardize, "first_values") as merged:
+        records = Linkage(messy.tables).records
+    per_id = standardize.with_arrivals(messy.raw_rows).groupBy(*RECORD_KEY).count()
+    assert merged == list(per_id.where("count > 1").groupBy().sum("count").first())
+    assert_same_rows(records, standardize.standardize(messy.raw_rows, messy.feeds))
