@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from placelink.session import shuffle_width
 from placelink.sources.scratch import materialize
+from placelink.sources.sieves import Sieve
 
 TILE_ROWS = 500
 
@@ -30,7 +31,12 @@ _TASK_ROWS = 1_000_000
 _TASK_PAIRS = 20_000_000
 _MAX_TASKS = 200_000
 
+# Rows of blocks that the other side lacks are dropped before the shuffle, if there are enough of them to repay it.
+MIN_SIFTED_ROWS = 10_000
+_MIN_SIFTED_SHARE = 0.2
+
 _SIDES = ("left", "right")
+_HAS_PAIRS = "left_rows > 0 AND right_rows > 0"
 
 
 def block_hash(keys: Sequence[str]) -> Column:
@@ -57,17 +63,21 @@ class Tiling:
         self._tile_rows = tile_rows
         # One row for each large block, and one without a hash for the totals of all blocks.
         counted_under = f"IF(greatest(left_rows, right_rows) > {tile_rows}, array(NULL, block_hash), array(NULL))"
+        blocks = block_sizes(self._hashed(left), self._hashed(right), ["block_hash"])
         sizes = (
-            block_sizes(self._hashed(left), self._hashed(right), ["block_hash"])
-            .selectExpr(f"explode({counted_under}) AS block_hash", "left_rows", "right_rows")
+            blocks.selectExpr(f"explode({counted_under}) AS block_hash", "left_rows", "right_rows")
             .groupBy("block_hash")
             .agg(
                 *(F.sum(rows).alias(rows) for rows in ("left_rows", "right_rows")),
                 F.expr("sum(double(left_rows) * right_rows) AS pairs"),
+                F.expr(f"sum(IF({_HAS_PAIRS}, 0, left_rows + right_rows)) AS lone_rows"),
             )
         )
         listed = sizes.orderBy("block_hash").limit(MAX_BROADCAST_BLOCKS + 2).toArrow()
-        left_rows, right_rows, pairs = (sum(total.to_pylist()) for total in listed[:1].columns[1:])
+        left_rows, right_rows, pairs, lone_rows = (sum(total.to_pylist()) for total in listed[:1].columns[1:])
+        self._paired: Sieve | None = None
+        if lone_rows > max(MIN_SIFTED_ROWS, _MIN_SIFTED_SHARE * (left_rows + right_rows)):
+            self._paired = Sieve(blocks.where(_HAS_PAIRS).select("block_hash"))
         self._width = _join_width(left.sparkSession, left_rows + right_rows, pairs)
         self._large: DataFrame | None = None
         self._most_pairs = pc.max(listed[1:]["pairs"]).as_py() or 0
@@ -89,6 +99,8 @@ class Tiling:
         self, left: DataFrame, right: DataFrame, left_id: Sequence[str], right_id: Sequence[str]
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both frames with each row once for every tile it is in, and the columns that with the keys name a tile."""
+        if self._paired is not None:
+            left, right = (self._paired.catch(side, self._keys) for side in (left, right))
         left, right, tile = self._hashed(left), self._hashed(right), ["block_hash"]
         if self._large is not None:
             counts = (_slices(f"{side}_rows", self._tile_rows, self._width).alias(f"{side}_slices") for side in _SIDES)

@@ -4,7 +4,7 @@ import pytest
 
 from placelink.incremental import master_ids
 from placelink.incremental.link_store import LinkStore
-from placelink.operators import link, standardize
+from placelink.operators import blocking, link, standardize
 from placelink.plans.linkage import Linkage
 from placelink.sources import sieves
 from placelink.sources.tables import SCHEMAS
@@ -77,3 +77,12 @@ def test_a_linkage_merges_only_the_rows_of_repeated_ids(messy):
     per_id = standardize.with_arrivals(messy.raw_rows).groupBy(*RECORD_KEY).count()
     assert merged == list(per_id.where("count > 1").groupBy().sum("count").first())
     assert_same_rows(records, standardize.standardize(messy.raw_rows, messy.feeds))
+
+
+def test_rows_of_blocks_that_the_other_side_lacks_are_not_joined(spark):
+    left = spark.range(20_000).selectExpr("id AS key", "id AS l")
+    right = spark.range(19_990, 40_000).selectExpr("id AS key", "id AS r")
+    with rows_entering(blocking, "_join_tiles") as joined:
+        pairs = blocking.block_join(left, right, ["key"], ["l"], ["r"])
+    assert joined == [10]
+    assert_same_rows(pairs, [(key, key, key) for key in range(19_990, 20_000)])
