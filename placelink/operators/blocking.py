@@ -145,7 +145,8 @@ def block_self_join(
 
     slices = _slices("size", tile_rows, width)
     own = F.pmod(F.xxhash64(*ids), slices)
-    shared, spare = hashed.join(sizes, "block_hash"), ["size", *(name for name in rows.columns if name not in keys)]
+    shared = Sieve(sizes.select("block_hash")).catch(hashed, keys).join(sizes, "block_hash")
+    spare = ["size", *(name for name in rows.columns if name not in keys)]
     left = {"left_slice": own, "right_slice": F.explode(F.sequence(own, slices - 1)), "left_id": F.struct(*ids)}
     right = {"right_slice": own, "left_slice": F.explode(F.sequence(F.lit(0), own)), "right_id": F.struct(*ids)}
     left, right = (side(shared, name).withColumns(tiled).drop(*spare) for name, tiled in zip("ab", (left, right)))

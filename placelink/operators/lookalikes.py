@@ -10,6 +10,7 @@ from placelink.operators.blocking import block_self_join
 from placelink.operators.frames import rows_of
 from placelink.operators.variants import variants, with_side
 from placelink.sources.scratch import materialize
+from placelink.sources.sieves import Sieve
 
 NAME_FLOOR = 0.8
 ADDRESS_FLOOR = 0.75
@@ -64,11 +65,9 @@ def lookalike_ties(records: DataFrame) -> DataFrame:
     complete = _complete(records)
     distinct = materialize(variants(complete, _FIELDS), "variants")
     repeated = distinct.where("copies > 1").withColumnsRenamed({"source": "source_a", "source_id": "id_a"})
-    copies = (
-        with_side(complete)
-        .withColumnsRenamed({"source": "source_b", "source_id": "id_b"})
-        .join(repeated, ["state", "is_anchor", *_FIELDS])
-    )
+    keys = ["state", "is_anchor", *_FIELDS]
+    likely = Sieve.of(repeated, keys).catch(with_side(complete), keys)
+    copies = likely.withColumnsRenamed({"source": "source_b", "source_id": "id_b"}).join(repeated, keys)
     return copies.select(*_PAIR).union(lookalike_pairs(distinct).select(*_PAIR))
 
 

@@ -5,6 +5,7 @@ import pytest
 from placelink.incremental import master_ids
 from placelink.incremental.link_store import LinkStore
 from placelink.operators import blocking, link, standardize
+from placelink.operators.lookalikes import lookalike_ties
 from placelink.plans.linkage import Linkage
 from placelink.sources import sieves
 from placelink.sources.tables import SCHEMAS
@@ -86,3 +87,19 @@ def test_rows_of_blocks_that_the_other_side_lacks_are_not_joined(spark):
         pairs = blocking.block_join(left, right, ["key"], ["l"], ["r"])
     assert joined == [10]
     assert_same_rows(pairs, [(key, key, key) for key in range(19_990, 20_000)])
+
+
+def test_records_that_share_no_text_stay_out_of_the_look_alike_joins(table, monkeypatch):
+    caught, catch = [], sieves.Sieve.catch
+
+    def watched(*arguments):
+        caught.append(catch(*arguments))
+        return caught[-1]
+
+    monkeypatch.setattr(sieves.Sieve, "catch", watched)
+    texts = [("ACME GRILL", "1 ELM ST"), ("ACME GRILL", "1 ELM ST"), ("ACME GRILLE", "1 ELM ST")]
+    texts += [(f"SHOP {number}", f"{number} OAK ST") for number in range(100)]
+    schema = "state string, source string, zip string, source_id string, name string, address string"
+    ties = lookalike_ties(table(schema, [("CA", "care", "1", str(no), *text) for no, text in enumerate(texts)]))
+    assert rows(ties.where("id_a != id_b").select("id_a", "id_b")) == [("0", "1"), ("0", "2")]
+    assert [frame.count() for frame in caught] == [2, 2]
