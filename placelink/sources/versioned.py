@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,9 @@ BUCKETS = 32
 
 _MARKER = "_COMMITTED"
 
+# A task that has a file open in every bucket holds a row group of each in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.enable.dictionary": False}
+
 
 class _Commit(NamedTuple):
     version: int
@@ -39,7 +43,7 @@ class VersionedTable:
 
     With ``bucket_by``, which must be among the keys if there are any, each commit is partitioned into
     ``buckets`` folders by a hash of those columns, and ``lookup`` opens only the ones it needs. Unless they are
-    ``gathered`` by a shuffle first, rows are written where they are, into a file for each task and bucket.
+    ``gathered`` by a shuffle first, rows are written unsorted where they are, into a file for each task and bucket.
     """
 
     def __init__(
@@ -71,7 +75,11 @@ class VersionedTable:
         return self._current_rows([commit.path for commit in self._needed(version)])
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of ``read`` that equal one of ``wanted`` in ``bucket_by``; that frame is read three times."""
+        """The rows of ``read`` that equal one of ``wanted`` in ``bucket_by``; that frame is read three times.
+
+        An exact join on the keys alone finds those that the sieve lets through needlessly. They are so few that
+        Spark can broadcast them, and the rows themselves then stay where they are.
+        """
         if not (needed := self._needed(version)):
             return self._current_rows([])
         buckets = [f"bucket={bucket}" for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
@@ -79,7 +87,10 @@ class VersionedTable:
         pattern = "{" + ",".join([_MARKER, *buckets]) + "}"
         rows = self._current_rows([f"{commit.path}/{pattern}" for commit in needed])
         likely = Sieve.of(wanted, self.bucket_by).catch(rows, self.bucket_by)
-        return likely.join(wanted.select(self.bucket_by).distinct(), self.bucket_by, "left_semi").select(rows.columns)
+        likely = likely.where(" AND ".join(f"{key} IS NOT NULL" for key in self.bucket_by))
+        found, asked = (frame.select(self.bucket_by).distinct() for frame in (likely, wanted))
+        strays = materialize(found.join(asked, self.bucket_by, "left_anti"), "strays")
+        return likely.join(strays, self.bucket_by, "left_anti").select(rows.columns)
 
     def commit(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
         """Store rows under their keys and remove the keys in ``deletes``; no key may come twice."""
@@ -163,14 +174,19 @@ class VersionedTable:
         path = f"{self.folder}/{version:010d}-{serial:010d}-{kind}-{uuid.uuid4().hex}-{self.buckets}"
         stored = rows.withColumn("_version", F.lit(version)).to(self._stored_schema())
         if self.bucket_by:
-            dealt = stored.withColumn("bucket", self._bucket())
-            dealt = dealt.hint("rebalance", "bucket") if self.gathered else dealt
-            writer = dealt.sortWithinPartitions("bucket", *self.bucket_by).write.partitionBy("bucket")
+            self._write_buckets(stored.withColumn("bucket", self._bucket()), path)
         else:
-            writer = stored.write
-        writer.parquet(path, compression=CODEC)
+            stored.write.parquet(path, compression=CODEC)
         write_text(self.spark, f"{path}/{_MARKER}", "")
 
+    def _write_buckets(self, rows: DataFrame, path: str) -> None:
+        if self.gathered:
+            dealt = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.bucket_by)
+            dealt.write.parquet(path, partitionBy="bucket", compression=CODEC)
+        else:
+            with _open_files(rows.sparkSession, self.buckets):
+                rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, partitionBy="bucket", compression=CODEC)
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
 
@@ -200,3 +216,16 @@ class VersionedTable:
         """Join on the keys, with null equal to null."""
         same_key = " AND ".join(f"l.{key} <=> r.{key}" for key in self.keys)
         return left.alias("l").join(right.alias("r"), F.expr(same_key), how)
+
+
+@contextmanager
+def _open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let each task of a partitioned write fill so many files at once. It would otherwise sort, and spill, its rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(setting, count + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

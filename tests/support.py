@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -80,6 +82,27 @@ def _same(found: object, wanted: object) -> bool:
     return found == wanted
 
 
+@contextmanager
+def task_totals(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the ``shuffled_rows``, ``shuffled_bytes`` and ``buffered_bytes`` of its tasks."""
+    context, totals, tag = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
+    for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
+        # Spark forgets skipped stages first.
+        if tracker.getStageInfo(stage_id):
+            stage = jvm_context.statusStore().lastStageAttempt(stage_id)
+            totals["shuffled_rows"] += stage.shuffleWriteRecords()
+            totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+            totals["buffered_bytes"] += stage.peakExecutionMemory()
+
+
 @contextmanager
 def rows_entering(module: object, function: str) -> Iterator[list[int]]:
     """Count, for the length of a block, the rows of the first frame given to each call of a function."""

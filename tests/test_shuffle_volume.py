@@ -11,7 +11,7 @@ from placelink.sources import sieves
 from placelink.sources.tables import SCHEMAS
 from placelink.sources.versioned import VersionedTable
 from placelink.specs import RECORD_KEY, REVIEWS
-from tests.support import assert_same_rows, rows, rows_entering, session_setting
+from tests.support import assert_same_rows, rows, rows_entering, session_setting, task_totals
 
 
 @pytest.mark.parametrize("words", [1, sieves.SIEVE_WORDS])
@@ -36,6 +36,36 @@ def test_reading_a_table_joins_only_the_rows_that_changed(spark, table, tmp_path
     assert rows(current.where("id = 3")) == []
 
 
+def test_rows_written_where_they_are_need_no_sort_that_could_spill(spark, tmp_path):
+    given = spark.range(0, 5000, 1, 2).selectExpr("id", "string(id) AS value")
+    stored = VersionedTable(spark, str(tmp_path), ["id"], given.schema, bucket_by=["id"], buckets=4, gathered=False)
+    with task_totals(spark) as totals:
+        stored.commit(given)
+    assert dict(totals) == {"shuffled_rows": 0, "shuffled_bytes": 0, "buffered_bytes": 0}
+    assert len(list(tmp_path.glob("*/bucket=*/*.parquet"))) == 2 * 4
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_same_rows(stored.read(), given)
+
+
+def test_a_lookup_of_too_many_keys_to_broadcast_shuffles_only_keys(spark, tmp_path):
+    given = spark.range(20_000).selectExpr("id", "id % 1000 AS area", "sha2(string(id), 512) AS value")
+    stored = VersionedTable(spark, str(tmp_path), ["area", "id"], given.schema, bucket_by=["area"], buckets=2)
+    stored.commit(given)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "4k"), task_totals(spark) as totals:
+        found = stored.lookup(spark.range(900).toDF("area")).toArrow()
+    assert_same_rows(found, given.where("area < 900"))
+    assert 0 < totals["shuffled_bytes"] < found.nbytes / 10
+
+
+@pytest.mark.parametrize("words", [1, sieves.SIEVE_WORDS])
+def test_a_lookup_is_exact_whatever_its_sieve_lets_through(spark, table, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(sieves, "SIEVE_WORDS", words)
+    stored = VersionedTable(spark, str(tmp_path), (), "area int", bucket_by=["area"], buckets=2)
+    stored.commit(table("area int", [(area,) for area in [*range(400), 7, None]]))
+    wanted = table("area int", [(area,) for area in [*range(200), 8, 999, None]])
+    assert_same_rows(stored.lookup(wanted), [(area,) for area in [*range(200), 7]])
+
+
 @pytest.mark.parametrize("max_words", [0, link.MAX_BROADCAST_WORDS])
 def test_leftovers_need_no_shuffle_while_their_bitmap_can_be_broadcast(spark, messy, monkeypatch, capsys, max_words):
     monkeypatch.setattr(link, "MAX_BROADCAST_WORDS", max_words)
