@@ -4,7 +4,7 @@ The tree's levels are a line's token count and then its leading tokens. Within a
 if it looks like a number, address or link, or if few documents have it in that place. So is one that is rarer, or
 whose place has more values, than the rest of its line, which finds fields of words in a leaf of any size. What
 remains is the line's template, such as ``Posted by <*> on <*>``. Unlike in Drain, which reads one line after the other,
-templates come from counts, so they do not depend on the order of the rows and no leaf is ever gathered in one task.
+templates come from counts, so they do not depend on the order of the rows and no large leaf is gathered in one task.
 
 Lines too long to recur by chance are also counted word for word, by their digest, and found in as few as two documents.
 """
@@ -20,12 +20,18 @@ from pyspark.sql import functions as F
 from placelink.llm.columns import WORD, let, lines_of, one_to, sum_of, words_of
 from placelink.llm.frames import document_key, sift, with_findings
 from placelink.operators.frames import attach, evaluated_once, union_all
-from placelink.sources.scratch import materialize
+from placelink.session import shuffle_width
+from placelink.sources.scratch import materialize, scratch_scope
 
 WILDCARD = "<*>"
 
 _FIELD = r"[0-9]|\w@\w|://"
 
+_PLACE = ("leaf", "position", "token")
+
+# A leaf with more text than this has its tokens counted in several parts.
+_PART_CHARS = 1 << 20
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -57,11 +63,13 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     """
     owned = F.col("document.text_hash") == F.col("first_document.text_hash")
     boilerplate = F.col("n_documents") >= tree.min_documents
-    findings = recurring_lines(docs, tree).where(boilerplate | ~owned).groupBy("document")
-    findings = findings.agg(
-        F.collect_set(F.when(owned, F.col("line_no"))).alias("owned"),
-        F.collect_set(F.when(~owned, F.col("line_no"))).alias("borrowed"),
-    )
+    with scratch_scope(docs.sparkSession) as keep:
+        findings = _matched_lines(docs, tree).where(boilerplate | ~owned).groupBy("document")
+        findings = findings.agg(
+            F.collect_set(F.when(owned, F.col("line_no"))).alias("owned"),
+            F.collect_set(F.when(~owned, F.col("line_no"))).alias("borrowed"),
+        )
+        findings = keep(materialize(findings, "drops"))
 
     def describe(found: Column) -> dict[str, Column]:
         def dropped(lines: Column) -> Column:
@@ -88,6 +96,11 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     A line that can be read as several recurring templates is listed once. A shared passage that is not boilerplate
     is its own template, with fewer than ``min_documents`` documents.
     """
+    return _matched_lines(docs, tree, "template")
+
+
+def _matched_lines(docs: DataFrame, tree: TemplateTree, *carried: str) -> DataFrame:
+    """The ``recurring_lines``. A ``template`` is as long as its line, so it is shuffled only if it is ``carried``."""
     lines = _parsed_lines(docs, tree)
     distinct_texts = F.count_distinct("document.text_hash").alias("n_documents")
     recurs = F.col("n_documents") >= F.when(F.col("verbatim"), 2).otherwise(tree.min_documents)
@@ -98,22 +111,24 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     hashes = hashes.withColumn("verbatim", F.explode("counted"))
     leaves = hashes.groupBy("leaf", "verbatim", F.when(F.col("verbatim"), F.col("line_hash"))).agg(distinct_texts)
     leaves = materialize(leaves.where(recurs).select("leaf").distinct(), "leaves")
-    suspects = sift(lines, leaves, "leaf").join(leaves, "leaf", "left_semi")
-    suspects = materialize(suspects.withColumn("wording", _digest("line")), "lines")
+    # A small leaf that slips through the sieve does so whole, and the exact counts below clear it.
+    suspects = materialize(sift(lines, leaves, "leaf").withColumn("wording", _digest("line")), "lines")
 
-    wordings = materialize(suspects.groupBy("leaf", "wording", "line", "is_passage").agg(distinct_texts), "wordings")
+    wordings = suspects.groupBy("wording").agg(*(F.first(name).alias(name) for name in ("leaf", "line", "is_passage")))
+    wordings = materialize(wordings.join(suspects.groupBy("wording").agg(distinct_texts), "wording"), "wordings")
     passages = wordings.where("is_passage AND n_documents > 1").select("wording", F.col("line").alias("template"))
     templates = _templates(wordings, tree).withColumn("verbatim", F.lit(False))
     templates = union_all([templates, passages.withColumn("verbatim", F.lit(True))])
-    templates = materialize(templates.withColumn("template_id", _digest("template")), "templates")
+    templates = templates.select("wording", "choice", "verbatim", _digest("template").alias("template_id"), *carried)
+    templates = materialize(templates, "templates")
     places = suspects.select("document", "line_no", "wording")
     uses = materialize(places.join(templates, "wording").select("document", "template_id", "verbatim"), "uses")
 
     first = F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"].alias("first_document")
     recurring = uses.groupBy("template_id", "verbatim").agg(distinct_texts, first).where(recurs)
-    preferred = F.min(F.struct("verbatim", "choice", "n_documents", "first_document", "template")).alias("match")
+    preferred = F.min(F.struct("verbatim", "choice", "n_documents", "first_document", *carried)).alias("match")
     matches = attach(templates, recurring, ["template_id", "verbatim"]).groupBy("wording").agg(preferred)
-    matches = matches.select("wording", "match.n_documents", "match.first_document", "match.template")
+    matches = matches.select("wording", "match.*").drop("verbatim", "choice")
     return attach(places, matches, ["wording"]).drop("wording")
 
 
@@ -135,13 +150,12 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     are. So the first two readings keep only as many steady tokens as ``min_similarity`` needs, and those that tie
     with them: the tokens of the most documents, or of the places with the fewest steady values. The last keeps all.
     """
-    place = ["leaf", "position", "token"]
-    tokens = wordings.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
-    tokens = tokens.where(~F.col("token").rlike(_FIELD)).drop("line")
-    common = tokens.groupBy(*place).agg(F.sum("n_documents").alias("support"))
+    common = _partial_supports(wordings, tree).groupBy(*_PLACE).agg(F.sum("support").alias("support"))
     common = materialize(common.where(F.col("support") >= tree.min_documents), "common")
     variety = common.groupBy("leaf", "position").agg(F.count("*").alias("variety"))
-    steady = attach(tokens, attach(common, variety, ["leaf", "position"]), place)
+    place_hash = F.xxhash64(*_PLACE).alias("place_hash")
+    tokens = sift(_tokens(wordings).select("wording", *_PLACE, place_hash), common.select(place_hash), "place_hash")
+    steady = attach(tokens, attach(common, variety, ["leaf", "position"]), _PLACE)
     steady = steady.groupBy("wording").agg(F.collect_list(F.struct("position", "support", "variety")).alias("steady"))
 
     def template(words: Column, constant: Column) -> Column:
@@ -174,6 +188,26 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     return wordings.join(steady, "wording", "left").select("wording", F.posexplode(choices).alias("choice", "template"))
 
 
+def _partial_supports(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``support`` of each token that may be steady, within each part of its leaf.
+
+    The larger a corpus, the more of its prose shares a leaf by chance, and nearly all tokens there are rare. So lines
+    are shuffled rather than tokens, and a leaf of one part sheds its rare tokens in the task that counts them.
+    """
+    sizes = wordings.groupBy("leaf").agg(F.ceil(F.sum(F.length("line")) / _PART_CHARS).alias("parts"))
+    part = F.pmod(F.xxhash64("wording"), "parts").alias("part")
+    dealt = attach(wordings, sizes.where("parts > 1"), ["leaf"], "left").select("leaf", part, "line", "n_documents")
+    tokens = _tokens(dealt.repartition(shuffle_width(wordings.sparkSession), "leaf", "part"))
+    supports = tokens.groupBy("part", *_PLACE).agg(F.sum("n_documents").alias("support"))
+    return supports.where(F.col("part").isNotNull() | (F.col("support") >= tree.min_documents))
+
+
+def _tokens(wordings: DataFrame) -> DataFrame:
+    """A row for each ``token`` of a ``line`` that does not look like a field, with its ``position``."""
+    tokens = wordings.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
+    return tokens.where(~F.col("token").rlike(_FIELD)).drop("line")
+
+
 def _masked(token: Column) -> Column:
     return F.when(token.rlike(_FIELD), WILDCARD).otherwise(token)
 

@@ -6,10 +6,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from placelink.llm import jobs
+from placelink.llm import jobs, line_templates
 from placelink.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm.corpus import assert_clutter_kept, assert_native, prose, with_clutter
-from tests.support import rows, session_setting
+from tests.support import rows, session_setting, task_totals
 
 
 def brute_force(docs, tree=TemplateTree()):
@@ -137,6 +137,32 @@ def test_crowded_leaves_match_brute_force(spark, docs_of, tree):
         assert rows(drop_recurring_lines(docs_of(docs.items()), tree)) == rows(brute_force(docs, tree))
 
 
+def test_rare_tokens_of_prose_that_starts_alike_are_not_shuffled(spark, docs_of):
+    texts = [f"It was {prose(n, 300)}" for n in range(100)]
+    with task_totals(spark) as totals:
+        cleaned = rows(drop_recurring_lines(docs_of(texts)))
+    assert cleaned == rows((n, text, 0) for n, text in enumerate(texts))
+    assert 0 < totals["shuffled_rows"] < 100 * 300 / 5
+
+
+def test_leaves_counted_in_parts_behind_a_full_sieve_match_brute_force(docs_of, monkeypatch):
+    monkeypatch.setattr(line_templates, "_PART_CHARS", 100)
+    monkeypatch.setattr(line_templates, "sift", lambda given, *_: given)
+    draw = random.Random(0)
+
+    def line():
+        return " ".join(draw.choices(["a", "b", "7", prose(draw.random(), 1)], [8, 3, 2, 2], k=draw.randint(1, 7)))
+
+    docs = {n: "\n".join(line() for _ in range(4)) for n in range(200)}
+    assert rows(drop_recurring_lines(docs_of(docs.items()))) == rows(brute_force(docs))
+
+
+def test_only_the_numbers_of_the_dropped_lines_stay_stored(docs_of, scratch_labels):
+    cleaned = drop_recurring_lines(docs_of([f"{prose(n, 9)}\nthe footer" for n in range(5)]))
+    assert scratch_labels() == ["drops", "findings"]
+    assert rows(cleaned) == [(n, prose(n, 9), 1) for n in range(5)]
+
+
 def test_the_job_matches_brute_force(spark, sample_dir, sample_docs):
     expected = rows(brute_force(dict(sample_docs.select("doc_id", "text").collect())))
     assert rows(jobs.texts_without_boilerplate(spark, sample_dir)) == expected
